@@ -1,0 +1,53 @@
+"""Merging keyed rows into a table. Each merge changes nothing when it is repeated."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtally.operators.ranking import first_per_group
+from threadtally.sources.tables import Table
+
+
+def stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of the table that is cheap to read and has every row sharing a key with ``rows``.
+
+    Partition columns among the keys prune partitions. Otherwise the range of the first key lets
+    Parquet skip the files that lie outside it.
+    """
+    table.recover()
+    stored = table.read()
+    if not table.partitions():
+        return stored.where(F.lit(False))
+    if set(keys) & set(table.partition_by):
+        return stored.where(table.partitions_of(rows.select(*keys)).condition())
+    low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    return stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+
+
+def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's rows that share a key with ``rows``."""
+    return stored_near(table, rows, keys).join(rows.select(*keys), list(keys), "left_semi")
+
+
+def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Add the rows whose key the table doesn't have yet."""
+    known = stored_near(table, rows, keys).select(*keys).distinct()
+    table.append(rows.join(known, list(keys), "left_anti"))
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Let each row replace all stored rows of its key, in whichever partitions they lie."""
+    places = list(dict.fromkeys([*keys, *table.partition_by]))
+    displaced = stored_matches(table, rows, keys).select(places).distinct()
+    table.replace(displaced.unionByName(rows.select(places)), rows)
+
+
+def newer_rows(table: Table, rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The newest row of each key, unless the table has that version or a later one."""
+    stored = stored_near(table, rows, keys).select(*keys, F.col(version).alias("_stored"))
+    newest = first_per_group(rows, keys, [F.desc(version)]).join(stored, list(keys), "left")
+    is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
+    return newest.where(is_newer).drop("_stored")

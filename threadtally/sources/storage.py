@@ -1,0 +1,93 @@
+"""Folders on any Hadoop-compatible file system, and this run's scratch space."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A folder that holds small bookkeeping files beside the data that Spark writes."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
+        self.uri: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.uri}/{name}")
+
+    def create(self) -> None:
+        """Make the folder and its parents, if they are absent."""
+        self._files.mkdirs(self._path)
+
+    def is_empty(self) -> bool:
+        """Whether the folder, which must exist, holds nothing."""
+        return len(self._files.listStatus(self._path)) == 0
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
+    def children(self) -> list[Folder]:
+        """The folders directly inside this one; none if it doesn't exist."""
+        if not self._files.exists(self._path):
+            return []
+        entries = self._files.listStatus(self._path)
+        return [self / entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def write_note(self, name: str, text: str = "") -> None:
+        """Write a small file. Without text it is a marker whose presence records a step."""
+        stream = self._files.create(self._path.suffix(f"/{name}"))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._files.open(self._path.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+
+class WorkFolder(Folder):
+    """A new, uniquely named folder that this run makes for itself, and so may remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        """Remove the folder and what this run put into it."""
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that every executor can reach and that lasts as long as the application."""
+    folder = WorkFolder(spark, _shared_root(spark), f"threadtally-{label}")
+    folder.remove_on_exit()
+    return folder.uri
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"file://{os.path.abspath(tempfile.gettempdir())}"

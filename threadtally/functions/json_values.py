@@ -4,6 +4,8 @@
 variant keeps each value as it was written, which is what validation has to look at.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,14 +34,24 @@ def member(value: ColumnOrName, key: str) -> Column:
     return F.try_variant_get(value, f"$.{key}", "variant")
 
 
+def declared_members(value: ColumnOrName, keys: Iterable[str]) -> Column:
+    """A struct of the ``member`` under each key, found in one pass over the object."""
+    return F.try_variant_get(value, "$", f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
+
+
+def strictly(value: ColumnOrName, sql_type: str) -> Column:
+    """A JSON string as ``STRING`` or a JSON integer as ``BIGINT``; null if it is something else."""
+    return F.when(F.schema_of_variant(value) == sql_type, as_column(value).try_cast(sql_type))
+
+
 def string_member(value: ColumnOrName, key: str) -> Column:
     """The decoded text under ``key``, or null if that is not a JSON string."""
-    return _member_of_type(value, key, "STRING")
+    return strictly(member(value, key), "STRING")
 
 
 def integer_member(value: ColumnOrName, key: str) -> Column:
     """The number under ``key``, or null if that is not a JSON integer."""
-    return _member_of_type(value, key, "BIGINT")
+    return strictly(member(value, key), "BIGINT")
 
 
 def array_member(value: ColumnOrName, key: str) -> Column:
@@ -60,8 +72,3 @@ def json_type(value: ColumnOrName) -> Column:
         .when(kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(kind))
         .otherwise("number")
     )
-
-
-def _member_of_type(value: ColumnOrName, key: str, sql_type: str) -> Column:
-    found = member(value, key)
-    return F.when(F.schema_of_variant(found) == sql_type, found.try_cast(sql_type))

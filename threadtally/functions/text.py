@@ -46,13 +46,15 @@ def adjacent_pairs(words: ColumnOrName) -> Column:
 
 def ngrams(words: ColumnOrName, size: int) -> Column:
     """Each run of ``size`` neighbouring words as one phrase. Shorter arrays give none."""
-
-    def phrase(first: Column, index: Column) -> Column:
-        others = [F.get(words, index + step) for step in range(1, size)]
-        return F.concat_ws(PHRASE_SEPARATOR, first, *others)
-
-    starts = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
-    return F.transform(starts, phrase)
+    count = F.greatest(F.size(words) - (size - 1), F.lit(0))
+    phrases = F.slice(words, 1, count)
+    for start in range(2, size + 1):
+        phrases = F.zip_with(
+            phrases,
+            F.slice(words, start, count),
+            lambda phrase, word: F.concat(phrase, F.lit(PHRASE_SEPARATOR), word),
+        )
+    return phrases
 
 
 def terms(words: ColumnOrName, max_words: int = 2) -> Column:

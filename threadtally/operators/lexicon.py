@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.functions.text import normalized_tokens, terms, tokens
-from threadtally.operators.token_map import MAX_BROADCAST_BYTES, TokenMap
+from threadtally.operators.token_map import BroadcastTokenMap, JoinedTokenMap, TokenMap
+
+# About 10 MB. Longer lists are joined instead, which takes about twice as long.
+MAX_BROADCAST_ENTRIES = 200_000
+
+_STOP_MARK = "<stop word>"
 
 
 class Lexicon:
@@ -21,21 +26,21 @@ class Lexicon:
         self,
         lemma_forms: DataFrame,
         stop_words: DataFrame,
-        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
     ) -> None:
         lemmas = lemma_forms.selectExpr("form AS token", "lemma AS replacement")
-        stops = stop_words.select(F.lower("word").alias("stop")).distinct()
-        forms = lemmas.join(stops, F.lower("replacement") == F.col("stop"), "left").select(
-            "token", F.when(F.col("stop").isNull(), F.col("replacement")).alias("replacement")
-        )
-        other_stops = stops.toDF("token").join(lemmas, "token", "left_anti")
-        words = forms.unionByName(other_stops, allowMissingColumns=True)
-        self._lemmas = TokenMap(lemmas, max_broadcast_bytes)
-        self._words = TokenMap(words, max_broadcast_bytes)
+        stops = stop_words.select(F.lower("word").alias("token"))
+        entries = lemmas.unionByName(stops, allowMissingColumns=True)
+        fetched = entries.limit(max_broadcast_entries + 1).toArrow()
+        if fetched.num_rows <= max_broadcast_entries:
+            pairs = list(zip(*fetched.to_pydict().values()))
+            self._lemmas, self._words = _broadcast_maps(entries.sparkSession, pairs)
+        else:
+            self._lemmas, self._words = _joined_maps(lemmas, stops)
 
     def with_words(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``words``: the lemmas of the text's normalized tokens, without stop words."""
-        return self._words.apply(rows, normalized_tokens(text), "words")
+        return self._with_words(rows, normalized_tokens(text))
 
     def with_terms(self, rows: DataFrame, text: str, max_words: int = 2) -> DataFrame:
         """Add ``words`` and ``terms``. Phrases bridge dropped words, but never two rows."""
@@ -45,5 +50,26 @@ class Lexicon:
         """Add every stage: ``tokens``, ``normalized``, ``lemmas``, ``words`` and ``terms``."""
         rows = rows.withColumns({"tokens": tokens(text), "normalized": normalized_tokens(text)})
         rows = self._lemmas.apply(rows, F.col("normalized"), "lemmas")
-        rows = self._words.apply(rows, F.col("normalized"), "words")
+        rows = self._with_words(rows, F.col("normalized"))
         return rows.withColumn("terms", terms("words", max_words))
+
+    def _with_words(self, rows: DataFrame, normalized: Column) -> DataFrame:
+        marked = self._words.apply(rows, normalized, "words")
+        return marked.withColumn("words", F.array_remove("words", _STOP_MARK))
+
+
+def _broadcast_maps(
+    spark: SparkSession, entries: list[tuple[str, str | None]]
+) -> tuple[TokenMap, TokenMap]:
+    lemmas = {token: lemma for token, lemma in entries if lemma is not None}
+    stops = {token: _STOP_MARK for token, lemma in entries if lemma is None}
+    words = stops | {token: stops.get(lemma.lower(), lemma) for token, lemma in lemmas.items()}
+    return BroadcastTokenMap(spark, lemmas), BroadcastTokenMap(spark, words)
+
+
+def _joined_maps(lemmas: DataFrame, stops: DataFrame) -> tuple[TokenMap, TokenMap]:
+    marks = stops.distinct().withColumn("replacement", F.lit(_STOP_MARK))
+    forms = lemmas.join(marks.toDF("stop", "mark"), F.expr("lower(replacement) = stop"), "left")
+    words = forms.selectExpr("token", "coalesce(mark, replacement) AS replacement")
+    other_stops = marks.join(lemmas, "token", "left_anti")
+    return JoinedTokenMap(lemmas), JoinedTokenMap(words.unionByName(other_stops))

@@ -1,65 +1,60 @@
-"""Replacing the tokens of an array through a dictionary table."""
+"""Replacing the tokens of an array through a dictionary. Unlisted tokens stay as they are."""
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.operators.reuse import materialize
 
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
-_BYTES_PER_ENTRY = 32
-_BUCKETS = 8192
-_DROPPED = "\0"
+_ENTRIES_PER_BUCKET = 2
 
 
-class TokenMap:
-    """A table of unique ``token`` and ``replacement``; a null replacement drops the token.
+class BroadcastTokenMap:
+    """A small dictionary that is sent to every task, so that arrays are mapped where they lie.
 
-    A dictionary that is measured to be small is sent to every task, and arrays are mapped where
-    they lie. A larger one is joined to the exploded tokens, which takes about twice as long.
+    Spark searches a map entry by entry. The dictionary is therefore held as an array of very
+    short maps, of which a token's checksum picks one.
     """
 
-    def __init__(self, entries: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
-        replacement = F.coalesce("replacement", F.lit(_DROPPED)).alias("replacement")
-        self._entries = entries.select("token", replacement)
-        self._max_broadcast_bytes = max_broadcast_bytes
+    def __init__(self, spark: SparkSession, replacements: Mapping[str, str]) -> None:
+        self._spark = spark
+        self._replacements = replacements
+        self._bucket_count = len(replacements) // _ENTRIES_PER_BUCKET + 1
 
     def apply(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:
-        """Add the mapped ``tokens`` as the column ``name``. Unlisted tokens stay as they are."""
-        replace = self._look_up if self._is_small else self._join
-        return replace(rows, tokens, name).withColumn(name, F.array_remove(name, _DROPPED))
+        """Add the mapped ``tokens`` as the column ``name``."""
 
-    @cached_property
-    def _is_small(self) -> bool:
-        size = F.octet_length("token") + F.octet_length("replacement") + _BYTES_PER_ENTRY
-        return (self._entries.agg(F.sum(size)).first()[0] or 0) <= self._max_broadcast_bytes
-
-    def _look_up(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:
         def replaced(token: Column) -> Column:
-            return F.coalesce(F.try_element_at(F.get("_buckets", _bucket(token)), token), token)
+            index = (F.crc32(token.cast("binary")) % self._bucket_count).cast("int")
+            return F.coalesce(F.try_element_at(F.get("_buckets", index), token), token)
 
         # The column is used just once, so Spark inlines it and never copies it into a row.
-        with_buckets = rows.withColumn("_buckets", self._buckets().scalar())
+        with_buckets = rows.withColumn("_buckets", self._buckets.scalar())
         return with_buckets.withColumn(name, F.transform(tokens, replaced)).drop("_buckets")
 
+    @cached_property
     def _buckets(self) -> DataFrame:
-        """The dictionary as one array of short maps, because Spark searches a map linearly."""
-        entry = F.struct("token", "replacement").alias("entry")
-        filled = self._entries.select(_bucket(F.col("token")).alias("id"), entry)
-        every = self._entries.sparkSession.range(_BUCKETS, numPartitions=1)
-        buckets = (
-            filled.unionByName(every, allowMissingColumns=True)
-            .coalesce(1)
-            .groupBy("id")
-            .agg(F.collect_list("entry").alias("entries"))
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
-        return buckets.agg(F.transform(in_order, lambda bucket: F.map_from_entries(bucket.entries)))
+        buckets: list[list[tuple[str, str]]] = [[] for _ in range(self._bucket_count)]
+        for token, replacement in self._replacements.items():
+            buckets[zlib.crc32(token.encode()) % self._bucket_count].append((token, replacement))
+        one_row = pa.array([buckets], pa.list_(pa.map_(pa.string(), pa.string())))
+        return self._spark.createDataFrame(pa.table({"buckets": one_row}))
 
-    def _join(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:
+
+class JoinedTokenMap:
+    """A table of unique ``token`` and ``replacement`` of any size, joined to the single tokens."""
+
+    def __init__(self, entries: DataFrame) -> None:
+        self._entries = entries
+
+    def apply(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:
+        """Add the mapped ``tokens`` as the column ``name``."""
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         placed = F.struct("position", F.coalesce("replacement", "token").alias("token"))
         mapped = (
@@ -72,5 +67,4 @@ class TokenMap:
         return rejoined.withColumn(name, F.coalesce(name, F.array()))
 
 
-def _bucket(token: Column) -> Column:
-    return F.pmod(F.hash(token), F.lit(_BUCKETS))
+TokenMap = BroadcastTokenMap | JoinedTokenMap

@@ -29,7 +29,7 @@ def extract_posts_to_archive(
     inputs = Inputs(spark, data_dir)
     pulls = with_bounds(inputs.table("api_pulls"))
     received = (
-        page_posts(inputs.table("api_pages"))
+        page_posts(inputs.raw("api_pages"))
         .withColumn("json_text", F.to_json("object"))
         .join(pulls, "pull_id")
         .where("created_utc >= start_utc AND created_utc < end_utc")
@@ -55,7 +55,7 @@ def new_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     That highest earlier id is the page's ``mark``. The filter removes the overlap between pages,
     and with it any lower id that first turns up on a later page.
     """
-    pages = page_ids(Inputs(spark, data_dir).table("api_pages"))
+    pages = page_ids(Inputs(spark, data_dir).raw("api_pages"))
     marked = with_preceding(pages, ["pull_id"], ["request_id"], {"mark": (F.max, "highest")})
     passed = (
         marked.fillna(0, ["mark"])
@@ -73,7 +73,7 @@ def pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A pull is ``finished`` when its last request succeeded and brought no higher id than before.
     """
     inputs = Inputs(spark, data_dir)
-    pages = materialize(page_ids(inputs.table("api_pages")))
+    pages = materialize(page_ids(inputs.raw("api_pages")))
     failed = F.col("ids").isNull()
     earliest_peak = F.when(F.col("highest") > 0, F.struct("highest", F.bitwise_not("request_id")))
     last_is_peak = F.max("request_id").eqNullSafe(F.max_by("request_id", earliest_peak))

@@ -10,6 +10,7 @@ from threadtally.functions.posts import is_person
 from threadtally.intervals import Interval
 from threadtally.modes import COMMENT
 from threadtally.operators.captures import WEEKLY, both_modes, with_week, without_bots
+from threadtally.operators.parallel import spread
 from threadtally.operators.reuse import cached
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.tables import Table
@@ -71,7 +72,7 @@ def approx_distinct_authors(
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct terms of each subreddit's comments, per week and up to that week."""
     inputs = Inputs(spark, data_dir)
-    comments = with_week(without_bots(inputs.captures(COMMENT))).select(*WEEKLY, "body")
+    comments = with_week(without_bots(spread(inputs.captures(COMMENT))))
     weekly = (
         inputs.lexicon()
         .with_terms(comments, "body")

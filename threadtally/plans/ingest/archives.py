@@ -45,7 +45,7 @@ def extract_interval(
     kept exactly as it was written.
     """
     interval = Interval.parse(start, end)
-    lines = Inputs(spark, data_dir).table("archive_lines")
+    lines = Inputs(spark, data_dir).raw("archive_lines")
     lines = lines.where((lines.subreddit == subreddit) & (lines.post_mode == mode_named(mode).name))
     inside = parse_lines(lines).where(is_post_id("id") & interval.contains("created_utc"))
     posts = materialize(newest_lines(inside).select("id", "created_utc", "line_id", "json_text"))
@@ -63,7 +63,7 @@ def validate_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     An invalid line gets the first reason that applies. A valid one is ``superseded`` if its post
     has a newer valid line, else ``outside_week`` if it lies in the wrong file, else ``ok``.
     """
-    checked = check_lines(Inputs(spark, data_dir).table("archive_lines"))
+    checked = check_lines(Inputs(spark, data_dir).raw("archive_lines"))
     line = ["line_id", "subreddit", "post_mode", "file_week"]
     checked = materialize(checked.select(*line, "id", "created_utc", "reason", "missing_keys"))
     repeated = (
@@ -88,7 +88,7 @@ def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ``line_share`` is taken of all the week's objects, so a field that is fading out shows.
     """
     file = ["post_mode", "file_week"]
-    objects = with_object(Inputs(spark, data_dir).table("archive_lines"), "json_text")
+    objects = with_object(Inputs(spark, data_dir).raw("archive_lines"), "json_text")
     fields = objects.where("object IS NOT NULL").select(
         *file, F.posexplode_outer(members("object")).alias("position", "field_name", "value")
     )
@@ -113,7 +113,7 @@ def award_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each post counts in its newest state. An award without a whole price costs no coins.
     """
-    posts = parse_lines(Inputs(spark, data_dir).table("archive_lines")).where(is_post_id("id"))
+    posts = parse_lines(Inputs(spark, data_dir).raw("archive_lines")).where(is_post_id("id"))
     awards = F.transform(
         array_member("object", "all_awardings"),
         lambda award: F.struct(

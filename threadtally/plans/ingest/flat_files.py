@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.modes import MODES
+from threadtally.modes import MODES, PostMode
 from threadtally.operators.captures import both_modes
+from threadtally.operators.parallel import side_by_side, spread
 from threadtally.operators.reuse import cached
 from threadtally.sources.csv_files import check_files, check_records, csv_table
 from threadtally.sources.inputs import Inputs
@@ -17,6 +20,7 @@ from threadtally.sources.json_lines import (
     rejected,
     with_shared_shape,
 )
+from threadtally.sources.tables import Table
 from threadtally.sources.warehouse import Warehouse
 
 _FILE = ("subreddit", "post_mode", "file_week")
@@ -43,14 +47,13 @@ def flatten_archive_to_csv(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     tables = {mode: csv_table(warehouse, mode) for mode in MODES}
-    lines = Inputs(spark, data_dir).table("archive_lines")
-    with cached(check_lines(lines)) as checked:
-        quarantine = warehouse.table("flatten_quarantine", LINE_QUARANTINE_SCHEMA, ["file_week"])
-        quarantine.replace(lines.select(*_FILE).distinct(), rejected(checked))
-        for mode, table in tables.items():
-            of_mode = F.col("post_mode") == mode.name
-            files = lines.where(of_mode).select(*table.partition_by).distinct()
-            table.replace(files, accepted(checked).where(of_mode))
+    quarantine = warehouse.table("flatten_quarantine", LINE_QUARANTINE_SCHEMA, ["file_week"])
+    with cached(check_lines(Inputs(spark, data_dir).raw("archive_lines"))) as checked:
+        side_by_side(
+            spark,
+            lambda: quarantine.replace(checked.select(*_FILE).distinct(), rejected(checked)),
+            *[partial(_write_csv, checked, mode, table) for mode, table in tables.items()],
+        )
 
     written = both_modes(lambda m: tables[m].read().withColumnRenamed(m.text_column, "post_text"))
     return written.fillna("", ["post_text", "author"]).select(*_FILE, *_POST)
@@ -68,9 +71,17 @@ def convert_csv_to_parquet(
     table = warehouse.table("csv_records", _RECORDS_SCHEMA, ["post_mode", "file_week", "subreddit"])
     quarantine = warehouse.table("csv_quarantine", _QUARANTINE_SCHEMA, ["file_week"])
     files = check_files(Inputs(spark, data_dir).table("csv_files"))
-    with cached(check_records(accepted(files))) as records:
+    converted = accepted(files).select(*_FILE).distinct()
+    with cached(check_records(spread(accepted(files)))) as records:
         faults = rejected(records).unionByName(rejected(files), allowMissingColumns=True)
-        quarantine.replace(files.select(*_FILE).distinct(), faults)
-        converted_files = accepted(files).select(*_FILE).distinct()
-        table.replace(converted_files, with_shared_shape(accepted(records)))
+        side_by_side(
+            spark,
+            lambda: quarantine.replace(files.select(*_FILE).distinct(), faults),
+            lambda: table.replace(converted, with_shared_shape(accepted(records))),
+        )
     return table.read().select("file_id", *_FILE, *_POST)
+
+
+def _write_csv(checked: DataFrame, mode: PostMode, table: Table) -> None:
+    lines = checked.where(F.col("post_mode") == mode.name)
+    table.replace(lines.select(*table.partition_by).distinct(), accepted(lines))

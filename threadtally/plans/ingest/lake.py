@@ -12,6 +12,7 @@ from threadtally.functions.dates import utc_week
 from threadtally.intervals import Weeks
 from threadtally.modes import COMMENT, SUBMISSION, PostMode, fields_schema
 from threadtally.operators.captures import latest_captures, with_week
+from threadtally.operators.parallel import side_by_side
 from threadtally.operators.reuse import cached, materialize
 from threadtally.sources.inputs import SCHEMAS, Inputs, lake_name
 from threadtally.sources.json_lines import (
@@ -57,8 +58,11 @@ def ingest_lines(
 
         if strict and (line := invalid.first()):
             raise InvalidLineError(f"Line {line.line_id} of {line.subreddit}: {line.reason}")
-        quarantine.replace(files, invalid)
-        lake.replace(lake_weeks, newest_lines(posts))
+        side_by_side(
+            warehouse.spark,
+            lambda: quarantine.replace(files, invalid),
+            lambda: lake.replace(lake_weeks, newest_lines(posts)),
+        )
     return lake
 
 
@@ -136,5 +140,5 @@ def _ingest_all(
     inputs: Inputs, warehouse: Warehouse | None, mode: PostMode, strict: bool
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(inputs.spark)
-    lake = ingest_lines(inputs.table("archive_lines"), warehouse, mode, strict=strict)
+    lake = ingest_lines(inputs.raw("archive_lines"), warehouse, mode, strict=strict)
     return lake.read().select("subreddit", "week_start", *mode.fields)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.intervals import Interval
 from threadtally.modes import SUBMISSION
+from threadtally.operators.parallel import side_by_side
 from threadtally.operators.reuse import materialize
 from threadtally.plans.loads.facts import seeded_facts
 from threadtally.sources.inputs import Inputs
@@ -21,6 +24,15 @@ def seeded_wordcounts(inputs: Inputs, warehouse: Warehouse) -> Table:
     return counts
 
 
+def seeded_tables(inputs: Inputs, warehouse: Warehouse) -> list[Table]:
+    """The submission fact table and count table."""
+    return side_by_side(
+        warehouse.spark,
+        lambda: seeded_facts(inputs, warehouse),
+        lambda: seeded_wordcounts(inputs, warehouse),
+    )
+
+
 def delete_date_range(
     spark: SparkSession,
     data_dir: str,
@@ -33,10 +45,8 @@ def delete_date_range(
     Returns what remains per table, subreddit and day: its rows, and their comments or counts.
     """
     days = Partitions.of(["submission_date"], ([day] for day in Interval.parse(start, end).days()))
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    facts, counts = seeded_facts(inputs, warehouse), seeded_wordcounts(inputs, warehouse)
-    facts.delete_partitions(days)
-    counts.delete_partitions(days)
+    facts, counts = seeded_tables(Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark))
+    side_by_side(spark, *[partial(table.delete_partitions, days) for table in (facts, counts)])
     remaining_facts = _daily_totals("facts", facts, "num_comments")
     return remaining_facts.unionByName(_daily_totals("wordcounts", counts, "wordcount"))
 

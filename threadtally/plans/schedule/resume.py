@@ -12,8 +12,7 @@ from threadtally.intervals import Interval, Weeks
 from threadtally.modes import SUBMISSION, PostMode
 from threadtally.operators.captures import with_week
 from threadtally.operators.reuse import cached
-from threadtally.plans.loads.facts import seeded_facts
-from threadtally.plans.loads.upkeep import seeded_wordcounts
+from threadtally.plans.loads.upkeep import seeded_tables
 from threadtally.plans.schedule.weekly import SCHEDULE_END, SCHEDULE_START, replace_weeks
 from threadtally.sources.inputs import SCHEMAS, Inputs
 from threadtally.sources.tables import Table
@@ -36,8 +35,7 @@ def resume_unfinished_weeks(
     ``redone`` on the rows of the weeks that this run replaced.
     """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    facts = seeded_facts(inputs, warehouse)
-    seeded_wordcounts(inputs, warehouse)
+    facts, _ = seeded_tables(inputs, warehouse)
     attempts = attempts_table(warehouse)
     attempts.seed(inputs.table("schedule_runs"))
 

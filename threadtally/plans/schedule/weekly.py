@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from threadtally.intervals import Interval, Weeks
 from threadtally.modes import MODES, PostMode, fields_schema, mode_named
 from threadtally.operators.captures import as_facts, both_modes, week_days
 from threadtally.operators.lexicon import Lexicon
+from threadtally.operators.parallel import side_by_side
 from threadtally.operators.term_counts import daily_wordcounts
 from threadtally.plans.ingest.lake import ingest_lines
 from threadtally.sources.inputs import Inputs
@@ -42,8 +44,11 @@ def replace_weeks(
     """Replace the weeks' facts and counts by those of the posts, which have a ``week_start``."""
     posts = posts.where(weeks.contain("week_start"))
     days = week_days(weeks.as_rows(warehouse.spark), mode)
-    warehouse.facts(mode).replace(days, as_facts(posts, mode))
-    warehouse.wordcounts(mode).replace(days, daily_wordcounts(posts, mode, lexicon))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.facts(mode).replace(days, as_facts(posts, mode)),
+        lambda: warehouse.wordcounts(mode).replace(days, daily_wordcounts(posts, mode, lexicon)),
+    )
 
 
 def weekly_run(
@@ -62,7 +67,7 @@ def weekly_run(
     """
     post_mode, weeks = mode_named(mode), Weeks(Interval.parse(start, end).sundays(), subreddits)
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    run_weeks(inputs.table("archive_lines"), inputs.lexicon(), warehouse, post_mode, weeks)
+    run_weeks(inputs.raw("archive_lines"), inputs.lexicon(), warehouse, post_mode, weeks)
     _expose_weeks(warehouse, post_mode, weeks)
 
     day = ["subreddit", post_mode.date_column]
@@ -83,9 +88,8 @@ def backfill_weeks(
     """
     weeks = Weeks(Interval.parse(start, end).sundays())
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    lexicon = inputs.lexicon()
-    for mode in MODES:
-        run_weeks(inputs.table("archive_lines"), lexicon, warehouse, mode, weeks)
+    run = partial(run_weeks, inputs.raw("archive_lines"), inputs.lexicon(), warehouse)
+    side_by_side(spark, *[partial(run, mode, weeks) for mode in MODES])
     days = both_modes(lambda mode: _day_summary(warehouse, mode))
     return days.select("subreddit", "post_mode", "post_date", "posts", "terms", "occurrences")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtally.modes import COMMENT, SUBMISSION, PostMode, fields_schema
 from threadtally.operators.captures import both_modes, latest_captures
 from threadtally.operators.lexicon import Lexicon
+from threadtally.operators.parallel import spread
 
 _CAPTURE = "subreddit STRING, file_week DATE, retrieved_utc BIGINT"
 
@@ -62,6 +63,10 @@ class Inputs:
         """The named table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def raw(self, name: str) -> DataFrame:
+        """A table of unparsed text, in enough partitions to parse it on all cores."""
+        return spread(self.table(name))
+
     def captures(self, mode: PostMode) -> DataFrame:
         """Every capture of the mode's posts, repeats and older states included."""
         return self.table(lake_name(mode))

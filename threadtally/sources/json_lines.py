@@ -7,13 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtally.functions.json_values import (
-    framed_json,
-    integer_member,
-    member,
-    string_member,
-    whole_object,
-)
+from threadtally.functions.json_values import declared_members, framed_json, strictly, whole_object
 from threadtally.functions.posts import is_post_id
 from threadtally.modes import FIELD_TYPES, MODES, SUBMISSION
 from threadtally.operators.ranking import first_per_group
@@ -38,9 +32,13 @@ def with_object(rows: DataFrame, text: str) -> DataFrame:
 
 
 def with_post_fields(rows: DataFrame) -> DataFrame:
-    """Add the declared fields of the post in ``object``. One of another JSON type is null."""
-    read = {"STRING": string_member, "BIGINT": integer_member}
-    return rows.withColumns({key: read[kind]("object", key) for key, kind in FIELD_TYPES.items()})
+    """Add the declared fields of the post in ``object``. One of another JSON type is null.
+
+    The struct ``written`` holds the same fields as they were written.
+    """
+    typed = {key: strictly(F.col("written")[key], kind) for key, kind in FIELD_TYPES.items()}
+    rows = with_computed(rows, "written", declared_members("object", FIELD_TYPES))
+    return rows.withColumns(typed)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_time")
     )
     checked = parse_lines(lines).withColumn("missing_keys", absent).withColumn("reason", reason)
-    return checked.drop("object").withColumns(
+    return checked.drop("object", "written").withColumns(
         {
             "missing_keys": F.when(F.col("reason") == "missing_key", F.col("missing_keys")),
             "json_text": F.when(F.col("reason").isNotNull(), F.col("json_text")),
@@ -107,7 +105,7 @@ def json_lines_table(warehouse: Warehouse, name: str, partition_by: Sequence[str
 
 def _absent_keys() -> Column:
     def absent_of(keys: Sequence[str]) -> Column:
-        return F.concat_ws(",", *[F.when(member("object", key).isNull(), key) for key in keys])
+        return F.concat_ws(",", *[F.when(F.col("written")[key].isNull(), key) for key in keys])
 
     mode = F.col("post_mode")
     return F.coalesce(*[F.when(mode == m.name, absent_of(sorted(m.fields))) for m in MODES])

@@ -57,13 +57,14 @@ def stream_archive_to_lake(
     lake = warehouse.table("live_lake", schema, ["post_mode", "week_start", "subreddit"], ["id"])
     quarantine = warehouse.table("live_quarantine", LINE_QUARANTINE_SCHEMA, ["file_week"])
 
-    def merge(checked: DataFrame) -> None:
+    def merge(batch: DataFrame) -> None:
+        checked = materialize(check_lines(batch))
         append_new(quarantine, rejected(checked), ["line_id"])
         posts = with_week(with_shared_shape(accepted(checked))).select(lake.schema.names)
         upsert(lake, materialize(newer_rows(lake, posts, POST_KEY, "line_id")), POST_KEY)
 
     lines = read_stream(Inputs(spark, data_dir), "archive_lines", files_per_batch)
-    drain(check_lines(lines), warehouse, "live_lake", merge)
+    drain(lines, warehouse, "live_lake", merge)
     return lake.read().select(*_LAKE_COLUMNS)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from threadtally.operators.parallel import spread
 from threadtally.operators.reuse import cached
 from threadtally.sources.inputs import SCHEMAS, Inputs
 from threadtally.sources.warehouse import Warehouse
@@ -31,8 +32,8 @@ def drain(
     """
 
     def merge_cached(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            merge(batch)
+        with cached(spread(batch)) as rows:
+            merge(rows)
 
     (
         stream.writeStream.foreachBatch(merge_cached)

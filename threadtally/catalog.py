@@ -1,6 +1,6 @@
 """Every job and report by name, as the command line offers them."""
 
-from threadtally.plans.collection import cursors, pulls
+from threadtally.plans.collection import cursors, paging, pulls
 from threadtally.plans.community import activity, mentions, people, posts
 from threadtally.plans.estimates import distinct_counts, distributions
 from threadtally.plans.graphs import replies, words
@@ -17,9 +17,11 @@ _ALL = (
     cursors.ingest_watermark,
     cursors.keyset_page,
     cursors.order_by_base36_id,
+    paging.new_since_watermark,
+    paging.posts_lost_to_watermark,
+    paging.pull_audit,
+    paging.refetch_plan,
     pulls.extract_posts_to_archive,
-    pulls.new_since_watermark,
-    pulls.pull_audit,
     pulls.interval_bounds,
     archives.extract_interval,
     archives.validate_archive_lines,
@@ -27,6 +29,7 @@ _ALL = (
     archives.award_breakdown,
     flat_files.flatten_archive_to_csv,
     flat_files.convert_csv_to_parquet,
+    flat_files.csv_type_hazards,
     lake.ingest_submissions_to_lake,
     lake.ingest_comments_to_lake,
     lake.external_week_table,
@@ -58,6 +61,7 @@ _ALL = (
     vocabularies.previous_vocabulary_coverage,
     history.post_change_history,
     history.reconcile_lake_and_facts,
+    history.reconcile_wordcounts,
     lake_checks.lake_quality_checks,
     lake_checks.late_arrival_report,
     lake_checks.collection_gaps,

@@ -1,4 +1,4 @@
-"""Jobs and reports on the recorded pulls of the paged API."""
+"""What the pulls of the paged API asked for, and what they brought."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.functions.dates import WEEK, midnight_utc, utc_date, utc_week
-from threadtally.functions.posts import id_number
 from threadtally.operators.captures import both_modes, with_week
 from threadtally.operators.range_counts import distinct_ids_in_ranges
-from threadtally.operators.ranking import first_per_group, with_preceding
+from threadtally.operators.ranking import first_per_group
 from threadtally.operators.reuse import materialize
-from threadtally.sources.api_pages import page_ids, page_posts, with_bounds
+from threadtally.sources.api_pages import page_posts, with_bounds
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.json_lines import POST_KEY, json_lines_table
 from threadtally.sources.warehouse import Warehouse
@@ -49,55 +48,6 @@ def extract_posts_to_archive(
     return posts
 
 
-def new_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on only the posts whose id exceeds every id on their pull's earlier pages.
-
-    That highest earlier id is the page's ``mark``. The filter removes the overlap between pages,
-    and with it any lower id that first turns up on a later page.
-    """
-    pages = page_ids(Inputs(spark, data_dir).raw("api_pages"))
-    marked = with_preceding(pages, ["pull_id"], ["request_id"], {"mark": (F.max, "highest")})
-    passed = (
-        marked.fillna(0, ["mark"])
-        .select("pull_id", "request_id", "mark", F.posexplode("ids").alias("position", "id"))
-        .withColumn("id_number", id_number("id"))
-        .where("id_number > mark")
-    )
-    firsts = first_per_group(passed, ["id_number", "pull_id"], ["position"])
-    return firsts.select("pull_id", "id_number", "id", "request_id", "mark")
-
-
-def pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each pull's failed requests, its page overlap and whether it ran to its end.
-
-    A pull is ``finished`` when its last request succeeded and brought no higher id than before.
-    """
-    inputs = Inputs(spark, data_dir)
-    pages = materialize(page_ids(inputs.raw("api_pages")))
-    failed = F.col("ids").isNull()
-    earliest_peak = F.when(F.col("highest") > 0, F.struct("highest", F.bitwise_not("request_id")))
-    last_is_peak = F.max("request_id").eqNullSafe(F.max_by("request_id", earliest_peak))
-    requests = pages.groupBy("pull_id").agg(
-        F.count("*").alias("requests"),
-        F.count_if(failed).alias("failed_requests"),
-        (~F.max_by(failed, "request_id") & ~last_is_peak).alias("finished"),
-    )
-    posts = (
-        pages.select("pull_id", F.explode("ids").alias("id"))
-        .groupBy("pull_id")
-        .agg(F.count("*").alias("posts_received"), F.count_distinct("id").alias("distinct_posts"))
-    )
-    counts = ["requests", "failed_requests", "posts_received", "distinct_posts"]
-    return (
-        inputs.table("api_pulls")
-        .join(requests, "pull_id", "left")
-        .join(posts, "pull_id", "left")
-        .select("pull_id", "subreddit", "post_mode", *counts, "finished")
-        .fillna(0, counts)
-        .fillna(False, ["finished"])
-    )
-
-
 def interval_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each pull's ISO interval to epoch bounds and days, and count the lake's posts in it.
 

@@ -7,11 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.modes import MODES, PostMode
+from threadtally.functions.csv_text import has_unclosed_quote, integer
+from threadtally.modes import FIELD_TYPES, MODES, PostMode
 from threadtally.operators.captures import both_modes
 from threadtally.operators.parallel import side_by_side, spread
 from threadtally.operators.reuse import cached
-from threadtally.sources.csv_files import check_files, check_records, csv_table
+from threadtally.sources.csv_files import (
+    check_files,
+    check_records,
+    csv_table,
+    field_names,
+    split_records,
+)
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.json_lines import (
     LINE_QUARANTINE_SCHEMA,
@@ -26,6 +33,10 @@ from threadtally.sources.warehouse import Warehouse
 _FILE = ("subreddit", "post_mode", "file_week")
 _POST = ("id", "post_text", "author", "created_utc", "num_comments", "total_awards_received")
 
+# What a guessing reader chooses from, narrowest first.
+_GUESSED_TYPES = ("VOID", "BIGINT", "DOUBLE", "STRING")
+_DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
 _RECORDS_SCHEMA = (
     "file_id BIGINT, id STRING, post_text STRING, author STRING, created_utc BIGINT,"
     " num_comments BIGINT, total_awards_received BIGINT,"
@@ -82,6 +93,33 @@ def convert_csv_to_parquet(
     return table.read().select("file_id", *_FILE, *_POST)
 
 
+def csv_type_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns of flat files that a reader which guesses types would get wrong.
+
+    Such a reader gives a column the narrowest type that fits all its non-empty values. One ``n/a``
+    then makes a counter text, and ids like ``12e3`` become numbers, so that the weekly files no
+    longer share a schema.
+    """
+    records = split_records(accepted(check_files(Inputs(spark, data_dir).raw("csv_files"))))
+    named = F.explode(F.map_from_arrays(field_names(), "fields")).alias("field_name", "value")
+    value = F.col("value")
+    width = (
+        F.when(value == "", 0)
+        .when(integer(value).isNotNull(), 1)
+        .when(value.rlike(_DECIMAL_NUMBER), 2)
+        .otherwise(3)
+    )
+    declared = F.map_from_arrays(F.lit(list(FIELD_TYPES)), F.lit(list(FIELD_TYPES.values())))
+    return (
+        records.where(~has_unclosed_quote("record") & (F.size("fields") == F.size(field_names())))
+        .select("file_id", "file_name", named)
+        .groupBy("file_id", "file_name", "field_name")
+        .agg(F.get(F.lit(list(_GUESSED_TYPES)), F.max(width)).alias("guessed_type"))
+        .withColumn("declared_type", declared[F.col("field_name")])
+        .where("guessed_type != declared_type")
+    )
+
+
 def _write_csv(checked: DataFrame, mode: PostMode, table: Table) -> None:
     lines = checked.where(F.col("post_mode") == mode.name)
     table.replace(lines.select(*table.partition_by).distinct(), accepted(lines))

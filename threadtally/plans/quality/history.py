@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtally.modes import SUBMISSION
 from threadtally.operators.captures import as_facts
+from threadtally.operators.term_counts import daily_wordcounts
 from threadtally.operators.versions import versions
 from threadtally.sources.inputs import Inputs
 
@@ -46,3 +47,24 @@ def reconcile_lake_and_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("stored") - F.count_if(is_stored)).alias("surplus_rows"),
         F.count_if(in_lake & is_stored & ~F.col("current")).alias("stale_posts"),
     )
+
+
+def reconcile_wordcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored counts with a recount of the lake, to see what a refresh would change.
+
+    A term is ``wrong`` if its stored rows don't add up to the recount, as after a doubled load.
+    """
+    inputs, day = Inputs(spark, data_dir), ["subreddit", "submission_date"]
+    fresh = daily_wordcounts(inputs.posts(SUBMISSION), SUBMISSION, inputs.lexicon())
+    stored = inputs.table("stored_wordcounts").withColumnRenamed("wordcount", "stored")
+    terms = (
+        fresh.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*day, "word")
+        .agg(F.sum("wordcount").alias("fresh"), F.sum("stored").alias("stored"))
+    )
+    return terms.groupBy(*day).agg(
+        F.count_if(F.col("fresh") == F.col("stored")).alias("right_terms"),
+        F.count_if(F.col("fresh") != F.col("stored")).alias("wrong_terms"),
+        F.count_if(F.col("stored").isNull()).alias("missing_terms"),
+        F.count_if(F.col("fresh").isNull()).alias("extra_terms"),
+    )

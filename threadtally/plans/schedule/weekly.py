@@ -28,9 +28,10 @@ def run_weeks(
 ) -> None:
     """Replace the weeks in the mode's lake, then in its fact table and its count table.
 
-    All weeks go through in one job and don't affect each other, so the tables equal those of
-    single-week runs in any order. Every stage replaces what it wrote before, so the way to
-    resume after a stop is to run again.
+    All weeks go through in one job, and the tables equal those of single-week runs in any order.
+    The exception is a post whose lines disagree on its week: one run keeps it once, where
+    separate runs keep it in each. Every stage replaces what it wrote before, so the way to resume
+    after a stop is to run again.
     """
     if weeks.subreddits:
         lines = lines.where(F.col("subreddit").isin(*weeks.subreddits))

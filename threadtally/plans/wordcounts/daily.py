@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.modes import COMMENT, SUBMISSION, PostMode, mode_named
+from threadtally.modes import COMMENT, MODES, SUBMISSION, PostMode, mode_named
 from threadtally.operators.captures import (
     WEEKLY,
     both_modes,
@@ -16,6 +17,7 @@ from threadtally.operators.captures import (
     with_week,
 )
 from threadtally.operators.lexicon import Lexicon
+from threadtally.operators.parallel import side_by_side
 from threadtally.operators.reuse import cached
 from threadtally.operators.term_counts import DEFAULT_RULES, CountRules, daily_wordcounts
 from threadtally.plans.loads.upkeep import seeded_wordcounts
@@ -43,29 +45,38 @@ def store_wordcounts(
         table.replace(days, daily_wordcounts(posts, mode, lexicon, rules))
 
 
-def read_posts(
-    spark: SparkSession, path: str, mode: PostMode, subreddits: Sequence[str] = ()
+def count_parquet(
+    path: str,
+    lexicon: Lexicon,
+    warehouse: Warehouse,
+    subreddits: Sequence[str] = (),
+    mode: str = "submission",
+    rules: CountRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The posts to count from a Parquet lake or a single weekly file.
+    """Count a Parquet lake or a single weekly file into the mode's count table, and return that.
 
-    Repeated captures are reduced to the latest. A file without a ``subreddit`` column belongs to
-    the one subreddit that is named.
+    Repeated captures are reduced to the latest. ``subreddits`` chooses among those in the input,
+    or names the one that a file without such a column belongs to.
     """
-    posts = read_parquet(spark, path, ["author", "created_utc", mode.text_column])
-    if "retrieved_utc" in posts.columns:
+    post_mode = mode_named(mode)
+    posts = read_parquet(warehouse.spark, path, ["author", "created_utc", post_mode.text_column])
+    if {"id", "retrieved_utc"} <= set(posts.columns):
         posts = latest_captures(posts)
-    if "subreddit" in posts.columns:
-        return posts.where(F.col("subreddit").isin(*subreddits)) if subreddits else posts
-    if len(subreddits) != 1:
-        raise ValueError(f"{path} has no subreddit column, so name the one that it belongs to")
-    return posts.withColumn("subreddit", F.lit(subreddits[0]))
+    if "subreddit" not in posts.columns:
+        if len(subreddits) != 1:
+            raise ValueError(f"{path} has no subreddit column, so name the one that it belongs to")
+        posts = posts.withColumn("subreddit", F.lit(subreddits[0]))
+    elif subreddits:
+        posts = posts.where(F.col("subreddit").isin(*subreddits))
+    table = warehouse.wordcounts(post_mode)
+    store_wordcounts(posts, lexicon, table, post_mode, rules)
+    return table.read()
 
 
 def wordcount_by_date(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    input_path: str | None = None,
     subreddits: Sequence[str] = (),
     mode: str = "submission",
     rules: CountRules = DEFAULT_RULES,
@@ -73,27 +84,22 @@ def wordcount_by_date(
     """Count each week's frequent title words and word pairs per day, into the count table.
 
     This is the main job. The bot's posts and repeats of a title within the week are left out, so
-    that scheduled threads don't drown what people write. ``input_path`` names other Parquet to
-    count than the data folder's lake. Returns the count table.
+    that scheduled threads don't drown what people write. Returns the count table.
     """
-    inputs, post_mode = Inputs(spark, data_dir), mode_named(mode)
-    path = input_path or inputs.path(lake_name(post_mode))
-    posts = read_posts(spark, path, post_mode, subreddits)
-    table = (warehouse or Warehouse.scratch(spark)).wordcounts(post_mode)
-    store_wordcounts(posts, inputs.lexicon(), table, post_mode, rules)
-    return table.read()
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    lake = inputs.path(lake_name(mode_named(mode)))
+    return count_parquet(lake, inputs.lexicon(), warehouse, subreddits, mode, rules)
 
 
 def comment_wordcount_by_date(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    input_path: str | None = None,
     subreddits: Sequence[str] = (),
     rules: CountRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Count each week's frequent words and word pairs of whole comment bodies per day."""
-    return wordcount_by_date(spark, data_dir, warehouse, input_path, subreddits, "comment", rules)
+    return wordcount_by_date(spark, data_dir, warehouse, subreddits, COMMENT.name, rules)
 
 
 def wordcount_refresh(
@@ -128,5 +134,6 @@ def union_daily_counts(
         for name, mode in [("title_count", SUBMISSION), ("comment_count", COMMENT)]
     }
     totals["wordcount"] = F.sum("wordcount")
-    days = both_modes(counts_of).groupBy("subreddit", "post_date", "word")
+    counts = dict(zip(MODES, side_by_side(spark, *[partial(counts_of, mode) for mode in MODES])))
+    days = both_modes(counts.get).groupBy("subreddit", "post_date", "word")
     return days.agg(*[total.alias(name) for name, total in totals.items()])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,20 +11,34 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that costs a second shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled text grows many times over when it is split into terms, so even a small
     # partition is worth a core of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and iterations repeat their plans, and shouldn't have to compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    # Listing a local folder is faster than starting a task to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # With one user in the JVM, generated classes need no class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("threadtally")
+    builder = SparkSession.builder.appName("threadtally").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+        if master.partition("[")[0] == "local":
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

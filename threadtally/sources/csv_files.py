@@ -41,29 +41,37 @@ def check_files(files: DataFrame) -> DataFrame:
     return files.withColumn("reason", reason)
 
 
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per ``record`` after each file's header, with its number and its ``fields``."""
+    numbered = F.posexplode(csv_text.records("csv_text")).alias("record_number", "record")
+    records = files.select("*", numbered).drop("csv_text").where(F.col("record_number") > 0)
+    return with_computed(records, "fields", csv_text.fields("record"))
+
+
 def check_records(files: DataFrame) -> DataFrame:
-    """One row per record after each file's header, with its post fields and any ``reason``.
+    """One row per record, with its post fields and the ``reason`` for which it is rejected, if any.
 
     The fields get their mode's declared types. Guessing them would turn the id ``12e3`` into a
     number. Only a rejected row keeps its ``record`` text.
     """
-    numbered = F.posexplode(csv_text.records("csv_text")).alias("record_number", "record")
-    records = files.select("*", numbered).drop("csv_text").where(F.col("record_number") > 0)
-    records = with_computed(records, "fields", csv_text.fields("record"))
-    width = F.coalesce(*[F.when(_is(mode), len(mode.fields)) for mode in MODES])
     reason = (
         F.when(csv_text.has_unclosed_quote("record"), "unclosed_quote")
-        .when(F.size("fields") != width, "field_count")
+        .when(F.size("fields") != F.size(field_names()), "field_count")
         .when(~_field("created_utc").rlike(r"\A\d{1,10}\z"), "bad_time")
     )
     typed = {
         name: csv_text.integer(_field(name)) if kind == "BIGINT" else _field(name)
         for name, kind in FIELD_TYPES.items()
     }
-    checked = records.withColumns({**typed, "reason": reason}).drop("fields")
+    checked = split_records(files).withColumns({**typed, "reason": reason}).drop("fields")
     return checked.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
 
 
+def field_names() -> Column:
+    """The names of the fields that a record of the row's ``post_mode`` has, in order."""
+    return F.coalesce(*[F.when(_is(mode), F.lit(list(mode.fields))) for mode in MODES])
+
+
 def _is(mode: PostMode) -> Column:
     return F.col("post_mode") == mode.name
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadtally.sources.storage import Folder, WorkFolder
 
 # How Spark names the folder of a partition whose value is the empty string.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _STAGING = "_staging"
 _PARTITIONS_NOTE = "partitions.json"
@@ -228,4 +228,4 @@ class Table:
 
 def _partition_values(path: str) -> list[str]:
     values = [unquote(part.partition("=")[2]) for part in path.split("/")]
-    return ["" if value == _EMPTY_PARTITION else value for value in values]
+    return ["" if value == EMPTY_PARTITION else value for value in values]

@@ -15,24 +15,26 @@ from threadtally.sources.tables import Table, sql_name, sql_string
 class Warehouse:
     """A catalog database named ``dataset`` whose tables are folders under ``location``.
 
-    The files are the record. A session without a lasting catalog finds the same tables again by
+    Without a location, the database stays where it is or goes where Spark puts new ones. The
+    files are the record: a session without a lasting catalog finds the same tables again by
     opening the same location.
     """
 
-    def __init__(self, spark: SparkSession, location: str, dataset: str) -> None:
+    def __init__(self, spark: SparkSession, dataset: str, location: str | None = None) -> None:
+        wanted = location and Folder(spark, location).uri
+        placement = f"LOCATION {sql_string(wanted)}" if wanted else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(dataset)} {placement}")
         self.spark = spark
-        self.folder = Folder(spark, location)
         self.dataset = dataset
+        self.folder = Folder(spark, spark.catalog.getDatabase(dataset).locationUri)
         self._open_tables: dict[str, Table] = {}
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {sql_name(dataset)}"
-            f" LOCATION {sql_string(self.folder.uri)}"
-        )
+        if wanted and wanted != self.folder.uri:
+            raise ValueError(f"The dataset {dataset} already lies at {self.folder.uri}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse for a trial run. Its files last as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}")
+        return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
 
     def table(
         self,

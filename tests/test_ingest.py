@@ -93,7 +93,7 @@ def converted_records(data_dir):
             post = dict(zip(keys, record))
             if len(record) == len(keys) and re.fullmatch(r"\d{1,10}", post["created_utc"]):
                 yield (
-                    *[file[column] for column in ("file_id", "subreddit", "post_mode", "file_week")],
+                    *[file[key] for key in ("file_id", "subreddit", "post_mode", "file_week")],
                     post["id"],
                     post.get("title", post.get("body")),
                     post["author"],
@@ -133,14 +133,14 @@ def test_skipped_files_and_rejected_records_are_reported(spark, tmp_path, wareho
     # The damaged records are made up for the test.
     files = [csv_file(1, "a,ann,1,hi", "b,ann,x,hi,0", 'c,ann,1,"cut'), csv_file(2, suffix=".CSV")]
     convert_csv_to_parquet(spark, write_tables(tmp_path / "data", csv_files=files), warehouse)
-    faults = spark.table(f"{warehouse.dataset}.csv_quarantine").select("file_id", "reason", "record")
+    faults = spark.table(f"{warehouse.dataset}.csv_quarantine")
     expected = [
         (1, "field_count", "a,ann,1,hi"),
         (1, "bad_time", "b,ann,x,hi,0"),
         (1, "unclosed_quote", 'c,ann,1,"cut'),
         (2, "wrong_suffix", None),
     ]
-    assert_same_rows(tuples(faults), expected)
+    assert_same_rows(tuples(faults.select("file_id", "reason", "record")), expected)
 
 
 def test_columns_that_type_guessing_would_harm(spark, tmp_path):
@@ -189,6 +189,15 @@ def test_a_later_ingest_replaces_its_weeks_and_leaves_the_others(spark, tmp_path
     assert spark.table(quarantine).isEmpty()
 
 
+def test_a_stray_post_joins_its_week_without_replacing_it(spark, tmp_path, warehouse):
+    first = [line(1, api_post("a")), line(2, api_post("b"))]
+    ingest_submissions_to_lake(spark, write_tables(tmp_path / "1", archive_lines=first), warehouse)
+    stray = line(3, api_post("b", title="edited"), file_week=day(7))
+    next_week = write_tables(tmp_path / "2", archive_lines=[stray])
+    lake = ingest_submissions_to_lake(spark, next_week, warehouse)
+    assert_same_rows(tuples(lake.select("id", "title")), [("a", "stock"), ("b", "edited")])
+
+
 def test_a_strict_ingest_fails_before_it_writes(spark, awkward_dir, warehouse):
     with pytest.raises(InvalidLineError):
         ingest_submissions_to_lake(spark, awkward_dir, warehouse, strict=True)

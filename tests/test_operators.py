@@ -37,8 +37,9 @@ def test_running_values_cross_the_slices_of_a_hot_group(spark):
     assert_same_rows(tuples(with_preceding(values, ["key"], [F.desc("n")], measures)), expected)
 
 
-@pytest.mark.parametrize("size", [3, 1_200])
-def test_top_rows_for_small_and_large_limits(spark, size):
+@pytest.mark.parametrize("size", [3, 40, 1_200], ids=["directly", "in heats", "in slices"])
+def test_top_rows_are_found(spark, monkeypatch, size):
+    monkeypatch.setattr("threadtally.operators.ranking.MAX_CANDIDATES_PER_TASK", 100)
     rows = spark.range(3_000).withColumn("key", F.col("id") % 2)
     expected = [(n, n % 2, n // 2 + 1) for n in range(2 * size)]
     assert_same_rows(tuples(top_per_group(rows, ["key"], ["id"], size, "rank")), expected)

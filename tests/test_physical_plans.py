@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import day, frame
 from threadtally.modes import SUBMISSION
+from threadtally.operators.summaries import join_summary
 from threadtally.operators.term_counts import weekly_term_counts, weekly_texts
 from threadtally.plans.collection.cursors import keyset_page
 from threadtally.plans.community.posts import top_posts_by_week
@@ -58,3 +59,14 @@ def test_a_change_reads_only_its_partitions(spark, warehouse, plan_of):
     wanted = Partitions.of(table.partition_by, [(day(0), "x"), (day(1), "y")])
     plan = plan_of(table.read().where(wanted.condition()))
     assert re.search(r"PartitionFilters: .*2022-03-06", plan) and steps(plan, "Filter") == 0
+
+
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = session.range(30_000, numPartitions=8).selectExpr("id", "if(id % 9 = 0, id, 0) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in plan_of(joined)

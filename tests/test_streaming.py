@@ -1,6 +1,8 @@
 """Streams reach the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,12 +15,15 @@ from tests.support import (
     comment,
     line,
     stopped_at,
+    submission,
     tuples,
     write_tables,
 )
 from threadtally.streaming import joins, latest_state, windows
+from threadtally.streaming.runner import Pace
 
 STREAMED = ["archive_lines", "lake_submissions", "lake_comments"]
+FILE_BY_FILE = Pace(files_per_batch=1)
 LAST_WRITE = {
     latest_state.stream_archive_to_lake: "live_lake",
     latest_state.stream_fact_upsert: "live_facts",
@@ -42,8 +47,8 @@ def test_shuffled_batches_with_a_stop_in_the_second(spark, tmp_path, warehouse,
     write_tables(data_dir, **thirds[1])
     write_tables(data_dir, **thirds[2])
     with stopped_at(LAST_WRITE[stream]):
-        stream(spark, data_dir, warehouse, files_per_batch=1)
-    assert_matches_sql(stream(spark, data_dir, warehouse, files_per_batch=1), stream, data_dir)
+        stream(spark, data_dir, warehouse, FILE_BY_FILE)
+    assert_matches_sql(stream(spark, data_dir, warehouse, FILE_BY_FILE), stream, data_dir)
 
 
 def test_a_late_comment_joins_two_sessions_across_midnight(spark, tmp_path, warehouse):
@@ -66,3 +71,19 @@ def test_a_repeated_batch_quarantines_its_lines_once(spark, tmp_path, warehouse)
     latest_state.stream_archive_to_lake(spark, data_dir, warehouse)
     quarantine = spark.table(f"{warehouse.dataset}.live_quarantine").select("line_id", "reason")
     assert_same_rows(tuples(quarantine), [(1, "not_an_object"), (2, "missing_key")])
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, warehouse):
+    data_dir, polling = write_tables(tmp_path / "data"), Pace(poll_seconds=1)
+    with ThreadPoolExecutor(1) as thread:
+        job = thread.submit(latest_state.stream_fact_upsert, spark, data_dir, warehouse, polling)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(data_dir, lake_submissions=[submission("a")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result().select("id")) == [("a",)]

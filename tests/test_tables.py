@@ -5,11 +5,11 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, data_files, day, frame, local_path, stopped_at, tuples
-from threadtally.operators.merges import append_new, upsert
 from threadtally.operators.parallel import side_by_side
-from threadtally.sources.storage import CHECKPOINT_SETTING, scratch_folder
+from threadtally.sources.merges import append_new, upsert
 from threadtally.sources.tables import Partitions
 from threadtally.sources.warehouse import Warehouse
+from threadtally.storage import CHECKPOINT_SETTING, scratch_folder, short_lived_scratch
 
 SCHEMA = "id STRING, subreddit STRING, day DATE"
 STORED = [("a", "x", day(0)), ("b", "y", day(0)), ("c", "x", day(1)), ("d", "x", day(2))]
@@ -124,7 +124,9 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
 
 
-def test_each_scratch_folder_is_new(spark):
-    first, second = (local_path(scratch_folder(spark, "step")) for _ in range(2))
-    assert first != second and first.parent == second.parent
-    assert not any(first.iterdir())
+def test_only_short_lived_scratch_is_removed_early(spark):
+    before = local_path(scratch_folder(spark, "step"))
+    with short_lived_scratch():
+        inside = local_path(scratch_folder(spark, "step"))
+        assert inside.exists()
+    assert before.exists() and not inside.exists()

@@ -7,19 +7,22 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.catalog import QUERIES
 from threadtally.modes import MODES
 from threadtally.operators.english import english_lexicon
-from threadtally.operators.term_counts import DEFAULT_RULES, CountRules
+from threadtally.operators.term_counts import DEFAULT_RULES
 from threadtally.plans.wordcounts.daily import count_parquet
 from threadtally.session import build_session
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.landing import land_csv_files, land_json_files
 from threadtally.sources.warehouse import Warehouse
 
+Settings = TypeVar("Settings")
+
 _LANDERS = {"json": land_json_files, "csv": land_csv_files}
 
 
@@ -45,9 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
     _add_land(commands.add_parser("land", help="Take JSON-lines or CSV files into a data folder."))
     _add_count(commands.add_parser("count", help="Count the terms of any Parquet of posts."))
     for name, query in QUERIES.items():
-        description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        _add_query(command, query)
+        about = inspect.getdoc(query)
+        _add_query(commands.add_parser(name, help=about.split("\n")[0], description=about), query)
     return parser
 
 
@@ -64,8 +66,8 @@ def _add_land(command: argparse.ArgumentParser) -> None:
 def _add_count(command: argparse.ArgumentParser) -> None:
     def count(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         lexicon = Inputs(spark, args.lexicon).lexicon() if args.lexicon else english_lexicon(spark)
-        warehouse = _warehouse(spark, args)
-        return count_parquet(args.input, lexicon, warehouse, args.subreddit, args.mode, _rules(args))
+        warehouse, rules = _warehouse(spark, args), _settings(args, DEFAULT_RULES)
+        return count_parquet(args.input, lexicon, warehouse, args.subreddit, args.mode, rules)
 
     command.add_argument("--input", required=True, help="a weekly Parquet file or a whole lake")
     command.add_argument("--subreddit", nargs="+", default=(), help="default: all")
@@ -81,7 +83,7 @@ def _add_query(command: argparse.ArgumentParser, query: Callable[..., DataFrame]
     parameters = list(inspect.signature(query).parameters.values())[2:]
 
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-        return query(spark, args.data, **{p.name: _value(spark, args, p.name) for p in parameters})
+        return query(spark, args.data, **{p.name: _value(spark, args, p) for p in parameters})
 
     command.add_argument("--data", required=True, help="the folder of input tables")
     for parameter in parameters:
@@ -95,7 +97,7 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: object)
     if name == "warehouse":
         command.add_argument("--dataset", help="the database to write to; default: a trial run")
         command.add_argument("--location", help="the dataset's folder; default: Spark's choice")
-    elif name == "rules":
+    elif dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
             _add_parameter(command, field, value)
     elif isinstance(default, bool):
@@ -121,10 +123,12 @@ def _option(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _value(spark: SparkSession, args: argparse.Namespace, name: str) -> object:
-    if name == "warehouse":
+def _value(spark: SparkSession, args: argparse.Namespace, parameter: inspect.Parameter) -> object:
+    if parameter.name == "warehouse":
         return _warehouse(spark, args)
-    return _rules(args) if name == "rules" else getattr(args, name)
+    if dataclasses.is_dataclass(parameter.default):
+        return _settings(args, parameter.default)
+    return getattr(args, parameter.name)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -135,5 +139,6 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
-def _rules(args: argparse.Namespace) -> CountRules:
-    return CountRules(**{name: getattr(args, name) for name in dataclasses.asdict(DEFAULT_RULES)})
+def _settings(args: argparse.Namespace, defaults: Settings) -> Settings:
+    chosen = {name: getattr(args, name) for name in dataclasses.asdict(defaults)}
+    return dataclasses.replace(defaults, **chosen)

@@ -11,6 +11,7 @@ from threadtally.functions import ColumnOrName
 from threadtally.operators.reuse import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+MAX_CANDIDATES_PER_TASK = 1_000_000
 
 
 def top_per_group(
@@ -19,21 +20,26 @@ def top_per_group(
     """The first ``size`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark applies a small limit on a row number before the shuffle too, so a task passes on at
-    most ``size`` rows of even the hottest group. It doesn't do so for large limits, which are
-    ranked in slices instead.
+    most ``size`` rows of even the hottest group. Where very many tasks do so, their candidates
+    first meet in heats. Large limits get no such help and are ranked in slices instead.
     """
-    if size <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        in_order = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumn(name, F.row_number().over(in_order)).where(F.col(name) <= size)
-    ranked = with_position(rows, keys, order, name).where(F.col(name) < size)
-    return ranked.withColumn(name, (F.col(name) + 1).cast("int"))
+    settings = rows.sparkSession.conf
+    if size > int(settings.get(_GROUP_LIMIT_SETTING)):
+        ranked = with_position(rows, keys, order, name).where(F.col(name) < size)
+        return ranked.withColumn(name, (F.col(name) + 1).cast("int"))
+
+    heats = size * int(settings.get("spark.sql.shuffle.partitions")) // MAX_CANDIDATES_PER_TASK + 1
+    if heats > 1:
+        rows = rows.withColumn("_heat", F.spark_partition_id() % heats)
+        rows = _leaders(rows, [*keys, "_heat"], order, size, name).drop("_heat", name)
+    return _leaders(rows, keys, order, size, name)
 
 
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """The first row of each group. Each task reduces a group to one row before the shuffle."""
-    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+    return _leaders(rows, keys, order, 1, "_rank").drop("_rank")
 
 
 def with_position(
@@ -76,6 +82,13 @@ def with_preceding(
     return slices.join(summaries, [*keys, "_slice"]).select(*rows.columns, *combined)
 
 
+def _leaders(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], size: int, name: str
+) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(name, F.row_number().over(in_order)).where(F.col(name) <= size)
+
+
 def _add_present(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtally.sources.storage import scratch_folder
+from threadtally.storage import scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,6 +28,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows while a job writes them to several places. Lost blocks are recomputed."""
     rows.persist()
     try:
+        # Filled first, or jobs that run side by side would each compute the rows.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

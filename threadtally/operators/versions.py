@@ -7,32 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtally.functions.dates import DAY, floor_seconds
+from threadtally.functions.dates import HOUR, floor_seconds
 
 
 def versions(captures: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per ``id`` and run of consecutive captures that agree in ``fields``.
 
     A version is valid from its first ``retrieved_utc`` until the next version's. Captures are
-    compared within each day of retrieval, which holds at most one per second. One row per day
-    then links the days, so no task has to sort all captures of a much-watched post.
+    compared within each hour of retrieval, which holds at most one per second. One row per hour
+    then links the hours, so no task has to sort all captures of a much-watched post.
     """
     state = F.struct(*fields).alias("state")
-    in_day = Window.partitionBy("id", "day").orderBy("retrieved_utc")
+    in_hour = Window.partitionBy("id", "hour").orderBy("retrieved_utc")
     runs = (
         captures.select("id", "retrieved_utc", *fields)
         .distinct()
-        .select("id", "retrieved_utc", state, floor_seconds("retrieved_utc", DAY).alias("day"))
-        .withColumn("changed", F.lag("state").over(in_day) != F.col("state"))
-        .withColumn("next_utc", F.lead("retrieved_utc").over(in_day))
-        .withColumn("run", F.count_if("changed").over(in_day))
+        .select("id", "retrieved_utc", state, floor_seconds("retrieved_utc", HOUR).alias("hour"))
+        .withColumn("changed", F.lag("state").over(in_hour) != F.col("state"))
+        .withColumn("next_utc", F.lead("retrieved_utc").over(in_hour))
+        .withColumn("run", F.count_if("changed").over(in_hour))
     )
+    next_capture = F.coalesce("next_utc", "next_hour_utc")
     return (
-        runs.join(_day_links(runs), ["id", "day"])
+        runs.join(_hour_links(runs), ["id", "hour"])
         .groupBy("id", (F.col("first_version") + F.col("run")).alias("number"), "state")
         .agg(
             F.min("retrieved_utc").alias("valid_from_utc"),
-            F.max_by(F.coalesce("next_utc", "next_day_utc"), "retrieved_utc").alias("valid_to_utc"),
+            F.max_by(next_capture, "retrieved_utc").alias("valid_to_utc"),
             F.count("*").alias("captures"),
         )
         .withColumn("version_number", F.col("number").cast("int"))
@@ -40,20 +41,20 @@ def versions(captures: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _day_links(runs: DataFrame) -> DataFrame:
-    """For each day of a post: the version that it opens with, and when the next day opens."""
-    days = runs.groupBy("id", "day").agg(
+def _hour_links(runs: DataFrame) -> DataFrame:
+    """For each hour of a post: the version that it opens with, and when the next hour opens."""
+    hours = runs.groupBy("id", "hour").agg(
         F.min("retrieved_utc").alias("first_utc"),
         F.min_by("state", "retrieved_utc").alias("first_state"),
         F.max_by("state", "retrieved_utc").alias("last_state"),
         F.max("run").alias("changes"),
     )
-    by_day = Window.partitionBy("id").orderBy("day")
-    opens = (~F.lag("last_state").over(by_day).eqNullSafe(F.col("first_state"))).cast("int")
-    last_version = F.sum(F.col("opens") + F.col("changes")).over(by_day)
-    return days.withColumn("opens", opens).select(
+    by_hour = Window.partitionBy("id").orderBy("hour")
+    opens = (~F.lag("last_state").over(by_hour).eqNullSafe(F.col("first_state"))).cast("int")
+    last_version = F.sum(F.col("opens") + F.col("changes")).over(by_hour)
+    return hours.withColumn("opens", opens).select(
         "id",
-        "day",
+        "hour",
         (last_version - F.col("changes")).alias("first_version"),
-        F.lead("first_utc").over(by_day).alias("next_day_utc"),
+        F.lead("first_utc").over(by_hour).alias("next_hour_utc"),
     )

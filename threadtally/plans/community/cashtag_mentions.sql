@@ -1,4 +1,5 @@
--- A mention is a piece between dollar signs that opens with a symbol and follows no letter or digit.
+-- Texts are cut at each dollar sign. A mention is a piece that opens with a symbol and follows
+-- no letter or digit.
 WITH @lake_posts,
 pieces AS (
     SELECT *, unnest(range(2, len(parts) + 1)) AS i

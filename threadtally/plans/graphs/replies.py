@@ -10,6 +10,7 @@ from threadtally.modes import COMMENT
 from threadtally.operators.connectivity import roots_and_depths
 from threadtally.operators.page_rank import page_rank
 from threadtally.operators.reuse import materialize
+from threadtally.operators.summaries import join_summary
 from threadtally.sources.inputs import Inputs
 
 
@@ -37,7 +38,7 @@ def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.col("top_level") & (F.col("depth") == 0)).alias("attached"),
     )
     return (
-        placed.join(branches, "root_id", "left")
+        join_summary(placed, branches, ["root_id"], "left")
         .select("id", "link_id", "root_id", F.col("depth").cast("int"), "branch_size", "attached")
         .fillna(False, ["attached"])
     )

@@ -9,6 +9,7 @@ from threadtally.functions.text import adjacent_pairs
 from threadtally.operators.connectivity import connected_components
 from threadtally.operators.page_rank import page_rank
 from threadtally.operators.reuse import materialize
+from threadtally.operators.summaries import join_summary
 from threadtally.plans.wordcounts.phrases import distinct_title_words, word_cooccurrence
 from threadtally.sources.inputs import Inputs
 
@@ -49,7 +50,7 @@ def word_clusters(
     clusters = words.groupBy("component").agg(
         F.min("word").alias("cluster_word"), F.count("*").alias("cluster_size")
     )
-    return words.join(clusters, "component").drop("component")
+    return join_summary(words, clusters, ["component"]).drop("component")
 
 
 def _node(word: str) -> Column:

@@ -17,6 +17,7 @@ from threadtally.functions.posts import is_post_id
 from threadtally.intervals import Interval
 from threadtally.modes import mode_named
 from threadtally.operators.reuse import materialize
+from threadtally.operators.summaries import join_summary
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.json_lines import (
     POST_KEY,
@@ -77,7 +78,7 @@ def validate_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(in_week("created_utc", "file_week"), "ok")
         .otherwise("outside_week")
     )
-    return checked.join(repeated, list(POST_KEY), "left").select(
+    return join_summary(checked, repeated, POST_KEY, "left").select(
         *line, F.coalesce("reason", if_valid).alias("verdict"), "missing_keys"
     )
 

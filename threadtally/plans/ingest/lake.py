@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadtally.functions.dates import utc_week
 from threadtally.intervals import Weeks
 from threadtally.modes import COMMENT, SUBMISSION, PostMode, fields_schema
-from threadtally.operators.captures import latest_captures, with_week
+from threadtally.operators.captures import WEEKLY, latest_captures, with_week
 from threadtally.operators.parallel import side_by_side
 from threadtally.operators.reuse import cached, materialize
 from threadtally.sources.inputs import SCHEMAS, Inputs, lake_name
@@ -22,6 +22,7 @@ from threadtally.sources.json_lines import (
     newest_lines,
     rejected,
 )
+from threadtally.sources.merges import stored_matches
 from threadtally.sources.tables import Table
 from threadtally.sources.warehouse import Warehouse
 
@@ -39,29 +40,31 @@ def ingest_lines(
 ) -> Table:
     """Store the newest valid line of each post in the mode's lake, under its true week.
 
-    The lake's ``weeks`` are replaced, or by default those that the lines have posts for. As a
-    post may land in the next week's file, ``lines`` should hold those files too. Invalid lines go
-    to a quarantine table with their reason; ``strict`` fails on one before anything is written.
+    With ``weeks``, exactly those are replaced. Otherwise each weekly file among the lines replaces
+    its week, and a post that strayed in from another week joins the stored posts of that one.
+    Invalid lines go to a quarantine table with their reason; ``strict`` fails on one instead,
+    before anything is written.
     """
-    lake = warehouse.lake(mode)
+    spark, lake = warehouse.spark, warehouse.lake(mode)
     quarantine = warehouse.table(f"{mode.name}_quarantine", LINE_QUARANTINE_SCHEMA, ["file_week"])
     with cached(check_lines(lines.where(F.col("post_mode") == mode.name))) as checked:
         posts, invalid = with_week(accepted(checked)), rejected(checked)
         if weeks:
             posts = posts.where(weeks.contain("week_start"))
             invalid = invalid.where(weeks.contain("file_week"))
-            lake_weeks = weeks.as_rows(warehouse.spark)
-            files = weeks.as_rows(warehouse.spark, "file_week")
+            files, replaced = weeks.as_rows(spark, "file_week"), weeks.as_rows(spark)
         else:
-            lake_weeks = posts.select("subreddit", "week_start").distinct()
             files = checked.select("subreddit", "file_week").distinct()
+            file_weeks, post_weeks = files.toDF(*WEEKLY), posts.select(*WEEKLY)
+            replaced = file_weeks.unionByName(post_weeks).distinct()
+            posts = _with_stored(posts, lake, mode, post_weeks.subtract(file_weeks))
 
         if strict and (line := invalid.first()):
             raise InvalidLineError(f"Line {line.line_id} of {line.subreddit}: {line.reason}")
         side_by_side(
-            warehouse.spark,
+            spark,
+            lambda: lake.replace(replaced, newest_lines(posts)),
             lambda: quarantine.replace(files, invalid),
-            lambda: lake.replace(lake_weeks, newest_lines(posts)),
         )
     return lake
 
@@ -136,6 +139,12 @@ def captures_table(warehouse: Warehouse, mode: PostMode) -> Table:
     return warehouse.table(f"{mode.name}_captures", schema, ["file_week", "subreddit"], ["id"])
 
 
+def _with_stored(posts: DataFrame, lake: Table, mode: PostMode, weeks: DataFrame) -> DataFrame:
+    """Add the lake's posts of these weeks. They have no ``line_id``, so any line is newer."""
+    stored = stored_matches(lake, weeks, WEEKLY).withColumn("post_mode", F.lit(mode.name))
+    return posts.unionByName(stored, allowMissingColumns=True)
+
+
 def _ingest_all(
     inputs: Inputs, warehouse: Warehouse | None, mode: PostMode, strict: bool
 ) -> DataFrame:

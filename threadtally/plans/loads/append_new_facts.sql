@@ -2,7 +2,8 @@ WITH @lake_posts,
 ids AS (SELECT id FROM submissions UNION SELECT id FROM stored_facts),
 @id_numbers,
 marks AS (
-    SELECT subreddit, max(id_number) AS mark FROM stored_facts JOIN id_numbers USING (id) GROUP BY ALL
+    SELECT subreddit, max(id_number) AS mark
+    FROM stored_facts JOIN id_numbers USING (id) GROUP BY ALL
 )
 SELECT subreddit, id, title, author, num_comments, total_awards_received, submission_date
 FROM stored_facts

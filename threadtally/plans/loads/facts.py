@@ -9,9 +9,11 @@ from threadtally.functions.dates import in_week
 from threadtally.functions.posts import id_number
 from threadtally.modes import COMMENT, SUBMISSION, PostMode
 from threadtally.operators.captures import as_facts, latest_captures, week_days
-from threadtally.operators.merges import upsert
+from threadtally.operators.parallel import side_by_side
 from threadtally.operators.reuse import materialize
+from threadtally.operators.summaries import join_summary
 from threadtally.sources.inputs import SCHEMAS, Inputs, lake_name
+from threadtally.sources.merges import upsert
 from threadtally.sources.tables import Table
 from threadtally.sources.warehouse import Warehouse
 
@@ -25,11 +27,13 @@ def load_weekly_files(captures: DataFrame, warehouse: Warehouse, mode: PostMode)
     files = captures.select("subreddit", "file_week").distinct()
     in_range = in_week("created_utc", "file_week")
     set_aside = warehouse.table(f"{mode.name}_rejected", SCHEMAS[lake_name(mode)], ["file_week"])
-    set_aside.replace(files, captures.where(~in_range))
-
     facts = warehouse.facts(mode)
     days = week_days(files.withColumnRenamed("file_week", "week_start"), mode)
-    facts.replace(days, as_facts(latest_captures(captures.where(in_range)), mode))
+    side_by_side(
+        warehouse.spark,
+        lambda: facts.replace(days, as_facts(latest_captures(captures.where(in_range)), mode)),
+        lambda: set_aside.replace(files, captures.where(~in_range)),
+    )
     return facts
 
 
@@ -69,7 +73,7 @@ def append_new_facts(
     facts = seeded_facts(inputs, warehouse or Warehouse.scratch(spark))
     facts.recover()
     marks = facts.read().groupBy("subreddit").agg(F.max(id_number("id")).alias("mark"))
-    posts = inputs.posts(SUBMISSION).join(marks, "subreddit", "left")
+    posts = join_summary(inputs.posts(SUBMISSION), marks, ["subreddit"], "left")
     beyond_mark = id_number("id") > F.coalesce("mark", F.lit(0))
     facts.append(as_facts(posts.where(beyond_mark), SUBMISSION))
     return facts.read()

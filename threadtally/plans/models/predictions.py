@@ -109,8 +109,8 @@ def _hashed(column: str) -> HashingTF:
 
 def _fit_flairs(labelled: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="link_flair_text", outputCol="label").fit(labelled)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=indexer.labels)
-    stages = [_hashed("words"), NaiveBayes(smoothing=0.3), naming]
+    names = IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=indexer.labels)
+    stages = [_hashed("words"), NaiveBayes(smoothing=0.3), names]
     return Pipeline(stages=stages).fit(indexer.transform(labelled))
 
 

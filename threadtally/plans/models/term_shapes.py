@@ -83,7 +83,8 @@ def term_trend_clusters(
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(assigned.groupBy("cluster_id").agg(centre), "cluster_id").select(
+    one_per_cluster = F.broadcast(assigned.groupBy("cluster_id").agg(centre))
+    return assigned.join(one_per_cluster, "cluster_id").select(
         *TERM, "total", "cluster_id", distance.alias("distance")
     )
 

@@ -13,6 +13,7 @@ from threadtally.modes import MODES, PostMode, fields_schema, mode_named
 from threadtally.operators.captures import as_facts, both_modes, week_days
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import side_by_side
+from threadtally.operators.summaries import join_summary
 from threadtally.operators.term_counts import daily_wordcounts
 from threadtally.plans.ingest.lake import ingest_lines
 from threadtally.sources.inputs import Inputs
@@ -73,7 +74,7 @@ def weekly_run(
 
     day = ["subreddit", post_mode.date_column]
     posts = warehouse.facts(post_mode).read().groupBy(*day).agg(F.count("*").alias("day_posts"))
-    return warehouse.wordcounts(post_mode).read().join(posts, day)
+    return join_summary(warehouse.wordcounts(post_mode).read(), posts, day)
 
 
 def backfill_weeks(

@@ -5,8 +5,8 @@ line_objects AS (
         CASE WHEN json_valid(json_text) AND regexp_matches(json_text, '^\s*\{')
             THEN json_text END::JSON AS doc,
         CASE post_mode
-            WHEN 'submission'
-                THEN ['id', 'title', 'author', 'created_utc', 'num_comments', 'total_awards_received']
+            WHEN 'submission' THEN
+                ['id', 'title', 'author', 'created_utc', 'num_comments', 'total_awards_received']
             WHEN 'comment' THEN ['id', 'author', 'created_utc', 'body', 'total_awards_received']
         END AS required
     FROM archive_lines

@@ -9,7 +9,8 @@ totals AS (
 )
 SELECT
     subreddit,
-    row_number() OVER (PARTITION BY subreddit ORDER BY round(score, 6) DESC, word)::INT AS term_rank,
+    row_number() OVER (PARTITION BY subreddit ORDER BY round(score, 6) DESC, word)::INT
+        AS term_rank,
     word, total, subreddits, score
 FROM totals WHERE subreddits < everywhere
 QUALIFY term_rank <= 20

@@ -9,6 +9,8 @@ from threadtally.functions.dates import sunday_of
 from threadtally.functions.text import PHRASE_SEPARATOR
 from threadtally.operators.captures import WEEKLY
 from threadtally.operators.ranking import top_per_group
+from threadtally.operators.reuse import materialize
+from threadtally.operators.summaries import join_summary
 from threadtally.plans.trends.counts import TERM, day_counts, week_over_week
 from threadtally.sources.inputs import Inputs
 
@@ -75,7 +77,7 @@ def weekly_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``jaccard`` compares the two sets of terms. ``drift`` is the total variation distance between
     their shares, from 0 for equal mixes to 1 for disjoint ones.
     """
-    terms = week_over_week(Inputs(spark, data_dir))
+    terms = materialize(week_over_week(Inputs(spark, data_dir)))
     now, before = F.col("week_count"), F.col("previous_count")
     totals = (
         terms.groupBy(*WEEKLY)
@@ -85,7 +87,7 @@ def weekly_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = F.count_if((now > 0) & (before > 0))
     moved = F.abs(now / F.col("total") - before / F.col("previous_total"))
     return (
-        terms.join(totals, list(WEEKLY))
+        join_summary(terms, totals, WEEKLY)
         .groupBy(*WEEKLY)
         .agg(
             shared.alias("shared_terms"),

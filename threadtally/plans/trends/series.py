@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from threadtally.operators.summaries import join_summary
 from threadtally.plans.trends.counts import TERM, day_counts
 from threadtally.sources.inputs import Inputs
 
@@ -55,7 +56,7 @@ def term_bursts(
     total = F.coalesce(F.sum(count).over(baseline), F.lit(0))
     squares = F.coalesce(F.sum(count * count).over(baseline), F.lit(0))
     variance = (baseline_days * squares - total * total) / baseline_days**2
-    return (
+    bursts = (
         day_counts(inputs)
         .withColumns(
             {
@@ -65,7 +66,9 @@ def term_bursts(
         )
         .withColumn("z_score", (count - F.col("baseline_mean")) / F.col("spread"))
         .where((count >= min_count) & (F.round("z_score", 6) >= min_z_score))
-        .join(first_days, "subreddit")
+    )
+    return (
+        join_summary(bursts, first_days, ["subreddit"])
         .where(F.datediff("submission_date", "first_day") >= baseline_days)
         .drop("first_day")
     )

@@ -1,6 +1,7 @@
 WITH @stored_counts,
 earlier AS (
-    SELECT subreddit, word, week_start + 7 AS week_start, week_count AS earlier_count FROM week_counts
+    SELECT subreddit, word, week_start + 7 AS week_start, week_count AS earlier_count
+    FROM week_counts
 ),
 compared AS (
     SELECT

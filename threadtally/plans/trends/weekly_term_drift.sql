@@ -5,7 +5,9 @@ shares AS (
         week_count / sum(week_count) OVER (PARTITION BY subreddit, week_start) AS share
     FROM week_counts
 ),
-earlier AS (SELECT subreddit, week_start + 7 AS week_start, word, share AS earlier_share FROM shares)
+earlier AS (
+    SELECT subreddit, week_start + 7 AS week_start, word, share AS earlier_share FROM shares
+)
 SELECT
     subreddit, week_start,
     count(share + earlier_share) AS shared_terms,

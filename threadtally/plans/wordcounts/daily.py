@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.modes import COMMENT, MODES, SUBMISSION, PostMode, mode_named
-from threadtally.operators.captures import (
-    WEEKLY,
-    both_modes,
-    latest_captures,
-    week_days,
-    with_week,
-)
+from threadtally.operators.captures import WEEKLY, both_modes, latest_captures, week_days, with_week
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import side_by_side
 from threadtally.operators.reuse import cached

@@ -10,6 +10,7 @@ from threadtally.modes import COMMENT, SUBMISSION
 from threadtally.operators.captures import WEEKLY, without_bots
 from threadtally.operators.cooccurrence import cooccurring_words
 from threadtally.operators.reuse import materialize
+from threadtally.operators.summaries import join_summary
 from threadtally.operators.term_counts import occurrences_of, weekly_texts
 from threadtally.sources.inputs import Inputs
 
@@ -51,7 +52,8 @@ def bigram_collocations(spark: SparkSession, data_dir: str, min_occurrences: int
     }
     frequent = pairs.where(F.col("occurrences") >= min_occurrences)
     for name, keys in margins.items():
-        frequent = frequent.join(pairs.groupBy(*keys).agg(F.sum("occurrences").alias(name)), keys)
+        totals = pairs.groupBy(*keys).agg(F.sum("occurrences").alias(name))
+        frequent = join_summary(frequent, totals, keys)
     return frequent.selectExpr(*pairs.columns, "occurrences / starting * total / ending AS lift")
 
 

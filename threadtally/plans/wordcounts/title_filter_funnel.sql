@@ -3,7 +3,8 @@ all_posts AS (
     SELECT
         subreddit, week_start, sum(id_rows)::BIGINT AS lake_rows, count(*) AS posts,
         count(*) FILTER (NOT is_bot) AS without_bots
-    FROM submissions JOIN (SELECT id, count(*) AS id_rows FROM lake_submissions GROUP BY id) USING (id)
+    FROM submissions
+    JOIN (SELECT id, count(*) AS id_rows FROM lake_submissions GROUP BY id) USING (id)
     GROUP BY ALL
 )
 SELECT

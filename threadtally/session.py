@@ -32,6 +32,11 @@ SINGLE_MACHINE_SETTINGS = {
 }
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether Spark runs on this machine alone under that master."""
+    return master.startswith("local")
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -39,6 +44,6 @@ def build_session(
     builder = SparkSession.builder.appName("threadtally").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-        if master.partition("[")[0] == "local":
+        if is_single_machine(master):
             builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

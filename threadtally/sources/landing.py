@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from threadtally.functions.dates import parse_date
 from threadtally.operators.ranking import with_position
 from threadtally.sources.inputs import SCHEMAS, Inputs
-from threadtally.sources.storage import Folder
 from threadtally.sources.tables import EMPTY_PARTITION
+from threadtally.storage import Folder
 
 _BY_NAME = r"/([^/]+)_([a-z]+)_(\d{4}-\d\d-\d\d)[^/]*\z"
 _NAME_PARTS = ("subreddit", "post_mode", "file_week")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.operators.ranking import first_per_group
+from threadtally.operators.summaries import join_summary
 from threadtally.sources.tables import Table
 
 
@@ -29,7 +30,10 @@ def stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table's rows that share a key with ``rows``."""
-    return stored_near(table, rows, keys).join(rows.select(*keys), list(keys), "left_semi")
+    stored = stored_near(table, rows, keys)
+    if not table.partitions():
+        return stored
+    return join_summary(stored, rows.select(*keys), keys, "left_semi")
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -9,8 +9,8 @@ from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 
-from threadtally.sources.storage import Folder
 from threadtally.sources.warehouse import Warehouse
+from threadtally.storage import Folder
 
 _LOG = logging.getLogger(__name__)
 _METRICS = "metrics.json"

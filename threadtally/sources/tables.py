@@ -11,7 +11,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.sources.storage import Folder, WorkFolder
+from threadtally.operators.summaries import join_summary
+from threadtally.storage import Folder, WorkFolder
 
 # How Spark names the folder of a partition whose value is the empty string.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -158,11 +159,9 @@ class Table:
         if not rewritten:
             self._insert(rows, overwrite=True)
             return
-        carried = self.read().where(rewritten.condition()).join(scope, scope.columns, "left_anti")
-        change = WorkFolder(self.spark, f"{self.folder.uri}/{_STAGING}", "change")
-        carried.unionByName(rows).write.parquet(f"{change.uri}/rows")
-        change.write_note(_PARTITIONS_NOTE, json.dumps([wanted.columns, sorted(wanted.values)]))
-        change.write_note(_STAGED)
+        stored = self.read().where(rewritten.condition())
+        carried = join_summary(stored, scope, scope.columns, "left_anti")
+        change = self._stage(carried.unionByName(rows), wanted)
         self._publish(change, wanted)
         change.remove()
 
@@ -203,6 +202,18 @@ class Table:
         checked = F.when(partitions.condition(), F.col(column)).otherwise(refusal)
         return rows.withColumn(column, checked).select(self.schema.names)
 
+    def _stage(self, rows: DataFrame, partitions: Partitions) -> WorkFolder:
+        change = WorkFolder(self.spark, f"{self.folder.uri}/{_STAGING}", "change")
+        try:
+            rows.write.parquet(f"{change.uri}/rows")
+        except Exception:
+            change.remove()
+            raise
+        note = json.dumps([partitions.columns, sorted(partitions.values)])
+        change.write_note(_PARTITIONS_NOTE, note)
+        change.write_note(_STAGED)
+        return change
+
     def _publish(self, change: Folder, partitions: Partitions) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{change.uri}/rows")
         emptied = self.partitions().within(partitions).without(self.partitions_of(rows))

@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.modes import PostMode, fields_schema
-from threadtally.sources.storage import Folder, scratch_folder
 from threadtally.sources.tables import Table, sql_name, sql_string
+from threadtally.storage import Folder, scratch_folder
 
 
 class Warehouse:

@@ -5,11 +5,18 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from threadtally.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_EARLY_CLEANUP: ContextVar[ExitStack | None] = ContextVar("early_cleanup", default=None)
+
 
 class Folder:
     """A folder that holds small bookkeeping files beside the data that Spark writes."""
@@ -79,15 +86,26 @@ class WorkFolder(Folder):
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
     folder = WorkFolder(spark, _shared_root(spark), f"threadtally-{label}")
-    folder.remove_on_exit()
+    if cleanup := _EARLY_CLEANUP.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_on_exit()
     return folder.uri
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_EARLY_CLEANUP.reset, _EARLY_CLEANUP.set(cleanup))
+        yield
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"file://{os.path.abspath(tempfile.gettempdir())}"

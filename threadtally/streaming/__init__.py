@@ -4,6 +4,7 @@ Posts are captured up to weeks late and none may be dropped, so no watermark cou
 state. State therefore lives in partitioned tables on shared storage rather than in the executors'
 state stores, and a batch reads and rewrites only the part that it touches.
 
-Each job handles the files that have arrived since its last run in the same warehouse, and returns
-its table. The order of arrival, the size of the batches and restarts don't change the result.
+By default a job handles the files that have arrived since its last run in the same warehouse, and
+returns its table; its ``Pace`` can keep it running instead. The order of arrival, the size of the
+batches and restarts don't change the result.
 """

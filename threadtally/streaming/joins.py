@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.functions.dates import HOUR, utc_date
+from threadtally.functions.dates import HOUR, floor_seconds, utc_date
 from threadtally.functions.posts import SUBMISSION_PREFIX, linked_id
 from threadtally.modes import COMMENT, SUBMISSION
 from threadtally.operators.captures import both_modes
-from threadtally.operators.merges import append_new, stored_near
 from threadtally.operators.reuse import materialize
 from threadtally.sources.inputs import Inputs, lake_name
+from threadtally.sources.merges import append_new, stored_near
 from threadtally.sources.warehouse import Warehouse
-from threadtally.streaming.runner import FILES_PER_BATCH, drain, read_stream
+from threadtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 EARLY_SECONDS = HOUR
 
@@ -32,7 +32,7 @@ def stream_early_comments(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Catch the comments of each submission's first hour, whichever of the two arrives first.
 
@@ -52,7 +52,7 @@ def stream_early_comments(
         once = found.groupBy(*_MATCH).agg(F.min("day").alias("submission_date"))
         append_new(matches, materialize(once), _MATCH)
 
-    captures = both_modes(lambda mode: read_stream(inputs, lake_name(mode), files_per_batch))
+    captures = both_modes(lambda mode: read_stream(inputs, lake_name(mode), pace))
     thread = F.when(F.col("post_mode") == SUBMISSION.name, F.col("id"))
     events = captures.withColumns(
         {
@@ -61,17 +61,23 @@ def stream_early_comments(
         }
     )
     events = events.where("submission_id IS NOT NULL").select(log.schema.names)
-    drain(events, warehouse, "early_comments", merge)
+    run_stream(events, merge, warehouse, "early_comments", pace)
     return matches.read().select(*_MATCH)
 
 
 def _early_pairs(with_submissions: DataFrame, with_comments: DataFrame) -> DataFrame:
+    """Join by thread and hour, so that a long-running thread is spread over its hours."""
+    hour = floor_seconds("created_utc", EARLY_SECONDS)
     submissions = with_submissions.where(F.col("post_mode") == SUBMISSION.name)
-    comments = with_comments.where(F.col("post_mode") == COMMENT.name).selectExpr(
-        "submission_id", "id AS comment_id", "created_utc AS comment_utc"
+    comments = with_comments.where(F.col("post_mode") == COMMENT.name).select(
+        "submission_id",
+        hour.alias("hour"),
+        F.col("id").alias("comment_id"),
+        F.col("created_utc").alias("comment_utc"),
     )
     return (
-        submissions.join(comments, "submission_id")
+        submissions.withColumn("hour", F.explode(F.array(hour, hour + EARLY_SECONDS)))
+        .join(comments, ["submission_id", "hour"])
         .withColumn("delay_seconds", F.col("comment_utc") - F.col("created_utc"))
         .where(F.col("delay_seconds").between(0, EARLY_SECONDS))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.modes import SUBMISSION, fields_schema
 from threadtally.operators.captures import WEEKLY, as_facts, week_days, with_week
-from threadtally.operators.merges import append_new, newer_rows, stored_matches, upsert
 from threadtally.operators.reuse import materialize
 from threadtally.operators.term_counts import DEFAULT_RULES, CountRules, daily_wordcounts
 from threadtally.sources.inputs import Inputs
@@ -18,8 +17,9 @@ from threadtally.sources.json_lines import (
     rejected,
     with_shared_shape,
 )
+from threadtally.sources.merges import append_new, newer_rows, stored_matches, upsert
 from threadtally.sources.warehouse import Warehouse
-from threadtally.streaming.runner import FILES_PER_BATCH, drain, read_stream
+from threadtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 _LAKE_COLUMNS = {
     "subreddit": "STRING",
@@ -46,7 +46,7 @@ def stream_archive_to_lake(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Ingest JSON lines of both modes as they land, keeping each post's newest valid line.
 
@@ -63,8 +63,8 @@ def stream_archive_to_lake(
         posts = with_week(with_shared_shape(accepted(checked))).select(lake.schema.names)
         upsert(lake, materialize(newer_rows(lake, posts, POST_KEY, "line_id")), POST_KEY)
 
-    lines = read_stream(Inputs(spark, data_dir), "archive_lines", files_per_batch)
-    drain(lines, warehouse, "live_lake", merge)
+    lines = read_stream(Inputs(spark, data_dir), "archive_lines", pace)
+    run_stream(lines, merge, warehouse, "live_lake", pace)
     return lake.read().select(*_LAKE_COLUMNS)
 
 
@@ -72,7 +72,7 @@ def stream_fact_upsert(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep a dated submission table current. An older capture that arrives later is ignored."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -81,8 +81,9 @@ def stream_fact_upsert(
     def merge(batch: DataFrame) -> None:
         upsert(facts, materialize(newer_rows(facts, batch, ["id"], "retrieved_utc")), ["id"])
 
-    captures = read_stream(Inputs(spark, data_dir), "lake_submissions", files_per_batch)
-    drain(as_facts(captures, SUBMISSION, "retrieved_utc"), warehouse, "live_facts", merge)
+    captures = read_stream(Inputs(spark, data_dir), "lake_submissions", pace)
+    dated = as_facts(captures, SUBMISSION, "retrieved_utc")
+    run_stream(dated, merge, warehouse, "live_facts", pace)
     values = ["title", "author", *SUBMISSION.counters]
     return facts.read().select("id", "subreddit", *values, "submission_date", "retrieved_utc")
 
@@ -91,7 +92,7 @@ def stream_wordcount_by_date(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
     rules: CountRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep the daily title term counts current as captures arrive.
@@ -113,6 +114,6 @@ def stream_wordcount_by_date(
         counts.replace(week_days(weeks, SUBMISSION), recounted)
         upsert(titles, newer, ["id"])
 
-    captures = with_week(read_stream(inputs, "lake_submissions", files_per_batch))
-    drain(captures.select(titles.schema.names), warehouse, "live_titles", merge)
+    captures = with_week(read_stream(inputs, "lake_submissions", pace))
+    run_stream(captures.select(titles.schema.names), merge, warehouse, "live_titles", pace)
     return counts.read()

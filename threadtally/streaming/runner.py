@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -10,35 +11,52 @@ from threadtally.operators.parallel import spread
 from threadtally.operators.reuse import cached
 from threadtally.sources.inputs import SCHEMAS, Inputs
 from threadtally.sources.warehouse import Warehouse
+from threadtally.storage import short_lived_scratch
 
-FILES_PER_BATCH = 10_000
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs.
 
-def read_stream(inputs: Inputs, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    It looks for new files every ``poll_seconds`` until it is stopped. With 0 it handles those
+    that have arrived and returns, which suits a scheduler.
+    """
+
+    files_per_batch: int = 10_000
+    poll_seconds: int = 0
+
+
+CATCH_UP = Pace()
+
+
+def read_stream(inputs: Inputs, name: str, pace: Pace) -> DataFrame:
     """The named table's files as a stream with its declared schema."""
     # A stream refuses the path of a single file, but takes a pattern that matches nothing else.
     pattern = f"{inputs.data_dir}/{{{name}.parquet}}"
     reader = inputs.spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
-def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, merge: Callable[[DataFrame], None]
+def run_stream(
+    stream: DataFrame,
+    merge: Callable[[DataFrame], None],
+    warehouse: Warehouse,
+    name: str,
+    pace: Pace,
 ) -> None:
-    """Give ``merge`` every batch that has arrived since the last run of that name, then stop.
+    """Give ``merge`` each batch that earlier runs of that name haven't finished.
 
     Spark repeats the batch that a stop interrupted, so merging one twice must equal merging it
     once.
     """
 
-    def merge_cached(batch: DataFrame, _batch_id: int) -> None:
-        with cached(spread(batch)) as rows:
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        with short_lived_scratch(), cached(spread(batch)) as rows:
             merge(rows)
 
-    (
-        stream.writeStream.foreachBatch(merge_cached)
-        .option("checkpointLocation", warehouse.stream_checkpoint(name))
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = stream.writeStream.foreachBatch(merge_batch)
+    if pace.poll_seconds:
+        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    writer.start(checkpointLocation=warehouse.stream_checkpoint(name)).awaitTermination()

@@ -13,13 +13,13 @@ from threadtally.functions.dates import DAY, HOUR, floor_seconds, utc_date
 from threadtally.functions.posts import is_person
 from threadtally.modes import COMMENT, SUBMISSION
 from threadtally.operators.captures import both_modes, without_bots
-from threadtally.operators.merges import append_new, stored_matches
 from threadtally.operators.reuse import materialize
 from threadtally.operators.sessions import sessions
 from threadtally.sources.inputs import Inputs, lake_name
+from threadtally.sources.merges import append_new, stored_matches
 from threadtally.sources.tables import Table
 from threadtally.sources.warehouse import Warehouse
-from threadtally.streaming.runner import FILES_PER_BATCH, drain, read_stream
+from threadtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 WINDOW_SECONDS = DAY
 SLIDE_SECONDS = 6 * HOUR
@@ -51,7 +51,7 @@ def stream_hourly_activity(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Count new submissions and comments per subreddit and UTC hour. Recaptures add nothing."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
@@ -73,9 +73,9 @@ def stream_hourly_activity(
         )
         hours.replace(touched, recounted)
 
-    captures = both_modes(lambda mode: read_stream(inputs, lake_name(mode), files_per_batch))
+    captures = both_modes(lambda mode: read_stream(inputs, lake_name(mode), pace))
     events = _with_day(captures).withColumn("hour_start_utc", floor_seconds("created_utc", HOUR))
-    drain(events.select(log.schema.names), warehouse, "hourly_activity", merge)
+    run_stream(events.select(log.schema.names), merge, warehouse, "hourly_activity", pace)
     return hours.read().drop("day")
 
 
@@ -83,7 +83,7 @@ def stream_sliding_word_counts(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
     min_comments: int = 3,
 ) -> DataFrame:
     """Count the comments that use each word, in windows of 24 hours that start every six.
@@ -104,10 +104,10 @@ def stream_sliding_word_counts(
         recounted = _window_counts(nearby).where(F.col("comment_posts") >= min_comments)
         windows.replace(touched, recounted.join(touched, day))
 
-    comments = _with_day(without_bots(read_stream(inputs, "lake_comments", files_per_batch)))
+    comments = _with_day(without_bots(read_stream(inputs, "lake_comments", pace)))
     slide = floor_seconds("created_utc", SLIDE_SECONDS).alias("slide_utc")
     bodies = comments.select("id", "retrieved_utc", *day, slide, "body")
-    drain(bodies, warehouse, "sliding_word_counts", merge)
+    run_stream(bodies, merge, warehouse, "sliding_word_counts", pace)
     return windows.read().drop("day")
 
 
@@ -115,7 +115,7 @@ def stream_author_sessions(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Group each person's comments into sessions, which end after half an hour of silence.
 
@@ -143,9 +143,9 @@ def stream_author_sessions(
         key = ["author", "session_start_utc", "last_day"]
         stored.replace(outdated.select(key).unionByName(rebuilt.select(key)), rebuilt)
 
-    comments = read_stream(Inputs(spark, data_dir), "lake_comments", files_per_batch)
+    comments = read_stream(Inputs(spark, data_dir), "lake_comments", pace)
     events = _with_day(comments.where(is_person())).select(log.schema.names)
-    drain(events, warehouse, "author_sessions", merge)
+    run_stream(events, merge, warehouse, "author_sessions", pace)
     return stored.read().drop("last_day")
 
 

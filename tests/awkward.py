@@ -54,9 +54,9 @@ BAD_IDS = ["z!1", "ABC", " a", "a\n", "", "zzzzzzzzzzzzz"]
 EDGE_IDS = ["0", "a", "0a", "12e3", "zzzzzzzzzzzz"]
 
 
-def awkward_tables():
-    """The rows of every input table, the same on each call."""
-    chance = random.Random(20)
+def awkward_tables(seed=20):
+    """The rows of every input table, the same for the same seed."""
+    chance = random.Random(seed)
     submissions = _captures(chance, _submission)
     pulls = _pulls(chance)
     lemmas = {"stocks": "stock", "markets": "market", "falls": "fell", "fell": "fall"}

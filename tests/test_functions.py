@@ -120,6 +120,14 @@ def test_an_interval_is_the_same_in_any_offset():
     assert week.days()[-1] == day(6)
 
 
+def test_the_search_for_leading_digits_misses_no_second_of_an_interval(assert_maps):
+    week = Interval.parse("2022-03-06", "2022-03-13")
+    inside = [*range(SUNDAY_UTC, SUNDAY_UTC + WEEK, 9_999), SUNDAY_UTC + WEEK - 1]
+    cases = {f"[{second}]": True for second in inside}
+    assert_maps(week.may_be_written_in, cases | {str(SUNDAY_UTC + 2 * WEEK): False})
+    assert_maps(Interval.parse("1970-01-01", "2022-03-13").may_be_written_in, {"[7]": True})
+
+
 @pytest.mark.parametrize("start", ["2022-03-13", "2022-03-07", "2022-03-06T01:00:00Z"])
 def test_runs_need_whole_weeks(start):
     with pytest.raises(ValueError, match="The interval must"):

@@ -118,6 +118,7 @@ def test_the_archive_holds_each_post_once_after_two_runs(spark, request, data, w
 
     lines = written_lines(warehouse, "archive")
     assert Counter(lines) == Counter(row[6] for row in rows)
+    assert all(map(str.isascii, lines))
     assert all(list(post) == sorted(post) for post in map(json.loads, lines))
 
 

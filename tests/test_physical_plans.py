@@ -10,6 +10,8 @@ from threadtally.operators.summaries import join_summary
 from threadtally.operators.term_counts import weekly_term_counts, weekly_texts
 from threadtally.plans.collection.cursors import keyset_page
 from threadtally.plans.community.posts import top_posts_by_week
+from threadtally.plans.wordcounts.stages import title_filter_funnel, title_terms
+from threadtally.plans.wordcounts.vocabularies import daily_term_counts
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.json_lines import accepted, check_lines
 from threadtally.sources.tables import Partitions
@@ -36,7 +38,11 @@ def test_counting_takes_one_scan_and_three_shuffles_in_the_jvm(spark, sample_dir
     assert "Python" not in plan and "Join" not in plan
     assert "num_comments" not in plan, "unused columns are not read"
     assert plan.count("regexp_replace") == 1, "a text is normalized once"
-    assert "_buckets#" not in plan, "the dictionary is not copied into the rows"
+
+
+@pytest.mark.parametrize("query", [title_terms, title_filter_funnel, daily_term_counts])
+def test_the_dictionary_is_not_copied_into_the_rows(spark, sample_dir, plan_of, query):
+    assert "_buckets#" not in plan_of(query(spark, sample_dir))
 
 
 @pytest.mark.parametrize("query", [keyset_page, top_posts_by_week])

@@ -118,6 +118,12 @@ def test_a_table_that_owns_its_data_is_not_repointed(spark, warehouse):
         warehouse.point("owned", None, "id BIGINT")
 
 
+def test_a_foreign_table_of_the_same_name_is_not_overwritten(spark, warehouse):
+    frame(spark, SCHEMA, STORED).write.partitionBy("day").saveAsTable(f"{warehouse.dataset}.posts")
+    with pytest.raises(ValueError, match="would empty it"):
+        warehouse.table("posts", SCHEMA, ["day"])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -24,6 +24,7 @@ _ALL = (
     pulls.extract_posts_to_archive,
     pulls.interval_bounds,
     archives.extract_interval,
+    archives.captures_from_archive,
     archives.validate_archive_lines,
     archives.archive_field_profile,
     archives.award_breakdown,

@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if result is None:
         return
     if args.output:
-        result.write.format(args.format).options(**dict(args.option)).save(args.output)
+        mode = "append" if args.append else "errorifexists"
+        result.write.save(args.output, args.format, mode, args.partition_by, **dict(args.option))
     elif args.show:
         result.show(args.show, truncate=60)
 
@@ -111,11 +112,11 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: object)
 def _add_output(command: argparse.ArgumentParser) -> None:
     output = command.add_argument_group("result")
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: 20")
-    output.add_argument("--output", help="a new path to write the result to instead")
+    output.add_argument("--output", help="a path to write the result to instead")
+    output.add_argument("--append", action="store_true", help="add to an output that exists")
+    output.add_argument("--partition-by", nargs="+", metavar="COLUMN")
     output.add_argument("--format", default="parquet", help="any format that Spark can write")
-    output.add_argument(
-        "--option", action="append", default=[], type=_option, metavar="KEY=VALUE", help="to write"
-    )
+    output.add_argument("--option", action="append", default=[], type=_option, metavar="KEY=VALUE")
 
 
 def _option(text: str) -> tuple[str, str]:

@@ -72,3 +72,15 @@ def json_type(value: ColumnOrName) -> Column:
         .when(kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(kind))
         .otherwise("number")
     )
+
+
+def ascii_json(value: ColumnOrName) -> Column:
+    """The value as one line of JSON with sorted keys, and with all but ASCII escaped."""
+
+    def escaped(run: Column) -> Column:
+        code_units = F.lower(F.hex(F.encode(run, "UTF-16BE")))
+        escapes = F.regexp_replace(code_units, "....", r"\\u$0")
+        return F.when(F.octet_length(run) == F.length(run), run).otherwise(escapes)
+
+    runs = F.regexp_extract_all(F.to_json(value), F.lit(r"\p{ASCII}+|\P{ASCII}+"), 0)
+    return F.array_join(F.transform(runs, escaped), "")

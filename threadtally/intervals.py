@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUNDAY = 7
+_MAX_DIGIT_SEARCHES = 10
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,19 @@ class Interval:
         seconds = F.col(epoch_seconds)
         return (seconds >= int(self.start.timestamp())) & (seconds < int(self.end.timestamp()))
 
+    def may_be_written_in(self, text: str) -> Column:
+        """False only if the named text can't hold one of the interval's epoch seconds.
+
+        Looking for a few leading digits spares parsing most documents of other times.
+        """
+        first, last = int(self.start.timestamp()), int(self.end.timestamp()) - 1
+        while last - first >= _MAX_DIGIT_SEARCHES:
+            first, last = first // 10, last // 10
+        if first <= 0:
+            return F.lit(True)
+        searches = (F.col(text).contains(str(digits)) for digits in range(first, last + 1))
+        return reduce(operator.or_, searches, F.lit(False))
+
     def days(self) -> list[date]:
         """The UTC days covered. Tables are replaced by the day, so part of one is refused."""
         if self.start.time() != time.min or self.end.time() != time.min:
@@ -56,6 +72,11 @@ class Weeks:
     sundays: Sequence[date]
     subreddits: Sequence[str] = ()
 
+    @property
+    def span(self) -> Interval:
+        """From the start of the first week to the end of the last."""
+        return Interval.parse(str(min(self.sundays)), str(max(self.sundays) + timedelta(weeks=1)))
+
     def contain(self, week_column: str) -> Column:
         """Whether a row, by its ``subreddit`` and the named Sunday, belongs to the run."""
         in_weeks = F.col(week_column).isin(*self.sundays)

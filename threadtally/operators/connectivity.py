@@ -32,9 +32,9 @@ def roots_and_depths(nodes: DataFrame) -> DataFrame:
         climbing = latest.where(~F.col("finished"))
         above = finished.unionByName(climbing).toDF("ancestor", "next", "steps", "arrives")
         latest = materialize(
-            climbing.join(above, "ancestor").selectExpr(
-                "id", "next AS ancestor", "depth + steps AS depth", "arrives AS finished"
-            )
+            climbing.join(above, "ancestor")
+            .selectExpr("id", "next AS ancestor", "depth + steps AS depth", "arrives AS finished")
+            .hint("rebalance")
         )
         finished = finished.unionByName(latest.where("finished"))
     return finished.selectExpr("id", "ancestor AS root_id", "depth")

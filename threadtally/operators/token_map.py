@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.operators.reuse import materialize
+from threadtally.operators.reuse import materialize, with_computed
 
 _ENTRIES_PER_BUCKET = 2
 
@@ -34,9 +34,11 @@ class BroadcastTokenMap:
             index = (F.crc32(token.cast("binary")) % self._bucket_count).cast("int")
             return F.coalesce(F.try_element_at(F.get("_buckets", index), token), token)
 
-        # The column is used just once, so Spark inlines it and never copies it into a row.
-        with_buckets = rows.withColumn("_buckets", self._buckets.scalar())
-        return with_buckets.withColumn(name, F.transform(tokens, replaced)).drop("_buckets")
+        # A lambda can't name a subquery, so the dictionary passes through a column. Computing the
+        # tokens apart leaves that column in a projection of its own, which Spark inlines instead
+        # of copying the dictionary into every row.
+        rows = with_computed(rows, name, tokens).withColumn("_buckets", self._buckets.scalar())
+        return rows.withColumn(name, F.transform(name, replaced)).drop("_buckets")
 
     @cached_property
     def _buckets(self) -> DataFrame:

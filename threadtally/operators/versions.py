@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtally.functions.dates import HOUR, floor_seconds
+from threadtally.operators.reuse import materialize
 
 
 def versions(captures: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -19,7 +20,7 @@ def versions(captures: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     state = F.struct(*fields).alias("state")
     in_hour = Window.partitionBy("id", "hour").orderBy("retrieved_utc")
-    runs = (
+    runs = materialize(
         captures.select("id", "retrieved_utc", *fields)
         .distinct()
         .select("id", "retrieved_utc", state, floor_seconds("retrieved_utc", HOUR).alias("hour"))

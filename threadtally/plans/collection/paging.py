@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.functions.posts import id_number
+from threadtally.functions.json_values import integer_member, string_member
+from threadtally.functions.posts import id_number, is_post_id
 from threadtally.operators.ranking import first_per_group, with_preceding
 from threadtally.operators.reuse import materialize
 from threadtally.plans.collection.cursors import CURSOR_OVERLAP_SECONDS
-from threadtally.sources.api_pages import page_ids, page_posts, with_bounds
+from threadtally.sources.api_pages import page_ids, with_bounds
 from threadtally.sources.inputs import Inputs
 
 
@@ -57,10 +58,12 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     before its start. Intervals that are unreadable or empty can't be fetched and aren't listed.
     """
     inputs = Inputs(spark, data_dir)
-    pages = inputs.raw("api_pages")
+    posts = F.filter("elements", lambda element: is_post_id(string_member(element, "id")))
+    times = F.transform(posts, lambda post: integer_member(post, "created_utc")).alias("times")
+    pages = materialize(page_ids(inputs.raw("api_pages"), times))
     pulls = with_bounds(inputs.table("api_pulls")).where("end_utc > start_utc")
     reached = (
-        page_posts(pages)
+        pages.select("pull_id", F.explode("times").alias("created_utc"))
         .join(pulls, "pull_id")
         .where("created_utc >= start_utc AND created_utc < end_utc")
         .groupBy("pull_id")
@@ -68,7 +71,7 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cursor = F.coalesce(F.max("reached_utc"), "start_utc") - CURSOR_OVERLAP_SECONDS
     return (
-        pulls.join(_outcomes(page_ids(pages)), "pull_id", "left")
+        pulls.join(_outcomes(pages), "pull_id", "left")
         .join(reached, "pull_id", "left")
         .groupBy("subreddit", "post_mode", "start_utc", "end_utc")
         .agg(

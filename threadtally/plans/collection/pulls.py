@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.functions.dates import WEEK, midnight_utc, utc_date, utc_week
+from threadtally.functions.json_values import ascii_json
 from threadtally.operators.captures import both_modes, with_week
 from threadtally.operators.range_counts import distinct_ids_in_ranges
 from threadtally.operators.ranking import first_per_group
@@ -13,6 +14,7 @@ from threadtally.operators.reuse import materialize
 from threadtally.sources.api_pages import page_posts, with_bounds
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.json_lines import POST_KEY, json_lines_table
+from threadtally.sources.merges import stored_near
 from threadtally.sources.warehouse import Warehouse
 
 
@@ -23,13 +25,14 @@ def extract_posts_to_archive(
 
     Failed and cut pages are skipped, as are posts outside their pull's interval. Pages overlap
     and pulls repeat, so a post is taken from the first request that brought it. Its line keeps
-    every field, with sorted keys. Posts that the archive already has are not written again.
+    every field, in ASCII and with sorted keys. Posts that their weekly file already has are not
+    written again.
     """
     inputs = Inputs(spark, data_dir)
     pulls = with_bounds(inputs.table("api_pulls"))
     received = (
         page_posts(inputs.raw("api_pages"))
-        .withColumn("json_text", F.to_json("object"))
+        .withColumn("json_text", ascii_json("object"))
         .join(pulls, "pull_id")
         .where("created_utc >= start_utc AND created_utc < end_utc")
     )
@@ -42,9 +45,10 @@ def extract_posts_to_archive(
 
     layout = ["post_mode STRING", "file_week DATE", "subreddit STRING"]
     archive = json_lines_table(warehouse or Warehouse.scratch(spark), "archive", layout)
-    archived = archive.read().withColumn("id", F.get_json_object("json_text", "$.id"))
-    new_posts = posts.join(archived, list(POST_KEY), "left_anti")
-    archive.append(new_posts.withColumnRenamed("week_start", "file_week"))
+    lines = posts.withColumnRenamed("week_start", "file_week")
+    archived = stored_near(archive, lines, archive.partition_by)
+    archived = archived.withColumn("id", F.get_json_object("json_text", "$.id"))
+    archive.append(lines.join(archived, list(POST_KEY), "left_anti"))
     return posts
 
 

@@ -11,7 +11,7 @@ from threadtally.intervals import Interval
 from threadtally.modes import COMMENT
 from threadtally.operators.captures import WEEKLY, both_modes, with_week, without_bots
 from threadtally.operators.parallel import spread
-from threadtally.operators.reuse import cached
+from threadtally.operators.reuse import materialize
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.tables import Table
 from threadtally.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ def approx_distinct_authors(
 
     The posts are read once, into stored daily sketches. Every grain is a union of those.
     """
-    daily = (
+    daily = materialize(
         both_modes(Inputs(spark, data_dir).captures)
         .where(is_person())
         .groupBy("subreddit", utc_date("created_utc").alias("post_date"))
@@ -53,8 +53,7 @@ def approx_distinct_authors(
         .withColumn("week_start", sunday_of("post_date"))
     )
     table = author_sketches(warehouse or Warehouse.scratch(spark))
-    with cached(daily):
-        table.replace(daily.drop("sketch"), daily)
+    table.replace(daily.drop("sketch"), daily)
 
     grains = "stack(3, 'day', post_date, 'week', week_start, 'all', NULL) AS (grain, period)"
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadtally.functions.dates import in_week
 from threadtally.functions.json_values import (
@@ -16,9 +17,10 @@ from threadtally.functions.json_values import (
 from threadtally.functions.posts import is_post_id
 from threadtally.intervals import Interval
 from threadtally.modes import mode_named
+from threadtally.operators.ranking import first_per_group
 from threadtally.operators.reuse import materialize
 from threadtally.operators.summaries import join_summary
-from threadtally.sources.inputs import Inputs
+from threadtally.sources.inputs import SCHEMAS, Inputs, lake_name
 from threadtally.sources.json_lines import (
     POST_KEY,
     accepted,
@@ -27,9 +29,12 @@ from threadtally.sources.json_lines import (
     newest_lines,
     parse_lines,
     with_object,
+    with_reason,
 )
 from threadtally.sources.warehouse import Warehouse
 
+_OPTIONAL_TEXTS = ("link_flair_text", "link_id", "parent_id")
+
 
 def extract_interval(
     spark: SparkSession,
@@ -48,6 +53,7 @@ def extract_interval(
     interval = Interval.parse(start, end)
     lines = Inputs(spark, data_dir).raw("archive_lines")
     lines = lines.where((lines.subreddit == subreddit) & (lines.post_mode == mode_named(mode).name))
+    lines = lines.where(interval.may_be_written_in("json_text"))
     inside = parse_lines(lines).where(is_post_id("id") & interval.contains("created_utc"))
     posts = materialize(newest_lines(inside).select("id", "created_utc", "line_id", "json_text"))
 
@@ -58,6 +64,25 @@ def extract_interval(
     return posts
 
 
+def captures_from_archive(
+    spark: SparkSession, data_dir: str, mode: str = "submission"
+) -> DataFrame:
+    """Turn the valid lines into captures, in the shape of the lake table that the reports read.
+
+    The API renamed ``retrieved_on`` to ``retrieved_utc``; a line with neither was captured when it
+    landed. Of the lines that agree in id and time of capture, the newest is kept.
+    """
+    inputs, post_mode = Inputs(spark, data_dir), mode_named(mode)
+    lines = inputs.raw("archive_lines").where(F.col("post_mode") == post_mode.name)
+    times = [integer_member("object", key) for key in ("retrieved_utc", "retrieved_on")]
+    texts = {key: string_member("object", key) for key in _OPTIONAL_TEXTS}
+    captures = accepted(with_reason(parse_lines(lines))).withColumns(
+        {"retrieved_utc": F.coalesce(*times, F.unix_seconds("landed_at")), **texts}
+    )
+    columns = StructType.fromDDL(SCHEMAS[lake_name(post_mode)]).names
+    return first_per_group(captures, ["id", "retrieved_utc"], [F.desc("line_id")]).select(columns)
+
+
 def validate_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed line a verdict, so that damaged files can be fetched again.
 

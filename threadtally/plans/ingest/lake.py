@@ -47,7 +47,10 @@ def ingest_lines(
     """
     spark, lake = warehouse.spark, warehouse.lake(mode)
     quarantine = warehouse.table(f"{mode.name}_quarantine", LINE_QUARANTINE_SCHEMA, ["file_week"])
-    with cached(check_lines(lines.where(F.col("post_mode") == mode.name))) as checked:
+    lines = lines.where(F.col("post_mode") == mode.name)
+    if weeks:
+        lines = lines.where(weeks.contain("file_week") | weeks.span.may_be_written_in("json_text"))
+    with cached(check_lines(lines)) as checked:
         posts, invalid = with_week(accepted(checked)), rejected(checked)
         if weeks:
             posts = posts.where(weeks.contain("week_start"))

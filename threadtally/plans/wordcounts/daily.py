@@ -12,7 +12,7 @@ from threadtally.modes import COMMENT, MODES, SUBMISSION, PostMode, mode_named
 from threadtally.operators.captures import WEEKLY, both_modes, latest_captures, week_days, with_week
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import side_by_side
-from threadtally.operators.reuse import cached
+from threadtally.operators.reuse import materialize
 from threadtally.operators.term_counts import DEFAULT_RULES, CountRules, daily_wordcounts
 from threadtally.plans.loads.upkeep import seeded_wordcounts
 from threadtally.sources.inputs import Inputs, lake_name, read_parquet
@@ -34,9 +34,9 @@ def store_wordcounts(
     if not table.partitions():
         table.overwrite_partitions(daily_wordcounts(posts, mode, lexicon, rules))
         return
-    with cached(posts.select("subreddit", "author", "created_utc", mode.text_column)) as posts:
-        days = week_days(with_week(posts).select(*WEEKLY), mode)
-        table.replace(days, daily_wordcounts(posts, mode, lexicon, rules))
+    posts = materialize(posts.select("subreddit", "author", "created_utc", mode.text_column))
+    days = week_days(with_week(posts).select(*WEEKLY), mode)
+    table.replace(days, daily_wordcounts(posts, mode, lexicon, rules))
 
 
 def count_parquet(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.functions.dates import iso_to_epoch
@@ -36,10 +36,13 @@ def page_posts(pages: DataFrame) -> DataFrame:
     return with_post_fields(elements).where(is_post_id("id"))
 
 
-def page_ids(pages: DataFrame) -> DataFrame:
-    """One row per page: its valid ``ids`` in order, null if unusable, and their ``highest``."""
+def page_ids(pages: DataFrame, *extra: Column) -> DataFrame:
+    """One row per page: its valid ``ids`` in order, null if unusable, and their ``highest``.
+
+    ``extra`` are further columns to compute from the page's ``elements``.
+    """
     every_id = F.transform("elements", lambda element: string_member(element, "id"))
     ids = with_elements(pages).select(
-        "pull_id", "request_id", F.filter(every_id, is_post_id).alias("ids")
+        "pull_id", "request_id", F.filter(every_id, is_post_id).alias("ids"), *extra
     )
     return ids.withColumn("highest", F.array_max(F.transform("ids", id_number)))

@@ -46,13 +46,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_post_fields(with_object(lines, "json_text"))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Add the post fields, and the ``reason`` for which a line is invalid, null if it is valid.
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Add the first ``reason`` for which a parsed line is invalid, null if it is valid.
 
-    ``missing_keys`` explains the reason ``missing_key``. Only invalid lines keep ``json_text``,
-    which is most of a line's size and is needed for nothing but the quarantine.
+    ``missing_keys`` explains the reason ``missing_key``.
     """
-    absent = _absent_keys()
     reason = (
         F.when(~F.col("post_mode").isin(*[mode.name for mode in MODES]), "unknown_mode")
         .when(F.col("object").isNull(), "not_an_object")
@@ -61,15 +59,23 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("created_utc").between(0, MAX_EPOCH_SECONDS), None)
         .otherwise("bad_time")
     )
-    checked = parse_lines(lines).withColumn("missing_keys", absent).withColumn("reason", reason)
-    return checked.drop("object", "written").withColumns(
-        {
-            "missing_keys": F.when(F.col("reason") == "missing_key", F.col("missing_keys")),
-            "json_text": F.when(F.col("reason").isNotNull(), F.col("json_text")),
-        }
+    return (
+        parsed.withColumn("missing_keys", _absent_keys())
+        .withColumn("reason", reason)
+        .withColumn("missing_keys", F.when(F.col("reason") == "missing_key", F.col("missing_keys")))
     )
 
 
+def check_lines(lines: DataFrame) -> DataFrame:
+    """The lines with their post fields and ``reason``, and little else.
+
+    Only invalid lines keep ``json_text``, which is most of a line's size and is needed for nothing
+    but the quarantine.
+    """
+    checked = with_reason(parse_lines(lines)).drop("object", "written")
+    return checked.withColumn("json_text", F.when(F.col("reason").isNotNull(), F.col("json_text")))
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked rows that have no ``reason`` against them."""
     return checked.where(F.col("reason").isNull())

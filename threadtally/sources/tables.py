@@ -17,6 +17,7 @@ from threadtally.storage import Folder, WorkFolder
 # How Spark names the folder of a partition whose value is the empty string.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_OVERWRITE_MODE = "partitionOverwriteMode"
 _STAGING = "_staging"
 _PARTITIONS_NOTE = "partitions.json"
 _STAGED, _PUBLISHED = "STAGED", "PUBLISHED"
@@ -98,7 +99,7 @@ class Table:
         self.folder = Folder(spark, location)
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
-        self._create(schema, file_format, {"partitionOverwriteMode": "dynamic", **(options or {})})
+        self._create(schema, file_format, {_OVERWRITE_MODE: "dynamic", **(options or {})})
         self.schema = spark.table(name).schema
 
     def read(self) -> DataFrame:
@@ -123,8 +124,7 @@ class Table:
         """The folder of one partition, or None if the table doesn't have it."""
         if not self.partitions().within(Partitions.of(self.partition_by, [value])):
             return None
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {self._partition_clause(value)}")
-        return next(row.data_type for row in details.collect() if row.col_name == "Location")
+        return self._detail("Location", self._partition_clause(value))
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the table on its first run only, or again if that run stopped while filling it."""
@@ -187,6 +187,8 @@ class Table:
             f" OPTIONS ({settings}) PARTITIONED BY ({', '.join(self.partition_by)})"
             f" LOCATION {sql_string(self.folder.uri)}"
         )
+        if f"{_OVERWRITE_MODE}=dynamic" not in self._detail("Storage Properties"):
+            raise ValueError(f"{self.name} wasn't made by this library; a write would empty it")
         if not self.folder.is_empty():
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -233,6 +235,10 @@ class Table:
         literals = (sql_string(part) if part != "" else "NULL" for part in value)
         return f"PARTITION ({', '.join(map('{} = {}'.format, self.partition_by, literals))})"
 
+    def _detail(self, label: str, partition_clause: str = "") -> str:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition_clause}").collect()
+        return next((row.data_type for row in details if row.col_name == label), "")
+
     def _type_of(self, column: str) -> str:
         return self.schema[column].dataType.simpleString()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -28,6 +29,7 @@ class Warehouse:
         self.dataset = dataset
         self.folder = Folder(spark, spark.catalog.getDatabase(dataset).locationUri)
         self._open_tables: dict[str, Table] = {}
+        self._opening = threading.Lock()
         if wanted and wanted != self.folder.uri:
             raise ValueError(f"The dataset {dataset} already lies at {self.folder.uri}")
 
@@ -46,10 +48,11 @@ class Warehouse:
         options: Mapping[str, str] | None = None,
     ) -> Table:
         """Open a table of this warehouse, creating it if it is absent."""
-        if name not in self._open_tables:
-            location = f"{self.folder.uri}/{name}"
-            layout = (schema, partition_by, sort_by, file_format, options)
-            self._open_tables[name] = Table(self.spark, self._qualified(name), location, *layout)
+        place = (self.spark, self._qualified(name), f"{self.folder.uri}/{name}")
+        with self._opening:
+            if name not in self._open_tables:
+                opened = Table(*place, schema, partition_by, sort_by, file_format, options)
+                self._open_tables[name] = opened
         return self._open_tables[name]
 
     def lake(self, mode: PostMode) -> Table:

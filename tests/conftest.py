@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     """A session far from UTC, so that every test also shows that the zone doesn't matter."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.session.timeZone": "Asia/Singapore",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -49,4 +50,4 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"))
+    return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "a warehouse"))

@@ -59,24 +59,23 @@ def nearest_words(vectors: DataFrame, size: int) -> DataFrame:
     Every task compares its own words with the bounded matrix of all vectors, a block at a time,
     and emits only the best.
     """
-    dimensions, block_size = DIMENSIONS, _WORDS_PER_BLOCK
 
-    def unit_rows(sparse: pd.DataFrame) -> np.ndarray:
-        rows = np.zeros((len(sparse), dimensions), dtype=np.float32)
-        for row, axes, weights in zip(rows, sparse["axes"], sparse["weights"]):
-            row[axes] = weights / np.linalg.norm(weights)
-        return rows
+    # The functions that run in tasks are local, so that executors don't need this package.
+    def greatest_first(values: np.ndarray, count: int) -> np.ndarray:
+        chosen = np.argpartition(-values, count, axis=1)[:, :count]
+        order = np.lexsort((chosen, -np.take_along_axis(values, chosen, axis=1)))
+        return np.take_along_axis(chosen, order, axis=1)
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, matrix = everything.value
         count = min(size, len(words) - 1)
         for batch in batches:
-            for start in range(0, len(batch), block_size):
-                block = batch["word"].to_numpy()[start : start + block_size]
+            for start in range(0, len(batch), _WORDS_PER_BLOCK):
+                block = batch["word"].to_numpy()[start : start + _WORDS_PER_BLOCK]
                 own = words.get_indexer(block)
                 similarity = matrix[own] @ matrix.T
                 similarity[np.arange(len(block)), own] = -np.inf
-                best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+                best = greatest_first(similarity, count)
                 yield pd.DataFrame(
                     {
                         "word": np.repeat(block, count),
@@ -91,11 +90,18 @@ def nearest_words(vectors: DataFrame, size: int) -> DataFrame:
         raise ValueError(f"Neighbours are searched among at most {MAX_WORDS} words")
     known = vectors.toArrow().to_pandas().sort_values("word")
     context = vectors.sparkSession.sparkContext
-    everything = context.broadcast((pd.Index(known["word"]), unit_rows(known)))
-    tasks = min(len(known) // block_size + 1, context.defaultParallelism)
+    everything = context.broadcast((pd.Index(known["word"]), _unit_rows(known)))
+    tasks = min(len(known) // _WORDS_PER_BLOCK + 1, context.defaultParallelism)
     return vectors.select("word").repartition(tasks).mapInPandas(neighbours, _NEIGHBOURS_SCHEMA)
 
 
+def _unit_rows(sparse: pd.DataFrame) -> np.ndarray:
+    rows = np.zeros((len(sparse), DIMENSIONS), dtype=np.float32)
+    for row, axes, weights in zip(rows, sparse["axes"], sparse["weights"]):
+        row[axes] = weights / np.linalg.norm(weights)
+    return rows
+
+
 def _context_counts(texts: DataFrame, reach: int) -> DataFrame:
     """How often each ``word`` and ``context`` stand ``together``, in either order."""
     shifted = [following("words", n).alias(f"after_{n}") for n in range(1, reach + 1)]

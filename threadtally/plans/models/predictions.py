@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +36,22 @@ def flair_classifier(
     data_dir: str,
     warehouse: Warehouse | None = None,
     test_start: str = TEST_START,
+    max_labels: int = 200,
 ) -> DataFrame:
     """Learn topic labels from title words by naive Bayes, and suggest one for each newer post.
 
-    The model is saved with its accuracy on the labelled newer posts.
+    Posters may invent labels, so suggestions come from the ``max_labels`` commonest. The model is
+    saved with its accuracy on the labelled newer posts.
     """
     inputs, flair = Inputs(spark, data_dir), F.col("link_flair_text")
     posts = inputs.lexicon().with_words(without_bots(inputs.posts(SUBMISSION)), "title")
     older, newer = _split(posts.select("id", flair, "words", "created_utc"), test_start)
     labelled = older.where(flair != "")
-    if labelled.isEmpty():
+    commonest = labelled.groupBy(flair).count().orderBy(F.desc("count"), flair).take(max_labels)
+    if not commonest:
         return newer.select("id", flair, F.lit(None).cast("string").alias("predicted_flair"))
 
-    model = _fit_flairs(labelled)
+    model = _fit_flairs(labelled, [label for label, _ in commonest])
     suggested = materialize(model.transform(newer).select("id", flair, "predicted_flair"))
     accuracy = F.avg((flair == F.col("predicted_flair")).cast("int")).alias("accuracy")
     metrics = suggested.where(flair != "").agg(accuracy).first().asDict()
@@ -107,9 +110,9 @@ def _hashed(column: str) -> HashingTF:
     return HashingTF(inputCol=column, outputCol="features", numFeatures=_FEATURES, binary=True)
 
 
-def _fit_flairs(labelled: DataFrame) -> PipelineModel:
-    indexer = StringIndexer(inputCol="link_flair_text", outputCol="label").fit(labelled)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=indexer.labels)
+def _fit_flairs(labelled: DataFrame, labels: list[str]) -> PipelineModel:
+    indexer = StringIndexerModel.from_labels(labels, "link_flair_text", "label", "skip")
+    names = IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=labels)
     stages = [_hashed("words"), NaiveBayes(smoothing=0.3), names]
     return Pipeline(stages=stages).fit(indexer.transform(labelled))
 
@@ -141,7 +144,8 @@ def _fit_engagement(known: DataFrame, post_count: int) -> PipelineModel:
 
 
 def _predicted() -> Column:
-    return F.greatest("prediction", F.lit(0.0)).alias("predicted")
+    # The last digits depend on the order in which the training tasks happened to finish.
+    return F.round(F.greatest("prediction", F.lit(0.0)), 6).alias("predicted")
 
 
 def _error(estimate: Column) -> Column:

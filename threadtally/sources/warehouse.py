@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(dataset)} {placement}")
         self.spark = spark
         self.dataset = dataset
-        self.folder = Folder(spark, spark.catalog.getDatabase(dataset).locationUri)
+        self.folder = Folder(spark, unquote(spark.catalog.getDatabase(dataset).locationUri))
         self._open_tables: dict[str, Table] = {}
         self._opening = threading.Lock()
         if wanted and wanted != self.folder.uri:

@@ -19,7 +19,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
-from threadtally.streaming import joins, latest_state, windows
+from threadtally.streaming import events, joins, latest_state, sliding_words
 from threadtally.streaming.runner import Pace
 
 STREAMED = ["archive_lines", "lake_submissions", "lake_comments"]
@@ -28,9 +28,9 @@ LAST_WRITE = {
     latest_state.stream_archive_to_lake: "live_lake",
     latest_state.stream_fact_upsert: "live_facts",
     latest_state.stream_wordcount_by_date: "live_titles",
-    windows.stream_hourly_activity: "hourly_activity",
-    windows.stream_sliding_word_counts: "sliding_word_counts",
-    windows.stream_author_sessions: "author_sessions",
+    events.stream_hourly_activity: "hourly_activity",
+    sliding_words.stream_sliding_word_counts: "comment_words",
+    events.stream_author_sessions: "author_sessions",
     joins.stream_early_comments: "early_comments",
 }
 
@@ -56,10 +56,10 @@ def test_a_late_comment_joins_two_sessions_across_midnight(spark, tmp_path, ware
     start, end, apart = midnight - 1_800, midnight + 1_800, midnight + 3_601
     early = [comment("a", start), comment("c", end), comment("d", apart)]
     data_dir = write_tables(tmp_path / "data", lake_comments=early)
-    assert windows.stream_author_sessions(spark, data_dir, warehouse).count() == 3
+    assert events.stream_author_sessions(spark, data_dir, warehouse).count() == 3
 
     write_tables(data_dir, lake_comments=[comment("b", midnight)])
-    sessions = windows.stream_author_sessions(spark, data_dir, warehouse)
+    sessions = events.stream_author_sessions(spark, data_dir, warehouse)
     assert_same_rows(tuples(sessions), [("ann", start, end, 3), ("ann", apart, apart, 1)])
 
 

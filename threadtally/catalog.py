@@ -11,7 +11,7 @@ from threadtally.plans.quality import history, lake_checks
 from threadtally.plans.schedule import resume, weekly
 from threadtally.plans.trends import rankings, series
 from threadtally.plans.wordcounts import daily, phrases, stages, vocabularies
-from threadtally.streaming import joins, latest_state, windows
+from threadtally.streaming import events, joins, latest_state, sliding_words
 
 _ALL = (
     cursors.ingest_watermark,
@@ -96,13 +96,13 @@ _ALL = (
     predictions.engagement_regression,
     term_shapes.term_count_forecast,
     term_shapes.term_trend_clusters,
+    events.stream_hourly_activity,
+    events.stream_author_sessions,
     joins.stream_early_comments,
     latest_state.stream_archive_to_lake,
     latest_state.stream_fact_upsert,
     latest_state.stream_wordcount_by_date,
-    windows.stream_hourly_activity,
-    windows.stream_sliding_word_counts,
-    windows.stream_author_sessions,
+    sliding_words.stream_sliding_word_counts,
 )
 
 QUERIES = {query.__name__: query for query in _ALL}

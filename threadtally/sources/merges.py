@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.operators.ranking import first_per_group
+from threadtally.operators.reuse import materialize
 from threadtally.operators.summaries import join_summary
 from threadtally.sources.tables import Table
 
@@ -29,17 +30,21 @@ def stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table's rows that share a key with ``rows``."""
+    """The table's rows that share a key with ``rows``. For few keys the table isn't shuffled."""
     stored = stored_near(table, rows, keys)
     if not table.partitions():
         return stored
-    return join_summary(stored, rows.select(*keys), keys, "left_semi")
+    return join_summary(stored, rows.select(*keys).distinct(), keys, "left_semi")
+
+
+def unseen_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the table doesn't have yet."""
+    return rows.join(stored_matches(table, rows, keys), list(keys), "left_anti")
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Add the rows whose key the table doesn't have yet."""
-    known = stored_near(table, rows, keys).select(*keys).distinct()
-    table.append(rows.join(known, list(keys), "left_anti"))
+    table.append(unseen_rows(table, rows, keys))
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -51,7 +56,22 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
 def newer_rows(table: Table, rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The newest row of each key, unless the table has that version or a later one."""
-    stored = stored_near(table, rows, keys).select(*keys, F.col(version).alias("_stored"))
+    stored = stored_matches(table, rows, keys).select(*keys, F.col(version).alias("_stored"))
     newest = first_per_group(rows, keys, [F.desc(version)]).join(stored, list(keys), "left")
     is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
     return newest.where(is_newer).drop("_stored")
+
+
+def add_once(table: Table, increments: DataFrame, total: str, batch_id: int) -> None:
+    """Add the column ``total`` to the stored totals, whose key is all the other columns.
+
+    Each stored row keeps the ``batch_id`` that last changed it, and ignores a repeat of that one.
+    """
+    increments = materialize(increments)
+    keys = [column for column in increments.columns if column != total]
+    stored = stored_matches(table, increments, keys).withColumnRenamed(total, "_stored")
+    due = F.when(F.col("batch_id") == batch_id, 0).otherwise(F.col(total))
+    updated = increments.join(stored, keys, "left").withColumns(
+        {total: F.coalesce("_stored", F.lit(0)) + due, "batch_id": F.lit(batch_id).cast("bigint")}
+    )
+    table.replace(increments.select(keys), updated)

@@ -1,18 +1,18 @@
-"""Streams that count distinct events in windows of time.
+"""Streams that count distinct events by the hour or by the session.
 
-Each batch adds its new events to a log, and the windows that it touches are counted again from
+Each batch adds its new events to a log, and the periods that it touches are counted again from
 that log. Both steps change nothing when they are repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.functions.dates import DAY, HOUR, floor_seconds, utc_date
+from threadtally.functions.dates import HOUR, floor_seconds, utc_date
 from threadtally.functions.posts import is_person
 from threadtally.modes import COMMENT, SUBMISSION
-from threadtally.operators.captures import both_modes, without_bots
+from threadtally.operators.captures import both_modes
 from threadtally.operators.reuse import materialize
 from threadtally.operators.sessions import sessions
 from threadtally.sources.inputs import Inputs, lake_name
@@ -21,8 +21,6 @@ from threadtally.sources.tables import Table
 from threadtally.sources.warehouse import Warehouse
 from threadtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
-WINDOW_SECONDS = DAY
-SLIDE_SECONDS = 6 * HOUR
 SESSION_GAP_SECONDS = 1_800
 
 _POST_EVENTS_SCHEMA = (
@@ -33,13 +31,6 @@ _HOURS_SCHEMA = (
     "subreddit STRING, hour_start_utc BIGINT, submissions BIGINT, comment_posts BIGINT,"
     " last_created_utc BIGINT, day DATE"
 )
-_COMMENT_WORDS_SCHEMA = (
-    "id STRING, retrieved_utc BIGINT, subreddit STRING, slide_utc BIGINT, words ARRAY<STRING>,"
-    " day DATE"
-)
-_WINDOWS_SCHEMA = (
-    "subreddit STRING, window_start_utc BIGINT, word STRING, comment_posts BIGINT, day DATE"
-)
 _AUTHOR_EVENTS_SCHEMA = "author STRING, id STRING, created_utc BIGINT, day DATE"
 _SESSIONS_SCHEMA = (
     "author STRING, session_start_utc BIGINT, session_end_utc BIGINT, comment_posts BIGINT,"
@@ -59,7 +50,7 @@ def stream_hourly_activity(
     hours = warehouse.table("hourly_activity", _HOURS_SCHEMA, ["day"])
     hour = ["subreddit", "hour_start_utc", "day"]
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         append_new(log, batch.distinct(), batch.columns)
         touched = batch.select(*hour).distinct()
         recounted = (
@@ -79,38 +70,6 @@ def stream_hourly_activity(
     return hours.read().drop("day")
 
 
-def stream_sliding_word_counts(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    pace: Pace = CATCH_UP,
-    min_comments: int = 3,
-) -> DataFrame:
-    """Count the comments that use each word, in windows of 24 hours that start every six.
-
-    A comment counts once for every word that any capture of it had.
-    """
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    log = warehouse.table("comment_words", _COMMENT_WORDS_SCHEMA, ["day"], ["subreddit"])
-    windows = warehouse.table("sliding_word_counts", _WINDOWS_SCHEMA, ["day"], ["subreddit"])
-    lexicon, day = inputs.lexicon(), ["subreddit", "day"]
-
-    def merge(batch: DataFrame) -> None:
-        captures = lexicon.with_words(batch.distinct(), "body")
-        append_new(log, captures, ["id", "retrieved_utc", "day"])
-        # A comment's windows start on its day or the day before, and each reaches into the next.
-        touched = _with_neighbour_day(batch.select(*day), -1)
-        nearby = stored_matches(log, _with_neighbour_day(touched, 1), day)
-        recounted = _window_counts(nearby).where(F.col("comment_posts") >= min_comments)
-        windows.replace(touched, recounted.join(touched, day))
-
-    comments = _with_day(without_bots(read_stream(inputs, "lake_comments", pace)))
-    slide = floor_seconds("created_utc", SLIDE_SECONDS).alias("slide_utc")
-    bodies = comments.select("id", "retrieved_utc", *day, slide, "body")
-    run_stream(bodies, merge, warehouse, "sliding_word_counts", pace)
-    return windows.read().drop("day")
-
-
 def stream_author_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -125,7 +84,7 @@ def stream_author_sessions(
     log = warehouse.table("author_events", _AUTHOR_EVENTS_SCHEMA, ["day"])
     stored = warehouse.table("author_sessions", _SESSIONS_SCHEMA, ["last_day"], ["author"])
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         append_new(log, batch.distinct(), batch.columns)
         outdated, spans = _affected_sessions(stored, batch)
         first_day, last_day = spans.agg(utc_date(F.min("first")), utc_date(F.max("last"))).first()
@@ -153,33 +112,6 @@ def _with_day(posts: DataFrame) -> DataFrame:
     return posts.withColumn("day", utc_date("created_utc"))
 
 
-def _with_neighbour_day(days: DataFrame, offset: int) -> DataFrame:
-    return days.withColumn("day", F.explode(F.array("day", F.date_add("day", offset)))).distinct()
-
-
-def _window_counts(captures: DataFrame) -> DataFrame:
-    """Count distinct comments per word and window without copying each word to four windows.
-
-    A use of a word stands for the run of windows that hold it and no earlier use by the same
-    comment. Equal runs are summed first and unfolded afterwards.
-    """
-    slide = F.col("slide_utc")
-    earlier = F.lag(slide).over(Window.partitionBy("id", "word", "subreddit").orderBy(slide))
-    first_window = F.greatest(slide - WINDOW_SECONDS, earlier) + SLIDE_SECONDS
-    starts = F.sequence("first_window", slide, F.lit(SLIDE_SECONDS))
-    return (
-        captures.select("id", F.explode("words").alias("word"), "subreddit", slide)
-        .distinct()
-        .withColumn("first_window", first_window)
-        .groupBy("subreddit", "word", "first_window", slide)
-        .count()
-        .withColumn("window_start_utc", F.explode(starts))
-        .groupBy("subreddit", "window_start_utc", "word")
-        .agg(F.sum("count").alias("comment_posts"))
-        .withColumn("day", utc_date("window_start_utc"))
-    )
-
-
 def _affected_sessions(stored: Table, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored sessions within reach of the batch, and each author's span of time to rebuild."""
     stored.recover()

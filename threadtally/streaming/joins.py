@@ -43,7 +43,7 @@ def stream_early_comments(
     log = warehouse.table("thread_events", _EVENTS_SCHEMA, ["day"], ["post_mode"])
     matches = warehouse.table("early_comments", _MATCHES_SCHEMA, ["submission_date"], _MATCH[:1])
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         append_new(log, batch.distinct(), batch.columns)
         created = F.col("created_utc")
         reach = F.array(utc_date(created - EARLY_SECONDS), utc_date(created + EARLY_SECONDS))

@@ -57,7 +57,7 @@ def stream_archive_to_lake(
     lake = warehouse.table("live_lake", schema, ["post_mode", "week_start", "subreddit"], ["id"])
     quarantine = warehouse.table("live_quarantine", LINE_QUARANTINE_SCHEMA, ["file_week"])
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         checked = materialize(check_lines(batch))
         append_new(quarantine, rejected(checked), ["line_id"])
         posts = with_week(with_shared_shape(accepted(checked))).select(lake.schema.names)
@@ -78,7 +78,7 @@ def stream_fact_upsert(
     warehouse = warehouse or Warehouse.scratch(spark)
     facts = warehouse.table("live_facts", _FACTS_SCHEMA, ["submission_date"], ["id"])
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         upsert(facts, materialize(newer_rows(facts, batch, ["id"], "retrieved_utc")), ["id"])
 
     captures = read_stream(Inputs(spark, data_dir), "lake_submissions", pace)
@@ -104,7 +104,7 @@ def stream_wordcount_by_date(
     titles = warehouse.table("live_titles", _TITLES_SCHEMA, ["week_start"], ["id"])
     counts, lexicon = warehouse.wordcounts(SUBMISSION), inputs.lexicon()
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         newer = materialize(newer_rows(titles, batch, ["id"], "retrieved_utc"))
         changed = newer.unionByName(stored_matches(titles, newer, ["id"]))
         weeks = changed.select(*WEEKLY).distinct()

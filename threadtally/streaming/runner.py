@@ -39,20 +39,20 @@ def read_stream(inputs: Inputs, name: str, pace: Pace) -> DataFrame:
 
 def run_stream(
     stream: DataFrame,
-    merge: Callable[[DataFrame], None],
+    merge: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     name: str,
     pace: Pace,
 ) -> None:
-    """Give ``merge`` each batch that earlier runs of that name haven't finished.
+    """Give ``merge`` each batch that earlier runs of that name haven't finished, with its id.
 
     Spark repeats the batch that a stop interrupted, so merging one twice must equal merging it
     once.
     """
 
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(), cached(spread(batch)) as rows:
-            merge(rows)
+            merge(rows, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge_batch)
     if pace.poll_seconds:

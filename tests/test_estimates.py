@@ -54,7 +54,22 @@ def lake():
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory, lake):
-    return write_tables(tmp_path_factory.mktemp("estimates"), **lake)
+    """The posts, with repeated rows and with a subreddit in which nothing may count."""
+    nobody = [(f"odd{n}", author) for n, author in enumerate([None, "", "[deleted]"])]
+    bot = {"author": "AutoModerator", "subreddit": "odd"}
+    odd_rows = {
+        "lake_comments": [
+            comment("bot", **bot),
+            *[comment(key, body=None, author=name, subreddit="odd") for key, name in nobody],
+        ],
+        "lake_submissions": [
+            submission("bot", **bot),
+            submission("odd0", author=None, num_comments=None, subreddit="odd"),
+            submission("odd1", author="", num_comments=-1, subreddit="odd"),
+        ],
+    }
+    tables = {name: rows + rows[:500] + odd_rows[name] for name, rows in lake.items()}
+    return write_tables(tmp_path_factory.mktemp("estimates"), **tables)
 
 
 @pytest.fixture(scope="module")

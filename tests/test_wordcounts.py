@@ -1,5 +1,7 @@
 """The main job: a result worked out by hand, Spark's own CountVectorizer, and reruns."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
@@ -82,6 +84,12 @@ def test_a_rerun_drops_the_counts_of_a_deleted_title(spark, data_dir, warehouse)
     assert_same_rows(tuples(counts), [row for row in COUNTS if row[1] != "fall"])
 
 
+def test_an_empty_week_with_untyped_columns_gives_no_rows(spark, data_dir, tmp_path, warehouse):
+    week = str(tmp_path / "week.parquet")
+    pq.write_table(pa.table({field: pa.nulls(0) for field in SUBMISSION.fields}), week)
+    assert count_parquet(week, Inputs(spark, data_dir).lexicon(), warehouse, ["stocks"]).isEmpty()
+
+
 def test_input_without_the_text_column_is_refused(spark, data_dir, warehouse):
     inputs = Inputs(spark, data_dir)
     with pytest.raises(ValueError, match="lacks the columns"):

@@ -47,6 +47,7 @@ def test_top_rows_are_found(spark, monkeypatch, size):
 
 def test_middle_values_ignore_nulls(spark):
     groups = {"odd": [5, 1, 9], "even": [4, None, 1, 1, 8], "tied": [2, 2, 2, 7], "one": [3]}
+    groups["far apart"] = [-9_000, None, -1, 4_096, 70_000]
     rows = frame(spark, "key STRING, value INT", [(k, v) for k in groups for v in groups[k]])
     histogram = histogram_with_middle(rows, ["key"], "value")
     middles = histogram.groupBy("key").agg(F.max("lower_middle"), F.max("upper_middle"))

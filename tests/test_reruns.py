@@ -1,5 +1,7 @@
 """Loads and scheduled runs give the same tables however often they are started or stopped."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -8,6 +10,7 @@ from tests.support import (
     data_files,
     day,
     stopped_at,
+    submission,
     tuples,
     write_tables,
 )
@@ -38,6 +41,12 @@ def test_loading_twice_equals_loading_once(spark, awkward_dir, warehouse, load):
     assert_matches_sql(load(spark, awkward_dir, warehouse), load, awkward_dir)
 
 
+def test_a_first_load_needs_no_earlier_table(spark, tmp_path):
+    pq.write_table(pa.Table.from_pylist([submission("a")]), tmp_path / "lake_submissions.parquet")
+    facts = load_submission_facts(spark, str(tmp_path))
+    assert tuples(facts) == [("stocks", "a", "stock", "ann", 0, 0, day(0))]
+
+
 def test_a_second_merge_rewrites_nothing(spark, awkward_dir, warehouse):
     upsert_submission_facts(spark, awkward_dir, warehouse)
     files = data_files(warehouse.facts(SUBMISSION))

@@ -1,4 +1,4 @@
-"""Exact medians that never hold a group's values in memory."""
+"""Exact medians that never bring a group's values together."""
 
 from __future__ import annotations
 
@@ -7,25 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadtally.operators.reuse import materialize
+
+_BAND_BITS = 12
+
 
 def histogram_with_middle(
     rows: DataFrame, keys: Sequence[str], value: str, *measures: Column
 ) -> DataFrame:
-    """The ``frequency`` and any other ``measures`` of each value in each group.
+    """The ``frequency`` and any other ``measures`` of each whole-numbered value in each group.
 
     ``lower_middle`` and ``upper_middle`` repeat the value on the rows that hold the two middle
-    positions of the group's non-null values, and are null elsewhere. For whole numbers such as
-    counters or seconds, the range of the values bounds the window, however many rows there are.
+    positions of the group's non-null values, and are null elsewhere. Positions are counted inside
+    bands of 4,096 values, and one row per band carries them across.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"), *measures)
-    weight = F.when(F.col(value).isNotNull(), F.col("frequency"))
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last = F.sum(weight).over(ascending)
-    before = last - weight
-    half = F.sum(weight).over(whole_group) / 2
-    return histogram.select(
-        "*",
+    band = [*keys, "_band"]
+    histogram = materialize(
+        rows.groupBy(*keys, value)
+        .agg(F.count("*").alias("frequency"), F.count(value).alias("_known"), *measures)
+        .withColumn("_band", F.shiftright(F.coalesce(value, F.lit(0)), _BAND_BITS))
+    )
+    known = F.sum("_known")
+    bands = histogram.groupBy(band).agg(known.alias("_known"))
+    bands = bands.select(
+        *band,
+        (known.over(Window.partitionBy(*keys).orderBy("_band")) - F.col("_known")).alias("_below"),
+        (known.over(Window.partitionBy(*keys)) / 2).alias("_half"),
+    )
+    last = F.col("_below") + known.over(Window.partitionBy(band).orderBy(value))
+    before, half = last - F.col("_known"), F.col("_half")
+    return histogram.join(bands, band).select(
+        *histogram.drop("_known", "_band").columns,
         F.when((before < half) & (half <= last), F.col(value)).alias("lower_middle"),
         F.when((before <= half) & (half < last), F.col(value)).alias("upper_middle"),
     )

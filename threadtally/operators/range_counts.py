@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.operators.ranking import with_preceding
@@ -22,11 +22,8 @@ def distinct_ids_in_ranges(posts: DataFrame, ranges: DataFrame, keys: Sequence[s
     several creation times is then taken off again for each step between two of them that lies
     inside the range.
     """
-    previous = F.lag("created_utc").over(Window.partitionBy("id", *keys).orderBy("created_utc"))
     seconds = materialize(
-        posts.select("id", *keys, "created_utc")
-        .distinct()
-        .withColumn("previous_utc", previous)
+        _distinct_times(posts, ["id", *keys])
         .groupBy(*keys, "created_utc", "previous_utc")
         .agg(F.count("*").alias("posts"))
     )
@@ -34,6 +31,19 @@ def distinct_ids_in_ranges(posts: DataFrame, ranges: DataFrame, keys: Sequence[s
     return changes.groupBy(*keys, "start_utc", "end_utc").agg(F.sum("change").alias("ids"))
 
 
+def _distinct_times(posts: DataFrame, post_key: list[str]) -> DataFrame:
+    """Each post's creation times, with the ``previous_utc`` for the rare post that has several."""
+    extremes = F.min("created_utc").alias("created_utc"), F.max("created_utc").alias("last_utc")
+    spans = materialize(posts.groupBy(post_key).agg(*extremes))
+    steady, moved = spans.where("created_utc = last_utc"), spans.where("created_utc < last_utc")
+    if moved.isEmpty():
+        return steady.withColumn("previous_utc", F.lit(None).cast("bigint"))
+    times = posts.join(moved, post_key, "left_semi").select(*post_key, "created_utc").distinct()
+    previous = {"previous_utc": (F.max, "created_utc")}
+    linked = with_preceding(times, post_key, ["created_utc"], previous)
+    return steady.unionByName(linked, allowMissingColumns=True)
+
+
 def _running_ends(seconds: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     ends = ranges.selectExpr("*", "stack(2, start_utc, -1, end_utc, 1) AS (created_utc, sign)")
     timeline = seconds.unionByName(ends, allowMissingColumns=True)

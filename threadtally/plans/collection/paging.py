@@ -98,6 +98,7 @@ def _first_sightings(inputs: Inputs) -> DataFrame:
 
 
 def _outcomes(pages: DataFrame) -> DataFrame:
+    """Sum up each pull. Its last page brought news only if the highest id first came with it."""
     failed = F.col("ids").isNull()
     earliest_peak = F.when(F.col("highest") > 0, F.struct(-F.col("highest"), "request_id"))
     last_is_peak = F.max("request_id").eqNullSafe(F.min_by("request_id", earliest_peak))

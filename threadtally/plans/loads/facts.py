@@ -38,9 +38,10 @@ def load_weekly_files(captures: DataFrame, warehouse: Warehouse, mode: PostMode)
 
 
 def seeded_facts(inputs: Inputs, warehouse: Warehouse) -> Table:
-    """The submission fact table, which starts as a copy of ``stored_facts``."""
+    """The submission fact table, which starts as a copy of ``stored_facts`` if there is one."""
     facts = warehouse.facts(SUBMISSION)
-    facts.seed(inputs.table("stored_facts"))
+    if inputs.has("stored_facts"):
+        facts.seed(inputs.table("stored_facts"))
     return facts
 
 

@@ -18,9 +18,10 @@ from threadtally.sources.warehouse import Warehouse
 
 
 def seeded_wordcounts(inputs: Inputs, warehouse: Warehouse) -> Table:
-    """The submission count table, which starts as a copy of ``stored_wordcounts``."""
+    """The title count table, which starts as a copy of ``stored_wordcounts`` if there is one."""
     counts = warehouse.wordcounts(SUBMISSION)
-    counts.seed(inputs.table("stored_wordcounts"))
+    if inputs.has("stored_wordcounts"):
+        counts.seed(inputs.table("stored_wordcounts"))
     return counts
 
 

@@ -37,7 +37,8 @@ def resume_unfinished_weeks(
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     facts, _ = seeded_tables(inputs, warehouse)
     attempts = attempts_table(warehouse)
-    attempts.seed(inputs.table("schedule_runs"))
+    if inputs.has("schedule_runs"):
+        attempts.seed(inputs.table("schedule_runs"))
 
     weeks = Weeks(unfinished_weeks(attempts.read(), SUBMISSION, Interval.parse(start, end)))
     if weeks.sundays:

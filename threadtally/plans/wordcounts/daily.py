@@ -31,7 +31,7 @@ def store_wordcounts(
 
     Removing the old counts and adding the new ones is one change, so counts are never doubled.
     """
-    if not table.partitions():
+    if table.folder.is_empty():
         table.overwrite_partitions(daily_wordcounts(posts, mode, lexicon, rules))
         return
     posts = materialize(posts.select("subreddit", "author", "created_utc", mode.text_column))

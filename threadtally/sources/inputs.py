@@ -11,6 +11,7 @@ from threadtally.modes import COMMENT, SUBMISSION, PostMode, fields_schema
 from threadtally.operators.captures import both_modes, latest_captures
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import spread
+from threadtally.storage import Folder
 
 _CAPTURE = "subreddit STRING, file_week DATE, retrieved_utc BIGINT"
 
@@ -59,6 +60,10 @@ class Inputs:
         """Where the named table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the named table."""
+        return Folder(self.spark, self.data_dir).has(f"{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         """The named table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -61,6 +61,28 @@ def test_the_next_writer_finishes_an_interrupted_change(table, warehouse):
     assert_same_rows(tuples(later.read()), [("f", "x", day(0)), *STORED[1:]])
 
 
+def test_a_half_finished_append_is_completed(spark, table, warehouse):
+    rows = [("e", "x", day(0)), (None, "x", day(4)), ("f", None, day(4))]
+    with stopped_at("posts"):
+        table.append_all(frame(spark, SCHEMA, rows))
+    table._insert(frame(spark, SCHEMA, rows[:2]), overwrite=False)
+
+    later = reopened(warehouse)
+    later.recover()
+    assert_same_rows(tuples(later.read()), STORED + rows)
+
+
+@pytest.mark.parametrize("next_write", ["append", "delete"])
+def test_what_a_killed_append_left_behind_never_joins_the_table(spark, table, next_write):
+    finished_task = f"{table.folder.uri}/_temporary/0/task_1_0001_m_000000"
+    frame(spark, SCHEMA, STORED[:1]).write.partitionBy("day").parquet(finished_task)
+    if next_write == "append":
+        table.append(frame(spark, SCHEMA, [("e", "x", day(2))]))
+    else:
+        table.delete_partitions(Partitions.of(["day"], [[day(2)]]))
+    assert tuples(table.read().where("id = 'a'")) == STORED[:1]
+
+
 def test_writers_of_different_days_may_overlap(spark, table):
     side_by_side(
         spark,

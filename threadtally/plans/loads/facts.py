@@ -76,7 +76,7 @@ def append_new_facts(
     marks = facts.read().groupBy("subreddit").agg(F.max(id_number("id")).alias("mark"))
     posts = join_summary(inputs.posts(SUBMISSION), marks, ["subreddit"], "left")
     beyond_mark = id_number("id") > F.coalesce("mark", F.lit(0))
-    facts.append(as_facts(posts.where(beyond_mark), SUBMISSION))
+    facts.append_all(as_facts(posts.where(beyond_mark), SUBMISSION))
     return facts.read()
 
 

@@ -13,7 +13,7 @@ from threadtally.functions.dates import parse_date
 from threadtally.operators.ranking import with_position
 from threadtally.sources.inputs import SCHEMAS, Inputs
 from threadtally.sources.tables import EMPTY_PARTITION
-from threadtally.storage import Folder
+from threadtally.storage import Folder, own_attempt
 
 _BY_NAME = r"/([^/]+)_([a-z]+)_(\d{4}-\d\d-\d\d)[^/]*\z"
 _NAME_PARTS = ("subreddit", "post_mode", "file_week")
@@ -72,4 +72,4 @@ def _append_new_files(inputs: Inputs, table: str, id_column: str, rows: DataFram
     new_rows = rows.join(landed.select(*_ORIGIN).distinct(), list(_ORIGIN), "left_anti")
     numbered = with_position(new_rows, [], [*_ORIGIN, "place"], "position")
     numbered = numbered.withColumn(id_column, F.col("position") + first_id)
-    numbered.select(landed.columns).write.mode("append").parquet(path)
+    numbered.select(landed.columns).write.options(**own_attempt()).mode("append").parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.operators.summaries import join_summary
-from threadtally.storage import Folder, WorkFolder
+from threadtally.storage import Folder, WorkFolder, own_attempt
 
 # How Spark names the folder of a partition whose value is the empty string.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -20,7 +20,7 @@ EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _STAGING = "_staging"
 _PARTITIONS_NOTE = "partitions.json"
-_STAGED, _PUBLISHED = "STAGED", "PUBLISHED"
+_TO_REPLACE, _TO_APPEND, _PUBLISHED = "TO_REPLACE", "TO_APPEND", "PUBLISHED"
 _SEEDING, _SEEDED = "_SEEDING", "_SEEDED"
 
 
@@ -135,10 +135,19 @@ class Table:
         self.folder.write_note(_SEEDED)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in new files. Existing files stay as they are."""
+        """Add rows in new files. Existing files stay. A stop may leave only some rows added."""
         self.recover()
         self._insert(rows, overwrite=False)
 
+    def append_all(self, rows: DataFrame) -> None:
+        """Like ``append`` for rows that the table lacks, but recovery adds what a stop left out."""
+        self.recover()
+        change = self._stage(rows.select(self.schema.names))
+        change.write_note(_TO_APPEND)
+        self._insert(self._staged_rows(change), overwrite=False)
+        change.write_note(_PUBLISHED)
+        change.remove()
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` has a row for."""
         self.recover()
@@ -161,7 +170,9 @@ class Table:
             return
         stored = self.read().where(rewritten.condition())
         carried = join_summary(stored, scope, scope.columns, "left_anti")
-        change = self._stage(carried.unionByName(rows), wanted)
+        change = self._stage(carried.unionByName(rows))
+        change.write_note(_PARTITIONS_NOTE, json.dumps([wanted.columns, sorted(wanted.values)]))
+        change.write_note(_TO_REPLACE)
         self._publish(change, wanted)
         change.remove()
 
@@ -173,7 +184,12 @@ class Table:
     def recover(self, partitions: Partitions | None = None) -> None:
         """Finish interrupted changes: all of them, or those that may touch ``partitions``."""
         for change in (self.folder / _STAGING).children():
-            if change.has(_STAGED) and not change.has(_PUBLISHED):
+            if change.has(_PUBLISHED):
+                continue
+            if change.has(_TO_APPEND):
+                self._insert(self._staged_rows(change).exceptAll(self.read()), overwrite=False)
+                change.write_note(_PUBLISHED)
+            elif change.has(_TO_REPLACE):
                 touched = Partitions.of(*json.loads(change.read_note(_PARTITIONS_NOTE)))
                 comparable = partitions is not None and partitions.columns == touched.columns
                 if not comparable or touched.within(partitions):
@@ -181,10 +197,9 @@ class Table:
 
     def _create(self, schema: str, file_format: str, options: Mapping[str, str]) -> None:
         self.folder.create()
-        settings = ", ".join(f"{key} {sql_string(value)}" for key, value in options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {file_format}"
-            f" OPTIONS ({settings}) PARTITIONED BY ({', '.join(self.partition_by)})"
+            f" OPTIONS ({_sql_options(options)}) PARTITIONED BY ({', '.join(self.partition_by)})"
             f" LOCATION {sql_string(self.folder.uri)}"
         )
         if f"{_OVERWRITE_MODE}=dynamic" not in self._detail("Storage Properties"):
@@ -196,7 +211,8 @@ class Table:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
         ordered = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        ordered.write.insertInto(self.name, overwrite=overwrite)
+        insert = f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self._target()}"
+        rows.sparkSession.sql(insert + " SELECT * FROM {ordered}", ordered=ordered)
 
     def _confined(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
         column = partitions.columns[0]
@@ -204,20 +220,20 @@ class Table:
         checked = F.when(partitions.condition(), F.col(column)).otherwise(refusal)
         return rows.withColumn(column, checked).select(self.schema.names)
 
-    def _stage(self, rows: DataFrame, partitions: Partitions) -> WorkFolder:
+    def _stage(self, rows: DataFrame) -> WorkFolder:
         change = WorkFolder(self.spark, f"{self.folder.uri}/{_STAGING}", "change")
         try:
             rows.write.parquet(f"{change.uri}/rows")
         except Exception:
             change.remove()
             raise
-        note = json.dumps([partitions.columns, sorted(partitions.values)])
-        change.write_note(_PARTITIONS_NOTE, note)
-        change.write_note(_STAGED)
         return change
 
+    def _staged_rows(self, change: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{change.uri}/rows")
+
     def _publish(self, change: Folder, partitions: Partitions) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{change.uri}/rows")
+        rows = self._staged_rows(change)
         emptied = self.partitions().within(partitions).without(self.partitions_of(rows))
         self._insert(rows, overwrite=True)
         self._clear(emptied)
@@ -228,9 +244,12 @@ class Table:
         nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
         for value in sorted(partitions.values):
             clause = self._partition_clause(value)
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nulls} WHERE false")
+            self.spark.sql(f"INSERT OVERWRITE {self._target()} {clause} SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
 
+    def _target(self) -> str:
+        return f"{self.name} WITH ({_sql_options(own_attempt())})"
+
     def _partition_clause(self, value: Sequence[object]) -> str:
         literals = (sql_string(part) if part != "" else "NULL" for part in value)
         return f"PARTITION ({', '.join(map('{} = {}'.format, self.partition_by, literals))})"
@@ -243,6 +262,10 @@ class Table:
         return self.schema[column].dataType.simpleString()
 
 
+def _sql_options(options: Mapping[str, str]) -> str:
+    return ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in options.items())
+
+
 def _partition_values(path: str) -> list[str]:
     values = [unquote(part.partition("=")[2]) for part in path.split("/")]
     return ["" if value == EMPTY_PARTITION else value for value in values]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -83,6 +84,15 @@ class WorkFolder(Folder):
         self._files.deleteOnExit(self._path)
 
 
+def own_attempt() -> dict[str, str]:
+    """The write option that keeps a job's unfinished files apart from those of earlier jobs.
+
+    All jobs that add to a folder share one working folder by default, so the next would commit
+    whatever a killed one had left there, and double those rows.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
     folder = WorkFolder(spark, _shared_root(spark), f"threadtally-{label}")

@@ -57,6 +57,18 @@ def test_landed_json_files_are_ingested_with_the_newest_line_winning(spark, tmp_
     assert tuples(lake) == [("penny_stocks", "third")]
 
 
+def test_a_week_runs_from_nothing_but_a_landed_file(spark, tmp_path, warehouse):
+    file, data_dir = tmp_path / "stocks_submission_2022-03-06.json", str(tmp_path / "data")
+    titles = {"a": "Stocks", "b": "The stock", "c": "A stock"}
+    file.write_text("\n".join(json.dumps(api_post(key, title=t)) for key, t in titles.items()))
+    main(["land", "json", str(file), "--data", data_dir], spark)
+
+    week = ["--start", "2022-03-06", "--end", "2022-03-13"]
+    main(["weekly_run", "--data", data_dir, "--dataset", warehouse.dataset, *week], spark)
+    counts = spark.table(f"{warehouse.dataset}.submission_wordcounts")
+    assert tuples(counts) == [("stocks", "stock", 3, SUNDAY)]
+
+
 def test_a_written_archive_can_be_landed(spark, awkward_dir, tmp_path, warehouse):
     posts = extract_posts_to_archive(spark, awkward_dir, warehouse)
     data_dir = write_tables(tmp_path / "data")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.modes import COMMENT, SUBMISSION, PostMode, fields_schema
 from threadtally.operators.captures import both_modes, latest_captures
+from threadtally.operators.english import english_lexicon
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import spread
 from threadtally.storage import Folder
 
+_LOG = logging.getLogger(__name__)
 _CAPTURE = "subreddit STRING, file_week DATE, retrieved_utc BIGINT"
 
 SCHEMAS = {
@@ -85,7 +88,10 @@ class Inputs:
         return both_modes(lambda m: self.posts(m).withColumnRenamed(m.text_column, "post_text"))
 
     def lexicon(self) -> Lexicon:
-        """The folder's lemma dictionary and stop list."""
+        """The folder's lemma dictionary and stop list, or the built-in ones if it has neither."""
+        if not (self.has("lemma_forms") or self.has("stop_words")):
+            _LOG.warning("%s has no word lists; using the small built-in lexicon", self.data_dir)
+            return english_lexicon(self.spark)
         return Lexicon(self.table("lemma_forms"), self.table("stop_words"))
 
 

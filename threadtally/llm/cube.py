@@ -10,6 +10,24 @@ import numpy as np
 _DECIDED = 1e-9
 
 
+def draw_outsized(
+    words: np.ndarray, chance: float, all_words: float, random: np.random.Generator
+) -> np.ndarray:
+    """Decide, largest first, the few units that are too large for a landing to make up for.
+
+    Each is drawn at the rate that is still needed, unless the units after it could then no longer
+    reach the expected words.
+    """
+    wanted, taken = chance * all_words, np.zeros(len(words))
+    for place, size in enumerate(words):
+        is_drawn = random.random() * all_words < wanted
+        all_words -= size
+        excess, lack = max(size - wanted, 0), max(wanted - all_words, 0)
+        taken[place] = is_drawn if excess == lack else excess < lack
+        wanted -= taken[place] * size
+    return taken
+
+
 def flight(
     chances: np.ndarray, values: np.ndarray, leave: int, random: np.random.Generator
 ) -> np.ndarray:

@@ -6,17 +6,22 @@ The cube method draws so that the source's words and documents both come out as
 
 Flights run in batches of bounded size, however large a source is. The few documents that each
 leaves undecided are pooled and fly again, until a source has one batch left, which lands.
+A landing can't make up for a document with over a fiftieth of its source's words and four times
+the average, so those few are decided beforehand.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.llm.batches import as_numpy
-from threadtally.llm.cube import flight, landing
+from threadtally.llm.cube import draw_outsized, flight, landing
 from threadtally.llm.documents import attach, document_key, unused_name
 from threadtally.llm.text_measures import word_count
 from threadtally.operators.ranking import with_preceding
@@ -25,6 +30,8 @@ from threadtally.operators.reuse import materialize
 BATCH_SIZE = 2_000
 LANDING_SIZE = 10
 
+Step = Callable[[pa.Table, np.random.Generator], np.ndarray]
+
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Each row's ``key``, ``doc_id``, ``source`` and ``size`` in words; 0 for a null text."""
@@ -74,24 +81,23 @@ def plan_mix(
     strata = targets.select(
         F.col("source").alias("stratum"),
         "source_size",
+        "source_rows",
         "target",
         F.floor(rate).alias("certain"),
         (rate - F.floor(rate)).alias("chance"),
         F.ceil(F.col("source_rows") / batch_size).alias("batches"),
     )
     units = sizes.groupBy("key", "source", "size").agg(F.count("*").alias("n_rows"))
-    units = units.join(strata, F.col("source").eqNullSafe(F.col("stratum"))).drop("stratum")
+    decided, units = _settle_outsized(materialize(_with_stratum(units, strata)), seed)
 
     pooled = batch_size // LANDING_SIZE
     (most_batches,) = strata.agg(F.max("batches")).first()
     is_open = F.expr("chance > 0 AND chance < 1")
-    flown = materialize(_fly_in_batches(units, seed))
-    decided = flown.where(~is_open)
-    while most_batches and most_batches > 1:
-        most_batches = -(-most_batches // pooled)
-        units = flown.where(is_open).withColumn("batches", F.ceil(F.col("batches") / pooled))
-        flown = materialize(_fly_in_batches(units, seed))
+    while most_batches:
+        flown = _in_batches(units, _fly, seed)
         decided = decided.union(flown.where(~is_open))
+        units = flown.where(is_open).withColumn("batches", F.ceil(F.col("batches") / pooled))
+        most_batches = math.ceil(most_batches / pooled) if most_batches > 1 else 0
     copies = F.col("certain") + F.col("chance").cast("bigint")
     return decided.select("key", copies.alias("copies"), "source_size", "target")
 
@@ -108,23 +114,53 @@ def _unit_key() -> Column:
     return document_key().withField("content", F.xxhash64("text", F.isnull("source"), "source"))
 
 
-def _fly_in_batches(units: DataFrame, seed: int) -> DataFrame:
-    batch = F.pmod(F.xxhash64("key", F.lit(seed)), F.col("batches"))
-    batch_seed = F.xxhash64("source", "batches", batch, F.lit(seed))
-    batched = units.withColumns({"batch": batch, "seed": batch_seed})
-    return batched.groupBy("source", "batch").applyInArrow(_fly, units.schema)
-
-
-def _fly(units: pa.Table) -> pa.Table:
-    # Long documents meet each other first, so that mostly short ones are left for the landing.
-    ids, contents = map(as_numpy, units["key"].flatten())
-    units = units.take(np.lexsort((contents, ids, -as_numpy(units["size"]))))
-    rows = as_numpy(units["n_rows"]).astype(float)
-    values = np.column_stack([rows, rows * as_numpy(units["size"])])
-    random = np.random.default_rng(units["seed"][0].as_py() % 2**64)
-    chances = flight(as_numpy(units["chance"]), values, LANDING_SIZE, random)
-    if units["batches"][0].as_py() == 1:
-        chances = landing(chances, values)
-    place = units.schema.get_field_index("chance")
-    units = units.set_column(place, units.field(place), pa.array(chances))
-    return units.drop_columns(["batch", "seed"])
+def _settle_outsized(units: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The outsized documents, decided, and the others at the rate that makes up for them."""
+    words = F.col("n_rows") * F.col("size")
+    is_outsized = words * F.least(F.col("source_rows") / 4, F.lit(50)) > F.col("source_size")
+    drawn = _in_batches(units.where(is_outsized).withColumn("batches", F.lit(1)), _draw, seed)
+    totals = drawn.groupBy(F.col("source").alias("stratum")).agg(
+        F.sum(words).alias("gone"), F.sum(words * F.col("chance")).alias("taken")
+    )
+    needed = F.expr("nvl(try_divide(chance * source_size - taken, source_size - gone), chance)")
+    others = _with_stratum(units.where(~is_outsized), totals, "left")
+    others = others.withColumn("chance", F.least(F.greatest(needed, F.lit(0.0)), F.lit(1.0)))
+    return drawn, others.select(units.columns)
+
+
+def _with_stratum(units: DataFrame, strata: DataFrame, how: str = "inner") -> DataFrame:
+    return units.join(strata, F.col("source").eqNullSafe(F.col("stratum")), how).drop("stratum")
+
+
+def _in_batches(units: DataFrame, step: Step, seed: int) -> DataFrame:
+    """Deal each source's documents into its ``batches``, and let a step move their chances."""
+
+    def run(batch: pa.Table) -> pa.Table:
+        # Long documents meet each other first, so that mostly short ones are left for the landing.
+        ids, contents = map(as_numpy, batch["key"].flatten())
+        batch = batch.take(np.lexsort((contents, ids, -_values(batch)[:, 1])))
+        chances = step(batch, np.random.default_rng(batch["seed"][0].as_py() % 2**64))
+        place = batch.schema.get_field_index("chance")
+        batch = batch.set_column(place, batch.field(place), pa.array(chances))
+        return batch.drop_columns(["batch", "seed"])
+
+    number = F.pmod(F.xxhash64("key", F.lit(seed)), F.col("batches"))
+    batch_seed = F.xxhash64("source", "batches", number, F.lit(seed), F.lit(step.__name__))
+    batched = units.withColumns({"batch": number, "seed": batch_seed})
+    return materialize(batched.groupBy("source", "batch").applyInArrow(run, units.schema))
+
+
+def _draw(batch: pa.Table, random: np.random.Generator) -> np.ndarray:
+    chance, all_words = batch["chance"][0].as_py(), batch["source_size"][0].as_py()
+    return draw_outsized(_values(batch)[:, 1], chance, all_words, random)
+
+
+def _fly(batch: pa.Table, random: np.random.Generator) -> np.ndarray:
+    chances = flight(as_numpy(batch["chance"]), _values(batch), LANDING_SIZE, random)
+    return landing(chances, _values(batch)) if batch["batches"][0].as_py() == 1 else chances
+
+
+def _values(batch: pa.Table) -> np.ndarray:
+    """Each document's rows and words."""
+    rows = as_numpy(batch["n_rows"]).astype(float)
+    return np.column_stack([rows, rows * as_numpy(batch["size"])])

@@ -36,7 +36,7 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFr
         .select("item_id", "words", F.explode(starts).alias("start"))
         .groupBy(F.slice("words", F.col("start"), width).alias("window"))
         .agg(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit(""))).alias("items"))
-        .withColumn("hash", F.xxhash64("window"))
+        .withColumn("hash", _window_hash("window"))
     )
 
 
@@ -130,7 +130,12 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
         "slice(words, greatest(first, 1), n) AS seen",
     )
     # Markers get hashes of their own, or a shuffled join would send them all to one task.
-    return windows.withColumn("hash", F.expr("IF(first = 0, xxhash64(key), xxhash64(seen))"))
+    marker_hash = F.when(F.col("first") == 0, F.xxhash64("key"))
+    return windows.withColumn("hash", marker_hash.otherwise(_window_hash("seen")))
+
+
+def _window_hash(words: str) -> Column:
+    return F.xxhash64(words)
 
 
 def _runs(numbers: Column) -> Column:

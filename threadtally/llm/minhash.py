@@ -28,7 +28,7 @@ class Similarity:
 
     A pair is a candidate if its signatures agree in one of ``bands`` runs of ``band_values``
     values. With the defaults, a pair exactly at the threshold is overlooked or wrongly pruned
-    fewer than once in 100,000 times, and one at 0.85 fewer than once in 100 million.
+    fewer than once in 100,000 times, and one at 0.85 fewer than once in 50 million.
     """
 
     threshold: float = 0.8

@@ -83,7 +83,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         fails(BASE_POLICY.rules).alias("base_failed"),
-        *["kept", "failed_rules", "policy_version"],
+        "kept",
     )
 
 

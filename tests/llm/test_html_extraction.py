@@ -62,6 +62,17 @@ def test_short_blocks_around_the_densest_part_stay():
     assert main_text(page) == f"Two\n\n{FIRST}\n\n{SECOND}\n\nEnd."
 
 
+@pytest.mark.parametrize("region", ["article", "main"])
+def test_a_short_declared_article_beats_longer_text_beside_it(region):
+    page = f"<div><p>{OTHER}<p>{THIRD}</div><{region}><h1>Title</h1><p>Brief.</p></{region}>"
+    assert main_text(page) == "Title\n\nBrief."
+
+
+def test_teasers_and_small_print_beside_the_headed_text_are_left_out():
+    page = f"<div><div>{STORY}</div><article><p>Read on</p></article><p>Since 1999</p></div>"
+    assert main_text(page) == TEXT
+
+
 def test_references_are_decoded_and_blocks_tidied():
     page = "<P title='a>b'> caf&eacute; &amp;lt; 1 < 2\n\t<b>bo</b>ld<br>&#x1F642;<p><b>open<p>next"
     assert main_text(page) == "café &lt; 1 < 2 bold 🙂\n\nopen\n\nnext"

@@ -3,13 +3,15 @@
 Articles have many characters per tag and few links. Every element gets that density, and a density
 sum over its children. The container with the largest sum is content, and the least density on its
 path to the body is the threshold that other content has to reach. Parts that declare themselves to
-be something else, such as menus and comments, are taken out first.
+be something else, such as menus and comments, are taken out first, and where a page declares its
+article or its main part, the largest sum is sought inside that.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -48,7 +50,8 @@ class _Node(Element):
     chars = link_chars = tags = link_tags = 0
     density = density_sum = 0.0
     is_noise = has_main = has_title = has_prose = False
-    article: _Node | None = None
+    # The nearest article or main element, and the container below with the largest density sum.
+    region: _Node | None = None
     densest: _Node | None = None
 
 
@@ -91,7 +94,7 @@ def _count(nodes: list[_Node]) -> list[_Node]:
     """Total each subtree, and return the nodes that aren't inside noise."""
     body, page_chars = nodes[0], sum(node.own_chars for node in nodes)
     for node in nodes[1:]:
-        node.article = node if node.tag == "article" else node.parent.article
+        node.region = node if node.tag in ("article", "main") else node.parent.region
     for node in reversed(nodes[1:]):
         node.chars += node.own_chars
         node.link_chars = node.chars if node.tag == "a" else node.link_chars
@@ -121,9 +124,9 @@ def _is_noise(node: _Node, page_chars: int) -> bool:
             return True
         listed = _STATE_NAMES.sub("", " ".join(_NAMES.findall(node.attributes)))
         names = {word.lower() for word in _NAME_WORDS.findall(listed)}
-    if node.tag in _NOISE_TAGS or (node.tag == "header" and not node.article):
+    if node.tag in _NOISE_TAGS or (node.tag == "header" and not node.region):
         return True
-    is_named_noise = names & _NOISE_NAMES or ("header" in names and not node.article)
+    is_named_noise = names & _NOISE_NAMES or ("header" in names and not node.region)
     # Whole pages get wrapped in a form, or in a box that is named after its sidebar.
     is_wrapper = node.has_main or (node.has_title and 4 * node.chars > page_chars)
     return bool(is_named_noise or node.tag == "form") and not is_wrapper
@@ -148,25 +151,35 @@ def _denser(one: _Node | None, other: _Node | None) -> _Node | None:
 
 
 def _select(nodes: list[_Node]) -> set[_Node]:
-    body, peak = nodes[0], nodes[0].densest
+    body = nodes[0]
+    peak = reduce(_denser, (node.densest for node in _declared(nodes)))
     path = [peak]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(node.density for node in path)
+    threshold, least_sum = min(node.density for node in path), _LEAST_SHARE * peak.density_sum
 
     # The densest subtree may be one list or section of the text, whose short parts belong too.
-    whole = next(node for node in path if not (node.parent and node.parent.has_prose))
-    dense, content = {body}, {peak.article or whole}
+    whole = next(up for up in path if up.has_title or up is body or not up.parent.has_prose)
+    in_article = peak.region and peak.region.tag == "article"
+    dense, content = {body}, {peak.region if in_article else whole}
     for node in nodes[1:]:
         if node.parent in dense and node.density >= threshold:
             dense.add(node)
             best = node.densest
-            if best and best.density_sum >= _LEAST_SHARE * peak.density_sum:
-                content |= {best} if best.article is peak.article else set()
+            if best and best.region is peak.region and best.density_sum >= least_sum:
+                content.add(best)
         if node.parent in content and not _is_link_list(node):
             content.add(node)
     return set() if _is_link_list(peak) else content
 
 
+def _declared(nodes: list[_Node]) -> list[_Node]:
+    """The articles, unless the page's heading is elsewhere; else the main part; else the body."""
+    body, regions = nodes[0], [node for node in nodes if node.region is node and node.chars]
+    headed = (node for node in regions if node.has_title == body.has_title)
+    articles = [node for node in headed if node.tag == "article"]
+    return articles or [node for node in regions if node.tag == "main"] or [body]
+
+
 def _is_link_list(node: _Node) -> bool:
     return node.tag in CONTAINERS and node.link_tags >= 3 and node.link_chars >= 0.8 * node.chars

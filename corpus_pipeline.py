@@ -16,7 +16,7 @@ from threadtally.llm.line_dedup import dedup_lines
 from threadtally.llm.mixing import apply_mix, document_sizes
 from threadtally.llm.quality_rules import keep_good
 from threadtally.llm.queries import read_table, standard_mix
-from threadtally.operators.reuse import materialize
+from threadtally.storage import scratch_folder, short_lived_scratch
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the mix."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark, name)}/documents"
+        with short_lived_scratch():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -137,3 +137,13 @@ def test_runs_need_whole_weeks(start):
 def test_an_unknown_mode_is_refused():
     with pytest.raises(ValueError, match="Unknown mode"):
         mode_named("poll")
+
+
+def test_tokens_are_the_same_in_a_turkish_locale(spark, assert_maps):
+    usual = spark._jvm.java.util.Locale.getDefault()
+    icu = spark._jvm.com.ibm.icu.util.ULocale
+    icu.setDefault(icu("tr_TR"))
+    try:
+        assert_maps(text.normalized_tokens, {"INDEX café": ["index", "café"], "ΟΔΟΣ": ["οδος"]})
+    finally:
+        icu.setDefault(icu.forLocale(usual))

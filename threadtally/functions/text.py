@@ -19,6 +19,11 @@ def document(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """The text in lower case by Unicode's own rules. Plain ``lower`` follows the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def tokens(text: ColumnOrName) -> Column:
     """The runs between ASCII white space, in order."""
     return F.regexp_extract_all(document(text), F.lit(_TOKEN), 0)
@@ -30,7 +35,7 @@ def normalized_tokens(text: ColumnOrName) -> Column:
     Cleaning the whole text before splitting it gives the same tokens as cleaning each of them,
     with one pattern search per text rather than one per token.
     """
-    return tokens(F.lower(F.regexp_replace(text, _NEITHER_LETTER_NOR_SPACE, "")))
+    return tokens(lower_case(F.regexp_replace(text, _NEITHER_LETTER_NOR_SPACE, "")))
 
 
 def following(words: ColumnOrName, distance: int = 1) -> Column:

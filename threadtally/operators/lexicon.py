@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.functions.text import normalized_tokens, terms, tokens
+from threadtally.functions.text import lower_case, normalized_tokens, terms, tokens
 from threadtally.operators.token_map import BroadcastTokenMap, JoinedTokenMap, TokenMap
 
 # About 10 MB. Longer lists are joined instead, which takes about twice as long.
@@ -29,7 +29,7 @@ class Lexicon:
         max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
     ) -> None:
         lemmas = lemma_forms.selectExpr("form AS token", "lemma AS replacement")
-        stops = stop_words.select(F.lower("word").alias("token"))
+        stops = stop_words.select(lower_case("word").alias("token"))
         entries = lemmas.unionByName(stops, allowMissingColumns=True)
         fetched = entries.limit(max_broadcast_entries + 1).toArrow()
         if fetched.num_rows <= max_broadcast_entries:
@@ -69,7 +69,8 @@ def _broadcast_maps(
 
 def _joined_maps(lemmas: DataFrame, stops: DataFrame) -> tuple[TokenMap, TokenMap]:
     marks = stops.distinct().withColumn("replacement", F.lit(_STOP_MARK))
-    forms = lemmas.join(marks.toDF("stop", "mark"), F.expr("lower(replacement) = stop"), "left")
+    is_stopped = lower_case("replacement") == F.col("stop")
+    forms = lemmas.join(marks.toDF("stop", "mark"), is_stopped, "left")
     words = forms.selectExpr("token", "coalesce(mark, replacement) AS replacement")
     other_stops = marks.join(lemmas, "token", "left_anti")
     return JoinedTokenMap(lemmas), JoinedTokenMap(words.unionByName(other_stops))

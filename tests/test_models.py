@@ -1,7 +1,10 @@
 """Models beat their baselines on held-out data, and find structure that was planted."""
 
 import random
+import string
+from itertools import product
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -10,12 +13,15 @@ from tests.support import (
     SUNDAY_UTC,
     assert_same_rows,
     day,
+    frame,
     read_table,
     submission,
     tuples,
     write_tables,
 )
 from threadtally.modes import SUBMISSION
+from threadtally.operators.neighbours import nearest_words
+from threadtally.operators.word_vectors import DIMENSIONS, word_vectors
 from threadtally.plans.models import predictions
 from threadtally.plans.models.meanings import related_words, title_topics
 from threadtally.plans.models.term_shapes import term_count_forecast, term_trend_clusters
@@ -24,6 +30,7 @@ from threadtally.sources.model_store import load_metrics
 
 TERM = ["subreddit", "word"]
 TEST_START_UTC = SUNDAY_UTC + 42 * DAY
+MANY_WORDS = ["".join(letters) for letters in product(string.ascii_lowercase[:15], repeat=4)]
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +137,70 @@ def test_related_words_share_their_planted_theme(spark, themed_dir):
     assert len(rows) > 400
     assert all(row.word != row.related_word for row in rows)
     assert sum(row.word[:-2] == row.related_word[:-2] for row in rows) > 0.98 * len(rows)
+
+
+def test_even_the_rarest_of_many_labels_is_suggested(spark, tmp_path):
+    posts = [
+        submission(f"{word}{created}", created, f"about {word}", link_flair_text=word.upper())
+        for word in MANY_WORDS[:500]
+        for created in (SUNDAY_UTC, TEST_START_UTC)
+    ]
+    flairs = predictions.flair_classifier(spark, write_tables(tmp_path, lake_submissions=posts))
+    assert flairs.where("predicted_flair = link_flair_text").count() == 500
+
+
+def test_topics_take_in_every_recurring_term_and_count_every_title(spark, tmp_path):
+    texts = [" ".join(MANY_WORDS[at : at + 100]) for at in range(0, 12_000, 100)]
+    titles = {"wordy": [f"{text} {n}" for text in texts for n in range(4)]}
+    titles |= {"rare": [f"zzz {n}" for n in range(3)], "mute": [None, "once"]}
+    posts = [
+        submission(f"{subreddit}{n}", title=title, subreddit=subreddit)
+        for subreddit in titles
+        for n, title in enumerate(titles[subreddit])
+    ]
+    data_dir = write_tables(tmp_path, lake_submissions=posts)
+    shares = title_topics(spark, data_dir, topics=2, passes=2).toPandas().groupby("subreddit")
+    assert shares.titles.max().to_dict() == {"wordy": 480, "rare": 3, "mute": 2}
+    assert shares.share.max()["mute"] == 0.5 < shares.share.max()["rare"]
+
+
+def test_more_text_takes_no_vector_away(spark):
+    texts = spark.range(1_200).selectExpr(
+        "IF(id < 100, array('rare', 'pair'), flatten(array_repeat(array('a', 'b'), 600))) AS words"
+    )
+    assert sorted(row.word for row in word_vectors(texts).collect()) == ["a", "b", "pair", "rare"]
+
+
+def neighbour_recall(vectors, dimensions, block_words, every=1, **search):
+    """The share of the true ten nearest that is found, over every so many words."""
+    found = nearest_words(vectors, dimensions, 10, block_words, **search).toArrow().to_pandas()
+    known = vectors.toArrow().to_pandas()
+    matrix = np.zeros((len(known), dimensions))
+    for row, axes, weights in zip(matrix, known["axes"], known["weights"]):
+        row[axes] = weights / np.linalg.norm(weights)
+    assert found.word.nunique() == len(known)
+    nearest = np.argpartition(-matrix[::every] @ matrix.T, 11)[:, :11]
+    words = known.word.to_numpy()
+    true = {(a, b) for a, others in zip(words[::every], words[nearest]) for b in others if a != b}
+    return len(true & set(zip(found.word, found.related_word))) / len(true)
+
+
+def test_nine_in_ten_true_neighbours_of_the_sample_words_are_found(spark, larger_sample_dir):
+    inputs = Inputs(spark, larger_sample_dir)
+    vectors = word_vectors(inputs.lexicon().with_words(inputs.all_posts(), "post_text"))
+    assert neighbour_recall(vectors, DIMENSIONS, block_words=256) >= 0.9
+
+
+def test_a_crowded_bucket_is_searched_whole(spark):
+    points = np.random.default_rng(0).normal(100, 1, (300, 8)).tolist()
+    rows = [(word, list(range(8)), point) for word, point in zip(MANY_WORDS, points)]
+    vectors = frame(spark, "word STRING, axes ARRAY<INT>, weights ARRAY<DOUBLE>", rows)
+    assert neighbour_recall(vectors, 8, block_words=80) == 1
+
+
+def test_neighbours_are_found_among_very_many_words(spark):
+    points = np.random.default_rng(0).normal(size=(len(MANY_WORDS), 24)).tolist()
+    rows = [(word, list(range(24)), point) for word, point in zip(MANY_WORDS, points)]
+    vectors = frame(spark, "word STRING, axes ARRAY<INT>, weights ARRAY<DOUBLE>", rows)
+    assert len(rows) > 50_000
+    assert neighbour_recall(vectors, 24, block_words=2_048, every=100, faint=0.7) >= 0.9

@@ -1,24 +1,15 @@
-"""Word vectors from co-occurrence counts, and their exact nearest neighbours."""
+"""Word vectors from co-occurrence counts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.functions.text import following
 from threadtally.operators.reuse import materialize
 
-# Together these bound the matrix of all vectors at about 100 MB.
-MAX_WORDS = 50_000
 DIMENSIONS = 512
 
-_WORDS_PER_BLOCK = 256
-_NEIGHBOURS_SCHEMA = "word STRING, related_rank INT, related_word STRING, similarity DOUBLE"
-
 
 def word_vectors(texts: DataFrame, reach: int = 3, min_contexts: int = 100) -> DataFrame:
     """A sparse vector, as ``axes`` and ``weights``, for each frequent word in the ``words`` arrays.
@@ -28,15 +19,14 @@ def word_vectors(texts: DataFrame, reach: int = 3, min_contexts: int = 100) -> D
     2014). Signed hashing folds these contexts into a fixed number of dimensions. Everything is a
     sum, so the vectors don't depend on how the texts are partitioned.
 
-    A word is frequent if it has ``min_contexts`` and at least one in ``MAX_WORDS`` of all
-    contexts, so there can't be more than ``MAX_WORDS`` of them.
+    A word is frequent if it has ``min_contexts``, so more texts never take a word's vector away.
     """
     pairs = _context_counts(texts, reach)
     total = pairs.agg(F.sum("together")).first()[0] or 0
     frequent = materialize(
         pairs.groupBy("word")
         .agg(F.sum("together").alias("contexts"))
-        .where(F.col("contexts") >= max(min_contexts, total / MAX_WORDS))
+        .where(F.col("contexts") >= min_contexts)
     )
     information = F.log(F.col("together") / F.col("contexts") * total / F.col("its_contexts"))
     context_hash = F.xxhash64("context")
@@ -53,55 +43,6 @@ def word_vectors(texts: DataFrame, reach: int = 3, min_contexts: int = 100) -> D
     )
 
 
-def nearest_words(vectors: DataFrame, size: int) -> DataFrame:
-    """Each word's ``size`` closest other words by cosine ``similarity``.
-
-    Every task compares its own words with the bounded matrix of all vectors, a block at a time,
-    and emits only the best.
-    """
-
-    # The functions that run in tasks are local, so that executors don't need this package.
-    def greatest_first(values: np.ndarray, count: int) -> np.ndarray:
-        chosen = np.argpartition(-values, count, axis=1)[:, :count]
-        order = np.lexsort((chosen, -np.take_along_axis(values, chosen, axis=1)))
-        return np.take_along_axis(chosen, order, axis=1)
-
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, matrix = everything.value
-        count = min(size, len(words) - 1)
-        for batch in batches:
-            for start in range(0, len(batch), _WORDS_PER_BLOCK):
-                block = batch["word"].to_numpy()[start : start + _WORDS_PER_BLOCK]
-                own = words.get_indexer(block)
-                similarity = matrix[own] @ matrix.T
-                similarity[np.arange(len(block)), own] = -np.inf
-                best = greatest_first(similarity, count)
-                yield pd.DataFrame(
-                    {
-                        "word": np.repeat(block, count),
-                        "related_rank": np.tile(np.arange(1, count + 1), len(block)),
-                        "related_word": words[best.ravel()],
-                        "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-                    }
-                )
-
-    vectors = materialize(vectors)
-    if vectors.count() > MAX_WORDS:
-        raise ValueError(f"Neighbours are searched among at most {MAX_WORDS} words")
-    known = vectors.toArrow().to_pandas().sort_values("word")
-    context = vectors.sparkSession.sparkContext
-    everything = context.broadcast((pd.Index(known["word"]), _unit_rows(known)))
-    tasks = min(len(known) // _WORDS_PER_BLOCK + 1, context.defaultParallelism)
-    return vectors.select("word").repartition(tasks).mapInPandas(neighbours, _NEIGHBOURS_SCHEMA)
-
-
-def _unit_rows(sparse: pd.DataFrame) -> np.ndarray:
-    rows = np.zeros((len(sparse), DIMENSIONS), dtype=np.float32)
-    for row, axes, weights in zip(rows, sparse["axes"], sparse["weights"]):
-        row[axes] = weights / np.linalg.norm(weights)
-    return rows
-
-
 def _context_counts(texts: DataFrame, reach: int) -> DataFrame:
     """How often each ``word`` and ``context`` stand ``together``, in either order."""
     shifted = [following("words", n).alias(f"after_{n}") for n in range(1, reach + 1)]

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.modes import SUBMISSION
 from threadtally.operators.captures import WEEKLY, without_bots
+from threadtally.operators.neighbours import nearest_words
+from threadtally.operators.ranking import top_per_group
 from threadtally.operators.reuse import materialize
 from threadtally.operators.term_counts import weekly_texts
-from threadtally.operators.word_vectors import nearest_words, word_vectors
+from threadtally.operators.word_vectors import DIMENSIONS, word_vectors
 from threadtally.sources.inputs import Inputs
 
 _TOPICS_SCHEMA = (
@@ -20,69 +22,89 @@ _TOPICS_SCHEMA = (
     " share DOUBLE"
 )
 _NAME_TERMS = 5
-_MIN_TITLES = 3
-# A term in more of the titles than this belongs to every topic and tells none apart.
-_MAX_TITLE_SHARE = 0.05
-_TRAINING_STEPS = 20
-_MIN_TITLES_PER_STEP = 2_000
+# The weight of a topic's prior, in terms. With much more, the largest topic swallows the others.
+_PRIOR_TERMS = 500
 _SEED = 7
 
 
 def title_topics(
-    spark: SparkSession, data_dir: str, topics: int = 8, max_terms: int = 20_000
+    spark: SparkSession,
+    data_dir: str,
+    topics: int = 8,
+    min_titles: int = 3,
+    features: int = 1 << 16,
+    passes: int = 15,
 ) -> DataFrame:
-    """Learn topics from title terms by online LDA, and track their weekly shares per subreddit.
+    """Learn topics from title terms by LDA, and track their weekly shares per subreddit.
 
-    A topic is named after its leading terms. ``share`` is its mean weight in the week's
-    ``titles``: the distinct ones that hold a term of the model. A week's shares sum to 1.
+    Every term in at least ``min_titles`` titles takes part, hashed to one of ``features`` so that
+    the model's size is fixed, and each pass draws on all titles. A topic is named after the terms
+    that mark it most. ``share`` is its mean weight in the week's distinct ``titles``, where one
+    without such a term weighs all topics alike. Without any such term there are no rows.
     """
     inputs = Inputs(spark, data_dir)
     titles = weekly_texts(inputs.posts(SUBMISSION), SUBMISSION, inputs.lexicon())
-    titles = materialize(titles.select(*WEEKLY, "terms"))
-    title_count = titles.count()
-    vocabulary = _telling_terms(titles, title_count, max_terms)
-    if not vocabulary:
+    titles = _with_recurring_terms(titles.select(*WEEKLY, "title", "terms"), min_titles)
+    has_terms = F.size("terms") > 0
+    if titles.where(has_terms).isEmpty():
         return spark.createDataFrame([], _TOPICS_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counted = counter.transform(titles)
-    # The steps' mini-batches add up to at least one pass over all titles.
-    step_share = min(1.0, max(1 / _TRAINING_STEPS, _MIN_TITLES_PER_STEP / title_count))
-    model = LDA(
+    hasher = HashingTF(numFeatures=features, inputCol="terms", outputCol="features")
+    hashed = hasher.transform(titles)
+    learner = LDA(
         k=topics,
         seed=_SEED,
-        maxIter=_TRAINING_STEPS,
-        subsamplingRate=step_share,
-        learningOffset=1.0,
-    ).fit(counted)
-    leading = model.describeTopics(_NAME_TERMS).orderBy("topic").collect()
-    names = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in leading]
-
-    weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "weight")
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=0.1,
+        topicConcentration=_PRIOR_TERMS / features,
+    )
+    learned, even = vector_to_array("topicDistribution"), F.lit([1 / topics] * topics)
+    weights = F.when(has_terms, learned).otherwise(even).alias("weights")
+    model = learner.fit(hashed.where(has_terms))
+    weighed = materialize(model.transform(hashed).select(*WEEKLY, "terms", weights))
+    by_topic = weighed.select("*", F.posexplode("weights").alias("topic_id", "weight"))
     return (
-        model.transform(counted)
-        .select(*WEEKLY, weights)
-        .where("weight > 0")
-        .groupBy(*WEEKLY, "topic_id", F.get(F.lit(names), "topic_id").alias("topic_name"))
+        by_topic.groupBy(*WEEKLY, "topic_id")
         .agg(F.count("*").alias("titles"), F.avg("weight").alias("share"))
+        .join(_topic_names(by_topic, topics), "topic_id")
+        .select(*WEEKLY, "topic_id", "topic_name", "titles", "share")
     )
 
 
-def related_words(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """List each frequent word's closest words, by the company they keep in titles and comments."""
+def related_words(
+    spark: SparkSession, data_dir: str, size: int = 10, min_contexts: int = 100
+) -> DataFrame:
+    """List each frequent word's closest words, by the company they keep in titles and comments.
+
+    A word is frequent if other words stand near it ``min_contexts`` times, whatever the corpus.
+    """
     inputs = Inputs(spark, data_dir)
     texts = without_bots(inputs.all_posts()).select("post_text").distinct()
-    return nearest_words(word_vectors(inputs.lexicon().with_words(texts, "post_text")), size)
+    texts = inputs.lexicon().with_words(texts, "post_text")
+    return nearest_words(word_vectors(texts, min_contexts=min_contexts), DIMENSIONS, size)
+
+
+def _with_recurring_terms(titles: DataFrame, min_titles: int) -> DataFrame:
+    """Every title, with only those of its ``terms`` that enough titles have."""
+    titles = materialize(titles.withColumn("title", F.xxhash64("title")))
+    distinct = titles.select(F.explode(F.array_distinct("terms")).alias("term"))
+    recurring = distinct.groupBy("term").count().where(F.col("count") >= min_titles)
+    return materialize(
+        titles.select(*WEEKLY, "title", F.explode_outer("terms").alias("used"))
+        .join(materialize(recurring), F.col("used") == F.col("term"), "left")
+        .groupBy(*WEEKLY, "title")
+        .agg(F.collect_list("term").alias("terms"))
+    )
 
 
-def _telling_terms(titles: DataFrame, title_count: int, max_terms: int) -> list[str]:
-    most_titles = max(_MAX_TITLE_SHARE * title_count, 10 * _MIN_TITLES)
-    commonest = (
-        titles.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count").between(_MIN_TITLES, most_titles))
-        .orderBy(F.desc("count"), "term")
-        .limit(max_terms)
+def _topic_names(by_topic: DataFrame, topics: int) -> DataFrame:
+    """A term marks a topic by how much more than an even weight its titles give to it."""
+    marks = (
+        by_topic.select("topic_id", "weight", F.explode("terms").alias("term"))
+        .groupBy("topic_id", "term")
+        .agg(F.sum(F.col("weight") - 1 / topics).alias("excess"))
     )
-    return [row.term for row in commonest.collect()]
+    leading = top_per_group(marks, ["topic_id"], [F.desc("excess"), "term"], _NAME_TERMS, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return leading.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("topic_name"))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,10 @@ from threadtally.intervals import utc_instant
 from threadtally.modes import SUBMISSION
 from threadtally.operators.captures import without_bots
 from threadtally.operators.lexicon import Lexicon
+from threadtally.operators.naive_bayes import NaiveBayes
 from threadtally.operators.reuse import materialize
 from threadtally.sources.inputs import Inputs
-from threadtally.sources.model_store import load_model, save_model
+from threadtally.sources.model_store import model_path, save_model
 from threadtally.sources.warehouse import Warehouse
 
 FLAIR_MODEL = "flair"
@@ -36,23 +36,18 @@ def flair_classifier(
     data_dir: str,
     warehouse: Warehouse | None = None,
     test_start: str = TEST_START,
-    max_labels: int = 200,
 ) -> DataFrame:
     """Learn topic labels from title words by naive Bayes, and suggest one for each newer post.
 
-    Posters may invent labels, so suggestions come from the ``max_labels`` commonest. The model is
-    saved with its accuracy on the labelled newer posts.
+    Posters may invent any number of labels, and each of them can be suggested. The model is saved
+    with its accuracy on the labelled newer posts.
     """
     inputs, flair = Inputs(spark, data_dir), F.col("link_flair_text")
     posts = inputs.lexicon().with_words(without_bots(inputs.posts(SUBMISSION)), "title")
     older, newer = _split(posts.select("id", flair, "words", "created_utc"), test_start)
-    labelled = older.where(flair != "")
-    commonest = labelled.groupBy(flair).count().orderBy(F.desc("count"), flair).take(max_labels)
-    if not commonest:
-        return newer.select("id", flair, F.lit(None).cast("string").alias("predicted_flair"))
-
-    model = _fit_flairs(labelled, [label for label, _ in commonest])
-    suggested = materialize(model.transform(newer).select("id", flair, "predicted_flair"))
+    model = NaiveBayes.fit(older.where(flair != "").select(flair.alias("label"), "words"))
+    suggested = model.predict(newer, "predicted_flair")
+    suggested = materialize(suggested.select("id", flair, "predicted_flair"))
     accuracy = F.avg((flair == F.col("predicted_flair")).cast("int")).alias("accuracy")
     metrics = suggested.where(flair != "").agg(accuracy).first().asDict()
     save_model(warehouse or Warehouse.scratch(spark), FLAIR_MODEL, model, metrics)
@@ -61,7 +56,8 @@ def flair_classifier(
 
 def suggest_flairs(posts: DataFrame, lexicon: Lexicon, warehouse: Warehouse) -> DataFrame:
     """Add ``predicted_flair`` to any posts with a title, by the saved model."""
-    scored = load_model(warehouse, FLAIR_MODEL).transform(lexicon.with_words(posts, "title"))
+    model = NaiveBayes.load(warehouse.spark, model_path(warehouse, FLAIR_MODEL))
+    scored = model.predict(materialize(lexicon.with_words(posts, "title")), "predicted_flair")
     return scored.select(*posts.columns, "predicted_flair")
 
 
@@ -96,7 +92,8 @@ def engagement_regression(
 
 def predict_engagement(posts: DataFrame, lexicon: Lexicon, warehouse: Warehouse) -> DataFrame:
     """Add ``predicted`` to any posts with a title, subreddit and time, by the saved model."""
-    scored = load_model(warehouse, ENGAGEMENT_MODEL).transform(_with_signals(posts, lexicon))
+    model = PipelineModel.load(model_path(warehouse, ENGAGEMENT_MODEL))
+    scored = model.transform(_with_signals(posts, lexicon))
     return scored.select(*posts.columns, _predicted())
 
 
@@ -106,17 +103,6 @@ def _split(posts: DataFrame, test_start: str) -> tuple[DataFrame, DataFrame]:
     return posts.where(is_older), posts.where(~is_older)
 
 
-def _hashed(column: str) -> HashingTF:
-    return HashingTF(inputCol=column, outputCol="features", numFeatures=_FEATURES, binary=True)
-
-
-def _fit_flairs(labelled: DataFrame, labels: list[str]) -> PipelineModel:
-    indexer = StringIndexerModel.from_labels(labels, "link_flair_text", "label", "skip")
-    names = IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=labels)
-    stages = [_hashed("words"), NaiveBayes(smoothing=0.3), names]
-    return Pipeline(stages=stages).fit(indexer.transform(labelled))
-
-
 def _with_signals(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``signals``: the title's words, and the circumstances as tokens like ``hour=14``."""
     circumstances = {
@@ -140,7 +126,8 @@ def _fit_engagement(known: DataFrame, post_count: int) -> PipelineModel:
         maxIter=30,
         tol=1e-3,
     )
-    return Pipeline(stages=[_hashed("signals"), ridge]).fit(known)
+    hasher = HashingTF(inputCol="signals", outputCol="features", numFeatures=_FEATURES, binary=True)
+    return Pipeline(stages=[hasher, ridge]).fit(known)
 
 
 def _predicted() -> Column:

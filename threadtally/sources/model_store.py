@@ -5,30 +5,33 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping
-from datetime import datetime, timezone
-
-from pyspark.ml import PipelineModel
+from typing import Protocol
 
 from threadtally.sources.warehouse import Warehouse
-from threadtally.storage import Folder
+from threadtally.storage import Folder, Versions
 
 _LOG = logging.getLogger(__name__)
 _METRICS = "metrics.json"
 
 
+class Model(Protocol):
+    """Anything fitted that can write itself into a new folder."""
+
+    def save(self, path: str) -> None: ...
+
+
 def save_model(
-    warehouse: Warehouse, name: str, model: PipelineModel, metrics: Mapping[str, float | None]
+    warehouse: Warehouse, name: str, model: Model, metrics: Mapping[str, float | None]
 ) -> None:
     """Save a new version of a model with its metrics. Earlier versions stay."""
-    version = _versions(warehouse, name) / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-    model.save(f"{version.uri}/pipeline")
-    version.write_note(_METRICS, json.dumps(metrics))
+    with _versions(warehouse, name).adding(json.dumps(metrics)) as version:
+        model.save(f"{version.uri}/pipeline")
     _LOG.info("Saved %s to %s with %s", name, version.uri, metrics)
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    """The newest version of a model."""
-    return PipelineModel.load(f"{_newest(warehouse, name).uri}/pipeline")
+def model_path(warehouse: Warehouse, name: str) -> str:
+    """Where the newest version of a model lies."""
+    return f"{_newest(warehouse, name).uri}/pipeline"
 
 
 def load_metrics(warehouse: Warehouse, name: str) -> dict[str, float | None]:
@@ -36,13 +39,11 @@ def load_metrics(warehouse: Warehouse, name: str) -> dict[str, float | None]:
     return json.loads(_newest(warehouse, name).read_note(_METRICS))
 
 
-def _versions(warehouse: Warehouse, name: str) -> Folder:
-    return warehouse.folder / "_models" / name
+def _versions(warehouse: Warehouse, name: str) -> Versions:
+    return Versions(warehouse.folder / "_models" / name, _METRICS)
 
 
 def _newest(warehouse: Warehouse, name: str) -> Folder:
-    # The metrics are written last, so a version without them was interrupted.
-    whole = [version for version in _versions(warehouse, name).children() if version.has(_METRICS)]
-    if not whole:
+    if not (version := _versions(warehouse, name).newest()):
         raise FileNotFoundError(f"No model {name!r} has been saved in {warehouse.folder.uri}")
-    return max(whole, key=lambda version: version.uri)
+    return version

@@ -9,7 +9,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from threadtally.session import is_single_machine
@@ -23,22 +25,23 @@ class Folder:
     """A folder that holds small bookkeeping files beside the data that Spark writes."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
+        self.spark = spark
         path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.uri}/{name}")
+        return Folder(self.spark, f"{self.uri}/{name}")
 
     def create(self) -> None:
         """Make the folder and its parents, if they are absent."""
         self._files.mkdirs(self._path)
 
-    def is_empty(self) -> bool:
-        """Whether the folder, which must exist, holds nothing."""
-        return len(self._files.listStatus(self._path)) == 0
+    def has_any(self, pattern: str) -> bool:
+        """Whether the folder exists and holds a file or folder whose name fits a glob pattern."""
+        fits = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return self._files.exists(self._path) and len(self._files.listStatus(self._path, fits)) > 0
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
@@ -59,13 +62,32 @@ class Folder:
         finally:
             stream.close()
 
-    def read_note(self, name: str) -> str:
-        """The text of a small file."""
-        stream = self._files.open(self._path.suffix(f"/{name}"))
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file, or None if it is absent."""
+        with self._unless_absent(name):
+            stream = self._files.open(self._path.suffix(f"/{name}"))
+            try:
+                return bytes(stream.readAllBytes()).decode()
+            finally:
+                stream.close()
+        return None
+
+    def note_time(self, name: str) -> float | None:
+        """When a file was last written, in epoch seconds, or None if it is absent."""
+        with self._unless_absent(name):
+            status = self._files.getFileStatus(self._path.suffix(f"/{name}"))
+            return status.getModificationTime() / 1000
+        return None
+
+    @contextmanager
+    def _unless_absent(self, name: str) -> Iterator[None]:
+        # Its owner may make or remove a file at any moment, so asking first wouldn't be enough.
         try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+            yield
+        except Py4JJavaError as error:
+            kind = error.java_exception.getClass().getSimpleName()
+            if kind != "FileNotFoundException" and self.has(name):
+                raise
 
 
 class WorkFolder(Folder):
@@ -84,6 +106,25 @@ class WorkFolder(Folder):
         self._files.deleteOnExit(self._path)
 
 
+class Versions:
+    """A folder of versions, in which a newer one takes the place of the others once it is whole."""
+
+    def __init__(self, folder: Folder, last_note: str = "COMPLETE") -> None:
+        self._folder, self._last_note = folder, last_note
+
+    @contextmanager
+    def adding(self, note: str = "") -> Iterator[Folder]:
+        """The folder to write a version into. It counts only if the block ends well."""
+        version = self._folder / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        yield version
+        version.write_note(self._last_note, note)
+
+    def newest(self) -> Folder | None:
+        """The last version that was written to its end, if there is one."""
+        whole = (version for version in self._folder.children() if version.has(self._last_note))
+        return max(whole, key=lambda version: version.uri, default=None)
+
+
 def own_attempt() -> dict[str, str]:
     """The write option that keeps a job's unfinished files apart from those of earlier jobs.
 

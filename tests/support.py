@@ -68,6 +68,26 @@ def line(line_id, post, **fields):
     } | fields
 
 
+def pull(pull_id, **fields):
+    """A try at fetching the week that starts on ``SUNDAY``."""
+    week = {"interval_start": "2022-03-06T00:00:00Z", "interval_end": "2022-03-13T00:00:00Z"}
+    return {"pull_id": pull_id, "subreddit": "stocks", "post_mode": "submission"} | week | fields
+
+
+def page(request_id, pull_id, posts, **fields):
+    answer = {"status_code": 200, "response_text": json.dumps({"data": posts})}
+    return {"request_id": request_id, "pull_id": pull_id} | answer | fields
+
+
+def stored_counts(subreddit="stocks", **days_by_word):
+    """Rows of the count table, from each word's counts by days after ``SUNDAY``."""
+    return [
+        {"subreddit": subreddit, "word": word, "submission_date": day(offset), "wordcount": count}
+        for word, days in days_by_word.items()
+        for offset, count in days.items()
+    ]
+
+
 def write_tables(folder, **tables):
     """Add a file to each named table of a data folder. Tables that it lacks are made empty."""
     for name, ddl in SCHEMAS.items():

@@ -20,6 +20,8 @@ from tests.support import (
     day,
     line,
     local_path,
+    page,
+    pull,
     read_table,
     run_sql,
     stopped_at,
@@ -225,3 +227,24 @@ def test_compacting_in_place_survives_a_stop_and_leaves_no_old_copy(spark, awkwa
     columns, expected = run_sql(awkward_dir, plain_sql(compact_comment_lake))
     in_files = spark.read.schema(lake.schema).parquet(lake.folder.uri).fillna("", ["subreddit"])
     assert_same_rows(tuples(in_files.select(columns[:-1])), [row[:-1] for row in expected])
+
+
+def test_a_retry_that_moves_a_post_across_sunday_adds_no_copy(spark, tmp_path, warehouse):
+    pulls = [pull(1, interval_end="2022-03-20T00:00:00Z")]
+    for created in (SUNDAY_UTC + WEEK - 1, SUNDAY_UTC + WEEK):
+        pages = [page(1, 1, [api_post("a", created), api_post(str(created), created)])]
+        data_dir = write_tables(tmp_path / str(created), api_pulls=pulls, api_pages=pages)
+        extract_posts_to_archive(spark, data_dir, warehouse)
+    archived = spark.table(f"{warehouse.dataset}.archive").select("file_week")
+    assert sorted(tuples(archived)) == [(day(0),), (day(0),), (day(7),)]
+
+
+def test_a_repeated_key_costs_no_post_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    answer = page(1, 1, [api_post("a"), api_post("b", media={"k": 1, "again": 2})])
+    answer["response_text"] = answer["response_text"].replace("again", "k")
+    data_dir = write_tables(tmp_path, api_pulls=[pull(1)], api_pages=[answer])
+    lines = extract_posts_to_archive(session, data_dir).orderBy("id").collect()
+    expected = json.loads(answer["response_text"])["data"]
+    assert [json.loads(row.json_text) for row in lines] == expected

@@ -5,16 +5,19 @@ import re
 import pytest
 
 from tests.support import day, frame
+from threadtally.intervals import Selection
 from threadtally.modes import SUBMISSION
+from threadtally.operators.captures import latest_where
 from threadtally.operators.summaries import join_summary
 from threadtally.operators.term_counts import weekly_term_counts, weekly_texts
 from threadtally.plans.collection.cursors import keyset_page
 from threadtally.plans.community.posts import top_posts_by_week
+from threadtally.plans.schedule.weekly import weekly_run
 from threadtally.plans.wordcounts.stages import title_filter_funnel, title_terms
 from threadtally.plans.wordcounts.vocabularies import daily_term_counts
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.json_lines import accepted, check_lines
-from threadtally.sources.tables import Partitions
+from threadtally.sources.tables import Periods
 
 
 @pytest.fixture
@@ -62,11 +65,27 @@ def test_a_change_reads_only_its_partitions(spark, warehouse, plan_of):
     schema = "id STRING, day DATE, subreddit STRING"
     table = warehouse.table("posts", schema, ["day", "subreddit"])
     table.append(frame(spark, schema, [("a", day(0), "x")]))
-    wanted = Partitions.of(table.partition_by, [(day(0), "x"), (day(1), "y")])
+    wanted = Periods.of(table.period_columns, [[day(0)], [day(1)]])
     plan = plan_of(table.read().where(wanted.condition()))
     assert re.search(r"PartitionFilters: .*2022-03-06", plan) and steps(plan, "Filter") == 0
 
 
+def test_stated_subreddits_and_weeks_reach_the_scan(spark, sample_dir, plan_of):
+    captures = Inputs(spark, sample_dir).captures(SUBMISSION)
+    chosen = Selection.parse(["stocks"], "2022-03-06")
+    for condition, column in [(chosen.files(), "file_week"), (chosen.posts(), "created_utc")]:
+        (pushed,) = re.findall("PushedFilters: .*", plan_of(captures.where(condition)))
+        assert "EqualTo(subreddit,stocks)" in pushed and f"({column}," in pushed
+    plan = plan_of(latest_where(captures, chosen.posts()))
+    assert plan.index("Window") < plan.index("LeftSemi"), "only the candidates are shuffled"
+
+
+def test_a_weekly_run_reads_back_only_its_days(spark, sample_dir, plan_of):
+    plan = plan_of(weekly_run(spark, sample_dir, subreddits=["stocks"]))
+    assert re.search(r"PartitionFilters: .*2022-03-13.*2022-03-19", plan)
+    assert "EqualTo(subreddit,stocks)" in plan
+
+
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

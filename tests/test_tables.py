@@ -1,13 +1,15 @@
 """Changing partitioned tables, also when a change is interrupted."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import assert_same_rows, data_files, day, frame, local_path, stopped_at, tuples
 from threadtally.operators.parallel import side_by_side
-from threadtally.sources.merges import append_new, upsert
-from threadtally.sources.tables import Partitions
+from threadtally.sources import claims
+from threadtally.sources.merges import IdIndex, append_new, upsert
+from threadtally.sources.tables import Periods
 from threadtally.sources.warehouse import Warehouse
 from threadtally.storage import CHECKPOINT_SETTING, scratch_folder, short_lived_scratch
 
@@ -53,7 +55,7 @@ def test_the_next_writer_finishes_an_interrupted_change(table, warehouse):
     with stopped_at("posts"):
         replace_x(table, [0], [("e", "x", day(0))])
     # The worst moment for a stop: the old files are gone and the new ones not yet in place.
-    table._clear(Partitions.of(["day"], [[day(0)]]))
+    table._clear(Periods.of(["day"], [[day(0)]]))
 
     later = reopened(warehouse)
     replace_x(later, [0], [("f", "x", day(0))])
@@ -79,7 +81,7 @@ def test_what_a_killed_append_left_behind_never_joins_the_table(spark, table, ne
     if next_write == "append":
         table.append(frame(spark, SCHEMA, [("e", "x", day(2))]))
     else:
-        table.delete_partitions(Partitions.of(["day"], [[day(2)]]))
+        table.delete(frame(spark, "day DATE", [(day(2),)]))
     assert tuples(table.read().where("id = 'a'")) == STORED[:1]
 
 
@@ -92,8 +94,65 @@ def test_writers_of_different_days_may_overlap(spark, table):
     assert_same_rows(tuples(table.read()), [("e", "x", day(0)), STORED[1], ("f", "x", day(2))])
 
 
+def test_writers_of_the_same_day_take_turns(spark, table):
+    def replace_own(name):
+        rows = frame(spark, SCHEMA, [("new", name, day(0))])
+        return lambda: table.replace(rows.drop("id"), rows, repeatable=True)
+
+    side_by_side(spark, *map(replace_own, "wxyz"))
+    expected = [("new", name, day(0)) for name in "wxyz"]
+    assert_same_rows(tuples(table.read()), expected + STORED[2:])
+
+
+def test_a_claim_lasts_while_its_writer_lives_and_lapses_after(table, monkeypatch):
+    monkeypatch.setattr(claims, "LEASE_SECONDS", 2.0)
+    folder = table.folder / "_claims"
+
+    def is_taken(part):
+        probe = claims.Claim(folder, [part])
+        contested = probe.is_contested()
+        probe.withdraw()
+        return contested
+
+    killed = claims.Claim(folder, ["b"])
+    with claims.claimed(folder, ["a"]):
+        assert is_taken("b") and not is_taken("c")
+        time.sleep(2.5)
+        assert is_taken("a") and not is_taken("b")
+    assert not is_taken("a")
+    with pytest.raises(TimeoutError):
+        killed.confirm()
+
+
+def test_emptying_many_subreddits_takes_no_more_statements_than_one(spark, warehouse, monkeypatch):
+    rows = [("a", name, day(n)) for name in ["", "07", "a/b", *map(str, range(30))] for n in (0, 1)]
+    table = warehouse.table("split", SCHEMA, ["day", "subreddit"])
+    table.seed(frame(spark, SCHEMA, rows))
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda sql, **by: statements.append(sql) or run(sql, **by))
+
+    table.delete(frame(spark, SCHEMA, rows[6:7]))
+    for_one = len(statements)
+    table.delete(frame(spark, SCHEMA, rows[8::2]))
+    assert len(statements) == 2 * for_one
+    assert_same_rows(tuples(table.read()), rows[:6] + rows[7::2])
+    assert spark.read.parquet(table.folder.uri).count() == 36
+
+
+def test_an_index_leads_to_only_the_days_that_hold_some_ids(spark, warehouse):
+    ids = ["zzzzz0", "zzzzzz", "1000000", "1000001", "1100000", "not an id"]
+    rows = [(post_id, "x", day(n)) for n, post_id in enumerate(ids)]
+    table = warehouse.table("posts", SCHEMA, ["day"])
+    table.append(frame(spark, SCHEMA, rows[:3]))
+    index = IdIndex(warehouse, "post_ids", table, table.read())
+    index.record(frame(spark, SCHEMA, rows[3:]))
+    table.append(frame(spark, SCHEMA, rows[3:]))
+    batch = frame(spark, "id STRING", [(post_id,) for post_id in [*ids[1::2], "new"]])
+    assert_same_rows(tuples(index.near(batch)), rows[1::2])
+
+
 def test_a_table_is_seeded_only_once(spark, table, warehouse):
-    table.delete_partitions(table.partitions())
+    table.delete(table.read().select("day"))
     later = reopened(warehouse)
     later.seed(frame(spark, SCHEMA, STORED))
     assert later.read().isEmpty()
@@ -109,7 +168,7 @@ def test_an_interrupted_seeding_is_repeated(spark, warehouse):
 
 
 def test_upsert_moves_a_row_to_its_new_day(spark, table):
-    upsert(table, frame(spark, SCHEMA, [("c", "z", day(5))]), ["id"])
+    upsert(table, frame(spark, SCHEMA, [("c", "z", day(5))]), ["id"], table.read())
     assert_same_rows(tuples(table.read()), [*STORED[:2], ("c", "z", day(5)), STORED[3]])
 
 
@@ -124,7 +183,7 @@ def test_partitions_with_awkward_names_can_be_deleted(spark, warehouse):
     doomed = ["", "it's a/b=${c}%20\\", "07"]
     table = warehouse.table("named", "id STRING, subreddit STRING", ["subreddit"])
     table.append(frame(spark, "id STRING, subreddit STRING", [("a", s) for s in [*doomed, "7"]]))
-    table.delete_partitions(Partitions.of(["subreddit"], [[name] for name in doomed]))
+    table.delete(frame(spark, "subreddit STRING", [(name,) for name in doomed]))
     assert tuples(table.read()) == [("a", "7")]
     assert spark.read.parquet(table.folder.uri).count() == 1
 
@@ -152,6 +211,12 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
 
 
+def test_a_cluster_refuses_a_warehouse_that_may_be_local(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="may be local"):
+        Warehouse(spark, "default")
+
+
 def test_only_short_lived_scratch_is_removed_early(spark):
     before = local_path(scratch_folder(spark, "step"))
     with short_lived_scratch():

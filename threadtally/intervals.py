@@ -79,16 +79,69 @@ class Weeks:
 
     def contain(self, week_column: str) -> Column:
         """Whether a row, by its ``subreddit`` and the named Sunday, belongs to the run."""
-        in_weeks = F.col(week_column).isin(*self.sundays)
-        return in_weeks & F.col("subreddit").isin(*self.subreddits) if self.subreddits else in_weeks
+        return F.col(week_column).isin(*self.sundays) & _is_named(self.subreddits)
+
+    def contain_day(self, date_column: str) -> Column:
+        """Whether a row, by its ``subreddit`` and the named day, belongs to the run."""
+        days = [sunday + timedelta(days=n) for sunday in self.sundays for n in range(7)]
+        return F.col(date_column).isin(*days) & _is_named(self.subreddits)
 
     def as_rows(self, spark: SparkSession, week_column: str = "week_start") -> DataFrame:
         """One row per week, and per ``subreddit`` if any is named."""
-        sundays = F.lit(list(self.sundays)).cast("array<date>")
-        weeks = spark.range(1, numPartitions=1).select(F.explode(sundays).alias(week_column))
-        if not self.subreddits:
-            return weeks
-        return weeks.withColumn("subreddit", F.explode(F.lit(list(self.subreddits))))
+        return dates_as_rows(spark, self.sundays, week_column, self.subreddits)
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The batches that a job takes, each one subreddit's week. What isn't stated isn't limited."""
+
+    subreddits: Sequence[str] = ()
+    interval: Interval | None = None
+
+    @classmethod
+    def parse(cls, subreddits: Sequence[str] = (), start: str = "", end: str = "") -> Selection:
+        """The weeks from ``start`` up to ``end``; without an end, one week; without either, all."""
+        if not start and end:
+            raise ValueError("An interval with an end needs a start")
+        if not start:
+            return cls(subreddits)
+        end = end or (utc_instant(start) + timedelta(weeks=1)).isoformat()
+        return cls(subreddits, Interval.parse(start, end))
+
+    def __bool__(self) -> bool:
+        return bool(self.subreddits or self.interval)
+
+    def files(self) -> Column:
+        """Whether a row's ``subreddit`` and ``file_week`` are selected. Scans can apply this."""
+        if self.interval:
+            return Weeks(self.interval.sundays(), self.subreddits).contain("file_week")
+        return _is_named(self.subreddits)
+
+    def posts(self) -> Column:
+        """Whether a row's ``subreddit`` and ``created_utc`` are selected. Scans can apply this."""
+        in_time = self.interval.contains("created_utc") if self.interval else F.lit(True)
+        return in_time & _is_named(self.subreddits)
+
+    def batches(self, rows: DataFrame, week_column: str) -> DataFrame:
+        """The ``subreddit`` and ``week_start`` of each batch among the selected rows.
+
+        A batch that is stated in full counts even without rows, so that its week gets cleared.
+        """
+        if self.subreddits and self.interval:
+            return Weeks(self.interval.sundays(), self.subreddits).as_rows(rows.sparkSession)
+        return rows.select("subreddit", F.col(week_column).alias("week_start")).distinct()
+
+
+EVERYTHING = Selection()
+
+
+def dates_as_rows(
+    spark: SparkSession, dates: Sequence[date], column: str, subreddits: Sequence[str] = ()
+) -> DataFrame:
+    """One row per date, and per ``subreddit`` if any is named."""
+    listed = F.lit(list(dates)).cast("array<date>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias(column))
+    return rows.withColumn("subreddit", F.explode(F.lit(list(subreddits)))) if subreddits else rows
 
 
 def utc_instant(text: str) -> datetime:
@@ -97,3 +150,7 @@ def utc_instant(text: str) -> datetime:
     if instant.tzinfo is None:
         return instant.replace(tzinfo=timezone.utc)
     return instant.astimezone(timezone.utc)
+
+
+def _is_named(subreddits: Sequence[str]) -> Column:
+    return F.col("subreddit").isin(*subreddits) if subreddits else F.lit(True)

@@ -5,20 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.functions.dates import days_of_week, utc_date, utc_week
 from threadtally.functions.posts import BOT_NAME, is_bot
 from threadtally.modes import MODES, PostMode
 from threadtally.operators.ranking import first_per_group
+from threadtally.operators.summaries import join_summary
 
 WEEKLY = ("subreddit", "week_start")
+FILE = ("subreddit", "file_week")
 
 
-def latest_captures(captures: DataFrame) -> DataFrame:
-    """One row per id: the post as it was last retrieved."""
-    return first_per_group(captures, ["id"], [F.desc("retrieved_utc")])
+def latest_captures(captures: DataFrame, *within: str) -> DataFrame:
+    """One row per id, in each group ``within`` if any: the post as it was last retrieved."""
+    return first_per_group(captures, ["id", *within], [F.desc("retrieved_utc")])
+
+
+def latest_where(captures: DataFrame, condition: Column) -> DataFrame:
+    """The latest captures that meet a condition, without shuffling the other posts.
+
+    A recapture may move a post in or out, so the condition alone can't come first. It does find
+    the candidates, in a scan that it is pushed into.
+    """
+    candidates = captures.where(condition).select("id").distinct()
+    return latest_captures(join_summary(captures, candidates, ["id"], "left_semi")).where(condition)
 
 
 def without_bots(posts: DataFrame, bot_name: str = BOT_NAME) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.operators.lexicon import Lexicon
 
@@ -44,11 +44,18 @@ _IRREGULAR = {
 
 def english_lexicon(spark: SparkSession) -> Lexicon:
     """Spark's English stop words, and lemmas for some of the commonest words of the forums."""
+    return Lexicon(english_lemmas(spark), english_stop_words(spark))
+
+
+def english_lemmas(spark: SparkSession) -> DataFrame:
+    """The ``form`` and ``lemma`` of some common words."""
     lemmas = {f"{noun}s": noun for noun in _REGULAR_NOUNS.split()}
     lemmas |= {verb + end: verb for verb in _REGULAR_VERBS.split() for end in ("s", "ed", "ing")}
     lemmas |= {form: lemma for lemma, forms in _IRREGULAR.items() for form in forms.split()}
+    return spark.createDataFrame(pa.table({"form": list(lemmas), "lemma": list(lemmas.values())}))
+
+
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """Each ``word`` of Spark's English stop list."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    return Lexicon(
-        spark.createDataFrame(pa.table({"form": list(lemmas), "lemma": list(lemmas.values())})),
-        spark.createDataFrame(pa.table({"word": stop_words})),
-    )
+    return spark.createDataFrame(pa.table({"word": stop_words}))

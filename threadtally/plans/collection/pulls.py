@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.functions.dates import WEEK, midnight_utc, utc_date, utc_week
-from threadtally.functions.json_values import ascii_json
+from threadtally.functions.json_values import ascii_json, string_member
 from threadtally.operators.captures import both_modes, with_week
 from threadtally.operators.range_counts import distinct_ids_in_ranges
 from threadtally.operators.ranking import first_per_group
@@ -14,7 +14,7 @@ from threadtally.operators.reuse import materialize
 from threadtally.sources.api_pages import page_posts, with_bounds
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.json_lines import POST_KEY, json_lines_table
-from threadtally.sources.merges import stored_near
+from threadtally.sources.merges import IdIndex
 from threadtally.sources.warehouse import Warehouse
 
 
@@ -25,29 +25,29 @@ def extract_posts_to_archive(
 
     Failed and cut pages are skipped, as are posts outside their pull's interval. Pages overlap
     and pulls repeat, so a post is taken from the first request that brought it. Its line keeps
-    every field, in ASCII and with sorted keys. Posts that their weekly file already has are not
-    written again.
+    every field, in ASCII and with sorted keys. Posts that the archive already has, in whichever
+    week, are not written again.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     pulls = with_bounds(inputs.table("api_pulls"))
     received = (
         page_posts(inputs.raw("api_pages"))
-        .withColumn("json_text", ascii_json("object"))
         .join(pulls, "pull_id")
         .where("created_utc >= start_utc AND created_utc < end_utc")
     )
     firsts = with_week(first_per_group(received, POST_KEY, ["request_id", "position"]))
     posts = materialize(
-        firsts.select(
+        firsts.withColumn("json_text", ascii_json("object")).select(
             "subreddit", "post_mode", "id", "created_utc", "week_start", "request_id", "json_text"
         )
     )
 
     layout = ["post_mode STRING", "file_week DATE", "subreddit STRING"]
-    archive = json_lines_table(warehouse or Warehouse.scratch(spark), "archive", layout)
+    archive = json_lines_table(warehouse, "archive", layout)
+    index = IdIndex(warehouse, "archive_ids", archive, _with_id(archive.read()))
     lines = posts.withColumnRenamed("week_start", "file_week")
-    archived = stored_near(archive, lines, archive.partition_by)
-    archived = archived.withColumn("id", F.get_json_object("json_text", "$.id"))
+    archived = _with_id(index.near(lines))
+    index.record(lines)
     archive.append(lines.join(archived, list(POST_KEY), "left_anti"))
     return posts
 
@@ -74,3 +74,7 @@ def interval_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(end > start, whole_week).alias("whole_week"),
         F.col("ids").alias("lake_posts"),
     )
+
+
+def _with_id(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("id", string_member(F.try_parse_json("json_text"), "id"))

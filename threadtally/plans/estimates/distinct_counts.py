@@ -53,7 +53,7 @@ def approx_distinct_authors(
         .withColumn("week_start", sunday_of("post_date"))
     )
     table = author_sketches(warehouse or Warehouse.scratch(spark))
-    table.replace(daily.drop("sketch"), daily)
+    table.replace(daily.drop("sketch"), daily, repeatable=True)
 
     grains = "stack(3, 'day', post_date, 'week', week_start, 'all', NULL) AS (grain, period)"
     return (

@@ -31,7 +31,9 @@ def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     collected = comments.select(F.col("id").alias("parent"))
-    parents = comments.join(collected, F.col("answers") == F.col("parent"), "left")
+    # A top-level comment is looked up under its own id, or all of them would share the null key.
+    sought = F.coalesce("answers", "id") == F.col("parent")
+    parents = comments.join(collected, sought & F.col("answers").isNotNull(), "left")
     placed = materialize(comments.join(roots_and_depths(parents), "id", "left"))
     branches = placed.groupBy("root_id").agg(
         F.count("*").alias("branch_size"),

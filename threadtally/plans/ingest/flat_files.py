@@ -60,9 +60,10 @@ def flatten_archive_to_csv(
     tables = {mode: csv_table(warehouse, mode) for mode in MODES}
     quarantine = warehouse.table("flatten_quarantine", LINE_QUARANTINE_SCHEMA, ["file_week"])
     with cached(check_lines(Inputs(spark, data_dir).raw("archive_lines"))) as checked:
+        files = checked.select(*_FILE).distinct()
         side_by_side(
             spark,
-            lambda: quarantine.replace(checked.select(*_FILE).distinct(), rejected(checked)),
+            lambda: quarantine.replace(files, rejected(checked), repeatable=True),
             *[partial(_write_csv, checked, mode, table) for mode, table in tables.items()],
         )
 
@@ -87,8 +88,8 @@ def convert_csv_to_parquet(
         faults = rejected(records).unionByName(rejected(files), allowMissingColumns=True)
         side_by_side(
             spark,
-            lambda: quarantine.replace(files.select(*_FILE).distinct(), faults),
-            lambda: table.replace(converted, with_shared_shape(accepted(records))),
+            lambda: quarantine.replace(files.select(*_FILE).distinct(), faults, repeatable=True),
+            lambda: table.replace(converted, with_shared_shape(accepted(records)), repeatable=True),
         )
     return table.read().select("file_id", *_FILE, *_POST)
 
@@ -122,4 +123,4 @@ def csv_type_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_csv(checked: DataFrame, mode: PostMode, table: Table) -> None:
     lines = checked.where(F.col("post_mode") == mode.name)
-    table.replace(lines.select(*table.partition_by).distinct(), accepted(lines))
+    table.replace(lines.select(*table.partition_by).distinct(), accepted(lines), repeatable=True)

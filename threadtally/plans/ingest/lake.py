@@ -40,10 +40,10 @@ def ingest_lines(
 ) -> Table:
     """Store the newest valid line of each post in the mode's lake, under its true week.
 
-    With ``weeks``, exactly those are replaced. Otherwise each weekly file among the lines replaces
-    its week, and a post that strayed in from another week joins the stored posts of that one.
-    Invalid lines go to a quarantine table with their reason; ``strict`` fails on one instead,
-    before anything is written.
+    With ``weeks``, exactly those are replaced, each as if it were run alone. Otherwise each weekly
+    file among the lines replaces its week, and a post that strayed in from another week joins the
+    stored posts of that one. Invalid lines go to a quarantine table with their reason; ``strict``
+    fails on one instead, before anything is written.
     """
     spark, lake = warehouse.spark, warehouse.lake(mode)
     quarantine = warehouse.table(f"{mode.name}_quarantine", LINE_QUARANTINE_SCHEMA, ["file_week"])
@@ -53,21 +53,21 @@ def ingest_lines(
     with cached(check_lines(lines)) as checked:
         posts, invalid = with_week(accepted(checked)), rejected(checked)
         if weeks:
-            posts = posts.where(weeks.contain("week_start"))
+            posts = newest_lines(posts.where(weeks.contain("week_start")), "week_start")
             invalid = invalid.where(weeks.contain("file_week"))
             files, replaced = weeks.as_rows(spark, "file_week"), weeks.as_rows(spark)
         else:
             files = checked.select("subreddit", "file_week").distinct()
             file_weeks, post_weeks = files.toDF(*WEEKLY), posts.select(*WEEKLY)
             replaced = file_weeks.unionByName(post_weeks).distinct()
-            posts = _with_stored(posts, lake, mode, post_weeks.subtract(file_weeks))
+            posts = newest_lines(_with_stored(posts, lake, mode, post_weeks.subtract(file_weeks)))
 
         if strict and (line := invalid.first()):
             raise InvalidLineError(f"Line {line.line_id} of {line.subreddit}: {line.reason}")
         side_by_side(
             spark,
-            lambda: lake.replace(replaced, newest_lines(posts)),
-            lambda: quarantine.replace(files, invalid),
+            lambda: lake.replace(replaced, posts, repeatable=weeks is not None),
+            lambda: quarantine.replace(files, invalid, repeatable=True),
         )
     return lake
 
@@ -95,18 +95,23 @@ def external_week_table(
 ) -> DataFrame:
     """Point a subreddit's table name at each of its weekly lake files in turn.
 
-    Returns what the name shows in the end: the last week's captures, repeats included, or no rows
-    if that week has no file.
+    A file that the warehouse's lake lacks is first copied there from the data folder. After that,
+    pointing changes only the catalog. Returns what the name shows in the end: the last week's
+    captures, repeats included, or no rows if that week has no file.
     """
     if not weeks:
         raise ValueError("Name at least one week to point the table at")
     warehouse = warehouse or Warehouse.scratch(spark)
     lake = captures_table(warehouse, SUBMISSION)
-    lake.overwrite_partitions(Inputs(spark, data_dir).captures(SUBMISSION))
+    captures, sundays = Inputs(spark, data_dir).captures(SUBMISSION), map(date.fromisoformat, weeks)
+    lake.seed(captures)
     name, schema = f"{subreddit}_submission_week", fields_schema(SUBMISSION.fields)
-    for week in weeks:
-        location = lake.partition_location(date.fromisoformat(week), subreddit)
-        shown = warehouse.point(name, location, schema)
+    for sunday in sundays:
+        if not lake.partition_location(sunday, subreddit):
+            file = Weeks([sunday], [subreddit])
+            rows = captures.where(file.contain("file_week"))
+            lake.replace(file.as_rows(spark, "file_week"), rows)
+        shown = warehouse.point(name, lake.partition_location(sunday, subreddit), schema)
     return shown
 
 

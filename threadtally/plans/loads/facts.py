@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.functions.dates import in_week
 from threadtally.functions.posts import id_number
+from threadtally.intervals import EVERYTHING, Selection
 from threadtally.modes import COMMENT, SUBMISSION, PostMode
-from threadtally.operators.captures import as_facts, latest_captures, week_days
+from threadtally.operators.captures import FILE, as_facts, latest_captures, week_days
 from threadtally.operators.parallel import side_by_side
 from threadtally.operators.reuse import materialize
 from threadtally.operators.summaries import join_summary
@@ -18,21 +21,27 @@ from threadtally.sources.tables import Table
 from threadtally.sources.warehouse import Warehouse
 
 
-def load_weekly_files(captures: DataFrame, warehouse: Warehouse, mode: PostMode) -> Table:
-    """Let each subreddit's weekly file replace that subreddit's seven days in the fact table.
+def load_weekly_files(
+    captures: DataFrame, warehouse: Warehouse, mode: PostMode, chosen: Selection = EVERYTHING
+) -> Table:
+    """Let each of the chosen weekly files replace its subreddit's seven days in the fact table.
 
     A row dated outside its file's week would never be deleted by a rerun and would pile up, so it
-    is set aside in a table of rejected rows.
+    is set aside in a table of rejected rows. Files that are chosen know nothing of each other, so
+    it makes no difference whether they are loaded together, apart or at the same time. A load of
+    everything keeps a post that two files claim only once.
     """
-    files = captures.select("subreddit", "file_week").distinct()
+    captures = captures.where(chosen.files())
+    batches = chosen.batches(captures, "file_week")
     in_range = in_week("created_utc", "file_week")
+    posts = latest_captures(captures.where(in_range), *(FILE if chosen else ()))
     set_aside = warehouse.table(f"{mode.name}_rejected", SCHEMAS[lake_name(mode)], ["file_week"])
     facts = warehouse.facts(mode)
-    days = week_days(files.withColumnRenamed("file_week", "week_start"), mode)
+    files = batches.withColumnRenamed("week_start", "file_week")
     side_by_side(
         warehouse.spark,
-        lambda: facts.replace(days, as_facts(latest_captures(captures.where(in_range)), mode)),
-        lambda: set_aside.replace(files, captures.where(~in_range)),
+        lambda: facts.replace(week_days(batches, mode), as_facts(posts, mode), repeatable=True),
+        lambda: set_aside.replace(files, captures.where(~in_range), repeatable=True),
     )
     return facts
 
@@ -46,20 +55,35 @@ def seeded_facts(inputs: Inputs, warehouse: Warehouse) -> Table:
 
 
 def load_submission_facts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    subreddits: Sequence[str] = (),
+    start: str = "",
+    end: str = "",
 ) -> DataFrame:
-    """Load the weekly lake files into the submission table by replacing each week's days."""
+    """Load the weekly lake files into the submission table by replacing each week's days.
+
+    All files are loaded unless subreddits, or weeks from ``start`` up to ``end``, are stated.
+    """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     seeded_facts(inputs, warehouse)
-    return load_weekly_files(inputs.captures(SUBMISSION), warehouse, SUBMISSION).read()
+    chosen = Selection.parse(subreddits, start, end)
+    return load_weekly_files(inputs.captures(SUBMISSION), warehouse, SUBMISSION, chosen).read()
 
 
 def load_comment_facts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    subreddits: Sequence[str] = (),
+    start: str = "",
+    end: str = "",
 ) -> DataFrame:
     """Create and fill the comment table on the first run, and replace whole weeks later."""
-    captures = Inputs(spark, data_dir).captures(COMMENT)
-    return load_weekly_files(captures, warehouse or Warehouse.scratch(spark), COMMENT).read()
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    chosen = Selection.parse(subreddits, start, end)
+    return load_weekly_files(inputs.captures(COMMENT), warehouse, COMMENT, chosen).read()
 
 
 def append_new_facts(
@@ -104,6 +128,6 @@ def upsert_submission_facts(
     compared = materialize(
         latest.join(stored, key, "left").select(*latest.columns, outcome.alias("outcome"))
     )
-    upsert(facts, compared.where(F.col("outcome") != "unchanged"), key)
+    upsert(facts, compared.where(F.col("outcome") != "unchanged"), key, facts.read())
     merged = facts.read().join(compared.select(*key, "outcome"), key, "left")
     return merged.select(*facts.schema.names, "outcome").fillna("kept", ["outcome"])

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.intervals import Interval
-from threadtally.modes import SUBMISSION
+from threadtally.intervals import Interval, dates_as_rows
+from threadtally.modes import SUBMISSION, PostMode, mode_named
 from threadtally.operators.parallel import side_by_side
 from threadtally.operators.reuse import materialize
 from threadtally.plans.loads.facts import seeded_facts
 from threadtally.sources.inputs import Inputs
-from threadtally.sources.tables import Partitions, Table
+from threadtally.sources.tables import Table
 from threadtally.sources.warehouse import Warehouse
 
 
@@ -25,8 +26,10 @@ def seeded_wordcounts(inputs: Inputs, warehouse: Warehouse) -> Table:
     return counts
 
 
-def seeded_tables(inputs: Inputs, warehouse: Warehouse) -> list[Table]:
-    """The submission fact table and count table."""
+def seeded_tables(inputs: Inputs, warehouse: Warehouse, mode: PostMode = SUBMISSION) -> list[Table]:
+    """The mode's fact table and count table. Only those of submissions have a stored copy."""
+    if mode != SUBMISSION:
+        return [warehouse.facts(mode), warehouse.wordcounts(mode)]
     return side_by_side(
         warehouse.spark,
         lambda: seeded_facts(inputs, warehouse),
@@ -40,15 +43,20 @@ def delete_date_range(
     warehouse: Warehouse | None = None,
     start: str = "2022-03-06",
     end: str = "2022-03-13",
+    subreddits: Sequence[str] = (),
+    mode: str = "submission",
 ) -> DataFrame:
     """Delete the days from ``start`` up to ``end`` from the fact table and the count table.
 
-    Returns what remains per table, subreddit and day: its rows, and their comments or counts.
+    Only the named subreddits lose them, or all if none is named. Returns what remains per table,
+    subreddit and day: its rows, and their counts, their comments or, for comments, their awards.
     """
-    days = Partitions.of(["submission_date"], ([day] for day in Interval.parse(start, end).days()))
-    facts, counts = seeded_tables(Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark))
-    side_by_side(spark, *[partial(table.delete_partitions, days) for table in (facts, counts)])
-    remaining_facts = _daily_totals("facts", facts, "num_comments")
+    post_mode, warehouse = mode_named(mode), warehouse or Warehouse.scratch(spark)
+    days = Interval.parse(start, end).days()
+    scope = dates_as_rows(spark, days, post_mode.date_column, subreddits)
+    facts, counts = seeded_tables(Inputs(spark, data_dir), warehouse, post_mode)
+    side_by_side(spark, *[partial(table.delete, scope) for table in (facts, counts)])
+    remaining_facts = _daily_totals("facts", facts, post_mode.counters[0])
     return remaining_facts.unionByName(_daily_totals("wordcounts", counts, "wordcount"))
 
 
@@ -76,6 +84,6 @@ def repair_stored_wordcounts(
 def _daily_totals(name: str, table: Table, measure: str) -> DataFrame:
     return (
         table.read()
-        .groupBy(F.lit(name).alias("table_name"), "subreddit", "submission_date")
+        .groupBy(F.lit(name).alias("table_name"), "subreddit", *table.period_columns)
         .agg(F.count("*").alias("row_count"), F.coalesce(F.sum(measure), F.lit(0)).alias("total"))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.modes import SUBMISSION
-from threadtally.operators.captures import as_facts
+from threadtally.operators.captures import WEEKLY, as_facts, week_days, with_week
+from threadtally.operators.summaries import join_summary
 from threadtally.operators.term_counts import daily_wordcounts
 from threadtally.operators.versions import versions
 from threadtally.sources.inputs import Inputs
@@ -52,19 +53,29 @@ def reconcile_lake_and_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_wordcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored counts with a recount of the lake, to see what a refresh would change.
 
-    A term is ``wrong`` if its stored rows don't add up to the recount, as after a doubled load.
+    A term is ``wrong`` unless it is stored once and with the recounted number. A refresh leaves
+    the weeks that the lake lacks alone, so those aren't reported.
     """
     inputs, day = Inputs(spark, data_dir), ["subreddit", "submission_date"]
-    fresh = daily_wordcounts(inputs.posts(SUBMISSION), SUBMISSION, inputs.lexicon())
+    posts = inputs.posts(SUBMISSION)
+    fresh = daily_wordcounts(posts, SUBMISSION, inputs.lexicon())
+    refreshed = week_days(with_week(posts).select(*WEEKLY), SUBMISSION)
     stored = inputs.table("stored_wordcounts").withColumnRenamed("wordcount", "stored")
+    stored = join_summary(stored, refreshed, day, "left_semi")
     terms = (
         fresh.unionByName(stored, allowMissingColumns=True)
         .groupBy(*day, "word")
-        .agg(F.sum("wordcount").alias("fresh"), F.sum("stored").alias("stored"))
+        .agg(
+            F.sum("wordcount").alias("fresh"),
+            F.sum("stored").alias("stored"),
+            F.count("stored").alias("copies"),
+        )
     )
+    in_both = F.col("fresh").isNotNull() & F.col("stored").isNotNull()
+    is_right = (F.col("fresh") == F.col("stored")) & (F.col("copies") == 1)
     return terms.groupBy(*day).agg(
-        F.count_if(F.col("fresh") == F.col("stored")).alias("right_terms"),
-        F.count_if(F.col("fresh") != F.col("stored")).alias("wrong_terms"),
+        F.count_if(is_right).alias("right_terms"),
+        F.count_if(in_both & ~is_right).alias("wrong_terms"),
         F.count_if(F.col("stored").isNull()).alias("missing_terms"),
         F.count_if(F.col("fresh").isNull()).alias("extra_terms"),
     )

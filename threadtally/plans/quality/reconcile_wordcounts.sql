@@ -1,7 +1,14 @@
 WITH @title_counts,
 kept AS (
-    SELECT subreddit, submission_date AS post_date, word, sum(wordcount) AS kept_count
-    FROM stored_wordcounts GROUP BY ALL
+    SELECT
+        subreddit, submission_date AS post_date, word,
+        if(count(*) = 1, max(wordcount), -1) AS kept_count
+    FROM stored_wordcounts w
+    WHERE EXISTS (
+        SELECT * FROM submissions s
+        WHERE s.subreddit = w.subreddit AND submission_date BETWEEN week_start AND week_start + 6
+    )
+    GROUP BY ALL
 )
 SELECT
     subreddit, post_date AS submission_date,

@@ -1,7 +1,7 @@
 WITH @parsed_lines,
 source_posts AS (
     SELECT * FROM lines WHERE post_date BETWEEN DATE '2022-03-06' AND DATE '2022-04-30'
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY subreddit, post_mode, id)
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY subreddit, post_mode, week_start, id)
 ),
 @weekly_counts
 SELECT

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadtally.functions.dates import sunday_of
 from threadtally.intervals import Interval, Weeks
 from threadtally.modes import SUBMISSION, PostMode
-from threadtally.operators.captures import with_week
+from threadtally.operators.captures import latest_where, with_week
 from threadtally.operators.reuse import materialize
 from threadtally.plans.loads.upkeep import seeded_tables
 from threadtally.plans.schedule.weekly import SCHEDULE_END, SCHEDULE_START, replace_weeks
@@ -42,7 +42,8 @@ def resume_unfinished_weeks(
 
     weeks = Weeks(unfinished_weeks(attempts.read(), SUBMISSION, Interval.parse(start, end)))
     if weeks.sundays:
-        posts = with_week(inputs.posts(SUBMISSION)).where(weeks.contain("week_start"))
+        is_due = weeks.span.contains("created_utc") & weeks.contain("week_start")
+        posts = latest_where(with_week(inputs.captures(SUBMISSION)), is_due)
         replace_weeks(materialize(posts), inputs.lexicon(), warehouse, SUBMISSION, weeks)
         _record_success(attempts, SUBMISSION, weeks)
     return facts.read().withColumn("redone", sunday_of("submission_date").isin(*weeks.sundays))

@@ -14,8 +14,8 @@ from threadtally.operators.captures import as_facts, both_modes, week_days
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import side_by_side
 from threadtally.operators.summaries import join_summary
-from threadtally.operators.term_counts import daily_wordcounts
 from threadtally.plans.ingest.lake import ingest_lines
+from threadtally.plans.wordcounts.daily import store_wordcounts
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.warehouse import Warehouse
 
@@ -30,9 +30,8 @@ def run_weeks(
     """Replace the weeks in the mode's lake, then in its fact table and its count table.
 
     All weeks go through in one job, and the tables equal those of single-week runs in any order.
-    The exception is a post whose lines disagree on its week: one run keeps it once, where
-    separate runs keep it in each. Every stage replaces what it wrote before, so the way to resume
-    after a stop is to run again.
+    A post whose lines disagree on its week is therefore kept in each. Every stage replaces what it
+    wrote before, so the way to resume after a stop is to run again.
     """
     if weeks.subreddits:
         lines = lines.where(F.col("subreddit").isin(*weeks.subreddits))
@@ -45,11 +44,11 @@ def replace_weeks(
 ) -> None:
     """Replace the weeks' facts and counts by those of the posts, which have a ``week_start``."""
     posts = posts.where(weeks.contain("week_start"))
-    days = week_days(weeks.as_rows(warehouse.spark), mode)
+    batches, facts = weeks.as_rows(warehouse.spark), warehouse.facts(mode)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.facts(mode).replace(days, as_facts(posts, mode)),
-        lambda: warehouse.wordcounts(mode).replace(days, daily_wordcounts(posts, mode, lexicon)),
+        lambda: facts.replace(week_days(batches, mode), as_facts(posts, mode), repeatable=True),
+        lambda: store_wordcounts(posts, batches, lexicon, warehouse.wordcounts(mode), mode),
     )
 
 
@@ -65,7 +64,7 @@ def weekly_run(
     """Run one week end to end, for the named subreddits or for all.
 
     The week's lake files get an external table of their own, so that runs of different weeks
-    never share a name. Returns the count table, with the number of facts of each row's day.
+    never share a name. Returns the run's counts, with the number of facts of each row's day.
     """
     post_mode, weeks = mode_named(mode), Weeks(Interval.parse(start, end).sundays(), subreddits)
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
@@ -73,8 +72,8 @@ def weekly_run(
     _expose_weeks(warehouse, post_mode, weeks)
 
     day = ["subreddit", post_mode.date_column]
-    posts = warehouse.facts(post_mode).read().groupBy(*day).agg(F.count("*").alias("day_posts"))
-    return join_summary(warehouse.wordcounts(post_mode).read(), posts, day)
+    facts, counts = _written(warehouse, post_mode, weeks)
+    return join_summary(counts, facts.groupBy(*day).agg(F.count("*").alias("day_posts")), day)
 
 
 def backfill_weeks(
@@ -92,26 +91,28 @@ def backfill_weeks(
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     run = partial(run_weeks, inputs.raw("archive_lines"), inputs.lexicon(), warehouse)
     side_by_side(spark, *[partial(run, mode, weeks) for mode in MODES])
-    days = both_modes(lambda mode: _day_summary(warehouse, mode))
+    days = both_modes(lambda mode: _day_summary(warehouse, mode, weeks))
     return days.select("subreddit", "post_mode", "post_date", "posts", "terms", "occurrences")
 
 
 def _expose_weeks(warehouse: Warehouse, mode: PostMode, weeks: Weeks) -> None:
-    lake = warehouse.lake(mode).folder
     schema = f"{fields_schema(mode.fields)}, subreddit STRING"
     for sunday in weeks.sundays:
-        folder = f"week_start={sunday}"
-        location = f"{lake.uri}/{folder}" if lake.has(folder) else None
+        location = warehouse.lake(mode).partition_location(sunday)
         warehouse.point(f"{mode.name}_week_{sunday:%Y%m%d}", location, schema, ["subreddit"])
 
 
-def _day_summary(warehouse: Warehouse, mode: PostMode) -> DataFrame:
+def _written(warehouse: Warehouse, mode: PostMode, weeks: Weeks) -> list[DataFrame]:
+    """The run's rows of the fact table and of the count table. No other day is read."""
+    tables = warehouse.facts(mode), warehouse.wordcounts(mode)
+    return [table.read().where(weeks.contain_day(mode.date_column)) for table in tables]
+
+
+def _day_summary(warehouse: Warehouse, mode: PostMode, weeks: Weeks) -> DataFrame:
     day = ["subreddit", mode.date_column]
-    posts = warehouse.facts(mode).read().groupBy(*day).agg(F.count("*").alias("posts"))
-    terms = (
-        warehouse.wordcounts(mode)
-        .read()
-        .groupBy(*day)
-        .agg(F.count("*").alias("terms"), F.sum("wordcount").alias("occurrences"))
+    facts, counts = _written(warehouse, mode, weeks)
+    posts = facts.groupBy(*day).agg(F.count("*").alias("posts"))
+    terms = counts.groupBy(*day).agg(
+        F.count("*").alias("terms"), F.sum("wordcount").alias("occurrences")
     )
     return posts.join(terms, day, "left").fillna(0).withColumnRenamed(mode.date_column, "post_date")

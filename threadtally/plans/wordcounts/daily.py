@@ -5,14 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtally.functions.dates import in_week, utc_week
+from threadtally.intervals import EVERYTHING, Selection
 from threadtally.modes import COMMENT, MODES, SUBMISSION, PostMode, mode_named
-from threadtally.operators.captures import WEEKLY, both_modes, latest_captures, week_days, with_week
+from threadtally.operators.captures import (
+    FILE,
+    both_modes,
+    latest_captures,
+    latest_where,
+    week_days,
+    with_week,
+)
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import side_by_side
-from threadtally.operators.reuse import materialize
 from threadtally.operators.term_counts import DEFAULT_RULES, CountRules, daily_wordcounts
 from threadtally.plans.loads.upkeep import seeded_wordcounts
 from threadtally.sources.inputs import Inputs, lake_name, read_parquet
@@ -22,21 +30,47 @@ from threadtally.sources.warehouse import Warehouse
 
 def store_wordcounts(
     posts: DataFrame,
+    batches: DataFrame,
     lexicon: Lexicon,
     table: Table,
     mode: PostMode,
     rules: CountRules = DEFAULT_RULES,
 ) -> None:
-    """Count the posts, and replace each subreddit's weeks that have a post in the count table.
+    """Replace each ``subreddit`` and ``week_start`` of the batches by the counts of the posts.
 
     Removing the old counts and adding the new ones is one change, so counts are never doubled.
     """
-    if table.folder.is_empty():
-        table.overwrite_partitions(daily_wordcounts(posts, mode, lexicon, rules))
-        return
-    posts = materialize(posts.select("subreddit", "author", "created_utc", mode.text_column))
-    days = week_days(with_week(posts).select(*WEEKLY), mode)
-    table.replace(days, daily_wordcounts(posts, mode, lexicon, rules))
+    counts = daily_wordcounts(posts, mode, lexicon, rules)
+    table.replace(week_days(batches, mode), counts, repeatable=True)
+
+
+def count_weekly_files(
+    captures: DataFrame,
+    lexicon: Lexicon,
+    warehouse: Warehouse,
+    mode: PostMode,
+    chosen: Selection = EVERYTHING,
+    rules: CountRules = DEFAULT_RULES,
+) -> Table:
+    """Let each of the chosen weekly files replace its subreddit's seven days in the count table.
+
+    A post that strayed in from another week must not stand for that whole week. It is set aside
+    in a table of strays, and that week's counts stay as they are.
+    """
+    captures = captures.where(chosen.files())
+    batches, in_range = chosen.batches(captures, "file_week"), in_week("created_utc", "file_week")
+    posts = captures.where(in_range)
+    if {"id", "retrieved_utc"} <= set(posts.columns):
+        posts = latest_captures(posts, *FILE)
+    schema = f"subreddit STRING, created_utc BIGINT, {mode.text_column} STRING, file_week DATE"
+    strays = warehouse.table(f"{mode.name}_count_strays", schema, ["file_week"])
+    files, table = batches.withColumnRenamed("week_start", "file_week"), warehouse.wordcounts(mode)
+    side_by_side(
+        warehouse.spark,
+        lambda: store_wordcounts(posts, batches, lexicon, table, mode, rules),
+        lambda: strays.replace(files, captures.where(~in_range), repeatable=True),
+    )
+    return table
 
 
 def count_parquet(
@@ -46,25 +80,26 @@ def count_parquet(
     subreddits: Sequence[str] = (),
     mode: str = "submission",
     rules: CountRules = DEFAULT_RULES,
+    start: str = "",
+    end: str = "",
 ) -> DataFrame:
-    """Count a Parquet lake or a single weekly file into the mode's count table, and return that.
+    """Count one weekly Parquet file, or a folder of them, and return the mode's count table.
 
-    Repeated captures are reduced to the latest. ``subreddits`` chooses among those in the input,
-    or names the one that a file without such a column belongs to.
+    ``subreddits`` and the weeks from ``start`` up to ``end`` choose among those in the input, or
+    say what a file without the columns ``subreddit`` and ``file_week`` holds. Its week may be left
+    out if all its posts are of one.
     """
-    post_mode = mode_named(mode)
-    posts = read_parquet(warehouse.spark, path, ["author", "created_utc", post_mode.text_column])
-    if {"id", "retrieved_utc"} <= set(posts.columns):
-        posts = latest_captures(posts)
+    post_mode, chosen = mode_named(mode), Selection.parse(subreddits, start, end)
+    types = {"author": "string", "created_utc": "bigint", post_mode.text_column: "string"}
+    posts = read_parquet(warehouse.spark, path, list(types))
+    posts = posts.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
     if "subreddit" not in posts.columns:
         if len(subreddits) != 1:
             raise ValueError(f"{path} has no subreddit column, so name the one that it belongs to")
         posts = posts.withColumn("subreddit", F.lit(subreddits[0]))
-    elif subreddits:
-        posts = posts.where(F.col("subreddit").isin(*subreddits))
-    table = warehouse.wordcounts(post_mode)
-    store_wordcounts(posts, lexicon, table, post_mode, rules)
-    return table.read()
+    if "file_week" not in posts.columns:
+        posts = posts.withColumn("file_week", _file_week(posts, chosen))
+    return count_weekly_files(posts, lexicon, warehouse, post_mode, chosen, rules).read()
 
 
 def wordcount_by_date(
@@ -74,15 +109,24 @@ def wordcount_by_date(
     subreddits: Sequence[str] = (),
     mode: str = "submission",
     rules: CountRules = DEFAULT_RULES,
+    start: str = "",
+    end: str = "",
 ) -> DataFrame:
     """Count each week's frequent title words and word pairs per day, into the count table.
 
     This is the main job. The bot's posts and repeats of a title within the week are left out, so
-    that scheduled threads don't drown what people write. Returns the count table.
+    that scheduled threads don't drown what people write. It reads the whole lake, so a post counts
+    in the week of its creation whichever file holds it. Stating subreddits, or weeks from
+    ``start`` up to ``end``, recounts only those. Returns the count table.
     """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    lake = inputs.path(lake_name(mode_named(mode)))
-    return count_parquet(lake, inputs.lexicon(), warehouse, subreddits, mode, rules)
+    post_mode, chosen = mode_named(mode), Selection.parse(subreddits, start, end)
+    needed = ["id", "retrieved_utc", "subreddit", "author", "created_utc", post_mode.text_column]
+    captures = read_parquet(spark, inputs.path(lake_name(post_mode)), needed)
+    posts = latest_where(captures, chosen.posts()) if chosen else latest_captures(captures)
+    table, batches = warehouse.wordcounts(post_mode), chosen.batches(with_week(posts), "week_start")
+    store_wordcounts(posts, batches, inputs.lexicon(), table, post_mode, rules)
+    return table.read()
 
 
 def comment_wordcount_by_date(
@@ -91,9 +135,12 @@ def comment_wordcount_by_date(
     warehouse: Warehouse | None = None,
     subreddits: Sequence[str] = (),
     rules: CountRules = DEFAULT_RULES,
+    start: str = "",
+    end: str = "",
 ) -> DataFrame:
     """Count each week's frequent words and word pairs of whole comment bodies per day."""
-    return wordcount_by_date(spark, data_dir, warehouse, subreddits, COMMENT.name, rules)
+    mode = COMMENT.name
+    return wordcount_by_date(spark, data_dir, warehouse, subreddits, mode, rules, start, end)
 
 
 def wordcount_refresh(
@@ -105,7 +152,9 @@ def wordcount_refresh(
     """Recount every week that the lake holds, and replace those weeks in the stored counts."""
     inputs = Inputs(spark, data_dir)
     table = seeded_wordcounts(inputs, warehouse or Warehouse.scratch(spark))
-    store_wordcounts(inputs.posts(SUBMISSION), inputs.lexicon(), table, SUBMISSION, rules)
+    posts = inputs.posts(SUBMISSION)
+    batches = EVERYTHING.batches(with_week(posts), "week_start")
+    store_wordcounts(posts, batches, inputs.lexicon(), table, SUBMISSION, rules)
     return table.read()
 
 
@@ -131,3 +180,17 @@ def union_daily_counts(
     counts = dict(zip(MODES, side_by_side(spark, *[partial(counts_of, mode) for mode in MODES])))
     days = both_modes(counts.get).groupBy("subreddit", "post_date", "word")
     return days.agg(*[total.alias(name) for name, total in totals.items()])
+
+
+def _file_week(posts: DataFrame, chosen: Selection) -> Column:
+    """The week that a file without ``file_week`` is for, at each of its posts."""
+    own_week = utc_week("created_utc")
+    if "week_start" in posts.columns:
+        return F.col("week_start")
+    if chosen.interval:
+        sundays = chosen.interval.sundays()
+        return F.least(F.greatest(own_week, F.lit(sundays[0])), F.lit(sundays[-1]))
+    first, last = posts.agg(F.min(own_week), F.max(own_week)).first()
+    if first != last:
+        raise ValueError(f"The posts are of the weeks {first} to {last}; state which to count")
+    return F.lit(first).cast("date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.dates import utc_date, utc_week
 from threadtally.functions.posts import id_order, is_bot
-from threadtally.functions.text import normalized_tokens
+from threadtally.functions.text import lower_case, normalized_tokens
 from threadtally.modes import SUBMISSION
 from threadtally.operators.captures import WEEKLY, with_week, without_bots
 from threadtally.operators.term_counts import occurrences_of
@@ -81,6 +81,6 @@ def lemma_dictionary_gaps(spark: SparkSession, data_dir: str, min_posts: int = 3
         )
         .where(F.col("posts") >= min_posts)
     )
-    listed = inputs.table("lemma_forms").select(F.explode(F.array("form", "lemma")).alias("token"))
-    stopped = inputs.table("stop_words").select(F.lower("word").alias("token"))
+    listed = inputs.lemma_forms().select(F.explode(F.array("form", "lemma")).alias("token"))
+    stopped = inputs.stop_words().select(lower_case("word").alias("token"))
     return tokens.join(listed.unionByName(stopped), "token", "left_anti")

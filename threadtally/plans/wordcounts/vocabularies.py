@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.dates import utc_date
 from threadtally.modes import SUBMISSION
-from threadtally.operators.captures import WEEKLY, week_days
+from threadtally.operators.captures import WEEKLY, week_days, with_week
 from threadtally.operators.count_vectors import decode_vectors, encode_vectors
 from threadtally.operators.reuse import materialize
 from threadtally.operators.term_counts import (
@@ -43,18 +43,19 @@ def daily_count_vectors(
     """Encode each subreddit's day as a sparse count vector over that week's vocabulary.
 
     The vocabularies are stored with their indexes. The vectors are decoded through the stored
-    copy into the count table, where each count stands under its own word.
+    copy into the count table, where each count stands under its own word. Every week that has a
+    post is replaced, so one whose vocabulary has become empty is cleared.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    counts = weekly_term_counts(_weekly_titles(Inputs(spark, data_dir), rules))
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    counts = weekly_term_counts(_weekly_titles(inputs, rules))
     indexed = materialize(indexed_vocabulary(counts, rules))
-    weeks = indexed.select(*WEEKLY).distinct()
+    weeks = with_week(inputs.posts(SUBMISSION)).select(*WEEKLY).distinct()
     stored = warehouse.table("vocabularies", _VOCABULARY_SCHEMA, ["week_start"], ["subreddit"])
-    stored.replace(weeks, indexed)
+    stored.replace(weeks, indexed, repeatable=True)
 
     vectors = materialize(encode_vectors(indexed, "submission_date"))
     decoded = decode_vectors(vectors, stored.read(), "submission_date")
-    warehouse.wordcounts(SUBMISSION).replace(week_days(weeks, SUBMISSION), decoded)
+    warehouse.wordcounts(SUBMISSION).replace(week_days(weeks, SUBMISSION), decoded, repeatable=True)
     return vectors
 
 

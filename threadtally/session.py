@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. No result depends on them."""
+"""A Spark session with the settings that suit these jobs."""
 
 from __future__ import annotations
 
@@ -7,12 +7,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What the jobs rely on, and so set in any session that they are given.
+NEEDED_SETTINGS = {
+    # Split a hot join key even where that costs a second shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON may repeat a key, and the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 SETTINGS = {
+    **NEEDED_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs a second shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled text grows many times over when it is split into terms, so even a small
     # partition is worth a core of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -37,6 +44,12 @@ def is_single_machine(master: str) -> bool:
     return master.startswith("local")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Give a session that may have been built elsewhere the settings that the jobs rely on."""
+    for name, value in NEEDED_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

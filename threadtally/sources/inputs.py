@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.modes import COMMENT, SUBMISSION, PostMode, fields_schema
 from threadtally.operators.captures import both_modes, latest_captures
-from threadtally.operators.english import english_lexicon
+from threadtally.operators.english import english_lemmas, english_stop_words
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import spread
-from threadtally.storage import Folder
+from threadtally.session import prepare
+from threadtally.storage import Folder, Versions
 
 _LOG = logging.getLogger(__name__)
 _CAPTURE = "subreddit STRING, file_week DATE, retrieved_utc BIGINT"
@@ -59,6 +60,9 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        prepare(self.spark)
+
     def path(self, name: str) -> str:
         """Where the named table lies."""
         return f"{self.data_dir}/{name}.parquet"
@@ -88,11 +92,27 @@ class Inputs:
         return both_modes(lambda m: self.posts(m).withColumnRenamed(m.text_column, "post_text"))
 
     def lexicon(self) -> Lexicon:
-        """The folder's lemma dictionary and stop list, or the built-in ones if it has neither."""
-        if not (self.has("lemma_forms") or self.has("stop_words")):
-            _LOG.warning("%s has no word lists; using the small built-in lexicon", self.data_dir)
-            return english_lexicon(self.spark)
-        return Lexicon(self.table("lemma_forms"), self.table("stop_words"))
+        """The folder's lemma dictionary and stop list."""
+        return Lexicon(self.lemma_forms(), self.stop_words())
+
+    def landed_lemmas(self) -> Versions:
+        """The dictionaries that were landed from plain-text lists."""
+        return Versions(Folder(self.spark, self.data_dir) / "lemma_lists")
+
+    def lemma_forms(self) -> DataFrame:
+        """The dictionary landed last, else the table ``lemma_forms``, else the built-in one."""
+        if landed := self.landed_lemmas().newest():
+            return self.spark.read.parquet(f"{landed.uri}/forms")
+        if self.has("lemma_forms"):
+            return self.table("lemma_forms")
+        _LOG.warning("%s has no lemmas; using the few that are built in", self.data_dir)
+        return english_lemmas(self.spark)
+
+    def stop_words(self) -> DataFrame:
+        """The table ``stop_words``, else Spark's English list."""
+        if self.has("stop_words"):
+            return self.table("stop_words")
+        return english_stop_words(self.spark)
 
 
 def lake_name(mode: PostMode) -> str:

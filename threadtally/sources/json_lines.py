@@ -12,6 +12,7 @@ from threadtally.functions.posts import is_post_id
 from threadtally.modes import FIELD_TYPES, MODES, SUBMISSION
 from threadtally.operators.ranking import first_per_group
 from threadtally.operators.reuse import with_computed
+from threadtally.session import prepare
 from threadtally.sources.tables import Table
 from threadtally.sources.warehouse import Warehouse
 
@@ -27,6 +28,7 @@ LINE_QUARANTINE_SCHEMA = (
 
 def with_object(rows: DataFrame, text: str) -> DataFrame:
     """Add ``object``: the parsed text if it is one whole JSON object, else null."""
+    prepare(rows.sparkSession)
     framed = with_computed(rows, "_framed", framed_json(text))
     return with_computed(framed, "object", whole_object("_framed", text)).drop("_framed")
 
@@ -86,9 +88,9 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def newest_lines(lines: DataFrame) -> DataFrame:
+def newest_lines(lines: DataFrame, *within: str) -> DataFrame:
     """The last line of each post. Retries land a post again, at times in a later state."""
-    return first_per_group(lines, POST_KEY, [F.desc("line_id")])
+    return first_per_group(lines, [*POST_KEY, *within], [F.desc("line_id")])
 
 
 def with_shared_shape(posts: DataFrame) -> DataFrame:

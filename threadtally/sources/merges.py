@@ -7,34 +7,73 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtally.functions.posts import id_number
 from threadtally.operators.ranking import first_per_group
 from threadtally.operators.reuse import materialize
 from threadtally.operators.summaries import join_summary
 from threadtally.sources.tables import Table
+from threadtally.sources.warehouse import Warehouse
+
+# Ids rise with time, so a batch meets few ranges. Their number is bounded whatever the ids are.
+_IDS_PER_RANGE = 36**5
+_ID_RANGES = 1_024
+
+
+class IdIndex:
+    """A narrow table that tells in which periods of another table a post's ``id`` may lie.
+
+    It is laid out by ranges of the ids' numbers. An entry is added before its row is written and
+    is never removed, so after a stop the index can name too many periods but never too few.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, table: Table, stored: DataFrame) -> None:
+        """Open the index. A new one starts from the rows that ``table`` has ``stored`` already."""
+        periods = ", ".join(table.schema[column].simpleString() for column in table.period_columns)
+        schema = f"id STRING, {periods.replace(':', ' ')}, id_range INT"
+        self._table = table
+        self._entries = warehouse.table(name, schema, ["id_range"], ["id"])
+        if not table.is_new():
+            self._entries.seed(self._entries_of(stored))
+
+    def record(self, rows: DataFrame) -> None:
+        """Note the places of rows that are about to be written."""
+        append_new(self._entries, self._entries_of(rows), self._entries.schema.names)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The table's rows in just those periods that hold one of the ids of ``rows``."""
+        self._table.recover()
+        entries = stored_matches(self._entries, _with_id_range(rows), ["id_range", "id"])
+        return self._table.read().where(self._table.periods_of(entries).condition())
+
+    def _entries_of(self, rows: DataFrame) -> DataFrame:
+        return _with_id_range(rows).select(self._entries.schema.names).distinct()
 
 
 def stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of the table that is cheap to read and has every row sharing a key with ``rows``.
 
-    Partition columns among the keys prune partitions. Otherwise the range of the first key lets
-    Parquet skip the files that lie outside it.
+    Period columns among the keys prune partitions. Otherwise the range of the first key lets
+    Parquet skip the files that lie outside it. For a post's id, use an ``IdIndex``.
     """
     table.recover()
     stored = table.read()
-    if not table.partitions():
+    if table.is_new():
         return stored.where(F.lit(False))
-    if set(keys) & set(table.partition_by):
-        return stored.where(table.partitions_of(rows.select(*keys)).condition())
+    if set(keys) & set(table.period_columns):
+        return stored.where(table.periods_of(rows.select(*keys)).condition())
     low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
     return stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
 
 
+def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with ``rows``. For few keys they aren't shuffled."""
+    return join_summary(stored, rows.select(*keys).distinct(), keys, "left_semi")
+
+
 def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table's rows that share a key with ``rows``. For few keys the table isn't shuffled."""
+    """The table's rows that share a key with ``rows``."""
     stored = stored_near(table, rows, keys)
-    if not table.partitions():
-        return stored
-    return join_summary(stored, rows.select(*keys).distinct(), keys, "left_semi")
+    return stored if table.is_new() else matching(stored, rows, keys)
 
 
 def unseen_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,16 +86,16 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     table.append(unseen_rows(table, rows, keys))
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Let each row replace all stored rows of its key, in whichever partitions they lie."""
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], stored: DataFrame) -> None:
+    """Let each row replace the ``stored`` rows of its key, in whichever partitions they lie."""
     places = list(dict.fromkeys([*keys, *table.partition_by]))
-    displaced = stored_matches(table, rows, keys).select(places).distinct()
+    displaced = stored.join(rows, list(keys), "left_semi").select(places).distinct()
     table.replace(displaced.unionByName(rows.select(places)), rows)
 
 
-def newer_rows(table: Table, rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The newest row of each key, unless the table has that version or a later one."""
-    stored = stored_matches(table, rows, keys).select(*keys, F.col(version).alias("_stored"))
+def newer_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The newest row of each key, unless that version or a later one is stored."""
+    stored = stored.select(*keys, F.col(version).alias("_stored"))
     newest = first_per_group(rows, keys, [F.desc(version)]).join(stored, list(keys), "left")
     is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
     return newest.where(is_newer).drop("_stored")
@@ -75,3 +114,8 @@ def add_once(table: Table, increments: DataFrame, total: str, batch_id: int) ->
         {total: F.coalesce("_stored", F.lit(0)) + due, "batch_id": F.lit(batch_id).cast("bigint")}
     )
     table.replace(increments.select(keys), updated)
+
+
+def _with_id_range(rows: DataFrame) -> DataFrame:
+    number = F.coalesce(id_number("id"), F.lit(0))
+    return rows.withColumn("id_range", (F.floor(number / _IDS_PER_RANGE) % _ID_RANGES).cast("int"))

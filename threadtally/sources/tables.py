@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from threadtally.operators.summaries import join_summary
+from threadtally.operators.reuse import materialize
+from threadtally.sources.claims import Claim, claimed
 from threadtally.storage import Folder, WorkFolder, own_attempt
 
 # How Spark names the folder of a partition whose value is the empty string.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
-_STAGING = "_staging"
-_PARTITIONS_NOTE = "partitions.json"
+_STAGING, _CLAIMS = "_staging", "_claims"
+_PERIODS_NOTE, _EMPTIED_NOTE = "periods.json", "emptied.json"
 _TO_REPLACE, _TO_APPEND, _PUBLISHED = "TO_REPLACE", "TO_APPEND", "PUBLISHED"
 _SEEDING, _SEEDED = "_SEEDING", "_SEEDED"
 
@@ -38,46 +41,36 @@ def sql_name(name: str) -> str:
 
 
 @dataclass(frozen=True)
-class Partitions:
-    """A set of partitions, given by the values, as text, of some or all partition columns."""
+class Periods:
+    """Some days or weeks of a table, given by the values, as text, of its period columns."""
 
     columns: tuple[str, ...]
     values: frozenset[tuple[str, ...]]
 
     @classmethod
-    def of(cls, columns: Sequence[str], values: Iterable[Sequence[object]]) -> Partitions:
-        """The partitions with the given tuples of values."""
+    def of(cls, columns: Sequence[str], values: Iterable[Sequence[object]]) -> Periods:
+        """The periods with the given tuples of values."""
         return cls(tuple(columns), frozenset(tuple(map(str, value)) for value in values))
 
-    def __bool__(self) -> bool:
-        return bool(self.values)
-
     def condition(self) -> Column:
-        """A filter for these partitions, which Spark applies before it lists any file."""
+        """A filter for these periods, which Spark applies before it lists any file."""
         if not self.values:
             return F.lit(False)
         actual = ", ".join(f"CAST({column} AS STRING)" for column in self.columns)
-        wanted = (", ".join(map(sql_string, value)) for value in sorted(self.values))
-        return F.expr(f"array({actual}) IN ({', '.join(f'array({value})' for value in wanted)})")
-
-    def within(self, other: Partitions) -> Partitions:
-        """Those of these partitions that ``other`` selects."""
-        places = [self.columns.index(column) for column in other.columns]
-        kept = (value for value in self.values if tuple(value[i] for i in places) in other.values)
-        return Partitions.of(self.columns, kept)
-
-    def without(self, other: Partitions) -> Partitions:
-        """Those of these partitions that ``other``, which has the same columns, lacks."""
-        return Partitions(self.columns, self.values - other.values)
+        wanted = ", ".join(sql_string("/".join(value)) for value in sorted(self.values))
+        return F.expr(f"concat_ws('/', {actual}) IN ({wanted})")
 
 
 class Table:
     """An external, partitioned catalog table, created on first use.
 
     File tables have neither DELETE nor MERGE, so a change rewrites the partitions that it
-    touches, and no others. Rows that are carried over exist nowhere else. The new content is
-    therefore staged in full before any partition is overwritten, and the next writer finishes a
-    change that was interrupted. Writers may work at the same time on different partitions.
+    touches. Rows that are carried over exist nowhere else. They are therefore staged with the new
+    rows before any partition is overwritten, and the next writer finishes an interrupted change.
+
+    The partition columns before ``subreddit`` name a period, such as a day or a mode's week. Only
+    periods are ever listed on the driver; their subreddits are matched by joins. Writers of
+    different periods work at the same time, and writers of the same period take turns.
 
     Partition columns must not be null. Files are sorted by ``sort_by``, which lets readers skip
     most of a partition.
@@ -97,175 +90,250 @@ class Table:
         self.spark = spark
         self.name = name
         self.folder = Folder(spark, location)
+        self.schema = StructType.fromDDL(schema)
         self.partition_by = tuple(partition_by)
+        depth = [*partition_by, "subreddit"].index("subreddit", 1)
+        self.period_columns = self.partition_by[:depth]
         self.sort_by = tuple(sort_by)
-        self._create(schema, file_format, {_OVERWRITE_MODE: "dynamic", **(options or {})})
-        self.schema = spark.table(name).schema
+        self._format, self._options = file_format, dict(options or {})
+        self.folder.create()
+        self._declare(name, "dynamic")
+        if f"{_OVERWRITE_MODE}=dynamic" not in self._storage_properties():
+            raise ValueError(f"{name} wasn't made by this library; a write would empty it")
+        if not self.is_new():
+            spark.catalog.recoverPartitions(name)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         self.spark.catalog.refreshTable(self.name)
-        texts = [name for name in self.partition_by if self._type_of(name) == "string"]
-        return self.spark.table(self.name).fillna("", texts)
+        return self._as_declared(self.spark.table(self.name))
 
-    def partitions(self) -> Partitions:
-        """The partitions that the table has."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return Partitions.of(self.partition_by, (_partition_values(path) for (path,) in listed))
+    def is_new(self) -> bool:
+        """Whether the table has no partition at all."""
+        return not self.folder.has_any("*=*")
 
-    def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that rows belong to, by the partition columns that they have."""
-        columns = [column for column in self.partition_by if column in rows.columns]
+    def periods_of(self, rows: DataFrame) -> Periods:
+        """The periods that rows belong to, by the period columns that they have."""
+        columns = [column for column in self.period_columns if column in rows.columns]
         distinct = rows.select(columns).distinct()
         as_text = distinct.select([F.col(column).cast("string") for column in columns])
-        return Partitions.of(columns, as_text.collect())
+        return Periods.of(columns, as_text.collect())
 
     def partition_location(self, *value: object) -> str | None:
-        """The folder of one partition, or None if the table doesn't have it."""
-        if not self.partitions().within(Partitions.of(self.partition_by, [value])):
-            return None
-        return self._detail("Location", self._partition_clause(value))
+        """The folder of a partition or period, or None if the table has nothing there."""
+        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        names = map(naming.getPartitionPathString, self.partition_by, map(str, value))
+        folder = self.folder / "/".join(names)
+        return folder.uri if folder.has_any("[!_.]*") else None
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the table on its first run only, or again if that run stopped while filling it."""
-        if self.folder.has(_SEEDED) or (self.partitions() and not self.folder.has(_SEEDING)):
+        if self.folder.has(_SEEDED):
             return
-        self.folder.write_note(_SEEDING)
-        self.overwrite_partitions(rows)
-        self.folder.write_note(_SEEDED)
+        with self._writing():
+            if not self.folder.has(_SEEDED) and (self.is_new() or self.folder.has(_SEEDING)):
+                self.folder.write_note(_SEEDING)
+                self._insert(rows, overwrite=True)
+            self.folder.write_note(_SEEDED)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. Existing files stay. A stop may leave only some rows added."""
-        self.recover()
-        self._insert(rows, overwrite=False)
+        with self._writing():
+            self._insert(rows, overwrite=False)
 
     def append_all(self, rows: DataFrame) -> None:
         """Like ``append`` for rows that the table lacks, but recovery adds what a stop left out."""
-        self.recover()
-        change = self._stage(rows.select(self.schema.names))
-        change.write_note(_TO_APPEND)
-        self._insert(self._staged_rows(change), overwrite=False)
-        change.write_note(_PUBLISHED)
-        change.remove()
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition that ``rows`` has a row for."""
-        self.recover()
-        self._insert(rows, overwrite=True)
+        with self._writing() as claim, self._change(claim, _TO_APPEND) as change:
+            self._stage(change, rows)
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+    def replace(self, scope: DataFrame, rows: DataFrame, repeatable: bool = False) -> None:
         """Delete the rows that equal a row of ``scope`` in its columns, and add ``rows``.
 
-        ``scope`` needs a partition column. Partitions that end up empty are cleared. A new row
-        outside the scope's partitions fails the change before anything is overwritten.
+        ``scope`` needs the period columns. Partitions that end up empty are cleared. A new row
+        outside the scope's periods fails the change before anything is overwritten.
+
+        Rows are ``repeatable`` if a rerun could compute them without this table. They are written
+        straight to their place where no stored row has to be carried over.
         """
-        wanted = self.partitions_of(scope)
-        if not wanted.columns:
-            raise ValueError(f"The scope must have one of the columns {self.partition_by}")
-        self.recover(wanted)
-        rows = self._confined(rows, wanted)
-        rewritten = self.partitions().within(wanted)
-        if not rewritten:
-            self._insert(rows, overwrite=True)
-            return
-        stored = self.read().where(rewritten.condition())
-        carried = join_summary(stored, scope, scope.columns, "left_anti")
-        change = self._stage(carried.unionByName(rows))
-        change.write_note(_PARTITIONS_NOTE, json.dumps([wanted.columns, sorted(wanted.values)]))
-        change.write_note(_TO_REPLACE)
-        self._publish(change, wanted)
+        if not set(self.period_columns) <= set(scope.columns):
+            raise ValueError(f"The scope must have the columns {self.period_columns}")
+        if self.is_new():
+            with self._writing():
+                if self.is_new():
+                    self._insert(rows, overwrite=True)
+                    return
+        scope = materialize(scope)
+        periods = self.periods_of(scope)
+        rows = self._confined(rows, periods)
+        with self._writing(periods) as claim:
+            stored = self._stored(periods)
+            others = stored.join(scope, scope.columns, "left_anti")
+            if repeatable and others.isEmpty():
+                self._publish(claim, rows, self._emptied(stored, rows))
+                return
+            with self._change(claim, _TO_REPLACE) as change:
+                if self.period_columns == self.partition_by:
+                    emptied = self._emptied(stored, self._stage(change, others.unionByName(rows)))
+                else:
+                    rows = self._stage(change, rows)
+                    emptied = self._emptied(stored, others.unionByName(rows))
+                    changed = stored.join(scope, scope.columns, "left_semi").unionByName(rows)
+                    self._stage(change, self._displaced(others, changed, emptied))
+                change.write_note(_PERIODS_NOTE, json.dumps(sorted(periods.values)))
+                change.write_note(_EMPTIED_NOTE, json.dumps(sorted(emptied.values)))
+
+    def delete(self, scope: DataFrame) -> None:
+        """Delete the rows that equal a row of ``scope`` in its columns, if there are any."""
+        self.replace(scope, self._no_rows(), repeatable=True)
+
+    def recover(self) -> None:
+        """Finish all interrupted changes."""
+        if self._unfinished(None):
+            with self._writing():
+                pass
+
+    @contextmanager
+    def _writing(self, periods: Periods | None = None) -> Iterator[Claim]:
+        """Be the only writer of the periods, or of the whole table, with no change unfinished."""
+        if periods is not None:
+            with claimed(self.folder / _CLAIMS, list(map(repr, periods.values))) as claim:
+                if not self._unfinished(periods):
+                    yield claim
+                    return
+        with claimed(self.folder / _CLAIMS, None) as claim:
+            for change in self._unfinished(None):
+                self._finish(claim, change, resumed=True)
+            yield claim
+
+    @contextmanager
+    def _change(self, claim: Claim, kind: str) -> Iterator[Folder]:
+        """A folder to stage a change in, which is carried out when the block ends."""
+        change = WorkFolder(self.spark, f"{self.folder.uri}/{_STAGING}", "change")
+        try:
+            yield change
+            claim.confirm()
+        except Exception:
+            change.remove()
+            raise
+        change.write_note(kind)
+        self._finish(claim, change)
         change.remove()
 
-    def delete_partitions(self, partitions: Partitions) -> None:
-        """Delete the rows of these partitions. Those that the table lacks are no error."""
-        self.recover(partitions)
-        self._clear(self.partitions().within(partitions))
-
-    def recover(self, partitions: Partitions | None = None) -> None:
-        """Finish interrupted changes: all of them, or those that may touch ``partitions``."""
-        for change in (self.folder / _STAGING).children():
-            if change.has(_PUBLISHED):
-                continue
-            if change.has(_TO_APPEND):
-                self._insert(self._staged_rows(change).exceptAll(self.read()), overwrite=False)
-                change.write_note(_PUBLISHED)
-            elif change.has(_TO_REPLACE):
-                touched = Partitions.of(*json.loads(change.read_note(_PARTITIONS_NOTE)))
-                comparable = partitions is not None and partitions.columns == touched.columns
-                if not comparable or touched.within(partitions):
-                    self._publish(change, touched)
-
-    def _create(self, schema: str, file_format: str, options: Mapping[str, str]) -> None:
-        self.folder.create()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {file_format}"
-            f" OPTIONS ({_sql_options(options)}) PARTITIONED BY ({', '.join(self.partition_by)})"
-            f" LOCATION {sql_string(self.folder.uri)}"
-        )
-        if f"{_OVERWRITE_MODE}=dynamic" not in self._detail("Storage Properties"):
-            raise ValueError(f"{self.name} wasn't made by this library; a write would empty it")
-        if not self.folder.is_empty():
-            self.spark.catalog.recoverPartitions(self.name)
+    def _unfinished(self, periods: Periods | None) -> list[Folder]:
+        """The staged changes that touch the periods. Under a claim, their writers are gone."""
+
+        def touches(change: Folder) -> bool:
+            touched = self._noted(change, _PERIODS_NOTE)
+            return periods is None or bool(touched.values & periods.values)
+
+        return [
+            change
+            for change in (self.folder / _STAGING).children()
+            if not change.has(_PUBLISHED)
+            and (change.has(_TO_APPEND) or (change.has(_TO_REPLACE) and touches(change)))
+        ]
+
+    def _finish(self, claim: Claim, change: Folder, resumed: bool = False) -> None:
+        if change.has(_TO_REPLACE):
+            self._publish(claim, self._staged(change), self._noted(change, _EMPTIED_NOTE))
+        elif resumed:
+            self._insert(self._staged(change).exceptAll(self.read()), overwrite=False)
+        else:
+            self._insert(self._staged(change), overwrite=False)
+        change.write_note(_PUBLISHED)
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
-        ordered = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        insert = f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self._target()}"
-        rows.sparkSession.sql(insert + " SELECT * FROM {ordered}", ordered=ordered)
+    def _publish(self, claim: Claim, rows: DataFrame, emptied: Periods) -> None:
+        claim.confirm()
+        if emptied.values:
+            self._clear(emptied)
+        self._insert(rows, overwrite=True)
 
-    def _confined(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
-        column = partitions.columns[0]
+    def _stored(self, periods: Periods) -> DataFrame:
+        """The periods' rows, from their folders: the catalog may not know what others wrote."""
+        folders = list(filter(None, (self.partition_location(*value) for value in periods.values)))
+        if not folders:
+            return self._no_rows()
+        reader = self.spark.read.options(basePath=self.folder.uri, **self._options)
+        return self._as_declared(reader.load(folders, self._format, self.schema))
+
+    def _emptied(self, stored: DataFrame, remaining: DataFrame) -> Periods:
+        """The periods in which a stored partition would be left without rows."""
+        before, after = (rows.select(*self.partition_by).distinct() for rows in (stored, remaining))
+        return self.periods_of(before.subtract(after))
+
+    def _displaced(self, others: DataFrame, changed: DataFrame, emptied: Periods) -> DataFrame:
+        """The rows outside a change that share a partition with it, or a period to be cleared."""
+        places = materialize(changed.select(*self.partition_by).distinct())
+        beside = others.where(~emptied.condition()).join(places, places.columns, "left_semi")
+        return beside.unionByName(others.where(emptied.condition()))
+
+    def _confined(self, rows: DataFrame, periods: Periods) -> DataFrame:
+        column = periods.columns[0]
         refusal = F.raise_error(f"A row for {self.name} lies outside the partitions being replaced")
-        checked = F.when(partitions.condition(), F.col(column)).otherwise(refusal)
+        checked = F.when(periods.condition(), F.col(column)).otherwise(refusal)
         return rows.withColumn(column, checked).select(self.schema.names)
 
-    def _stage(self, rows: DataFrame) -> WorkFolder:
-        change = WorkFolder(self.spark, f"{self.folder.uri}/{_STAGING}", "change")
-        try:
-            rows.write.parquet(f"{change.uri}/rows")
-        except Exception:
-            change.remove()
-            raise
-        return change
+    def _stage(self, change: Folder, rows: DataFrame) -> DataFrame:
+        rows.select(self.schema.names).write.mode("append").parquet(f"{change.uri}/rows")
+        return self._staged(change)
 
-    def _staged_rows(self, change: Folder) -> DataFrame:
+    def _staged(self, change: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{change.uri}/rows")
 
-    def _publish(self, change: Folder, partitions: Partitions) -> None:
-        rows = self._staged_rows(change)
-        emptied = self.partitions().within(partitions).without(self.partitions_of(rows))
-        self._insert(rows, overwrite=True)
-        self._clear(emptied)
-        change.write_note(_PUBLISHED)
+    def _noted(self, change: Folder, note: str) -> Periods:
+        return Periods.of(self.period_columns, json.loads(change.read_note(note) or "[]"))
 
-    def _clear(self, partitions: Partitions) -> None:
-        # Dropping a partition of an external table would leave its rows in the files.
-        nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
-        for value in sorted(partitions.values):
-            clause = self._partition_clause(value)
-            self.spark.sql(f"INSERT OVERWRITE {self._target()} {clause} SELECT {nulls} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        balanced = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
+        ordered = balanced.sortWithinPartitions(*dict.fromkeys(self.partition_by + self.sort_by))
+        insert = f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {_target(self.name)} BY NAME"
+        rows.sparkSession.sql(insert + " SELECT * FROM {ordered}", ordered=ordered)
 
-    def _target(self) -> str:
-        return f"{self.name} WITH ({_sql_options(own_attempt())})"
+    def _clear(self, periods: Periods) -> None:
+        """Empty whole periods, with one statement for each however many subreddits it has."""
+        # Dropping a partition of an external table would leave its rows in the files, and only a
+        # static overwrite reaches partitions for which it has no rows.
+        twin = f"{self.name.removesuffix('`')}_{uuid.uuid4().hex}`"
+        nulls = ", ".join(["NULL"] * (len(self.schema) - len(periods.columns)))
+        self._declare(twin, "static")
+        try:
+            for value in sorted(periods.values):
+                clause = self._partition_clause(value, *self.partition_by[len(value) :])
+                self.spark.sql(f"INSERT OVERWRITE {_target(twin)} {clause} SELECT {nulls} LIMIT 0")
+        finally:
+            self.spark.sql(f"DROP TABLE {twin}")
+        clauses = ", ".join(map(self._partition_clause, periods.values))
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
+    def _declare(self, name: str, overwrite_mode: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING {self._format}"
+            f" OPTIONS ({_sql_options({_OVERWRITE_MODE: overwrite_mode, **self._options})})"
+            f" PARTITIONED BY ({', '.join(self.partition_by)})"
+            f" LOCATION {sql_string(self.folder.uri)}"
+        )
 
-    def _partition_clause(self, value: Sequence[object]) -> str:
+    def _partition_clause(self, value: Sequence[object], *open_columns: str) -> str:
         literals = (sql_string(part) if part != "" else "NULL" for part in value)
-        return f"PARTITION ({', '.join(map('{} = {}'.format, self.partition_by, literals))})"
+        fixed = map("{} = {}".format, self.partition_by, literals)
+        return f"PARTITION ({', '.join([*fixed, *open_columns])})"
 
-    def _detail(self, label: str, partition_clause: str = "") -> str:
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition_clause}").collect()
-        return next((row.data_type for row in details if row.col_name == label), "")
+    def _storage_properties(self) -> str:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        return next((row.data_type for row in details if row.col_name == "Storage Properties"), "")
 
-    def _type_of(self, column: str) -> str:
-        return self.schema[column].dataType.simpleString()
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        return rows.fillna("", list(self.partition_by)).select(self.schema.names)
 
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(1).select(nulls).where(F.lit(False))
 
-def _sql_options(options: Mapping[str, str]) -> str:
-    return ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in options.items())
+
+def _target(name: str) -> str:
+    return f"{name} WITH ({_sql_options(own_attempt())})"
 
 
-def _partition_values(path: str) -> list[str]:
-    values = [unquote(part.partition("=")[2]) for part in path.split("/")]
-    return ["" if value == EMPTY_PARTITION else value for value in values]
+def _sql_options(options: Mapping[str, str]) -> str:
+    return ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in options.items())

@@ -10,9 +10,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.modes import PostMode, fields_schema
+from threadtally.session import is_single_machine
 from threadtally.sources.tables import Table, sql_name, sql_string
 from threadtally.storage import Folder, scratch_folder
 
+_BY_SUBREDDIT = "_BY_SUBREDDIT"
+
 
 class Warehouse:
     """A catalog database named ``dataset`` whose tables are folders under ``location``.
@@ -20,9 +23,19 @@ class Warehouse:
     Without a location, the database stays where it is or goes where Spark puts new ones. The
     files are the record: a session without a lasting catalog finds the same tables again by
     opening the same location.
+
+    Facts and counts lie in one folder per day, which suits many small subreddits that are loaded
+    together. A warehouse that is created ``by_subreddit`` gives each subreddit its own folder in
+    each day, so that a run for one doesn't rewrite the rows of the others. It remembers that.
     """
 
-    def __init__(self, spark: SparkSession, dataset: str, location: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        dataset: str,
+        location: str | None = None,
+        by_subreddit: bool = False,
+    ) -> None:
         wanted = location and Folder(spark, location).uri
         placement = f"LOCATION {sql_string(wanted)}" if wanted else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(dataset)} {placement}")
@@ -33,6 +46,14 @@ class Warehouse:
         self._opening = threading.Lock()
         if wanted and wanted != self.folder.uri:
             raise ValueError(f"The dataset {dataset} already lies at {self.folder.uri}")
+        on_cluster = not is_single_machine(spark.sparkContext.master)
+        if on_cluster and not wanted and self.folder.uri.startswith("file:"):
+            raise ValueError(f"{self.folder.uri} may be local; name a location that all share")
+        if by_subreddit and not self.folder.has(_BY_SUBREDDIT):
+            if self.folder.has_any("*_{facts,wordcounts}"):
+                raise ValueError(f"The dataset {dataset} already has tables that are split by day")
+            self.folder.write_note(_BY_SUBREDDIT)
+        self._within_days = ["subreddit"] if self.folder.has(_BY_SUBREDDIT) else []
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -64,13 +85,14 @@ class Warehouse:
     def facts(self, mode: PostMode) -> Table:
         """The mode's posts, partitioned by the day of their creation."""
         schema = f"subreddit STRING, {fields_schema(mode.fact_fields)}, {mode.date_column} DATE"
-        return self.table(f"{mode.name}_facts", schema, [mode.date_column], ["subreddit", "id"])
+        layout = [mode.date_column, *self._within_days]
+        return self.table(f"{mode.name}_facts", schema, layout, ["subreddit", "id"])
 
     def wordcounts(self, mode: PostMode) -> Table:
         """The mode's daily term counts, partitioned by day."""
         schema = f"subreddit STRING, word STRING, wordcount BIGINT, {mode.date_column} DATE"
-        name = f"{mode.name}_wordcounts"
-        return self.table(name, schema, [mode.date_column], ["subreddit", "word"])
+        layout = [mode.date_column, *self._within_days]
+        return self.table(f"{mode.name}_wordcounts", schema, layout, ["subreddit", "word"])
 
     def point(
         self, name: str, location: str | None, schema: str, partition_by: Sequence[str] = ()

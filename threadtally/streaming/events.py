@@ -115,9 +115,8 @@ def _with_day(posts: DataFrame) -> DataFrame:
 def _affected_sessions(stored: Table, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored sessions within reach of the batch, and each author's span of time to rebuild."""
     stored.recover()
-    arrivals = batch.groupBy("author").agg(
-        F.min("created_utc").alias("first"), F.max("created_utc").alias("last")
-    )
+    span = F.min("created_utc").alias("first"), F.max("created_utc").alias("last")
+    arrivals = materialize(batch.groupBy("author").agg(*span))
     (earliest_day,) = batch.agg(utc_date(F.min("created_utc") - SESSION_GAP_SECONDS)).first()
     outdated = (
         stored.read()

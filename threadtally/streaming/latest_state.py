@@ -17,7 +17,14 @@ from threadtally.sources.json_lines import (
     rejected,
     with_shared_shape,
 )
-from threadtally.sources.merges import append_new, newer_rows, stored_matches, upsert
+from threadtally.sources.merges import (
+    IdIndex,
+    append_new,
+    matching,
+    newer_rows,
+    stored_matches,
+    upsert,
+)
 from threadtally.sources.warehouse import Warehouse
 from threadtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -56,12 +63,16 @@ def stream_archive_to_lake(
     schema = ", ".join([*map(" ".join, _LAKE_COLUMNS.items()), "line_id BIGINT"])
     lake = warehouse.table("live_lake", schema, ["post_mode", "week_start", "subreddit"], ["id"])
     quarantine = warehouse.table("live_quarantine", LINE_QUARANTINE_SCHEMA, ["file_week"])
+    index = IdIndex(warehouse, "live_lake_ids", lake, lake.read())
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         checked = materialize(check_lines(batch))
         append_new(quarantine, rejected(checked), ["line_id"])
         posts = with_week(with_shared_shape(accepted(checked))).select(lake.schema.names)
-        upsert(lake, materialize(newer_rows(lake, posts, POST_KEY, "line_id")), POST_KEY)
+        stored = matching(index.near(posts), posts, POST_KEY)
+        newer = materialize(newer_rows(stored, posts, POST_KEY, "line_id"))
+        index.record(newer)
+        upsert(lake, newer, POST_KEY, stored)
 
     lines = read_stream(Inputs(spark, data_dir), "archive_lines", pace)
     run_stream(lines, merge, warehouse, "live_lake", pace)
@@ -77,9 +88,13 @@ def stream_fact_upsert(
     """Keep a dated submission table current. An older capture that arrives later is ignored."""
     warehouse = warehouse or Warehouse.scratch(spark)
     facts = warehouse.table("live_facts", _FACTS_SCHEMA, ["submission_date"], ["id"])
+    index = IdIndex(warehouse, "live_facts_ids", facts, facts.read())
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(facts, materialize(newer_rows(facts, batch, ["id"], "retrieved_utc")), ["id"])
+        stored = matching(index.near(batch), batch, ["id"])
+        newer = materialize(newer_rows(stored, batch, ["id"], "retrieved_utc"))
+        index.record(newer)
+        upsert(facts, newer, ["id"], stored)
 
     captures = read_stream(Inputs(spark, data_dir), "lake_submissions", pace)
     dated = as_facts(captures, SUBMISSION, "retrieved_utc")
@@ -102,17 +117,20 @@ def stream_wordcount_by_date(
     """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     titles = warehouse.table("live_titles", _TITLES_SCHEMA, ["week_start"], ["id"])
+    index = IdIndex(warehouse, "live_titles_ids", titles, titles.read())
     counts, lexicon = warehouse.wordcounts(SUBMISSION), inputs.lexicon()
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        newer = materialize(newer_rows(titles, batch, ["id"], "retrieved_utc"))
-        changed = newer.unionByName(stored_matches(titles, newer, ["id"]))
+        stored = matching(index.near(batch), batch, ["id"])
+        newer = materialize(newer_rows(stored, batch, ["id"], "retrieved_utc"))
+        changed = newer.unionByName(stored.join(newer, "id", "left_semi"))
         weeks = changed.select(*WEEKLY).distinct()
         others = stored_matches(titles, weeks, WEEKLY).join(newer, "id", "left_anti")
         recounted = daily_wordcounts(others.unionByName(newer), SUBMISSION, lexicon, rules)
         # The titles go last: once they are stored, a repeat of the batch finds nothing newer.
-        counts.replace(week_days(weeks, SUBMISSION), recounted)
-        upsert(titles, newer, ["id"])
+        counts.replace(week_days(weeks, SUBMISSION), recounted, repeatable=True)
+        index.record(newer)
+        upsert(titles, newer, ["id"], stored)
 
     captures = with_week(read_stream(inputs, "lake_submissions", pace))
     run_stream(captures.select(titles.schema.names), merge, warehouse, "live_titles", pace)

@@ -15,15 +15,17 @@ from threadtally.catalog import QUERIES
 from threadtally.modes import MODES
 from threadtally.operators.english import english_lexicon
 from threadtally.operators.term_counts import DEFAULT_RULES
+from threadtally.plans.ingest.dumps import import_csv_files
 from threadtally.plans.wordcounts.daily import count_parquet
 from threadtally.session import build_session
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.landing import land_csv_files, land_json_files
+from threadtally.sources.lemma_lists import land_lemma_list
 from threadtally.sources.warehouse import Warehouse
 
 Settings = TypeVar("Settings")
 
-_LANDERS = {"json": land_json_files, "csv": land_csv_files}
+_LANDERS = {"json": land_json_files, "csv": land_csv_files, "lemmas": land_lemma_list}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -46,8 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadtally", description="Forum analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    _add_land(commands.add_parser("land", help="Take JSON-lines or CSV files into a data folder."))
-    _add_count(commands.add_parser("count", help="Count the terms of any Parquet of posts."))
+    _add_land(commands.add_parser("land", help="Take files of posts or lemmas into a data folder."))
+    _add_import(commands.add_parser("import", help="Split CSV files of any size into weeks."))
+    _add_count(commands.add_parser("count", help="Count the terms of weekly Parquet files."))
     for name, query in QUERIES.items():
         about = inspect.getdoc(query)
         _add_query(commands.add_parser(name, help=about.split("\n")[0], description=about), query)
@@ -64,16 +67,32 @@ def _add_land(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=land)
 
 
+def _add_import(command: argparse.ArgumentParser) -> None:
+    def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        return import_csv_files(args.files, _warehouse(spark, args), args.mode, args.subreddit)
+
+    command.add_argument("files", help="a file, folder or pattern")
+    command.add_argument("--subreddit", default="", help="default: as each file's path says")
+    command.add_argument("--mode", required=True, choices=[mode.name for mode in MODES])
+    _add_parameter(command, "warehouse", None)
+    _add_output(command)
+    command.set_defaults(run=run)
+
+
 def _add_count(command: argparse.ArgumentParser) -> None:
     def count(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         lexicon = Inputs(spark, args.lexicon).lexicon() if args.lexicon else english_lexicon(spark)
         warehouse, rules = _warehouse(spark, args), _settings(args, DEFAULT_RULES)
-        return count_parquet(args.input, lexicon, warehouse, args.subreddit, args.mode, rules)
+        return count_parquet(
+            args.input, lexicon, warehouse, args.subreddit, args.mode, rules, args.start, args.end
+        )
 
-    command.add_argument("--input", required=True, help="a weekly Parquet file or a whole lake")
+    command.add_argument("--input", required=True, help="a weekly Parquet file or a folder of them")
     command.add_argument("--subreddit", nargs="+", default=(), help="default: all")
     command.add_argument("--mode", required=True, choices=[mode.name for mode in MODES])
-    command.add_argument("--lexicon", help="a folder with lemma_forms and stop_words")
+    command.add_argument("--start", default="", help="the first Sunday; default: as the files say")
+    command.add_argument("--end", default="", help="the Sunday after the last week")
+    command.add_argument("--lexicon", help="a data folder with lemmas and stop words")
     _add_parameter(command, "warehouse", None)
     _add_parameter(command, "rules", DEFAULT_RULES)
     _add_output(command)
@@ -98,6 +117,7 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: object)
     if name == "warehouse":
         command.add_argument("--dataset", help="the database to write to; default: a trial run")
         command.add_argument("--location", help="the dataset's folder; default: Spark's choice")
+        command.add_argument("--by-subreddit", action="store_true", help="split a new one's days")
     elif dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
             _add_parameter(command, field, value)
@@ -106,7 +126,8 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: object)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", default=default, help=f"default: {default or 'all'}")
     else:
-        command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+        about = "default: not stated" if default == "" else f"default: {default}"
+        command.add_argument(flag, type=type(default), default=default, help=about)
 
 
 def _add_output(command: argparse.ArgumentParser) -> None:
@@ -134,7 +155,7 @@ def _value(spark: SparkSession, args: argparse.Namespace, parameter: inspect.Par
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if args.dataset:
-        return Warehouse(spark, args.dataset, args.location)
+        return Warehouse(spark, args.dataset, args.location, args.by_subreddit)
     if args.location:
         raise SystemExit("--location needs --dataset")
     return Warehouse.scratch(spark)

@@ -29,7 +29,10 @@ def land_json_files(inputs: Inputs, files: str) -> None:
 
 
 def land_csv_files(inputs: Inputs, files: str) -> None:
-    """Add each file, whatever its suffix, as one row of ``csv_files``."""
+    """Add each file, whatever its suffix, as one row of ``csv_files``.
+
+    A row can't exceed 2 GB. ``import_csv_files`` takes files of any size.
+    """
     texts = _read(inputs, files, whole=True).withColumnRenamed("value", "csv_text")
     _append_new_files(inputs, "csv_files", "file_id", texts)
 
@@ -37,9 +40,9 @@ def land_csv_files(inputs: Inputs, files: str) -> None:
 def _read(inputs: Inputs, files: str, whole: bool) -> DataFrame:
     return inputs.spark.read.text(files, wholetext=whole, recursiveFileLookup=True).select(
         "value",
-        _path_part("subreddit").alias("subreddit"),
-        _path_part("post_mode").alias("post_mode"),
-        parse_date(_path_part("file_week")).alias("file_week"),
+        path_part("subreddit").alias("subreddit"),
+        path_part("post_mode").alias("post_mode"),
+        parse_date(path_part("file_week")).alias("file_week"),
         F.col("_metadata.file_name"),
         F.col("_metadata.file_path").alias("source_path"),
         F.col("_metadata.file_modification_time").alias("source_time"),
@@ -47,7 +50,8 @@ def _read(inputs: Inputs, files: str, whole: bool) -> DataFrame:
     )
 
 
-def _path_part(name: str) -> Column:
+def path_part(name: str) -> Column:
+    """The ``subreddit``, ``post_mode`` or ``file_week`` that the path of a row's file tells."""
     path = _decoded(F.col("_metadata.file_path"))
     folder = f"/{name}=([^/]+)/"
     from_folder = _decoded(F.replace(F.regexp_extract(path, folder, 1), F.lit(EMPTY_PARTITION)))

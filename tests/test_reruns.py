@@ -16,6 +16,8 @@ from tests.support import (
 )
 from threadtally.modes import SUBMISSION
 from threadtally.operators.parallel import side_by_side
+from threadtally.plans.ingest.lake import captures_table
+from threadtally.plans.loads.deletions import purge_deleted_content
 from threadtally.plans.loads.facts import (
     append_new_facts,
     load_comment_facts,
@@ -80,6 +82,21 @@ def test_repair_rewrites_only_days_with_a_repeated_key(spark, tmp_path, warehous
     assert before & data_files(table) == {path for path in before if str(day(1)) in path}
 
 
+def test_a_stopped_purge_is_finished_and_leaves_no_trace(spark, tmp_path, warehouse):
+    captures = [submission("a", author="gone"), submission("b", subreddit="bonds")]
+    captures.append(captures[0] | {"author": "[deleted]", "retrieved_utc": 2**31})
+    data_dir = write_tables(tmp_path / "data", lake_submissions=captures)
+    lake = captures_table(warehouse, SUBMISSION)
+    lake.seed(Inputs(spark, data_dir).captures(SUBMISSION))
+    before = data_files(lake)
+    with stopped_at("submission_captures"):
+        purge_deleted_content(spark, data_dir, warehouse)
+    purge_deleted_content(spark, data_dir, warehouse)
+    assert before & data_files(lake) == {path for path in before if "bonds" in path}
+    authors = spark.read.parquet(lake.folder.uri).select("author")
+    assert sorted(tuples(authors)) == [("[deleted]",), ("[deleted]",), ("ann",)]
+
+
 def test_a_weekly_run_can_be_retried_after_a_stop_at_each_stage(spark, awkward_dir, warehouse):
     for table in ["submission_lake", "submission_facts", "submission_wordcounts"]:
         with stopped_at(table):
@@ -90,14 +107,19 @@ def test_a_weekly_run_can_be_retried_after_a_stop_at_each_stage(spark, awkward_d
 
 
 def test_a_run_for_one_subreddit_leaves_the_others(spark, awkward_dir, empty_dir, warehouse):
-    others = tuples(weekly_run(spark, awkward_dir, warehouse).where("subreddit != 'stocks'"))
-    assert others
-    assert_same_rows(tuples(weekly_run(spark, empty_dir, warehouse, ["stocks"])), others)
-
-
-def test_a_backfill_equals_its_weeks_run_at_the_same_time(spark, larger_sample_dir, warehouse):
-    """This needs each post's lines to agree on its week, which the awkward ones don't."""
-    data_dir, singly = larger_sample_dir, Warehouse.scratch(spark)
+    weekly_run(spark, awkward_dir, warehouse)
+    tables = [warehouse.facts(SUBMISSION), warehouse.wordcounts(SUBMISSION)]
+    others = [tuples(table.read().where("subreddit != 'stocks'")) for table in tables]
+    assert all(others)
+    assert weekly_run(spark, empty_dir, warehouse, ["stocks"]).isEmpty()
+    for table, expected in zip(tables, others):
+        assert_same_rows(tuples(table.read()), expected)
+
+
+@pytest.mark.parametrize("data", ["larger_sample_dir", "awkward_dir"])
+def test_a_backfill_equals_its_weeks_run_at_the_same_time(spark, request, data, warehouse):
+    """Among the awkward lines are some that put one post into two weeks."""
+    data_dir, singly = request.getfixturevalue(data), Warehouse.scratch(spark)
     side_by_side(
         spark,
         lambda: backfill_weeks(spark, data_dir, warehouse, "2022-03-06", "2022-03-20"),

@@ -1,14 +1,14 @@
 """Every job and report by name, as the command line offers them."""
 
 from threadtally.plans.collection import cursors, paging, pulls
-from threadtally.plans.community import activity, mentions, people, posts
+from threadtally.plans.community import activity, audiences, mentions, people, posts
 from threadtally.plans.estimates import distinct_counts, distributions
 from threadtally.plans.graphs import replies, words
 from threadtally.plans.ingest import archives, flat_files, lake
-from threadtally.plans.loads import facts, upkeep
+from threadtally.plans.loads import deletions, facts, upkeep
 from threadtally.plans.models import meanings, predictions, term_shapes
 from threadtally.plans.quality import history, lake_checks
-from threadtally.plans.schedule import resume, weekly
+from threadtally.plans.schedule import resume, stated_weeks, weekly
 from threadtally.plans.trends import rankings, series
 from threadtally.plans.wordcounts import daily, phrases, stages, vocabularies
 from threadtally.streaming import events, joins, latest_state, sliding_words
@@ -41,9 +41,11 @@ _ALL = (
     facts.upsert_submission_facts,
     upkeep.delete_date_range,
     upkeep.repair_stored_wordcounts,
+    deletions.purge_deleted_content,
     resume.resume_unfinished_weeks,
     weekly.weekly_run,
     weekly.backfill_weeks,
+    stated_weeks.rerun_stated_weeks,
     daily.wordcount_by_date,
     daily.comment_wordcount_by_date,
     daily.wordcount_refresh,
@@ -79,6 +81,7 @@ _ALL = (
     mentions.cashtag_mentions,
     people.author_leaderboard,
     people.author_retention,
+    audiences.subreddit_audience_overlap,
     posts.top_posts_by_week,
     posts.repeated_titles,
     posts.thread_activity,

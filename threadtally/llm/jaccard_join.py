@@ -48,7 +48,7 @@ _PAIRS_AT_ONCE = 1 << 17
 class Tiling:
     """The average size of one side of a tile. It bounds a task's memory, not the result."""
 
-    signatures: int = 1_024
+    signatures: int = 512
     texts: int = 512
     text_bytes: int = 3 << 20
 
@@ -76,6 +76,8 @@ def jaccard_join(
             F.first("bytes").alias("bytes"),
             F.first("signature").alias("signature"),
         )
+        # A short stand-in for the key in the many rows of the bands. Writing it out fixes it.
+        .withColumn("number", F.monotonically_increasing_id())
     )
     candidates = _in_cells(_in_shared_buckets(texts, similarity), tiling)
     requests = materialize(_surviving_requests(candidates, similarity, tiling))
@@ -132,7 +134,7 @@ def _in_shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for band in range(similarity.bands)
     ]
     texts = texts.where("signature IS NOT NULL")
-    entries = texts.select("node", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    entries = texts.select("*", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("home"))
@@ -140,13 +142,13 @@ def _in_shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     crowded = (
         join_summary(entries, shared, ["bucket"])
-        .groupBy("node")
+        .groupBy("number")
         .agg(
             F.collect_list(F.struct("band", "bucket", "size")).alias("buckets"),
             F.min("home").alias("home"),
         )
     )
-    return materialize(crowded.join(texts.drop("digest"), "node"))
+    return materialize(crowded.join(texts.drop("digest"), "number"))
 
 
 def _in_cells(candidates: DataFrame, tiling: Tiling) -> DataFrame:

@@ -16,7 +16,8 @@ def prose(seed, n_words, per_line=12):
     """Sentences of random words, one to a line. Different seeds share no phrase."""
     chance = random.Random(seed)
     words = ["".join(chance.choices(string.ascii_lowercase, k=5)) for _ in range(n_words)]
-    return "\n".join(" ".join(words[at : at + per_line]) + "." for at in range(0, n_words, per_line))
+    lines = (words[at : at + per_line] for at in range(0, n_words, per_line))
+    return "\n".join(" ".join(line) + "." for line in lines)
 
 
 def words_of(text):

@@ -22,7 +22,7 @@ _AFTER_ALL_UTF8 = b"\xff"
 def with_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Repeat each row for each distinct ``prefix`` that its ``key`` starts with, which is added.
 
-    Nulls match nothing. The driver learns only which lengths occur among the prefixes.
+    Nulls match nothing. All that is collected is which lengths occur among the prefixes.
     """
     prefixes = prefixes.select("prefix", F.length("prefix").alias("length")).dropna().distinct()
     (occurring,) = prefixes.agg(F.sort_array(F.collect_set("length"))).first()

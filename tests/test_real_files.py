@@ -56,7 +56,7 @@ def test_a_lemma_list_becomes_the_dictionary_and_can_be_replaced(spark, tmp_path
     file = tmp_path / "lemmas.txt"
     file.write_bytes("\r\n".join(entries + rejected).encode())
     dictionary = land_lemma_list(inputs, str(file))
-    assert_same_rows(tuples(dictionary), [("lay", "lay", 2), ("lies", "lie", 1), ("Laid", "lay", 1)])
+    assert sorted(tuples(dictionary)) == [("Laid", "lay", 1), ("lay", "lay", 2), ("lies", "lie", 1)]
     set_aside = spark.read.parquet(f"{inputs.landed_lemmas().newest().uri}/rejected")
     assert_same_rows(tuples(set_aside), [(text,) for text in rejected])
 

@@ -69,7 +69,7 @@ class Table:
     rows before any partition is overwritten, and the next writer finishes an interrupted change.
 
     The partition columns before ``subreddit`` name a period, such as a day or a mode's week. Only
-    periods are ever listed on the driver; their subreddits are matched by joins. Writers of
+    periods are ever collected into a list; their subreddits are matched by joins. Writers of
     different periods work at the same time, and writers of the same period take turns.
 
     Partition columns must not be null. Files are sorted by ``sort_by``, which lets readers skip

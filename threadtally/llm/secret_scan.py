@@ -97,10 +97,7 @@ def train_secret_model(
     are left out, and other nulls count as empty. Without any label, the model removes nothing.
     """
     findings = findings.selectExpr("value", "path", "before", "after", "is_secret AS label")
-    order = [F.xxhash64(F.lit(seed), *findings.columns), *findings.columns]
-    secrets = findings.where("label").orderBy(order).limit(max_rows // 2)
-    harmless = findings.where("NOT label").orderBy(order).limit(max_rows // 2)
-    sample = secrets.union(harmless).repartition(1).sortWithinPartitions(order)
+    sample = _balanced_sample(findings, max_rows // 2, seed)
     examples = materialize(sample.select(_features(dictionary).alias("features"), "label"))
     forest = ALWAYS if examples.isEmpty() else fit_forest(examples, n_trees, depth, seed)
     return SecretModel(forest, tuple(dictionary))
@@ -120,6 +117,19 @@ def scan_secrets(
     return scored.where(F.col("score") >= min_score)
 
 
+def _balanced_sample(findings: DataFrame, per_label: int, seed: int) -> DataFrame:
+    """Each label's findings of least hash, in one partition and in a fixed order."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), *findings.columns), F.lit(2**53)) / 2**53
+    n_secrets, n_harmless = findings.selectExpr("count_if(label)", "count_if(NOT label)").first()
+    # Without this cut, every task would send its own best rows to the one that takes the limit.
+    n_alike = F.when(F.col("label"), n_secrets).otherwise(n_harmless)
+    near = materialize(findings.where(draw * n_alike < 2 * per_label).hint("rebalance"))
+    order = [draw, *findings.columns]
+    secrets = near.where("label").orderBy(order).limit(per_label)
+    harmless = near.where("NOT label").orderBy(order).limit(per_label)
+    return secrets.union(harmless).repartition(1).sortWithinPartitions(order)
+
+
 def _features(dictionary: Sequence[str]) -> Column:
     value = or_empty("value")
     length = F.greatest(F.length(value), F.lit(1))

@@ -15,11 +15,12 @@ from pyspark.sql.types import StructType
 
 from threadtally.operators.reuse import materialize
 from threadtally.sources.claims import Claim, claimed
-from threadtally.storage import Folder, WorkFolder, own_attempt
+from threadtally.storage import Folder, WorkFolder, java_class, own_attempt
 
 # How Spark names the folder of a partition whose value is the empty string.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_FOLDER_NAMING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _STAGING, _CLAIMS = "_staging", "_claims"
 _PERIODS_NOTE, _EMPTIED_NOTE = "periods.json", "emptied.json"
@@ -121,7 +122,7 @@ class Table:
 
     def partition_location(self, *value: object) -> str | None:
         """The folder of a partition or period, or None if the table has nothing there."""
-        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        naming = java_class(self.spark, _FOLDER_NAMING)
         names = map(naming.getPartitionPathString, self.partition_by, map(str, value))
         folder = self.folder / "/".join(names)
         return folder.uri if folder.has_any("[!_.]*") else None
@@ -258,8 +259,10 @@ class Table:
 
     def _emptied(self, stored: DataFrame, remaining: DataFrame) -> Periods:
         """The periods in which a stored partition would be left without rows."""
-        before, after = (rows.select(*self.partition_by).distinct() for rows in (stored, remaining))
-        return self.periods_of(before.subtract(after))
+        before = stored.select(*self.partition_by, F.lit(False).alias("_remains"))
+        both = before.union(remaining.select(*self.partition_by, F.lit(True)))
+        fates = both.groupBy(*self.partition_by).agg(F.max("_remains").alias("_remains"))
+        return self.periods_of(fates.where("NOT _remains"))
 
     def _displaced(self, others: DataFrame, changed: DataFrame, emptied: Periods) -> DataFrame:
         """The rows outside a change that share a partition with it, or a period to be cleared."""

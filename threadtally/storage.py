@@ -11,6 +11,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -21,12 +22,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _EARLY_CLEANUP: ContextVar[ExitStack | None] = ContextVar("early_cleanup", default=None)
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM, found in one call instead of one for each part of its name."""
+    return getattr(spark._jvm, name)
+
+
 class Folder:
     """A folder that holds small bookkeeping files beside the data that Spark writes."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path = java_class(spark, "org.apache.hadoop.fs.Path")(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
         self.uri: str = self._path.toString()
@@ -40,7 +46,7 @@ class Folder:
 
     def has_any(self, pattern: str) -> bool:
         """Whether the folder exists and holds a file or folder whose name fits a glob pattern."""
-        fits = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        fits = java_class(self.spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return self._files.exists(self._path) and len(self._files.listStatus(self._path, fits)) > 0
 
     def has(self, name: str) -> bool:

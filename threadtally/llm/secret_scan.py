@@ -44,6 +44,8 @@ _PATH_CUES = (
     r"\.env|config|settings|secret|credential|\.(ini|ya?ml|properties|tf)$",
     r"lock|\.sum$|\.min\.|vendor|changelog",
 )
+# How the keys of some widely used services begin.
+_KEY_PREFIXES = "^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|eyJ)"
 _SEPARATORS = r"""[\s"'`=:,;@?&|()\[\]{}<>]+"""
 _CANDIDATE = r"^(?:[!-~]{16,}+|(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])[!-~]{8,}+)\z"
 
@@ -152,6 +154,7 @@ def _features(dictionary: Sequence[str]) -> Column:
         transitions("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"),
         transitions("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         transitions(r"(.)(?=\1)"),
+        value.rlike(_KEY_PREFIXES),
         *(has(words, cue) for words in neighbours for cue in _NEIGHBOUR_CUES),
         *(has(F.col("path"), cue) for cue in _PATH_CUES),
     ]

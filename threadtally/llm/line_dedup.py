@@ -48,8 +48,9 @@ def keep_bitmaps(
     lines = materialize(texts.mapInArrow(partial(_hash_lines, min_chars), _LINES))
     lines = lines.withColumn("holder", F.coalesce(id_of("key"), F.lit(_BELOW_ALL_IDS)))
     order = ["hash", F.desc("holder"), "position", "key.content"]
+    # The row's place in its file lets the ranges cut even through the repeats of one document.
     streamed = materialize(
-        lines.repartitionByRange(*order)
+        lines.repartitionByRange(*order, "_metadata.row_index")
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_stream, min_documents), f"{_LINES}, holder BIGINT, open BOOLEAN")
     )

@@ -218,6 +218,8 @@ class Table:
             raise
         change.write_note(kind)
         self._finish(claim, change)
+        # This marker goes first, or a half-removed change could be taken for an unfinished one.
+        change.remove_note(kind)
         change.remove()
 
     def _unfinished(self, periods: Periods | None) -> list[Folder]:

@@ -107,6 +107,10 @@ class WorkFolder(Folder):
         """Remove the folder and what this run put into it."""
         self._files.delete(self._path, True)
 
+    def remove_note(self, name: str) -> None:
+        """Remove a small file that this run wrote into the folder."""
+        self._files.delete(self._path.suffix(f"/{name}"), False)
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._files.deleteOnExit(self._path)

@@ -41,10 +41,11 @@ def or_empty(column: str) -> Column:
 def attach(docs: DataFrame, decisions: DataFrame, key: Column | None = None) -> DataFrame:
     """Give each row the other columns of the one decision with its ``key``, or nulls.
 
-    Those columns replace any of the same name.
+    Those columns replace any of the same name. Decisions grow with the corpus and look far smaller
+    on disk than they are in memory, so they are never broadcast.
     """
     link = unused_name()
-    decisions = decisions.withColumnRenamed("key", link)
+    decisions = decisions.withColumnRenamed("key", link).hint("merge")
     docs = docs.withColumn(link, document_key() if key is None else key)
     replaced = [column for column in decisions.columns if column != link]
     return docs.drop(*replaced).join(decisions, link, "left").drop(link)

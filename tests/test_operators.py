@@ -15,10 +15,10 @@ from threadtally.operators.connectivity import connected_components, roots_and_d
 from threadtally.operators.cooccurrence import SHORT_TEXT_WORDS, cooccurring_words
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.medians import histogram_with_middle
+from threadtally.operators.neighbours import nearest_words
 from threadtally.operators.page_rank import page_rank
 from threadtally.operators.parallel import side_by_side
 from threadtally.operators.ranking import top_per_group, with_preceding
-from threadtally.operators.word_vectors import nearest_words
 from threadtally.plans.wordcounts.stages import title_terms
 from threadtally.sources.inputs import Inputs
 
@@ -107,14 +107,14 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert sorted(row[1] for row in members.collect()) == [list(range(151)), list(range(500, 540))]
 
 
-def test_nearest_words_are_exact(spark):
+def test_close_neighbours_are_all_found_and_ranked(spark):
     dense = np.random.default_rng(4).normal(size=(300, 6))
     rows = [(str(n), list(range(6)), vector.tolist()) for n, vector in enumerate(dense)]
     vectors = frame(spark, "word STRING, axes ARRAY<INT>, weights ARRAY<DOUBLE>", rows)
     unit = dense / np.linalg.norm(dense, axis=1, keepdims=True)
     closest = np.argsort(-unit @ unit.T, axis=1)
     expected = [(str(n), rank, str(closest[n, rank])) for n in range(300) for rank in (1, 2)]
-    assert_same_rows(tuples(nearest_words(vectors, 2).drop("similarity")), expected)
+    assert_same_rows(tuples(nearest_words(vectors, 6, 2).drop("similarity")), expected)
 
 
 def test_a_failing_job_doesnt_abandon_those_beside_it(spark):

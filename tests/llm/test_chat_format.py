@@ -69,5 +69,15 @@ def test_long_and_odd_conversations_are_read_back_whole(spark):
         assert_same_rows(tuples(read_back(parts).drop("formatted_chars")), expected)
 
 
+def test_a_part_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1, 2, 3], 2: [3, 4], 3: [0] * 5, 4: [9, 10], 5: [0, None], None: [None]}
+    rows = [(conv_id, turn, None, None) for conv_id, turns in numbers.items() for turn in turns]
+    parts = format_chats(frame(spark, SCHEMAS["conversations"], rows), part_turns=4)
+    expected = [(1, True), (4, True), (None, True), *[(2, False), (3, False), (5, False)] * 2]
+    assert_same_rows(tuples(parts.select("conv_id", "is_whole")), expected)
+    counts = [(conv_id, len(turns)) for conv_id, turns in numbers.items()]
+    assert_same_rows(tuples(read_back(parts).select("conv_id", "n_turns")), counts)
+
+
 def test_no_turns_give_no_rows(spark):
     assert read_back(format_chats(frame(spark, SCHEMAS["conversations"], []))).collect() == []

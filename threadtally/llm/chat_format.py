@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
 from functools import partial
-from itertools import count, groupby, islice
+from itertools import chain, count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,14 +21,16 @@ from pyspark.sql.types import StructType
 
 from threadtally.llm.chat_grammar import INSTRUCTION_TEMPLATE, ChatTemplate, unescape
 from threadtally.llm.documents import or_empty
+from threadtally.operators.reuse import materialize
 
 PART_TURNS = 256
 
 _ROWS_PER_BATCH = 200
-_PARTS = (
+_CONTENT = (
     "conv_id BIGINT, part STRUCT<band: BIGINT, piece: BIGINT>, text STRING,"
-    " loss_spans ARRAY<STRUCT<start: INT, end: INT>>, n_escaped BIGINT"
+    " loss_spans ARRAY<STRUCT<start: INT, end: INT>>"
 )
+_PARTS = f"{_CONTENT}, n_escaped BIGINT, is_whole BOOLEAN"
 _DIGESTS = (
     "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,"
     " formatted_chars BIGINT"
@@ -44,7 +46,8 @@ def format_chats(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per ``part``.
 
     A part has at most ``part_turns`` turns, its ``text``, the ``loss_spans`` of what the
-    ``loss_roles`` say, in code points from 0 with the end left out, and ``n_escaped`` turns.
+    ``loss_roles`` say, in code points from 0 with the end left out, and ``n_escaped`` turns. It
+    ``is_whole`` if its conversation has no other part.
 
     A null text or role is empty. Null turns come last, ties go by role and then text, and repeated
     rows are repeated turns. Rows without an id are one conversation. Other columns are ignored.
@@ -56,6 +59,13 @@ def format_chats(
         or_empty("text").alias("text"),
         "turn",
     )
+    # A row without a role goes ahead of the turns of each conversation that fits one part.
+    heralds = (
+        rows.groupBy("conv_id")
+        .agg(F.min("band").alias("band"), F.max("band").alias("last"), F.count("*").alias("turns"))
+        .where((F.col("band") == F.col("last")) & (F.col("turns") <= part_turns))
+    )
+    rows = rows.unionByName(heralds.select("conv_id", "band"), allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "band").sortWithinPartitions(
         "conv_id", "band", "turn", "role", "text"
     )
@@ -66,30 +76,42 @@ def read_back(parts: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -
     """Audit formatted chats: what each conversation's text and mask hold, as counts and digests.
 
     ``turns_sha256`` covers each parsed turn's role and text, each followed by a line feed.
-    ``loss_sha256`` covers the unescaped text under the mask. A digest has to be taken in order, so
-    a conversation's parts stream through one task, one at a time.
+    ``loss_sha256`` covers the unescaped text under the mask. Whole conversations are read where
+    they lie. A digest has to be taken in order, so the parts of a longer one stream through one
+    task, one at a time.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    rows = ordered.select("conv_id", "text", "loss_spans")
-    return _map_rows(rows, partial(_digest, template), _DIGESTS)
+    rows = parts.select("is_whole", "conv_id", "part", "text", "loss_spans")
+    outcome = f"done STRUCT<{_DIGESTS}>, rest STRUCT<{_CONTENT}>"
+    read = materialize(_map_rows(rows, partial(_digest_whole, template), outcome))
+    done, rest = (read.where(F.isnotnull(name)).select(f"{name}.*") for name in read.columns)
+    ordered = rest.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return done.union(_map_rows(ordered, partial(_digest, template), _DIGESTS))
 
 
 def _render(
     template: ChatTemplate, loss_roles: set[str], part_turns: int, rows: Iterable[tuple]
 ) -> Iterator[tuple]:
     for (conv_id, band), in_band in groupby(rows, itemgetter(0, 1)):
-        pieces = count()
-        while turns := [row[2:4] for row in islice(in_band, part_turns)]:
+        first, pieces = next(in_band), count()
+        is_whole = first[2] is None
+        said = in_band if is_whole else chain([first], in_band)
+        while turns := [row[2:4] for row in islice(said, part_turns)]:
             text, spans, n_escaped = template.render(turns)
             learned = [span for (role, _), span in zip(turns, spans) if role in loss_roles]
-            yield conv_id, (band, next(pieces)), text, learned, n_escaped
+            yield conv_id, (band, next(pieces)), text, learned, n_escaped, is_whole
+
+
+def _digest_whole(template: ChatTemplate, rows: Iterable[tuple]) -> Iterator[tuple]:
+    for row in rows:
+        is_whole, part = row[0], row[1:]
+        yield (next(_digest(template, [part])), None) if is_whole else (None, part)
 
 
 def _digest(template: ChatTemplate, rows: Iterable[tuple]) -> Iterator[tuple]:
     for conv_id, parts in groupby(rows, itemgetter(0)):
         said, learned = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for _, text, spans in parts:
+        for _, _, text, spans in parts:
             turns, _ = template.parse(text)
             masked = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
             said.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())

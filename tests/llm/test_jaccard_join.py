@@ -7,11 +7,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import documents, odd_rows, prose, tiny_batches, with_clashes, words_of
 from tests.support import assert_same_rows, read_table, tuples
+from threadtally.llm import jaccard_join as joining
 from threadtally.llm.jaccard_join import Tiling, jaccard_join, keep_one_per_class
-from threadtally.llm.minhash import Similarity, prune, signature_matrix, signatures
+from threadtally.llm.minhash import Similarity, near_consensus, prune, signature_matrix, signatures
 from threadtally.llm.queries import similar_documents
 
 SHOWN = ["doc_id", "class_id", "n_links"]
@@ -51,13 +54,57 @@ def families():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(5, 4, 2_000)], ids=["whole", "tiled"])
+def crowd(seed, size, most_edits):
+    """Variants of one text, each with some of its words replaced."""
+    chance, texts = random.Random(seed), []
+    for number in range(size):
+        words = prose(seed, 150).split()
+        for at in chance.sample(range(150), chance.randint(1, most_edits)):
+            words[at] = f"edit{number}"
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize(
+    "tiling",
+    [Tiling(), Tiling(5, 4, 2_000), Tiling(5, 4, 2_000, crowd=1)],
+    ids=["whole", "tiled", "crowded"],
+)
 def test_links_and_classes_are_those_of_all_pairs(spark, tiling):
     with tiny_batches(spark, 23):
         found = jaccard_join(documents(spark, families()), tiling=tiling).select(SHOWN)
         assert_same_rows(tuples(found), brute_force(families()))
 
 
+def test_cliques_keep_their_links_to_copies_and_to_looser_texts(spark):
+    texts = [*crowd(1, 150, most_edits=3), *crowd(2, 60, most_edits=1)]
+    rows = [*enumerate(texts + texts[::7]), (3, texts[3]), (None, texts[-1])]
+    found = jaccard_join(documents(spark, rows), tiling=Tiling(16, 16, crowd=8)).select(SHOWN)
+    assert_same_rows(tuples(found), brute_force(rows))
+
+
+def test_no_pair_of_a_tight_crowd_is_visited(spark, monkeypatch):
+    in_tiles, sent = joining._in_tiles, []
+
+    def counting(*arguments):
+        sent.append(in_tiles(*arguments).count())
+        return in_tiles(*arguments)
+
+    monkeypatch.setattr(joining, "_in_tiles", counting)
+    found = jaccard_join(documents(spark, enumerate(crowd(3, 1_000, most_edits=1))))
+    assert_same_rows(tuples(found.select(SHOWN)), [(n, 0, 999) for n in range(1_000)])
+    assert sent == [0]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(51, 60)), min_size=4, max_size=12))
+def test_texts_near_the_consensus_are_similar_to_each_other(cuts):
+    texts = [" ".join(prose(6, 60).split()[start:end]) for start, end in cuts]
+    is_tight = near_consensus(pa.array(texts), set(texts[:3]), Similarity())
+    tight = [shingles(text) for text, chosen in zip(texts, is_tight) if chosen]
+    assert all(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(tight, 2))
+
+
 def test_the_sample_corpus_matches_all_pairs(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_table(sample_dir, "documents")]
     assert_same_rows(tuples(similar_documents(spark, sample_dir)), brute_force(rows))

@@ -61,6 +61,13 @@ def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return _filter_by_keys(docs, listed, "left_anti")
 
 
+def with_texts(listed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to each listed ``key`` the ``text`` of its document, however often that is repeated."""
+    texts = only(docs.select("doc_id", "text"), listed)
+    texts = texts.select(document_key().alias("key"), "text").dropDuplicates(["key"])
+    return texts.join(listed, "key")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Evaluate a struct once per row and add its fields, which replace columns of their names."""
     holder = unused_name()

@@ -9,8 +9,9 @@ This is BayesLSH-Lite (Satuluri and Parthasarathy, 2012), laid out so that pairs
 4. Only texts with a surviving partner are fetched. They meet in tiles again, where their shingles
    are compared exactly, and each leaves with its number of links and one text of its class.
 
-No bucket or class is capped. The work on n different texts that are all alike is quadratic, as it
-must be to count their links, but it is spread over tiles of bounded size.
+No bucket or class is capped. In a crowd of near copies, the texts that are provably all alike form
+a clique (see ``cliques``), whose inner pairs are counted and never visited. Only pairs with a text
+outside the clique cost work, which is spread over tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -35,7 +36,16 @@ from threadtally.llm.batches import (
     text_portions,
     whole_groups,
 )
-from threadtally.llm.documents import KEY_TYPE, document_key, id_of, only, unused_name, without
+from threadtally.llm.cliques import find_cliques
+from threadtally.llm.documents import (
+    KEY_TYPE,
+    document_key,
+    id_of,
+    only,
+    unused_name,
+    with_texts,
+    without,
+)
 from threadtally.llm.minhash import Similarity, prune, signature_matrix, signatures, similar_pairs
 from threadtally.operators.connectivity import connected_components
 from threadtally.operators.reuse import materialize
@@ -46,11 +56,15 @@ _PAIRS_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class Tiling:
-    """The average size of one side of a tile. It bounds a task's memory, not the result."""
+    """The average size of one side of a tile, and the texts beyond which a group is a crowd.
+
+    They bound a task's memory and work, not the result.
+    """
 
     signatures: int = 512
     texts: int = 512
     text_bytes: int = 3 << 20
+    crowd: int = 256
 
 
 DEFAULT_SIMILARITY = Similarity()
@@ -79,9 +93,11 @@ def jaccard_join(
         # A short stand-in for the key in the many rows of the bands. Writing it out fixes it.
         .withColumn("number", F.monotonically_increasing_id())
     )
-    candidates = _in_cells(_in_shared_buckets(texts, similarity), tiling)
+    candidates = _in_shared_buckets(texts, similarity)
+    cliques = find_cliques(docs, candidates, similarity, tiling.crowd)
+    candidates = materialize(_in_cells(_with_cliques(candidates, cliques), tiling))
     requests = materialize(_surviving_requests(candidates, similarity, tiling))
-    verified = materialize(_verify(docs, requests, similarity))
+    verified = materialize(_verify(docs, requests, similarity)).unionByName(cliques.drop("clique"))
     linked = texts.select("digest", "node", "copies").join(_classes(verified), "node", "left")
     outcome = linked.select(
         "digest",
@@ -151,6 +167,14 @@ def _in_shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(crowded.join(texts.drop("digest"), "number"))
 
 
+def _with_cliques(candidates: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Give each clique a home of its own. Any other text is a ``clique`` by itself."""
+    known = candidates.join(cliques.select("node", "clique").hint("merge"), "node", "left")
+    known = known.withColumn("is_tight", F.isnotnull("clique"))
+    home = F.when(F.col("is_tight"), F.xxhash64("home")).otherwise(F.col("home"))
+    return known.withColumns({"home": home, "clique": F.coalesce("clique", "number")})
+
+
 def _in_cells(candidates: DataFrame, tiling: Tiling) -> DataFrame:
     """Cut each home into cells, whose texts are few and short enough to be compared at once."""
     load = F.greatest(F.count("*") / tiling.texts, F.sum("bytes") / tiling.text_bytes)
@@ -159,20 +183,51 @@ def _in_cells(candidates: DataFrame, tiling: Tiling) -> DataFrame:
     return join_summary(candidates, homes, ["home"]).withColumn("cell", cell)
 
 
-def _surviving_requests(candidates: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
-    """Each text that has partners left after pruning, with the ``partners``' cells."""
-    members = candidates.select("node", "copies", "cell", "signature", F.inline("buckets"))
-    blocks = F.ceil(F.col("size") / tiling.signatures)
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).select(
-        "*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+def _in_tiles(candidates: DataFrame, tiling: Tiling) -> DataFrame:
+    """Cut each bucket into blocks, and send each block to a ``tile`` with every other.
+
+    A bucket's largest clique is its core if it fills the bucket or is a crowd. The core has the
+    last blocks for itself. They meet only the others, so a bucket that is all core has no tile.
+    """
+    carried = ["node", "copies", "clique", "cell", "signature"]
+    members = candidates.select(*carried, "is_tight", F.inline("buckets"))
+    cores = (
+        members.where("is_tight")
+        .groupBy("bucket", "size", F.col("clique").alias("core"))
+        .agg(F.count("*").alias("core_size"))
+        .where((F.col("core_size") > tiling.crowd) | (F.col("core_size") == F.col("size")))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("core_size", "core")).alias("largest"))
+        .select("bucket", "largest.*")
     )
-    tiles = members.select(
+    may_have_core = F.col("is_tight") | (F.col("size") > tiling.crowd)
+    members = join_summary(members.where(may_have_core), cores, ["bucket"], "left").unionByName(
+        members.where(~may_have_core), allowMissingColumns=True
+    )
+
+    core_size, draw = F.coalesce("core_size", F.lit(0)), F.xxhash64("node")
+    inner = F.ceil(core_size / tiling.signatures)
+    outer = F.ceil((F.col("size") - core_size) / tiling.signatures)
+    in_core = F.col("clique") == F.col("core")
+    blocked = members.withColumns(
+        {
+            "block": F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)),
+            "meets": F.when(in_core, outer).otherwise(outer + inner),
+        }
+    )
+    sent = blocked.where("meets > 0").withColumn("other", F.expr("explode(sequence(0, meets - 1))"))
+    return sent.select(
         F.struct("band", "bucket", *_both_sides("block", "other")).alias("tile"),
         (F.col("block") > F.col("other")).alias("is_right"),
-        *["node", "copies", "cell", "signature"],
+        *carried,
     )
+
+
+def _surviving_requests(candidates: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
+    """Each text with partners outside its clique after pruning, and the ``partners``' cells."""
     survivors = (
-        tiles.repartition("tile")
+        _in_tiles(candidates, tiling)
+        .repartition("tile")
         .sortWithinPartitions("tile.bucket", "tile", "is_right")
         .mapInArrow(
             partial(_prune_tiles, similarity, similarity.pruning_steps()),
@@ -190,11 +245,13 @@ def _prune_tiles(
         values = signature_matrix(batch["signature"])
         in_bands = values.reshape(len(batch), similarity.bands, -1).transpose(2, 1, 0)
         bands = numbered(*in_bands.reshape(similarity.band_values, -1)).reshape(-1, len(batch))
-        own_band = as_numpy(batch["tile"].field("band"))
+        own_band, clique = as_numpy(batch["tile"].field("band")), as_numpy(batch["clique"])
         cells, cell = np.unique(as_numpy(batch["cell"]), return_inverse=True)
         requests = np.empty(0, np.int64)
         for left, right in _pairs_in_tiles(batch):
-            left, right = prune(values, *_first_met(bands, own_band, left, right), steps)
+            is_open = clique[left] != clique[right]
+            left, right = _first_met(bands, own_band, left[is_open], right[is_open])
+            left, right = prune(values, left, right, steps)
             wanted = [requests, left * len(cells) + cell[right], right * len(cells) + cell[left]]
             requests = as_numpy(pa.array(np.concatenate(wanted)).unique())
         row, partner = np.divmod(requests, len(cells))
@@ -227,9 +284,7 @@ def _first_met(
 
 def _verify(docs: DataFrame, requests: DataFrame, similarity: Similarity) -> DataFrame:
     """For each text and tile, its ``links`` there and the least text that it is connected to."""
-    texts = only(docs.select("doc_id", "text"), requests)
-    texts = texts.select(document_key().alias("key"), "text").dropDuplicates(["key"])
-    sent = texts.join(requests, "key").select("*", F.explode("partners").alias("partner"))
+    sent = with_texts(requests, docs).select("*", F.explode("partners").alias("partner"))
     tile = F.struct(*_both_sides("cell", "partner")).alias("tile")
     return (
         sent.select(tile, "key", "copies", "cell", "text")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -48,13 +49,18 @@ class Similarity:
         """The length of a signature."""
         return self.bands * self.band_values
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, so that a pair exactly at it isn't lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def least_matches(self, compared: int) -> int:
         """The fewest matches among so many values with which a pair isn't pruned.
 
         From a uniform prior, m matches in n values make the similarity Beta(m + 1, n - m + 1). It
         reaches t with the probability that n + 1 trials at t have at most m successes.
         """
-        trials, chance = compared + 1, Fraction(self.threshold).limit_denominator(10**6)
+        trials, chance = compared + 1, self.ratio
         posterior = accumulate(
             math.comb(trials, m) * chance**m * (1 - chance) ** (trials - m) for m in range(trials)
         )
@@ -112,9 +118,7 @@ def prune(
 def similar_pairs(texts: pa.Array, similarity: Similarity) -> np.ndarray:
     """Whether each two of some texts with words are similar. Words are compared, not hashes."""
     n_texts = len(texts)
-    columns, owner = Words(pc.utf8_lower(texts)).windows(similarity.shingle_words)
-    cells = np.sort(numbered(*columns).astype(np.int64) * n_texts + owner)
-    shingle, owner = np.divmod(cells[np.diff(cells, prepend=-1) > 0], n_texts)
+    shingle, owner = _shingle_sets(texts, similarity)
     sizes = np.bincount(owner, minlength=n_texts)
 
     # Shingles that one text or all texts have need no column of the incidence matrix.
@@ -124,11 +128,34 @@ def similar_pairs(texts: pa.Array, similarity: Similarity) -> np.ndarray:
     common = np.full((n_texts, n_texts), np.count_nonzero(holders == n_texts), np.int64)
     width = _MATRIX_CELLS // n_texts
     for start in range(0, np.count_nonzero(tells), width):
-        part = slice(*np.searchsorted(column, [start, start + width]))
-        incidence = np.zeros((n_texts, column[part][-1] - start + 1), np.float32)
-        incidence[owner[part], column[part] - start] = 1
+        some = slice(*np.searchsorted(column, [start, start + width]))
+        incidence = np.zeros((n_texts, column[some][-1] - start + 1), np.float32)
+        incidence[owner[some], column[some] - start] = 1
         common += (incidence @ incidence.T).astype(np.int64)
 
     np.fill_diagonal(common, 0)
-    ratio = Fraction(similarity.threshold).limit_denominator(10**6)
-    return common * ratio.denominator >= (sizes[:, None] + sizes - common) * ratio.numerator
+    part, whole = similarity.ratio.as_integer_ratio()
+    return common * whole >= (sizes[:, None] + sizes - common) * part
+
+
+def near_consensus(texts: pa.Array, models: Collection[str], similarity: Similarity) -> np.ndarray:
+    """Which texts are so near the shingles that most models have that any two are similar.
+
+    If a text lacks m of those p shingles and has e others, two texts have at least p - m - m' in
+    common and at most p + e + e' together. That reaches t if 2 (m + t e) <= (1 - t) p for both.
+    """
+    every = pa.concat_arrays([pa.array(list(models), texts.type), texts])
+    shingle, owner = _shingle_sets(every, similarity)
+    is_agreed = 2 * np.bincount(shingle, owner < len(models)) > len(models)
+    agreed = np.count_nonzero(is_agreed)
+    lacking = agreed - np.bincount(owner[is_agreed[shingle]], minlength=len(every))
+    others = np.bincount(owner[~is_agreed[shingle]], minlength=len(every))
+    part, whole = similarity.ratio.as_integer_ratio()
+    return (2 * (whole * lacking + part * others) <= (whole - part) * agreed)[len(models) :]
+
+
+def _shingle_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a shingle's number and a text that has it, ordered by shingle."""
+    columns, owner = Words(pc.utf8_lower(texts)).windows(similarity.shingle_words)
+    cells = np.sort(numbered(*columns).astype(np.int64) * len(texts) + owner)
+    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))

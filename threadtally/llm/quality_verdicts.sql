@@ -23,21 +23,35 @@ WITH texts AS MATERIALIZED (
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n, 0) AS n_repeat_words
     FROM texts LEFT JOIN covered USING (row_id)
+), ledger AS (
+    SELECT *, list_sum(list_transform([
+        n_words < 50,
+        100 * n_repeat_words > 50 * n_words,
+        word_chars NOT BETWEEN 3 * n_words AND 10 * n_words,
+        10 * n_symbols > n_words,
+        5 * len(list_filter(words, lambda w: regexp_matches(w, '\pL'))) < 4 * n_words,
+        2 * len(list_filter(
+            words, lambda w: regexp_matches(w, '\p{Lu}') AND NOT regexp_matches(w, '\p{Ll}')
+        )) > n_words,
+        2 * n_dup_lines > n_lines,
+        10 * len(list_filter(
+            lines, lambda line: regexp_matches(line, '^\s*([•‣◦▪·]|[-*]\s+\S)')
+        )) > 9 * n_lines,
+        10 * len(list_filter(
+            lines, lambda line: regexp_matches(line, '(\.\.\.|…)\s*$')
+        )) > 3 * n_lines,
+        10 * n_dup_lines > 3 * n_lines,
+        100 * len(list_filter(
+            lines, lambda line: regexp_matches(line, '[.!?。！？]["''”’»)]*\s*$')
+        )) < 12 * n_lines,
+        n_words > 100000,
+        len(list_filter(words, lambda w: regexp_full_match(
+            lower(w), '[[:punct:]]*(idiots?|imbecile|losers?|morons?|scum|stupid)[[:punct:]]*'
+        ))) > 0
+    ], lambda failed, place: failed::BIGINT << (place - 1)))::BIGINT AS failed_rules
+    FROM measured
 )
+-- The base policy enforces the first two rules, and the standard policy the first nine.
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-       NOT base_failed
-           AND word_chars BETWEEN 3 * n_words AND 10 * n_words
-           AND 10 * n_symbols <= n_words
-           AND 2 * n_dup_lines <= n_lines
-           AND 5 * len(list_filter(words, lambda w: regexp_matches(w, '\pL'))) >= 4 * n_words
-           AND 2 * len(list_filter(
-               words, lambda w: regexp_matches(w, '\p{Lu}') AND NOT regexp_matches(w, '\p{Ll}')
-           )) <= n_words
-           AND 10 * len(list_filter(
-               lines, lambda line: regexp_matches(line, '^\s*([•‣◦▪·]|[-*]\s+\S)')
-           )) <= 9 * n_lines
-           AND 10 * len(list_filter(
-               lines, lambda line: regexp_matches(line, '(\.\.\.|…)\s*$')
-           )) <= 3 * n_lines AS kept
-FROM measured
+       failed_rules % 4 > 0 AS base_failed, failed_rules % 512 = 0 AS kept, failed_rules
+FROM ledger

@@ -78,12 +78,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, and judge it by the base rules and by the standard policy."""
+    """Measure every document, and judge it by the base rules and by the standard policy.
+
+    ``failed_rules`` also shows the rules that the policy doesn't enforce, such as that on insults.
+    """
     ledger = apply_policy(with_ledger(read_table(spark, data_dir, "documents")))
     return ledger.select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         fails(BASE_POLICY.rules).alias("base_failed"),
         "kept",
+        "failed_rules",
     )
 
 

@@ -73,6 +73,21 @@ def test_teasers_and_small_print_beside_the_headed_text_are_left_out():
     assert main_text(page) == TEXT
 
 
+def test_highlighted_code_keeps_its_comments():
+    code = "<pre><code>x = 1 <span class='token comment'># one</span></code></pre>"
+    assert main_text(f"<div>{STORY}{code}</div>") == f"{TEXT}\n\nx = 1 # one"
+
+
+def test_the_anchor_of_a_heading_does_not_make_it_noise():
+    headings = "<h2 id='related-work'>Related work</h2><h2 class='comments-title'>9 replies</h2>"
+    assert main_text(f"<div>{STORY}{headings}</div>") == f"{TEXT}\n\nRelated work"
+
+
+@pytest.mark.parametrize("name", ["commentlist", "disqus_thread", "respond", "adsbygoogle"])
+def test_names_from_blog_software_mark_noise(name):
+    assert main_text(f"<div>{STORY}<div class='{name}'>{f'<p>{OTHER}' * 9}</div></div>") == TEXT
+
+
 def test_references_are_decoded_and_blocks_tidied():
     page = "<P title='a>b'> caf&eacute; &amp;lt; 1 < 2\n\t<b>bo</b>ld<br>&#x1F642;<p><b>open<p>next"
     assert main_text(page) == "café &lt; 1 < 2 bold 🙂\n\nopen\n\nnext"

@@ -28,13 +28,14 @@ _NOISE_TAGS = frozenset(
 )
 # Words in a class, id or role that mark an element as no part of the article.
 _NOISE_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement alert banner breadcrumb breadcrumbs comment"
+    " commentlist comments complementary consent contentinfo cookie cookies copyright dialog"
+    " disclaimer disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter"
+    " notice pager pagination popup promo related replies reply respond share sharing sidebar"
+    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _STATE_NAMES = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
@@ -49,7 +50,7 @@ class _Node(Element):
 
     chars = link_chars = tags = link_tags = 0
     density = density_sum = 0.0
-    is_noise = has_main = has_title = has_prose = False
+    is_noise = in_code = has_main = has_title = has_prose = False
     # The nearest article or main element, and the container below with the largest density sum.
     region: _Node | None = None
     densest: _Node | None = None
@@ -95,6 +96,7 @@ def _count(nodes: list[_Node]) -> list[_Node]:
     body, page_chars = nodes[0], sum(node.own_chars for node in nodes)
     for node in nodes[1:]:
         node.region = node if node.tag in ("article", "main") else node.parent.region
+        node.in_code = node.tag in ("pre", "code") or node.parent.in_code
     for node in reversed(nodes[1:]):
         node.chars += node.own_chars
         node.link_chars = node.chars if node.tag == "a" else node.link_chars
@@ -122,8 +124,7 @@ def _is_noise(node: _Node, page_chars: int) -> bool:
     if node.attributes:
         if _HIDDEN.search(node.attributes) or "hidden" in _QUOTED.sub("", node.attributes).split():
             return True
-        listed = _STATE_NAMES.sub("", " ".join(_NAMES.findall(node.attributes)))
-        names = {word.lower() for word in _NAME_WORDS.findall(listed)}
+        names = _names(node)
     if node.tag in _NOISE_TAGS or (node.tag == "header" and not node.region):
         return True
     is_named_noise = names & _NOISE_NAMES or ("header" in names and not node.region)
@@ -132,6 +133,18 @@ def _is_noise(node: _Node, page_chars: int) -> bool:
     return bool(is_named_noise or node.tag == "form") and not is_wrapper
 
 
+def _names(node: _Node) -> set[str]:
+    """The words with which an element states its part in the page.
+
+    Inside code they name syntax instead, and a heading's id only repeats the heading.
+    """
+    if node.in_code:
+        return set()
+    ignored = "id" if node.tag in _HEADINGS else None
+    values = (value for key, value in _NAMES.findall(node.attributes) if key.lower() != ignored)
+    return {word.lower() for word in _NAME_WORDS.findall(_STATE_NAMES.sub("", " ".join(values)))}
+
+
 def _score(nodes: list[_Node]) -> list[_Node]:
     link_share = nodes[0].link_chars / (nodes[0].chars or 1)
     for node in reversed(nodes):

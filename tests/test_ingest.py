@@ -248,3 +248,20 @@ def test_a_repeated_key_costs_no_post_in_any_session(spark, tmp_path):
     lines = extract_posts_to_archive(session, data_dir).orderBy("id").collect()
     expected = json.loads(answer["response_text"])["data"]
     assert [json.loads(row.json_text) for row in lines] == expected
+
+
+def test_cut_emoji_and_long_integers_are_archived_as_they_came(spark, tmp_path):
+    # The damaged texts are made up for the test.
+    big = 10**42 + 1
+    texts = ["x\ud83d", "\ude00\ud83d", "\\\ud83d", "\\ud83d", "🙂", "\uffffd83d", f"\uffff#{big}"]
+    values = [*texts, big, [-big, 1e-7, big, 0.5], f'", {big}]', {"\ud83d": big, "\\": big}]
+    posts = [api_post(f"{place:02}", media=value) for place, value in enumerate(values)]
+    unescaped, broken = page(2, 1, [api_post("y", media="MARK#1")]), page(3, 1, [api_post("z")])
+    unescaped["response_text"] = unescaped["response_text"].replace("MARK", "\uffff")
+    broken["response_text"] = f"{{{big}: 1, {broken['response_text'][1:]}"
+    pages = [page(1, 1, posts), unescaped, broken]
+    data_dir = write_tables(tmp_path, api_pulls=[pull(1)], api_pages=pages)
+    lines = extract_posts_to_archive(spark, data_dir).orderBy("id").collect()
+    expected = [*posts, api_post("y", media="\uffff#1")]
+    assert [json.loads(row.json_text) for row in lines] == expected
+    assert all(row.json_text.isascii() for row in lines)

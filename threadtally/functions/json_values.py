@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 
 from threadtally.functions import ColumnOrName, as_column
 
+# A noncharacter that marks, inside a JSON string, a value that must be written back as it came.
+_MARK = "\uffff"
+_FRAGILE_ESCAPE = r"\\(?<!\\\\)((?:\\\\)*+)u((?i:d[89a-f][0-9a-f]{2}|ffff))"
+_LONG_INTEGER = r"-?[1-9][0-9]{38,}+(?=\s*+[,\]}])"
+_OTHER_TOKEN = rf"""[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG_INTEGER})[0-9-][0-9.eE+-]*+"""
+
 
 def framed_json(text: ColumnOrName) -> Column:
     """Parse the text as the first element of an array whose second is the text's checksum.
@@ -74,13 +80,28 @@ def json_type(value: ColumnOrName) -> Column:
     )
 
 
+def shielded_json(text: ColumnOrName) -> Column:
+    """The JSON text, with marked strings in place of what parsing would damage.
+
+    A variant turns half a surrogate pair, as in a cut emoji, into ``?`` and rounds an integer of
+    over 38 digits. ``ascii_json`` puts both back. Valid text stays valid, and broken text broken.
+    """
+    marked = F.replace(text, F.lit(_MARK), F.lit(f"{_MARK}ffff"))
+    marked = F.regexp_replace(marked, _FRAGILE_ESCAPE, f"$1{_MARK}$2")
+    up_to_integer = rf"\G((?:{_OTHER_TOKEN})*+)({_LONG_INTEGER})"
+    quoted = F.regexp_replace(marked, up_to_integer, f'$1"{_MARK}#$2"')
+    return F.when(as_column(text).rlike("[0-9]{39}"), quoted).otherwise(marked)
+
+
 def ascii_json(value: ColumnOrName) -> Column:
-    """The value as one line of JSON with sorted keys, and with all but ASCII escaped."""
+    """A value parsed from ``shielded_json``, as one line of ASCII JSON with sorted keys."""
 
     def escaped(run: Column) -> Column:
         code_units = F.lower(F.hex(F.encode(run, "UTF-16BE")))
         escapes = F.regexp_replace(code_units, "....", r"\\u$0")
         return F.when(F.octet_length(run) == F.length(run), run).otherwise(escapes)
 
-    runs = F.regexp_extract_all(F.to_json(value), F.lit(r"\p{ASCII}+|\P{ASCII}+"), 0)
+    text = F.regexp_replace(F.to_json(value), f'"{_MARK}#([0-9-]+)"', "$1")
+    text = F.replace(text, F.lit(_MARK), F.lit(r"\u"))
+    runs = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{ASCII}+"), 0)
     return F.array_join(F.transform(runs, escaped), "")

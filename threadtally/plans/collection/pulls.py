@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.functions.dates import WEEK, midnight_utc, utc_date, utc_week
-from threadtally.functions.json_values import ascii_json, string_member
+from threadtally.functions.json_values import ascii_json, shielded_json, string_member
 from threadtally.operators.captures import both_modes, with_week
 from threadtally.operators.range_counts import distinct_ids_in_ranges
 from threadtally.operators.ranking import first_per_group
@@ -30,8 +30,9 @@ def extract_posts_to_archive(
     """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     pulls = with_bounds(inputs.table("api_pulls"))
+    pages = inputs.raw("api_pages").withColumn("response_text", shielded_json("response_text"))
     received = (
-        page_posts(inputs.raw("api_pages"))
+        page_posts(pages)
         .join(pulls, "pull_id")
         .where("created_utc >= start_utc AND created_utc < end_utc")
     )

@@ -253,7 +253,8 @@ def test_a_repeated_key_costs_no_post_in_any_session(spark, tmp_path):
 def test_cut_emoji_and_long_integers_are_archived_as_they_came(spark, tmp_path):
     # The damaged texts are made up for the test.
     big = 10**42 + 1
-    texts = ["x\ud83d", "\ude00\ud83d", "\\\ud83d", "\\ud83d", "🙂", "\uffffd83d", f"\uffff#{big}"]
+    texts = ["x\ud83d", "\ude00\ud83d", "\\\ud83d", "\\ud83d", "🙂"]
+    texts += ["\uffffd83d", f"\uffff#{big}"]
     values = [*texts, big, [-big, 1e-7, big, 0.5], f'", {big}]', {"\ud83d": big, "\\": big}]
     posts = [api_post(f"{place:02}", media=value) for place, value in enumerate(values)]
     unescaped, broken = page(2, 1, [api_post("y", media="MARK#1")]), page(3, 1, [api_post("z")])

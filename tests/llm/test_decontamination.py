@@ -35,13 +35,28 @@ def shown(findings):
     return tuples(findings.orderBy("key").drop("key"))
 
 
-@pytest.mark.parametrize("limit", [1 << 20, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("limit", [1 << 20, 512, 0], ids=["broadcast", "sieved", "one slot"])
 def test_hits_are_merged_into_spans(spark, benchmark, limit):
     findings = find_contamination(documents(spark, ROWS), benchmark, max_broadcast_bytes=limit)
     assert_no_python(findings)
     assert shown(findings) == FINDINGS
 
 
+def test_a_large_benchmark_loses_no_hit_and_shuffles_few_clean_windows(spark, monkeypatch):
+    sieve, passed = decontamination._sieved, []
+
+    def watched(*arguments):
+        passed.append(sieve(*arguments))
+        return passed[-1]
+
+    monkeypatch.setattr(decontamination, "_sieved", watched)
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, prose(1, 2_000))])
+    docs = documents(spark, [(1, prose(1, 2_000)), (2, prose(2, 10_000))])
+    findings = find_contamination(docs, benchmark, max_broadcast_bytes=64_000)
+    assert shown(findings) == [(1, 2_000, 2_000, [(1, 2_000)], ["1"]), (1, 10_000, 0, [], [])]
+    assert passed[0].where("key.id = 2").count() < 100
+
+
 def test_equal_hashes_are_no_hit_without_equal_words(spark, benchmark, monkeypatch):
     hashed = decontamination.F.xxhash64
     monkeypatch.setattr(decontamination, "_window_hash", lambda words: hashed(words) % 2)

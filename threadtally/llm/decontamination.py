@@ -20,6 +20,9 @@ from threadtally.operators.reuse import materialize, with_computed
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 128 << 20
 
+# What one slot of the sieve takes in a broadcast hash table, and where its bits lie in a hash.
+_SLOT_BYTES = 64
+_BIT_OFFSETS = (40, 46, 52, 58)
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
@@ -52,18 +55,21 @@ def find_contamination(
     ``n_hit`` is their total length, and ``items`` are the sorted ids of the items found. A null
     text has no words, and an empty benchmark hits nothing. Other columns are ignored.
 
-    Windows that take more than ``max_broadcast_bytes`` are joined by a shuffle, to the same result.
+    If the windows take more than ``max_broadcast_bytes``, a sieve of that size is broadcast in
+    their place, and what passes it is joined by a shuffle. The result is the same.
     """
     known = materialize(benchmark_windows(benchmark, width))
     widths, n_bytes = known.agg(F.collect_set(F.size("window")), F.sum(_row_bytes())).first()
+    windows = _document_windows(docs, widths)
     if (n_bytes or 0) <= max_broadcast_bytes:
         known = F.broadcast(known)
+    else:
+        windows = _sieved(windows, known, max_broadcast_bytes)
 
     is_marker = F.col("first") == 0
     is_hit = ~is_marker & (F.col("seen") == F.col("window"))
     found = (
-        _document_windows(docs, widths)
-        .join(known, "hash", "left")
+        windows.join(known, "hash", "left")
         .where(is_marker | F.col("window").isNotNull())
         .groupBy("key", "n_words")
         .agg(
@@ -134,6 +140,23 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     return windows.withColumn("hash", marker_hash.otherwise(_window_hash("seen")))
 
 
+def _sieved(windows: DataFrame, known: DataFrame, max_bytes: int) -> DataFrame:
+    """The markers, every window with a known hash, and few others.
+
+    The sieve is a blocked Bloom filter: a hash sets four bits in one of a fixed number of 64-bit
+    slots. A larger benchmark lets more windows through, but never makes the sieve larger.
+    """
+    slot = F.pmod("hash", F.lit(max(max_bytes // _SLOT_BYTES, 1)))
+    bits = (f"shiftleft(1L, int(shiftright(hash, {offset}) & 63))" for offset in _BIT_OFFSETS)
+    mask = F.expr(" | ".join(bits))
+    sieve = known.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits"))
+    return (
+        windows.join(F.broadcast(sieve), slot == F.col("slot"), "left")
+        .where((F.col("first") == 0) | (F.col("bits").bitwiseAND(mask) == mask))
+        .drop("slot", "bits")
+    )
+
+
 def _window_hash(words: str) -> Column:
     return F.xxhash64(words)
 

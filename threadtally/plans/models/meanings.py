@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from threadtally.operators.neighbours import nearest_words
 from threadtally.operators.ranking import top_per_group
 from threadtally.operators.reuse import materialize
 from threadtally.operators.term_counts import weekly_texts
+from threadtally.operators.topics import fit_topics
 from threadtally.operators.word_vectors import DIMENSIONS, word_vectors
 from threadtally.sources.inputs import Inputs
 
@@ -44,30 +43,23 @@ def title_topics(
     """
     inputs = Inputs(spark, data_dir)
     titles = weekly_texts(inputs.posts(SUBMISSION), SUBMISSION, inputs.lexicon())
-    titles = _with_recurring_terms(titles.select(*WEEKLY, "title", "terms"), min_titles)
+    titles = _with_recurring_terms(titles.select(*WEEKLY, "terms"), min_titles)
+    hasher = HashingTF(numFeatures=features, inputCol="terms", outputCol="features")
+    hashed = hasher.transform(titles).withColumn("features", F.unwrap_udt("features"))
+    hashed = materialize(hashed.select(*WEEKLY, "terms", "features.indices", "features.values"))
     has_terms = F.size("terms") > 0
-    if titles.where(has_terms).isEmpty():
+    if hashed.where(has_terms).isEmpty():
         return spark.createDataFrame([], _TOPICS_SCHEMA)
 
-    hasher = HashingTF(numFeatures=features, inputCol="terms", outputCol="features")
-    hashed = hasher.transform(titles)
-    learner = LDA(
-        k=topics,
-        seed=_SEED,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=0.1,
-        topicConcentration=_PRIOR_TERMS / features,
-    )
-    learned, even = vector_to_array("topicDistribution"), F.lit([1 / topics] * topics)
-    weights = F.when(has_terms, learned).otherwise(even).alias("weights")
-    model = learner.fit(hashed.where(has_terms))
-    weighed = materialize(model.transform(hashed).select(*WEEKLY, "terms", weights))
-    by_topic = weighed.select("*", F.posexplode("weights").alias("topic_id", "weight"))
+    model = fit_topics(hashed, topics, features, passes, _PRIOR_TERMS / features, _SEED)
+    even = F.lit([1 / topics] * topics)
+    weights = F.when(has_terms, F.col("weights")).otherwise(even).alias("weights")
+    weighed = materialize(model.with_weights(hashed).select(*WEEKLY, "terms", weights))
+    by_topic = weighed.select(*WEEKLY, F.posexplode("weights").alias("topic_id", "weight"))
     return (
         by_topic.groupBy(*WEEKLY, "topic_id")
         .agg(F.count("*").alias("titles"), F.avg("weight").alias("share"))
-        .join(_topic_names(by_topic, topics), "topic_id")
+        .join(_topic_names(weighed, topics), "topic_id")
         .select(*WEEKLY, "topic_id", "topic_name", "titles", "share")
     )
 
@@ -86,24 +78,31 @@ def related_words(
 
 
 def _with_recurring_terms(titles: DataFrame, min_titles: int) -> DataFrame:
-    """Every title, with only those of its ``terms`` that enough titles have."""
-    titles = materialize(titles.withColumn("title", F.xxhash64("title")))
-    distinct = titles.select(F.explode(F.array_distinct("terms")).alias("term"))
-    recurring = distinct.groupBy("term").count().where(F.col("count") >= min_titles)
-    return materialize(
-        titles.select(*WEEKLY, "title", F.explode_outer("terms").alias("used"))
-        .join(materialize(recurring), F.col("used") == F.col("term"), "left")
-        .groupBy(*WEEKLY, "title")
-        .agg(F.collect_list("term").alias("terms"))
+    """Every title, with only those of its ``terms`` that enough titles have.
+
+    Few uses are of rare terms, so it is those that are gathered by title, and then taken out.
+    """
+    titles = materialize(titles.withColumn("row", F.monotonically_increasing_id()))
+    uses = titles.select("row", F.explode(F.array_distinct("terms")).alias("term"))
+    recurring = uses.groupBy("term").count().where(F.col("count") >= min_titles).select("term")
+    rare = (
+        uses.join(materialize(recurring).hint("shuffle_hash"), "term", "left_anti")
+        .groupBy("row")
+        .agg(F.collect_list("term").alias("rare"))
     )
+    others = F.filter("terms", lambda term: ~F.array_contains("rare", term))
+    kept = F.when(F.col("rare").isNull(), F.col("terms")).otherwise(others)
+    return titles.join(rare.hint("merge"), "row", "left").select(*WEEKLY, kept.alias("terms"))
 
 
-def _topic_names(by_topic: DataFrame, topics: int) -> DataFrame:
+def _topic_names(weighed: DataFrame, topics: int) -> DataFrame:
     """A term marks a topic by how much more than an even weight its titles give to it."""
+    excesses = [F.sum(F.col("weights")[topic] - 1 / topics) for topic in range(topics)]
     marks = (
-        by_topic.select("topic_id", "weight", F.explode("terms").alias("term"))
-        .groupBy("topic_id", "term")
-        .agg(F.sum(F.col("weight") - 1 / topics).alias("excess"))
+        weighed.select("weights", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.array(*excesses).alias("excesses"))
+        .select("term", F.posexplode("excesses").alias("topic_id", "excess"))
     )
     leading = top_per_group(marks, ["topic_id"], [F.desc("excess"), "term"], _NAME_TERMS, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]

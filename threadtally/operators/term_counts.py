@@ -15,9 +15,13 @@ from threadtally.functions.text import following
 from threadtally.modes import PostMode
 from threadtally.operators.captures import WEEKLY, distinct_texts, with_week, without_bots
 from threadtally.operators.lexicon import Lexicon
+from threadtally.operators.portions import is_small, portions
 from threadtally.operators.ranking import with_position
 from threadtally.operators.reuse import materialize
 
+# About how much text there is for each word that is left after cleaning.
+_BYTES_PER_WORD = 8
+
 
 @dataclass(frozen=True)
 class CountRules:
@@ -59,9 +63,16 @@ def weekly_texts(
     """The ``terms`` of each text that people wrote, once per subreddit and week.
 
     ``created_utc`` is the time of the text's first use in that week.
+
+    Unless there are few, the texts are first cut into portions of a fixed number of terms. A week's
+    texts stay side by side, so that each task can sum many of its terms before the next shuffle.
     """
     people = with_week(without_bots(posts, rules.bot_name))
     texts = distinct_texts(people, mode.text_column, WEEKLY)
+    if not is_small(posts):
+        texts = materialize(texts)
+        terms = F.octet_length(mode.text_column) / _BYTES_PER_WORD * rules.max_words
+        texts = texts.repartitionByRange(portions(texts, terms), *WEEKLY, F.hash(mode.text_column))
     return lexicon.with_terms(texts, mode.text_column, rules.max_words)
 
 

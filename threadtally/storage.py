@@ -27,6 +27,12 @@ def java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, given by an escaped URI as in ``DataFrame.inputFiles``."""
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(java_class(spark, "java.net.URI")(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 class Folder:
     """A folder that holds small bookkeeping files beside the data that Spark writes."""
 

@@ -15,10 +15,11 @@ from tests.support import (
     submission,
     write_tables,
 )
-from threadtally.plans.wordcounts import vocabularies
+from threadtally.plans.wordcounts import daily, vocabularies
 
 QUERIES = [
     vocabularies.daily_term_bag,
+    daily.wordcount_by_date,
 ]
 
 

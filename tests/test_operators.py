@@ -19,6 +19,7 @@ from threadtally.operators.neighbours import nearest_words
 from threadtally.operators.page_rank import page_rank
 from threadtally.operators.parallel import side_by_side
 from threadtally.operators.ranking import top_per_group, with_preceding
+from threadtally.operators.reuse import materialize
 from threadtally.plans.wordcounts.stages import title_terms
 from threadtally.sources.inputs import Inputs
 
@@ -93,6 +94,23 @@ def test_page_rank_with_a_salted_hub_and_dead_ends(spark):
     assert_same_rows(tuples(ranks), list(enumerate(scores.tolist())))
 
 
+def test_a_page_rank_step_joins_a_row_per_node_and_sorts_nothing(spark, monkeypatch, capsys):
+    stored = []
+
+    def recorded(rows):
+        rows.explain()
+        stored.append((capsys.readouterr().out, materialize(rows)))
+        return stored[-1][1]
+
+    monkeypatch.setattr("threadtally.operators.page_rank.materialize", recorded)
+    links = [(a, b, 1) for a, b in itertools.permutations(range(20), 2)]
+    ranks = page_rank(frame(spark, "source INT, target INT, weight BIGINT", links), iterations=6)
+    assert_same_rows(tuples(ranks.select("node", "score")), [(n, 1 / 20) for n in range(20)])
+    (_, transfers), (steps_plan, _) = stored[-2:]
+    assert transfers.count() == 21
+    assert "Sort" not in steps_plan and "Broadcast" not in steps_plan
+
+
 def test_depths_along_a_long_chain_and_none_in_a_cycle(spark):
     chain = [(n, n - 1 if n else None) for n in range(130)]
     cycles = [(200, 201), (201, 202), (202, 200), (203, 200), (204, 204)]

@@ -27,6 +27,9 @@ def page_rank(
     Whatever is spread evenly is held by one extra node, the pool. An iteration is then a single
     join and sum, with no total to compute on the side. A node with many edges, as the pool is,
     has them salted and its score copied once per salt.
+
+    The edges of a node and salt travel as one list, so an iteration joins a row per node and sorts
+    nothing.
     """
     edges = materialize(edges)
     nodes = materialize(_nodes(edges, edges_per_salt))
@@ -65,7 +68,7 @@ def _nodes(edges: DataFrame, edges_per_salt: int) -> DataFrame:
 def _transfers(
     edges: DataFrame, nodes: DataFrame, damping: float, node_count: int, pool_salts: Column
 ) -> DataFrame:
-    """The ``share`` of each ``key``'s score that one step moves to a ``target``."""
+    """Per ``key`` and ``salt``, the ``moves``: the ``share`` of its score that each target gets."""
     senders = nodes.selectExpr("node AS source", "key", "salts", "sent")
     receivers = nodes.select(
         F.col("node").alias("target"),
@@ -74,8 +77,8 @@ def _transfers(
         F.when(F.col("sent") > 0, 1 - damping).otherwise(1.0).alias("pooled"),
     )
     along_edges = (
-        edges.join(senders, "source")
-        .join(receivers, "target")
+        edges.join(receivers.hint("shuffle_hash"), "target")
+        .join(senders.hint("shuffle_hash"), "source")
         .withColumn("share", damping * F.col("weight") / F.col("sent"))
     )
     from_pool = receivers.withColumns(
@@ -85,20 +88,21 @@ def _transfers(
     to_nodes = along_edges.select(columns).unionByName(from_pool.select(columns))
 
     # The part that a receiver will spread evenly is credited to the pool as the score arrives.
-    to_pool = (
-        to_nodes.groupBy("key", "salts")
-        .agg(F.sum(F.col("share") * F.col("pooled")).alias("share"))
-        .withColumns({"target_key": F.lit(_POOL), "target_salts": pool_salts})
+    to_pool = F.struct(
+        F.lit(_POOL).cast("bigint").alias("target_key"),
+        pool_salts.alias("target_salts"),
+        F.sum(F.col("share") * F.col("pooled")).alias("share"),
     )
+    moves = F.collect_list(F.struct("target_key", "target_salts", "share"))
     salt = F.pmod(F.hash("target_key"), F.col("salts")).alias("salt")
-    every = to_nodes.drop("pooled").unionByName(to_pool)
-    return every.select("key", salt, "target_key", "target_salts", "share")
+    return to_nodes.groupBy("key", salt).agg(F.concat(moves, F.array(to_pool)).alias("moves"))
 
 
 def _step(scores: DataFrame, transfers: DataFrame) -> DataFrame:
     copies = scores.selectExpr("key", "score", "explode(sequence(0, salts - 1)) AS salt")
     return (
-        copies.join(transfers, ["key", "salt"])
+        transfers.join(copies.hint("shuffle_hash"), ["key", "salt"])
+        .select("score", F.inline("moves"))
         .groupBy("target_key", "target_salts")
         .agg(F.sum(F.col("score") * F.col("share")))
         .toDF("key", "salts", "score")

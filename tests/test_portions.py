@@ -15,11 +15,13 @@ from tests.support import (
     submission,
     write_tables,
 )
+from threadtally.plans.graphs import words
 from threadtally.plans.wordcounts import daily, vocabularies
 
 QUERIES = [
     vocabularies.daily_term_bag,
     daily.wordcount_by_date,
+    words.word_clusters,
 ]
 
 

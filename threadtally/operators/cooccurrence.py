@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtally.operators.portions import portions
 from threadtally.operators.reuse import materialize
 
 # A text with more distinct words than this is worth a shuffle to shorten it before pairing.
@@ -16,11 +17,12 @@ def cooccurring_words(texts: DataFrame, min_texts: int) -> DataFrame:
 
     ``texts`` counts the rows whose ``words`` hold both, and ``texts_a`` and ``texts_b`` those
     that hold each. Pairs are formed inside one text and summed before the shuffle. Texts are never
-    joined to each other, so a word in a third of them makes no hot group.
+    joined to each other, so a word in a third of them makes no hot group. They are cut into
+    portions of a fixed number of pairs, in which a subreddit's texts stay side by side.
     """
-    word_sets = materialize(
-        texts.select("subreddit", F.sort_array(F.array_distinct("words")).alias("words"))
-    )
+    # The row number lets a cut run through many texts of the same words.
+    word_set, row = F.sort_array(F.array_distinct("words")), F.monotonically_increasing_id()
+    word_sets = materialize(texts.select("subreddit", word_set.alias("words"), row.alias("row")))
     frequent = materialize(
         word_sets.select("subreddit", F.explode("words").alias("word"))
         .groupBy("subreddit", "word")
@@ -30,10 +32,12 @@ def cooccurring_words(texts: DataFrame, min_texts: int) -> DataFrame:
     is_short = F.size("words") <= SHORT_TEXT_WORDS
     shortened = _keep_words(word_sets.where(~is_short), frequent)
     later_words = F.slice("words", F.col("position") + 2, F.size("words"))
+    tasks = portions(word_sets, F.size("words") / 2 * (F.size("words") - 1))
     pairs = (
         word_sets.where(is_short)
         .withColumn("copies", F.lit(1))
-        .unionByName(shortened)
+        .unionByName(shortened, allowMissingColumns=True)
+        .repartitionByRange(tasks, "subreddit", F.hash("words"), "row")
         .select("*", F.posexplode("words").alias("position", "word_a"))
         .select("subreddit", "copies", "word_a", F.explode(later_words).alias("word_b"))
         .groupBy("subreddit", "word_a", "word_b")

@@ -17,11 +17,13 @@ from tests.support import (
 )
 from threadtally.plans.graphs import words
 from threadtally.plans.wordcounts import daily, vocabularies
+from threadtally.streaming import sliding_words
 
 QUERIES = [
     vocabularies.daily_term_bag,
     daily.wordcount_by_date,
     words.word_clusters,
+    sliding_words.stream_sliding_word_counts,
 ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.dates import DAY, HOUR, floor_seconds, utc_date
 from threadtally.operators.captures import without_bots
+from threadtally.operators.portions import portions
 from threadtally.operators.reuse import materialize
 from threadtally.sources.inputs import Inputs
 from threadtally.sources.merges import add_once, stored_matches, unseen_rows
@@ -49,9 +50,11 @@ def stream_sliding_word_counts(
         fresh = materialize(lexicon.with_words(unseen, "body").drop("body"))
         in_reach = F.explode(F.array(F.date_sub("day", 1), "day", F.date_add("day", 1)))
         earlier = stored_matches(log, fresh.withColumn("day", in_reach), ["id", "day"])
-        changes = _window_runs(fresh.unionByName(earlier), 1).union(_window_runs(earlier, -1))
+        captures = fresh.unionByName(earlier)
+        tasks = portions(captures, F.size("words") * (WINDOW_SECONDS // SLIDE_SECONDS))
+        changes = _window_runs(captures, 1, tasks).union(_window_runs(earlier, -1, tasks))
         # The log goes last, because it decides what a repeat of the batch takes to be new.
-        add_once(windows, _window_totals(changes), "comment_posts", batch_id)
+        add_once(windows, _window_totals(changes, tasks), "comment_posts", batch_id)
         log.append(fresh)
 
     comments = without_bots(read_stream(inputs, "lake_comments", pace)).select(
@@ -67,22 +70,30 @@ def stream_sliding_word_counts(
     return frequent.select(*_WINDOW_WORD, "comment_posts")
 
 
-def _window_runs(captures: DataFrame, weight: int) -> DataFrame:
+def _window_runs(captures: DataFrame, weight: int, tasks: int) -> DataFrame:
     """For each use of a word, the windows that hold it and no earlier use by the same comment."""
     slide = F.col("slide_utc")
     earlier = F.lag(slide).over(Window.partitionBy("id", "word", "subreddit").orderBy(slide))
     first_window = F.greatest(slide - WINDOW_SECONDS, earlier) + SLIDE_SECONDS
-    uses = captures.select("id", F.explode("words").alias("word"), "subreddit", slide).distinct()
+    uses = (
+        captures.repartition(tasks, "id")
+        .select("id", F.explode("words").alias("word"), "subreddit", slide)
+        .distinct()
+    )
     return uses.withColumns({"first_window": first_window, "weight": F.lit(weight)})
 
 
-def _window_totals(runs: DataFrame) -> DataFrame:
-    """Sum equal runs of windows first, so that only their totals are copied to each window."""
+def _window_totals(runs: DataFrame, tasks: int) -> DataFrame:
+    """Sum equal runs of windows first, so that only their totals are copied to each window.
+
+    That leaves even the commonest word a few rows per slide, so one task can take all of them.
+    """
     starts = F.sequence("first_window", "slide_utc", F.lit(SLIDE_SECONDS))
     return (
         runs.groupBy("subreddit", "word", "first_window", "slide_utc")
         .agg(F.sum("weight").alias("weight"))
         .where("weight != 0")
+        .repartition(tasks, "subreddit", "word")
         .withColumn("window_start_utc", F.explode(starts))
         .groupBy(*_WINDOW_WORD)
         .agg(F.sum("weight").alias("comment_posts"))

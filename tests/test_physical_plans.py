@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import day, frame
+from tests.support import assert_matches_sql, day, frame
 from threadtally.intervals import Selection
 from threadtally.modes import SUBMISSION
 from threadtally.operators.captures import latest_where
@@ -12,6 +12,7 @@ from threadtally.operators.summaries import join_summary
 from threadtally.operators.term_counts import weekly_term_counts, weekly_texts
 from threadtally.plans.collection.cursors import keyset_page
 from threadtally.plans.community.posts import top_posts_by_week
+from threadtally.plans.loads.deletions import purge_deleted_content
 from threadtally.plans.schedule.weekly import weekly_run
 from threadtally.plans.wordcounts.stages import title_filter_funnel, title_terms
 from threadtally.plans.wordcounts.vocabularies import daily_term_counts
@@ -86,6 +87,21 @@ def test_a_weekly_run_reads_back_only_its_days(spark, sample_dir, plan_of):
     assert "EqualTo(subreddit,stocks)" in plan
 
 
+def test_many_deleted_posts_are_not_broadcast(spark, awkward_dir, plan_of, monkeypatch):
+    rows_class, plans = type(spark.range(0)), []
+    join = rows_class.join
+
+    def recorded(*arguments):
+        plans.append(plan_of(joined := join(*arguments)))
+        return joined
+
+    monkeypatch.setattr(rows_class, "join", recorded)
+    monkeypatch.setattr("threadtally.operators.summaries.MAX_BROADCAST_ROWS", -1)
+    purged = purge_deleted_content(spark, awkward_dir)
+    assert_matches_sql(purged, purge_deleted_content, awkward_dir)
+    assert plans and not re.findall(r"BroadcastExchange\nInput .*\bid#", "".join(plans))
+
+
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -12,7 +12,8 @@ from threadtally.functions.dates import days_of_week, utc_date, utc_week
 from threadtally.functions.posts import BOT_NAME, is_bot
 from threadtally.modes import MODES, PostMode
 from threadtally.operators.ranking import first_per_group
-from threadtally.operators.summaries import join_summary
+from threadtally.operators.reuse import materialize
+from threadtally.operators.summaries import shuffled_if_many
 
 WEEKLY = ("subreddit", "week_start")
 FILE = ("subreddit", "file_week")
@@ -29,8 +30,8 @@ def latest_where(captures: DataFrame, condition: Column) -> DataFrame:
     A recapture may move a post in or out, so the condition alone can't come first. It does find
     the candidates, in a scan that it is pushed into.
     """
-    candidates = captures.where(condition).select("id").distinct()
-    return latest_captures(join_summary(captures, candidates, ["id"], "left_semi")).where(condition)
+    candidates = shuffled_if_many(materialize(captures.where(condition).select("id").distinct()))
+    return latest_captures(captures.join(candidates, "id", "left_semi")).where(condition)
 
 
 def without_bots(posts: DataFrame, bot_name: str = BOT_NAME) -> DataFrame:

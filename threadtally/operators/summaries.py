@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from threadtally.operators.reuse import materialize
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +21,12 @@ def join_summary(
     summary is written out, Spark broadcasts it if it is small and splits the hot keys if not.
     """
     return rows.join(materialize(summary), list(keys), how)
+
+
+def shuffled_if_many(stored: DataFrame) -> DataFrame:
+    """Materialized rows as the side of a join that is broadcast only if they are few.
+
+    Spark goes by the size of their files. Keys pack so well there that it would fetch millions of
+    them to broadcast, and again for every join.
+    """
+    return stored.hint("shuffle_hash") if stored.count() > MAX_BROADCAST_ROWS else stored

@@ -12,7 +12,7 @@ from threadtally.modes import COMMENT, MODES, SUBMISSION, PostMode
 from threadtally.operators.captures import latest_where
 from threadtally.operators.parallel import side_by_side
 from threadtally.operators.reuse import materialize
-from threadtally.operators.summaries import join_summary
+from threadtally.operators.summaries import shuffled_if_many
 from threadtally.plans.ingest.lake import captures_table
 from threadtally.plans.loads.facts import seeded_facts
 from threadtally.sources.inputs import Inputs, lake_name
@@ -40,7 +40,7 @@ def purge_deleted_content(
         tables = {lake_name(mode): lake}
         if mode == SUBMISSION:
             tables["stored_facts"] = seeded_facts(inputs, warehouse)
-        markers = materialize(_markers(lake.read(), mode))
+        markers = shuffled_if_many(materialize(_markers(lake.read(), mode)))
         return [_purge(name, table, markers, mode) for name, table in tables.items()]
 
     submissions, comments = side_by_side(spark, *[partial(purge, mode) for mode in MODES])
@@ -65,8 +65,8 @@ def _purge(name: str, table: Table, markers: DataFrame, mode: PostMode) -> DataF
     stays = purged["author"].eqNullSafe(F.col("author")) & purged[text].eqNullSafe(F.col(text))
     marked = table.read().join(markers, "id").withColumns({**purged, "changed": ~stays})
     marked = materialize(marked.select(*table.schema.names, "changed"))
-    scope = marked.where("changed").select(place).distinct()
-    table.replace(scope, join_summary(marked, scope, place, "left_semi"))
+    scope = materialize(marked.where("changed").select(place).distinct())
+    table.replace(scope, marked.join(shuffled_if_many(scope), place, "left_semi"))
 
     others = table.read().join(markers, "id", "left_anti").withColumn("changed", F.lit(False))
     retrieved = F.col("retrieved_utc") if "retrieved_utc" in others.columns else F.lit(None)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtally.operators.reuse import materialize
+from threadtally.operators.summaries import shuffled_if_many
 from threadtally.sources.claims import Claim, claimed
 from threadtally.storage import Folder, WorkFolder, java_class, own_attempt
 
@@ -165,7 +166,7 @@ class Table:
                     return
         scope = materialize(scope)
         periods = self.periods_of(scope)
-        rows = self._confined(rows, periods)
+        scope, rows = shuffled_if_many(scope), self._confined(rows, periods)
         with self._writing(periods) as claim:
             stored = self._stored(periods)
             others = stored.join(scope, scope.columns, "left_anti")

@@ -16,12 +16,14 @@ from tests.support import (
     write_tables,
 )
 from threadtally.plans.graphs import words
+from threadtally.plans.quality import history
 from threadtally.plans.wordcounts import daily, vocabularies
 from threadtally.streaming import sliding_words
 
 QUERIES = [
     vocabularies.daily_term_bag,
     vocabularies.daily_count_vectors,
+    history.reconcile_wordcounts,
     daily.wordcount_by_date,
     words.word_clusters,
     sliding_words.stream_sliding_word_counts,

@@ -18,7 +18,7 @@ from tests.support import (
 from threadtally.plans.graphs import words
 from threadtally.plans.quality import history
 from threadtally.plans.wordcounts import daily, vocabularies
-from threadtally.streaming import sliding_words
+from threadtally.streaming import latest_state, sliding_words
 
 QUERIES = [
     vocabularies.daily_term_bag,
@@ -29,6 +29,7 @@ QUERIES = [
     daily.wordcount_by_date,
     daily.wordcount_refresh,
     vocabularies.daily_term_counts,
+    latest_state.stream_wordcount_by_date,
     words.word_clusters,
     sliding_words.stream_sliding_word_counts,
 ]

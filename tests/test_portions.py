@@ -17,7 +17,7 @@ from tests.support import (
 )
 from threadtally.plans.graphs import words
 from threadtally.plans.quality import history
-from threadtally.plans.wordcounts import daily, vocabularies
+from threadtally.plans.wordcounts import daily, phrases, vocabularies
 from threadtally.streaming import latest_state, sliding_words
 
 QUERIES = [
@@ -31,6 +31,7 @@ QUERIES = [
     vocabularies.daily_term_counts,
     latest_state.stream_wordcount_by_date,
     words.word_clusters,
+    phrases.word_cooccurrence,
     sliding_words.stream_sliding_word_counts,
 ]
 

@@ -3,8 +3,10 @@
 import random
 import time
 import uuid
+from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     HOUR,
@@ -15,6 +17,7 @@ from tests.support import (
     submission,
     write_tables,
 )
+from threadtally.operators.portions import shared_among
 from threadtally.plans.graphs import words
 from threadtally.plans.quality import history
 from threadtally.plans.wordcounts import daily, phrases, vocabularies
@@ -35,6 +38,10 @@ QUERIES = [
     sliding_words.stream_sliding_word_counts,
     daily.comment_wordcount_by_date,
 ]
+# For each query, a column of every stored step whose rows grow with the input.
+GROWING_STEPS = {
+    vocabularies.daily_count_vectors: ["title", "term_index"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +83,59 @@ def test_one_busy_week_is_shared_among_many_tasks(spark, busy_week_dir, monkeypa
     jobs = filter(None, map(tracker.getJobInfo, range(first, next_job_id(spark))))
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numCompletedTasks for stage in stages) >= 6_000 / 150
+
+
+@pytest.fixture
+def large_week_dir(spark, tmp_path, monkeypatch):
+    """Made-up texts of one subreddit and week, which pass for 16 more portions than cores."""
+    tasks = spark.sparkContext.defaultParallelism + 16
+    known = [f"x{first}{second}" for first in "abcdefgh" for second in "abcdefgh"]
+    posts = [
+        (f"p{n}", SUNDAY_UTC + n % 7 * 24 * HOUR, f"{known[n % 60]} {known[n % 60 + 1]} {n}")
+        for n in range(400)
+    ]
+
+    def pretended_size(_spark, uri):
+        return (tasks if "/lake_" in uri else 1) * (8 << 20)
+
+    monkeypatch.setattr("threadtally.operators.portions.file_size", pretended_size)
+    monkeypatch.setattr("threadtally.operators.portions.ROWS_PER_TASK", len(posts) / tasks)
+    return write_tables(
+        tmp_path,
+        lake_submissions=[submission(*post) for post in [*posts, ("null", SUNDAY_UTC, None)] * 2],
+        lake_comments=[comment(*post) for post in [*posts, ("null", SUNDAY_UTC, None)] * 2],
+        stored_wordcounts=stored_counts(xaa={0: 1, 9: 2}),
+    )
+
+
+@pytest.mark.parametrize("query", GROWING_STEPS)
+def test_sorts_and_sums_outgrow_the_sessions_partitions(spark, large_week_dir, monkeypatch, query):
+    write, steps, settings = DataFrameWriter.parquet, [], spark.conf.getAll
+
+    def recorded(writer, path):
+        write(writer, path)
+        stored = spark.read.parquet(path)
+        steps.append((stored.columns, len(stored.inputFiles())))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert_matches_sql(query(spark, large_week_dir), query, large_week_dir)
+    for column in GROWING_STEPS[query]:
+        writers = [files for columns, files in steps if column in columns]
+        assert writers and min(writers) > 1.5 * int(settings["spark.sql.shuffle.partitions"])
+    assert settings.items() <= spark.conf.getAll.items()
+
+
+def test_settings_return_after_blocks_that_overlap_or_fail(spark):
+    settings, tasks = spark.conf.getAll, spark.sparkContext.defaultParallelism + 1
+
+    def summing_tasks():
+        return spark.range(9).selectExpr("id % 2").distinct().rdd.getNumPartitions()
+
+    with pytest.raises(KeyError), ExitStack() as earlier:
+        earlier.enter_context(shared_among(spark, tasks + 1))
+        with shared_among(spark, tasks):
+            assert summing_tasks() == tasks + 1
+            earlier.close()
+            assert summing_tasks() == tasks
+            raise KeyError
+    assert spark.conf.getAll == settings

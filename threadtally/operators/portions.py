@@ -2,21 +2,32 @@
 
 Spark sizes a task by the bytes that it reads. A text of a few bytes turns into many terms or pairs,
 each with an entry in the task's aggregation, so such a step is sized by the rows that it makes.
+
+Spark also never gives a shuffle more tasks than the session has partitions, however large it is.
+The sorts and sums around such a step therefore run under settings that follow their input.
 """
 
 from __future__ import annotations
 
 import math
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.storage import file_size
 
 ROWS_PER_TASK = 1_000_000
+BYTES_PER_TASK = 8 << 20
 SMALL_INPUT_BYTES = 8 << 20
 _SMALL_INPUT_FILES = 200
 
+# Per session with open blocks: the settings that it had before, and the tasks that each asks for.
+_OPEN_BLOCKS: dict[object, tuple[dict[str, str | None], list[int]]] = {}
+_OPEN_BLOCKS_LOCK = threading.Lock()
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from so little in files that measuring them isn't worth a job."""
@@ -31,3 +42,58 @@ def portions(stored: DataFrame, made: Column) -> int:
     (total,) = stored.agg(F.sum(made)).first()
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return max(math.ceil((total or 0) / ROWS_PER_TASK), cores)
+
+
+def sized_by_input(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block whose jobs get a task for every ``BYTES_PER_TASK`` in the files behind the rows.
+
+    Of very many files, evenly spaced ones are asked for their size.
+    """
+    spark, files = rows.sparkSession, sorted(rows.inputFiles())
+    sizes = [file_size(spark, uri) for uri in files[:: len(files) // _SMALL_INPUT_FILES + 1]]
+    total = sum(sizes) / len(sizes) * len(files) if files else 0
+    return shared_among(spark, math.ceil(total / BYTES_PER_TASK))
+
+
+@contextmanager
+def shared_among(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Give each scan and shuffle that runs in the block that many tasks, if it exceeds the cores.
+
+    Unlike ``repartition``, this lets a task reduce its rows before the shuffle, so a frequent key
+    makes no large task. It holds for the whole session. Of blocks that overlap, on any threads,
+    the largest counts, and the last to end puts the session's own settings back.
+    """
+    if tasks <= spark.sparkContext.defaultParallelism:
+        yield
+        return
+    session = spark._jsparkSession
+    with _OPEN_BLOCKS_LOCK:
+        current = {name: spark.conf.get(name, None) for name in _settings_for(tasks)}
+        own, asked = _OPEN_BLOCKS.setdefault(session, (current, []))
+        asked.append(tasks)
+        _configure(spark, _settings_for(max(asked)))
+    try:
+        yield
+    finally:
+        with _OPEN_BLOCKS_LOCK:
+            asked.remove(tasks)
+            if not asked:
+                del _OPEN_BLOCKS[session]
+            _configure(spark, _settings_for(max(asked)) if asked else own)
+
+
+def _settings_for(tasks: int) -> dict[str, str]:
+    return {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Merging goes by compressed bytes, which are a small part of what sums take in memory.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -15,7 +15,7 @@ from threadtally.functions.text import following
 from threadtally.modes import PostMode
 from threadtally.operators.captures import WEEKLY, distinct_texts, with_week, without_bots
 from threadtally.operators.lexicon import Lexicon
-from threadtally.operators.portions import is_small, portions
+from threadtally.operators.portions import is_small, portions, sized_by_input
 from threadtally.operators.ranking import with_position
 from threadtally.operators.reuse import materialize
 
@@ -70,7 +70,8 @@ def weekly_texts(
     people = with_week(without_bots(posts, rules.bot_name))
     texts = distinct_texts(people, mode.text_column, WEEKLY)
     if not is_small(posts):
-        texts = materialize(texts)
+        with sized_by_input(posts):
+            texts = materialize(texts)
         terms = F.octet_length(mode.text_column) / _BYTES_PER_WORD * rules.max_words
         texts = texts.repartitionByRange(portions(texts, terms), *WEEKLY, F.hash(mode.text_column))
     return lexicon.with_terms(texts, mode.text_column, rules.max_words)

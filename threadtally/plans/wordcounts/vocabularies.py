@@ -9,6 +9,7 @@ from threadtally.functions.dates import utc_date
 from threadtally.modes import SUBMISSION
 from threadtally.operators.captures import WEEKLY, week_days, with_week
 from threadtally.operators.count_vectors import decode_vectors, encode_vectors
+from threadtally.operators.portions import sized_by_input
 from threadtally.operators.reuse import materialize
 from threadtally.operators.term_counts import (
     DEFAULT_RULES,
@@ -48,14 +49,16 @@ def daily_count_vectors(
     """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     counts = weekly_term_counts(_weekly_titles(inputs, rules))
-    indexed = materialize(indexed_vocabulary(counts, rules))
     weeks = with_week(inputs.posts(SUBMISSION)).select(*WEEKLY).distinct()
     stored = warehouse.table("vocabularies", _VOCABULARY_SCHEMA, ["week_start"], ["subreddit"])
-    stored.replace(weeks, indexed, repeatable=True)
-
-    vectors = materialize(encode_vectors(indexed, "submission_date"))
-    decoded = decode_vectors(vectors, stored.read(), "submission_date")
-    warehouse.wordcounts(SUBMISSION).replace(week_days(weeks, SUBMISSION), decoded, repeatable=True)
+    table = warehouse.wordcounts(SUBMISSION)
+    with sized_by_input(weeks):
+        indexed = materialize(indexed_vocabulary(counts, rules))
+        stored.replace(weeks, indexed, repeatable=True)
+
+        vectors = materialize(encode_vectors(indexed, "submission_date"))
+        decoded = decode_vectors(vectors, stored.read(), "submission_date")
+        table.replace(week_days(weeks, SUBMISSION), decoded, repeatable=True)
     return vectors
 
 

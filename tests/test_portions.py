@@ -1,6 +1,7 @@
 """Steps that multiply rows get tasks in proportion to what they make, and give the same rows."""
 
 import random
+import re
 import time
 import uuid
 from contextlib import ExitStack
@@ -41,6 +42,7 @@ QUERIES = [
 # For each query, a column of every stored step whose rows grow with the input.
 GROWING_STEPS = {
     vocabularies.daily_count_vectors: ["title", "term_index"],
+    history.reconcile_wordcounts: ["title", "day_counts"],
 }
 
 
@@ -139,3 +141,10 @@ def test_settings_return_after_blocks_that_overlap_or_fail(spark):
             assert summing_tasks() == tasks
             raise KeyError
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("query", [history.reconcile_wordcounts])
+def test_daily_counts_are_matched_in_portions(spark, large_week_dir, capsys, query):
+    query(spark, large_week_dir).explain()
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(.*word#\d+, (\d+)", capsys.readouterr().out)
+    assert int(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))

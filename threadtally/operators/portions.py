@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,15 @@ def portions(stored: DataFrame, made: Column) -> int:
     return max(math.ceil((total or 0) / ROWS_PER_TASK), cores)
 
 
+def dealt_by(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unless they are few, count the rows and deal them into portions that keep a key together.
+
+    This is for a grouping that would hardly shrink before the shuffle, and so would hold all the
+    rows of a well-packed file in one task.
+    """
+    return stored if is_small(stored) else stored.repartition(portions(stored, F.lit(1)), *keys)
+
+
 def sized_by_input(rows: DataFrame) -> AbstractContextManager[None]:
     """A block whose jobs get a task for every ``BYTES_PER_TASK`` in the files behind the rows.
 

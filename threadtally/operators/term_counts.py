@@ -100,7 +100,8 @@ def vocabulary(counts: DataFrame, rules: CountRules = DEFAULT_RULES) -> DataFram
 
     Ranking is the costly part, so it is left out unless some vocabulary exceeds the cap.
     """
-    frequent = materialize(counts.where(F.col("texts") >= rules.min_texts))
+    with sized_by_input(counts):
+        frequent = materialize(counts.where(F.col("texts") >= rules.min_texts))
     if frequent.groupBy(*WEEKLY).count().where(F.col("count") > rules.max_terms).isEmpty():
         return frequent
     return indexed_vocabulary(frequent, rules).drop("term_index")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtally.modes import SUBMISSION
 from threadtally.operators.captures import WEEKLY, as_facts, week_days, with_week
+from threadtally.operators.portions import dealt_by, sized_by_input
 from threadtally.operators.summaries import join_summary
 from threadtally.operators.term_counts import daily_wordcounts
 from threadtally.operators.versions import versions
@@ -61,9 +62,10 @@ def reconcile_wordcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = daily_wordcounts(posts, SUBMISSION, inputs.lexicon())
     refreshed = week_days(with_week(posts).select(*WEEKLY), SUBMISSION)
     stored = inputs.table("stored_wordcounts").withColumnRenamed("wordcount", "stored")
-    stored = join_summary(stored, refreshed, day, "left_semi")
+    with sized_by_input(posts):
+        stored = join_summary(stored, refreshed, day, "left_semi")
     terms = (
-        fresh.unionByName(stored, allowMissingColumns=True)
+        dealt_by(fresh.unionByName(stored, allowMissingColumns=True), [*day, "word"])
         .groupBy(*day, "word")
         .agg(
             F.sum("wordcount").alias("fresh"),

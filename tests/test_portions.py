@@ -43,6 +43,7 @@ QUERIES = [
 GROWING_STEPS = {
     vocabularies.daily_count_vectors: ["title", "term_index"],
     history.reconcile_wordcounts: ["title", "day_counts"],
+    daily.union_daily_counts: ["title", "body", "day_counts"],
 }
 
 
@@ -143,7 +144,7 @@ def test_settings_return_after_blocks_that_overlap_or_fail(spark):
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("query", [history.reconcile_wordcounts])
+@pytest.mark.parametrize("query", [history.reconcile_wordcounts, daily.union_daily_counts])
 def test_daily_counts_are_matched_in_portions(spark, large_week_dir, capsys, query):
     query(spark, large_week_dir).explain()
     (tasks,) = re.findall(r"Exchange hashpartitioning\(.*word#\d+, (\d+)", capsys.readouterr().out)

@@ -21,6 +21,7 @@ from threadtally.operators.captures import (
 )
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import side_by_side
+from threadtally.operators.portions import dealt_by
 from threadtally.operators.term_counts import DEFAULT_RULES, CountRules, daily_wordcounts
 from threadtally.plans.loads.upkeep import seeded_wordcounts
 from threadtally.sources.inputs import Inputs, lake_name, read_parquet
@@ -178,7 +179,8 @@ def union_daily_counts(
     }
     totals["wordcount"] = F.sum("wordcount")
     counts = dict(zip(MODES, side_by_side(spark, *[partial(counts_of, mode) for mode in MODES])))
-    days = both_modes(counts.get).groupBy("subreddit", "post_date", "word")
+    term = ["subreddit", "post_date", "word"]
+    days = dealt_by(both_modes(counts.get), term).groupBy(*term)
     return days.agg(*[total.alias(name) for name, total in totals.items()])
 
 

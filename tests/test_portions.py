@@ -44,6 +44,7 @@ GROWING_STEPS = {
     vocabularies.daily_count_vectors: ["title", "term_index"],
     history.reconcile_wordcounts: ["title", "day_counts"],
     daily.union_daily_counts: ["title", "body", "day_counts"],
+    vocabularies.weekly_vocabulary: ["title", "occurrences", "term_index"],
 }
 
 

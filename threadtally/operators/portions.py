@@ -17,6 +17,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtally.operators.reuse import materialize
 from threadtally.storage import file_size
 
 ROWS_PER_TASK = 1_000_000
@@ -53,6 +54,14 @@ def dealt_by(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored if is_small(stored) else stored.repartition(portions(stored, F.lit(1)), *keys)
 
 
+def computed_in_portions(rows: DataFrame) -> DataFrame:
+    """Unless their input is small, compute and store the rows now, with tasks sized by it."""
+    if is_small(rows):
+        return rows
+    with sized_by_input(rows):
+        return materialize(rows)
+
+
 def sized_by_input(rows: DataFrame) -> AbstractContextManager[None]:
     """A block whose jobs get a task for every ``BYTES_PER_TASK`` in the files behind the rows.
 

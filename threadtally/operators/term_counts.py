@@ -15,7 +15,7 @@ from threadtally.functions.text import following
 from threadtally.modes import PostMode
 from threadtally.operators.captures import WEEKLY, distinct_texts, with_week, without_bots
 from threadtally.operators.lexicon import Lexicon
-from threadtally.operators.portions import is_small, portions, sized_by_input
+from threadtally.operators.portions import computed_in_portions, is_small, portions, sized_by_input
 from threadtally.operators.ranking import with_position
 from threadtally.operators.reuse import materialize
 
@@ -102,17 +102,16 @@ def vocabulary(counts: DataFrame, rules: CountRules = DEFAULT_RULES) -> DataFram
     """
     with sized_by_input(counts):
         frequent = materialize(counts.where(F.col("texts") >= rules.min_texts))
-    if frequent.groupBy(*WEEKLY).count().where(F.col("count") > rules.max_terms).isEmpty():
-        return frequent
-    return indexed_vocabulary(frequent, rules).drop("term_index")
+        if frequent.groupBy(*WEEKLY).count().where(F.col("count") > rules.max_terms).isEmpty():
+            return frequent
+        return _leading_terms(frequent, rules).drop("term_index")
 
 
 def indexed_vocabulary(counts: DataFrame, rules: CountRules = DEFAULT_RULES) -> DataFrame:
     """Like ``vocabulary``, with a ``term_index`` from 0 by falling occurrences, then by word."""
-    frequent = counts.where(F.col("texts") >= rules.min_texts)
-    ranked = with_position(frequent, WEEKLY, [F.desc("occurrences"), "word"], "term_index")
-    kept = ranked.where(F.col("term_index") < rules.max_terms)
-    return kept.withColumn("term_index", F.col("term_index").cast("int"))
+    with sized_by_input(counts):
+        frequent = computed_in_portions(counts.where(F.col("texts") >= rules.min_texts))
+        return _leading_terms(frequent, rules)
 
 
 def by_day(counts: DataFrame, date_column: str) -> DataFrame:
@@ -129,3 +128,9 @@ def daily_wordcounts(
     counts = vocabulary(weekly_term_counts(weekly_texts(posts, mode, lexicon, rules)), rules)
     daily = by_day(counts, mode.date_column)
     return daily.select("subreddit", "word", "wordcount", mode.date_column)
+
+
+def _leading_terms(frequent: DataFrame, rules: CountRules) -> DataFrame:
+    ranked = with_position(frequent, WEEKLY, [F.desc("occurrences"), "word"], "term_index")
+    kept = ranked.where(F.col("term_index") < rules.max_terms)
+    return computed_in_portions(kept.withColumn("term_index", F.col("term_index").cast("int")))

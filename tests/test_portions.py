@@ -45,6 +45,7 @@ GROWING_STEPS = {
     history.reconcile_wordcounts: ["title", "day_counts"],
     daily.union_daily_counts: ["title", "body", "day_counts"],
     vocabularies.weekly_vocabulary: ["title", "occurrences", "term_index"],
+    daily.wordcount_by_date: ["title", "day_counts"],
 }
 
 

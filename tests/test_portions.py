@@ -46,6 +46,7 @@ GROWING_STEPS = {
     daily.union_daily_counts: ["title", "body", "day_counts"],
     vocabularies.weekly_vocabulary: ["title", "occurrences", "term_index"],
     daily.wordcount_by_date: ["title", "day_counts"],
+    daily.wordcount_refresh: ["title", "day_counts"],
 }
 
 

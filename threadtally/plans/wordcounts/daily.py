@@ -21,7 +21,7 @@ from threadtally.operators.captures import (
 )
 from threadtally.operators.lexicon import Lexicon
 from threadtally.operators.parallel import side_by_side
-from threadtally.operators.portions import dealt_by, sized_by_input
+from threadtally.operators.portions import dealt_by, portions, shared_among, sized_by_input
 from threadtally.operators.term_counts import DEFAULT_RULES, CountRules, daily_wordcounts
 from threadtally.plans.loads.upkeep import seeded_wordcounts
 from threadtally.sources.inputs import Inputs, lake_name, read_parquet
@@ -153,10 +153,12 @@ def wordcount_refresh(
 ) -> DataFrame:
     """Recount every week that the lake holds, and replace those weeks in the stored counts."""
     inputs = Inputs(spark, data_dir)
-    table = seeded_wordcounts(inputs, warehouse or Warehouse.scratch(spark))
     posts = inputs.posts(SUBMISSION)
     batches = EVERYTHING.batches(with_week(posts), "week_start")
-    store_wordcounts(posts, batches, inputs.lexicon(), table, SUBMISSION, rules)
+    # Stored counts are sorted when they are copied or carried over, and may outnumber the new ones.
+    with shared_among(spark, portions(inputs.table("stored_wordcounts"), F.lit(1))):
+        table = seeded_wordcounts(inputs, warehouse or Warehouse.scratch(spark))
+        store_wordcounts(posts, batches, inputs.lexicon(), table, SUBMISSION, rules)
     return table.read()
 
 

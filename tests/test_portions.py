@@ -47,6 +47,9 @@ GROWING_STEPS = {
     vocabularies.weekly_vocabulary: ["title", "occurrences", "term_index"],
     daily.wordcount_by_date: ["title", "day_counts"],
     daily.wordcount_refresh: ["title", "day_counts"],
+    vocabularies.daily_term_counts: ["title", "wordcount"],
+    vocabularies.daily_term_bag: ["title", "wordcount"],
+    vocabularies.previous_vocabulary_coverage: ["title", "occurrences"],
 }
 
 

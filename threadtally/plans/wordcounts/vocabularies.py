@@ -9,7 +9,7 @@ from threadtally.functions.dates import utc_date
 from threadtally.modes import SUBMISSION
 from threadtally.operators.captures import WEEKLY, week_days, with_week
 from threadtally.operators.count_vectors import decode_vectors, encode_vectors
-from threadtally.operators.portions import sized_by_input
+from threadtally.operators.portions import computed_in_portions, dealt_by, sized_by_input
 from threadtally.operators.reuse import materialize
 from threadtally.operators.term_counts import (
     DEFAULT_RULES,
@@ -87,9 +87,10 @@ def daily_term_bag(
         F.sort_array(F.collect_list(counted)),
         lambda term: F.array_repeat(term.word, term.wordcount.cast("int")),
     )
+    day = ["subreddit", "submission_date"]
     return (
-        _day_terms(Inputs(spark, data_dir), rules)
-        .groupBy("subreddit", "submission_date")
+        dealt_by(_day_terms(Inputs(spark, data_dir), rules), day)
+        .groupBy(*day)
         .agg(
             F.sum("titles").alias("titles"),
             F.coalesce(F.sum(counted.wordcount), F.lit(0)).alias("term_count"),
@@ -104,7 +105,8 @@ def previous_vocabulary_coverage(
     """Measure how much of each week's term use the vocabulary of the week before would cover."""
     term = [*WEEKLY, "word"]
     counts = weekly_term_counts(_weekly_titles(Inputs(spark, data_dir), rules))
-    counts = materialize(counts.drop("day_counts"))
+    with sized_by_input(counts):
+        counts = materialize(counts.drop("day_counts"))
     fitted = vocabulary(counts, rules).select(*term)
     reused = fitted.withColumn("week_start", F.date_add("week_start", 7))
     was_known = F.col("reused").isNotNull()
@@ -128,7 +130,7 @@ def _weekly_titles(inputs: Inputs, rules: CountRules) -> DataFrame:
 
 def _day_terms(inputs: Inputs, rules: CountRules) -> DataFrame:
     """Each day's terms. A title counts under its first term, or under null if it has none."""
-    return (
+    return computed_in_portions(
         _weekly_titles(inputs, rules)
         .withColumn("submission_date", utc_date("created_utc"))
         .select("*", F.posexplode_outer("terms").alias("position", "word"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtally.modes import SUBMISSION, fields_schema
 from threadtally.operators.captures import WEEKLY, as_facts, week_days, with_week
+from threadtally.operators.portions import portions, shared_among
 from threadtally.operators.reuse import materialize
 from threadtally.operators.term_counts import DEFAULT_RULES, CountRules, daily_wordcounts
 from threadtally.sources.inputs import Inputs
@@ -132,6 +134,10 @@ def stream_wordcount_by_date(
         index.record(newer)
         upsert(titles, newer, ["id"], stored)
 
-    captures = with_week(read_stream(inputs, "lake_submissions", pace))
-    run_stream(captures.select(titles.schema.names), merge, warehouse, "live_titles", pace)
+    def merge_in_portions(batch: DataFrame, batch_id: int) -> None:
+        with shared_among(batch.sparkSession, portions(batch, F.lit(1))):
+            merge(batch, batch_id)
+
+    captures = with_week(read_stream(inputs, "lake_submissions", pace)).select(titles.schema.names)
+    run_stream(captures, merge_in_portions, warehouse, "live_titles", pace)
     return counts.read()

@@ -51,6 +51,7 @@ GROWING_STEPS = {
     vocabularies.daily_term_bag: ["title", "wordcount"],
     vocabularies.previous_vocabulary_coverage: ["title", "occurrences"],
     latest_state.stream_wordcount_by_date: ["retrieved_utc", "title", "day_counts"],
+    phrases.word_cooccurrence: ["words", "word_a"],
 }
 
 

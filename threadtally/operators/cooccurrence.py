@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtally.operators.portions import portions
+from threadtally.operators.portions import portions, shared_among, sized_by_input
 from threadtally.operators.reuse import materialize
 
 # A text with more distinct words than this is worth a shuffle to shorten it before pairing.
@@ -18,17 +18,20 @@ def cooccurring_words(texts: DataFrame, min_texts: int) -> DataFrame:
     ``texts`` counts the rows whose ``words`` hold both, and ``texts_a`` and ``texts_b`` those
     that hold each. Pairs are formed inside one text and summed before the shuffle. Texts are never
     joined to each other, so a word in a third of them makes no hot group. They are cut into
-    portions of a fixed number of pairs, in which a subreddit's texts stay side by side.
+    portions of a fixed number of pairs, in which a subreddit's texts stay side by side, and as many
+    tasks share the final sum.
     """
     # The row number lets a cut run through many texts of the same words.
     word_set, row = F.sort_array(F.array_distinct("words")), F.monotonically_increasing_id()
-    word_sets = materialize(texts.select("subreddit", word_set.alias("words"), row.alias("row")))
-    frequent = materialize(
-        word_sets.select("subreddit", F.explode("words").alias("word"))
-        .groupBy("subreddit", "word")
-        .count()
-        .where(F.col("count") >= min_texts)
-    )
+    word_sets = texts.select("subreddit", word_set.alias("words"), row.alias("row"))
+    with sized_by_input(texts):
+        word_sets = materialize(word_sets)
+        frequent = materialize(
+            word_sets.select("subreddit", F.explode("words").alias("word"))
+            .groupBy("subreddit", "word")
+            .count()
+            .where(F.col("count") >= min_texts)
+        )
     is_short = F.size("words") <= SHORT_TEXT_WORDS
     shortened = _keep_words(word_sets.where(~is_short), frequent)
     later_words = F.slice("words", F.col("position") + 2, F.size("words"))
@@ -47,7 +50,9 @@ def cooccurring_words(texts: DataFrame, min_texts: int) -> DataFrame:
     for side in "ab":
         totals = frequent.toDF("subreddit", f"word_{side}", f"texts_{side}")
         pairs = pairs.join(totals, ["subreddit", f"word_{side}"])
-    return pairs.select("subreddit", "word_a", "word_b", "texts", "texts_a", "texts_b")
+    pairs = pairs.select("subreddit", "word_a", "word_b", "texts", "texts_a", "texts_b")
+    with shared_among(texts.sparkSession, tasks):
+        return materialize(pairs)
 
 
 def _keep_words(word_sets: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -52,6 +52,8 @@ GROWING_STEPS = {
     vocabularies.previous_vocabulary_coverage: ["title", "occurrences"],
     latest_state.stream_wordcount_by_date: ["retrieved_utc", "title", "day_counts"],
     phrases.word_cooccurrence: ["words", "word_a"],
+    daily.comment_wordcount_by_date: ["body", "day_counts"],
+    phrases.comment_trigram_counts: ["body"],
 }
 
 

@@ -9,6 +9,7 @@ from threadtally.functions.text import adjacent_pairs, ngrams
 from threadtally.modes import COMMENT, SUBMISSION
 from threadtally.operators.captures import WEEKLY, without_bots
 from threadtally.operators.cooccurrence import cooccurring_words
+from threadtally.operators.portions import computed_in_portions
 from threadtally.operators.reuse import materialize
 from threadtally.operators.summaries import join_summary
 from threadtally.operators.term_counts import occurrences_of, weekly_texts
@@ -25,7 +26,7 @@ def comment_trigram_counts(spark: SparkSession, data_dir: str, min_bodies: int =
     """Count each subreddit's recurring three-word phrases in a week's distinct comments."""
     inputs = Inputs(spark, data_dir)
     bodies = weekly_texts(inputs.posts(COMMENT), COMMENT, inputs.lexicon())
-    return (
+    return computed_in_portions(
         occurrences_of(bodies, ngrams("words", 3), WEEKLY, "phrase")
         .groupBy(*WEEKLY, "phrase")
         .agg(F.count_if("once").alias("bodies"), F.count("*").alias("occurrences"))
